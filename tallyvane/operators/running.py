@@ -46,7 +46,8 @@ def with_running_sum(
 
     within_range = Window.partitionBy("_group", "_range").orderBy(*order_by)
     return (
-        ranged.withColumn(name, F.sum(value).over(within_range))
+        ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+        .withColumn(name, F.sum(value).over(within_range))
         .join(F.broadcast(offsets), ["_group", "_range"], "left")
         .select(*frame.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
     )

@@ -19,7 +19,6 @@ from tallyvane.operators.vectors import (
     with_clusters,
     with_distances,
 )
-from tallyvane.plans.feed import liked_pairs
 from tallyvane.sources.schemas import check_inputs
 from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
@@ -211,6 +210,14 @@ def embed_posts(
     return encoder.tokenize(posts).select("post_id", embedding("token_ids").alias("embedding"))
 
 
+def posts_with_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every post's topic and ``emb_0`` to ``emb_63``, as the deployed test model reads them."""
+    posts = spark.read.parquet(f"{input_dir}/posts.parquet")
+    check_inputs(posts=posts)
+    values = [F.get("embedding", index).alias(f"emb_{index}") for index in range(EMBEDDING_WIDTH)]
+    return embed_posts(spark, input_dir).join(posts, "post_id").select("post_id", "topic", *values)
+
+
 def build_embedding_post_features(
     spark: SparkSession,
     input_dir: str,
@@ -247,11 +254,15 @@ def build_embedding_post_features(
 
 def user_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Represent each user by the mean embedding of the distinct known posts that they liked."""
-    means = [F.avg(F.col("embedding")[position]) for position in range(EMBEDDING_WIDTH)]
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     embeddings_dir = f"{new_work_dir(spark)}/post_embeddings"
     embed_posts(spark, input_dir).write.parquet(embeddings_dir)
+
+    means = [F.avg(F.get("embedding", position)) for position in range(EMBEDDING_WIDTH)]
     return (
-        liked_pairs(spark, input_dir)
+        events.where(F.col("action") == "like")
+        .select("user_id", "post_id")
+        .distinct()
         .join(spark.read.parquet(embeddings_dir), "post_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("liked_posts"), F.array(*means).alias("embedding"))

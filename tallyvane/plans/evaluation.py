@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyvane.operators.running import with_running_sum
 from tallyvane.operators.trees import TreeEnsemble, outcomes
+from tallyvane.plans.embeddings import posts_with_embeddings
 from tallyvane.plans.feed import TEST_PERIOD_START
-from tallyvane.plans.serving import embedding_serving_features, tfidf_serving_features
+from tallyvane.plans.serving import Ranker
+from tallyvane.plans.tfidf import posts_with_tfidf
 from tallyvane.plans.training_data import VIEW_COLUMNS
 from tallyvane.sources.schemas import check_inputs
 from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
@@ -39,8 +41,8 @@ def score_views(spark: SparkSession, input_dir: str) -> DataFrame:
     trees = spark.read.parquet(f"{input_dir}/ranker_trees.parquet")
     check_inputs(feed_events=events, ranker_trees=trees)
 
-    posts = tfidf_serving_features(spark, input_dir).join(
-        embedding_serving_features(spark, input_dir).drop("topic"), "post_id"
+    posts = posts_with_tfidf(spark, input_dir).join(
+        posts_with_embeddings(spark, input_dir).drop("topic"), "post_id"
     )
     models = {arm: TreeEnsemble.deployed(trees, arm) for arm in ARMS}
     for model in models.values():
@@ -114,7 +116,7 @@ def approx_daily_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate both models' ROC-AUC for each day from a histogram of their scores.
 
     Bins are even in log-odds, so they stay fine where small probabilities crowd together. A day
-    has a bounded number of them however many views it has, and one shuffle-light pass suffices.
+    has a bounded number of them however many views it has, so no views are sorted.
     """
     probability = F.col("like_probability")
     tiny = 1e-300
@@ -187,7 +189,14 @@ def most_liked_lists(
         .select("post_id", "rank")
         .checkpoint()
     )
-    liked_ranks = early_likes.join(popularity, "post_id").select("user_id", "rank")
+    # The list of a user with n likes ends by rank n + length, so lower likes cannot touch it.
+    like_counts = users.join(early_likes.groupBy("user_id").count(), "user_id").checkpoint()
+    liked_ranks = (
+        early_likes.join(popularity, "post_id")
+        .join(like_counts, "user_id")
+        .where(F.col("rank") <= F.col("count") + length)
+        .select("user_id", "rank")
+    )
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
     return (
         liked_ranks.unionByName(users.select("user_id", F.lit(0).alias("rank")))
@@ -245,6 +254,39 @@ def hit_rate_at_k(
     )
 
 
+def deployed_hit_rate_at_k(
+    spark: SparkSession, input_dir: str, max_k: int = LIST_LENGTH
+) -> DataFrame:
+    """The hit rates of both deployed models over the whole catalogue, comparable to the baseline's.
+
+    Every user is served once, at the start of the test period. Only earlier likes are excluded
+    from the lists; excluding all likes, as live serving does, would make every hit impossible.
+    """
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
+    users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
+    trees = spark.read.parquet(f"{input_dir}/ranker_trees.parquet")
+    check_inputs(feed_events=events, ranker_trees=trees)
+
+    start = F.lit(TEST_PERIOD_START).cast("timestamp_ntz")
+    early_likes = events.where((F.col("action") == "like") & (F.col("ts") < start))
+    requests = users.withColumns(
+        {
+            "request_id": F.col("user_id"),
+            "hour": F.hour(start),
+            "month": F.month(start),
+            "k": F.lit(max_k),
+        }
+    )
+
+    def hit_rates(arm: str, posts: DataFrame) -> DataFrame:
+        ranker = Ranker(TreeEnsemble.deployed(trees, arm), posts, users.columns)
+        lists = ranker.rank(requests, early_likes)
+        return hit_rate_at_k(spark, input_dir, lists, max_k).select(F.lit(arm).alias("arm"), "*")
+
+    control = hit_rates("control", posts_with_tfidf(spark, input_dir))
+    return control.unionByName(hit_rates("test", posts_with_embeddings(spark, input_dir)))
+
+
 def model_acceptance_gate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check each model's hit rate at 5, among the posts that users saw in the test period.
 
@@ -294,6 +336,8 @@ def approx_topic_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     periods = F.array(F.col("day").cast("string"), F.date_format("day", "yyyy-MM"), F.lit("all"))
+    # Merged with itself, a sketch forgets the order it was filled in, so estimates are repeatable.
+    viewers = F.hll_union(F.hll_union_agg("viewers"), F.hll_union_agg("viewers"))
     return (
         events.where(F.col("action") == "view")
         .join(posts, "post_id", "left")
@@ -303,6 +347,6 @@ def approx_topic_reach(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("topic", "period")
         .agg(
             F.sum("views").alias("view_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("viewer_estimate"),
+            F.hll_sketch_estimate(viewers).alias("viewer_estimate"),
         )
     )

@@ -10,11 +10,12 @@ manifest. The manifest is written last, and a folder without one is never loaded
 import json
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -34,7 +35,6 @@ from tallyvane.operators.trees import (
 from tallyvane.operators.vectors import DISTANCE_COLUMNS
 from tallyvane.plans.embeddings import build_embedding_post_features
 from tallyvane.plans.evaluation import exact_roc_auc
-from tallyvane.plans.feed import liked_pairs
 from tallyvane.plans.serving import Ranker, with_viewer_features
 from tallyvane.plans.tfidf import TFIDF_STATISTICS, build_tfidf_post_features
 from tallyvane.plans.training_data import (
@@ -198,6 +198,13 @@ def read_depth_two_trees(spark: SparkSession, version_dir: str, model: LikeModel
 # Training
 
 
+def spread_views(events: DataFrame) -> DataFrame:
+    """The labelled views, on all cores even if the feed has few splits: a fit makes many passes."""
+    views = labelled_views(events)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return views if views.rdd.getNumPartitions() >= cores else views.repartition(cores)
+
+
 def train_tfidf_like_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
@@ -216,7 +223,7 @@ def train_tfidf_like_model(
         build_tfidf_post_features(spark, input_dir, version_dir)
     posts = spark.read.parquet(f"{version_dir}/control_post_features")
 
-    views = labelled_views(events)
+    views = spread_views(events)
     examples = views.join(users, "user_id", "left").join(posts, "post_id", "left")
     is_train = F.col("split") == "train"
     inputs = ModelInputs.fit(views.where(is_train), users, posts, CONTROL_FEATURES)
@@ -258,7 +265,7 @@ def train_embedding_like_model(
         build_embedding_post_features(spark, input_dir, version_dir, encoder_name, encoders_dir)
     posts = spark.read.parquet(f"{version_dir}/test_post_features")
 
-    views = labelled_views(events)
+    views = spread_views(events)
     examples = views.join(users, "user_id").join(posts, "post_id", "left")
     check_features(examples, TEST_FEATURES)
     inputs = ModelInputs.fit(views.join(users, "user_id", "left_semi"), users, posts, TEST_FEATURES)
@@ -286,18 +293,20 @@ def retrain_and_recommend_ab(
     models_dir = f"{run_dir}/models"
     requests = spark.read.parquet(f"{input_dir}/feed_requests.parquet")
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     check_inputs(
         feed_requests=requests,
         user_profiles=users,
-        **{
-            name: spark.read.parquet(f"{input_dir}/{name}.parquet")
-            for name in ("feed_events", "posts", "word_lemmas", "stop_words", "encoder_vocab")
-        },
+        feed_events=events,
+        posts=spark.read.parquet(f"{input_dir}/posts.parquet"),
+        word_lemmas=spark.read.parquet(f"{input_dir}/word_lemmas.parquet"),
+        stop_words=spark.read.parquet(f"{input_dir}/stop_words.parquet"),
+        encoder_vocab=spark.read.parquet(f"{input_dir}/encoder_vocab.parquet"),
     )
     viewers = with_viewer_features(requests, users)
-    liked = liked_pairs(spark, input_dir)
+    likes = events.where(F.col("action") == "like")
 
-    def train_and_answer(arm: str, train) -> DataFrame:
+    def train_and_answer(arm: str, train: Callable[..., DataFrame]) -> DataFrame:
         if latest_version(spark, f"{models_dir}/{arm}", "manifest") is None:
             train(spark, input_dir, run_dir, resume=True)
         version_dir = latest_version(spark, f"{models_dir}/{arm}", "manifest")
@@ -312,13 +321,16 @@ def retrain_and_recommend_ab(
         asked = model.inputs.encoder.transform(asked).withColumns(viewer_slots)
 
         ensemble = TreeEnsemble(read_depth_two_trees(spark, version_dir, model), viewer_slots)
-        answers = Ranker(ensemble, posts, asked.columns).rank(asked, liked)
+        answers = Ranker(ensemble, posts, asked.columns).rank(asked, likes)
         return answers.withColumn("arm", F.lit(arm))
 
     # Boosting is a long chain of short jobs, so the two arms share the cluster well.
+    trainers = {"control": train_tfidf_like_model, "test": train_embedding_like_model}
     with ThreadPoolExecutor() as pool:
-        control = pool.submit(train_and_answer, "control", train_tfidf_like_model)
-        test = pool.submit(train_and_answer, "test", train_embedding_like_model)
+        control, test = [
+            pool.submit(inheritable_thread_target(spark)(train_and_answer), arm, train)
+            for arm, train in trainers.items()
+        ]
     answers = control.result().unionByName(test.result())
     answers.select(
         "request_id", "position", "user_id", "arm", "post_id", "like_probability"
@@ -326,18 +338,22 @@ def retrain_and_recommend_ab(
     return spark.read.parquet(f"{run_dir}/answers")
 
 
-# Studying the models
+# Studying the control model. These jobs build its post features unless they are given the table
+# that ``build_tfidf_post_features`` published.
 
 
-def decision_tree_baseline(spark: SparkSession, input_dir: str, max_depth: int = 12) -> DataFrame:
+def decision_tree_baseline(
+    spark: SparkSession, input_dir: str, posts: DataFrame | None = None, max_depth: int = 10
+) -> DataFrame:
     """Fit one decision tree on the ten categorical features, score both periods and log ROC-AUC.
 
     On a 0/1 label a regression tree splits like a Gini tree, and its leaves hold the like rate.
     MLlib's classifier would merge leaves that predict the same class, which is nearly all of them.
     """
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
-    posts = build_tfidf_post_features(spark, input_dir).select("post_id", "topic", "text_cluster")
+    if posts is None:
+        posts = build_tfidf_post_features(spark, input_dir)
 
     examples = views.join(posts, "post_id", "left").join(users, "user_id", "left")
     is_train = F.col("split") == "train"
@@ -352,11 +368,14 @@ def decision_tree_baseline(spark: SparkSession, input_dir: str, max_depth: int =
     return scored
 
 
-def feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, input_dir: str, posts: DataFrame | None = None
+) -> DataFrame:
     """Fit the control model and rank its features by their share of the gain of all splits."""
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
-    posts = build_tfidf_post_features(spark, input_dir)
+    if posts is None:
+        posts = build_tfidf_post_features(spark, input_dir)
 
     train = views.where(F.col("split") == "train")
     examples = train.join(users, "user_id", "left").join(posts, "post_id", "left")
@@ -376,6 +395,7 @@ def feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
 def tune_boosting(
     spark: SparkSession,
     input_dir: str,
+    posts: DataFrame | None = None,
     settings: Sequence[tuple[int, float]] = DEPTHS_AND_RATES,
     rounds: int = 30,
 ) -> DataFrame:
@@ -384,9 +404,10 @@ def tune_boosting(
     The last two weeks of the training period judge the models fitted on the weeks before. Random
     folds would leak the future, and the test period is left untouched.
     """
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
-    posts = build_tfidf_post_features(spark, input_dir)
+    if posts is None:
+        posts = build_tfidf_post_features(spark, input_dir)
 
     train = views.where(F.col("split") == "train")
     examples = train.join(users, "user_id", "left").join(posts, "post_id", "left")
@@ -405,7 +426,11 @@ def tune_boosting(
 
     settings = sorted({(depth, float(rate)) for depth, rate in settings})
     with ThreadPoolExecutor(max_workers=4) as pool:
-        aucs = dict(zip(settings, pool.map(validation_auc, *zip(*settings))))
+        runs = {
+            setting: pool.submit(inheritable_thread_target(spark)(validation_auc), *setting)
+            for setting in settings
+        }
+    aucs = {setting: run.result() for setting, run in runs.items()}
     best = max(settings, key=lambda setting: aucs[setting] or 0.0)
     return spark.createDataFrame(
         [(*setting, rounds, *sizes, aucs[setting], setting == best) for setting in settings],
@@ -423,7 +448,7 @@ def model_roundtrip(
 ) -> DataFrame:
     """Fit a model, save it under a version name, load it, and score the test period with both."""
     models_dir = f"{output_dir or new_work_dir(spark)}/models"
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     features = ["topic", *VIEWER_FEATURES]

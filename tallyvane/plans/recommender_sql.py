@@ -479,6 +479,35 @@ FROM (
 )
 """
 
+DEPLOYED_HIT_RATE = f"""
+WITH likes AS (
+    SELECT DISTINCT user_id, post_id, ts < '2021-12-15' AS early
+    FROM feed_events
+    WHERE action = 'like'
+),
+candidates AS (
+    SELECT *, 0 AS hour, 12 AS month
+    FROM (SELECT * FROM user_profiles, ({POST_FEATURES}))
+    ANTI JOIN (SELECT * FROM likes WHERE early) USING (user_id, post_id)
+),
+lists AS (
+    SELECT arm, user_id, post_id,
+           row_number() OVER (PARTITION BY arm, user_id ORDER BY sum({LEAF}) DESC, post_id) AS place
+    FROM candidates, ranker_trees
+    GROUP BY arm, user_id, post_id
+),
+hits AS (SELECT arm, user_id, place FROM lists JOIN likes USING (user_id, post_id) WHERE NOT early)
+SELECT *, hit_count / nullif(user_count, 0) AS hit_rate
+FROM (
+    SELECT arm, k::INT AS k,
+           (SELECT count(DISTINCT user_id) FROM likes WHERE NOT early) AS user_count,
+           count(DISTINCT user_id) FILTER (place <= k) AS hit_count
+    FROM (SELECT unnest(['control', 'test']) AS arm) LEFT JOIN hits USING (arm),
+         range(1, 6) lengths(k)
+    GROUP BY arm, k
+)
+"""
+
 SNAPSHOT_SIZES = f"""
 SELECT 'liked_pairs' AS data_set, count(*) AS row_count, count(DISTINCT user_id) AS user_count,
        count(DISTINCT post_id) AS post_count

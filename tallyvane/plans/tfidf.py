@@ -165,8 +165,8 @@ def tfidf_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def tfidf_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The total, largest and mean TF-IDF weight of every post."""
+def posts_with_tfidf(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every post's text, topic and TF-IDF statistics, as the deployed control model reads them."""
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     lemmas = spark.read.parquet(f"{input_dir}/word_lemmas.parquet")
     stop_words = spark.read.parquet(f"{input_dir}/stop_words.parquet")
@@ -174,7 +174,14 @@ def tfidf_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
     counts = count_terms(posts, lemmas, stop_words)
     vocabulary = fit_vocabulary(counts, posts.count(), f"{new_work_dir(spark)}/vocabulary")
-    return summarize_weights(posts.select("post_id"), counts, vocabulary).drop("unknown_terms")
+    return summarize_weights(posts, counts, vocabulary).select(
+        "post_id", "text", "topic", *TFIDF_STATISTICS
+    )
+
+
+def tfidf_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The total, largest and mean TF-IDF weight of every post."""
+    return posts_with_tfidf(spark, input_dir).select("post_id", *TFIDF_STATISTICS)
 
 
 def tfidf_pca(spark: SparkSession, input_dir: str, components: int = TFIDF_COMPONENTS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyvane.operators.running import with_running_sum
 from tallyvane.operators.trees import CATEGORY_FEATURES, PROFILE_FEATURES, VIEWER_FEATURES
 from tallyvane.plans.feed import TEST_PERIOD_START
-from tallyvane.plans.tfidf import TFIDF_STATISTICS, tfidf_summary
+from tallyvane.plans.tfidf import TFIDF_STATISTICS, posts_with_tfidf
 from tallyvane.sources.schemas import check_inputs
 from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
@@ -172,16 +172,15 @@ def training_set(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
-    posts = spark.read.parquet(f"{input_dir}/posts.parquet")
-    check_inputs(feed_events=events, user_profiles=users, posts=posts)
+    check_inputs(feed_events=events, user_profiles=users)
 
     views = labelled_views(events)
     for split in views.groupBy("split").agg(F.count("*"), F.min("ts"), F.max("ts")).collect():
         logger.info("The %s split has %d views from %s to %s", *split)
 
+    # Once stored, the features have a known size. If they are small, the feed is not shuffled.
     features_dir = f"{new_work_dir(spark)}/post_features"
-    topics = posts.select("post_id", "topic")
-    topics.join(tfidf_summary(spark, input_dir), "post_id").write.parquet(features_dir)
+    posts_with_tfidf(spark, input_dir).drop("text").write.parquet(features_dir)
     return (
         views.join(spark.read.parquet(features_dir), "post_id", "left")
         .join(users, "user_id", "left")

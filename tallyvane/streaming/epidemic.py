@@ -78,6 +78,7 @@ def stream_vaccination_coverage(
     log_dir, table_dir = f"{output_dir}/vaccination_log", f"{output_dir}/running_coverage"
     cases = spark.read.parquet(f"{input_dir}/case_reports.parquet")
     check_inputs(case_reports=cases)
+    cases = cases.select(*REPORT_KEY, "continent", "population")
     ensure_checkpoint_dir(spark)
     schema = StructType.fromDDL(COVERAGE_SCHEMA)
     vaccinations = (
@@ -96,9 +97,11 @@ def stream_vaccination_coverage(
             .agg(F.min("date").alias("changed_from"))
             .checkpoint()
         )
-        history = log.join(touched, "location", "left_semi").checkpoint()
+        # Checkpoints stop later steps from relying on one partition per location.
+        their_cases = cases.join(touched, "location", "left_semi").checkpoint()
+        their_vaccinations = log.join(touched, "location", "left_semi").checkpoint()
         changed = (
-            coverage_from_reports(cases.join(touched, "location", "left_semi"), history)
+            coverage_from_reports(their_cases, their_vaccinations)
             .join(touched, "location")
             .where(F.col("date") >= F.col("changed_from"))
             .select(*schema.fieldNames())

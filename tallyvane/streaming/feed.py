@@ -20,7 +20,12 @@ from tallyvane.functions.columns import DEFAULT_SALT
 from tallyvane.plans.experiments import match_responses
 from tallyvane.plans.serving import ExperimentRanker, Snapshot, serving_snapshot
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
-from tallyvane.sources.storage import finished_versions, new_work_dir, read_upserted
+from tallyvane.sources.storage import (
+    ensure_checkpoint_dir,
+    finished_versions,
+    new_work_dir,
+    read_upserted,
+)
 
 FILES_PER_BATCH = 1_000
 
@@ -28,6 +33,9 @@ RESPONSE_SCHEMA = """
     request_id bigint, user_id bigint, arm string,
     recommendations array<struct<id: bigint, text: string, topic: string>>
 """
+ENGAGEMENT_SCHEMA = """
+    hour_start timestamp_ntz, topic string, view_count bigint, like_count bigint, like_rate double
+"""
 HIT_RATE_SCHEMA = "day date, arm string, response_count bigint, hit_count bigint, hit_rate double"
 
 
@@ -72,10 +80,16 @@ def stream_hourly_engagement(
     incoming_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep ``hourly_engagement`` current: views, likes and their ratio per hour and topic."""
+    """Keep ``hourly_engagement`` current: views, likes and their ratio per hour and topic.
+
+    A batch is counted per hour and post before topics are looked up, so a pinned post cannot
+    swamp one task of the join. Its counts are then added to the stored ones.
+    """
     table_dir = f"{output_dir}/hourly_engagement"
+    key, schema = ["hour_start", "topic"], StructType.fromDDL(ENGAGEMENT_SCHEMA)
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     check_inputs(posts=posts)
+    ensure_checkpoint_dir(spark)
     events = (
         spark.readStream.schema(SCHEMAS["feed_events"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -85,26 +99,36 @@ def stream_hourly_engagement(
     # date_trunc would pass through the session's time zone and trip over clock changes.
     hour_start = F.to_date("ts").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("ts"))
     is_view, is_like = F.col("action") == "view", F.col("action") == "like"
-    engagement = (
-        events.where(is_view | is_like)
-        .join(posts.select("post_id", "topic"), "post_id", "left")
-        .groupBy(hour_start.alias("hour_start"), "topic")
-        .agg(F.count_if(is_view).alias("view_count"), F.count_if(is_like).alias("like_count"))
-        .withColumn("like_rate", F.try_divide("like_count", "view_count"))
-    )
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        new = (
+            batch.groupBy(hour_start.alias("hour_start"), "post_id")
+            .agg(F.count_if(is_view).alias("views"), F.count_if(is_like).alias("likes"))
+            .join(posts.select("post_id", "topic"), "post_id", "left")
+            .groupBy(*key)
+            .agg(F.sum("views").alias("view_count"), F.sum("likes").alias("like_count"))
+            .checkpoint()
+        )
+        stored = read_upserted(spark, table_dir, key, schema, before=batch_id)
+        changed = (
+            stored.drop("like_rate")
+            .join(new, "hour_start", "left_semi")
+            .unionByName(new)
+            .groupBy(*key)
+            .agg(F.sum("view_count").alias("view_count"), F.sum("like_count").alias("like_count"))
+            .withColumn("like_rate", F.try_divide("like_count", "view_count"))
+        )
         changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
 
     (
-        engagement.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        events.where(is_view | is_like)
+        .writeStream.foreachBatch(add_counts)
         .option("checkpointLocation", f"{table_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return read_upserted(spark, table_dir, ["hour_start", "topic"], engagement.schema)
+    return read_upserted(spark, table_dir, key, schema)
 
 
 def stream_recommend_ab(
@@ -137,7 +161,11 @@ def stream_recommend_ab(
     )
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        responses = ranker.respond(batch.checkpoint())
+        # A stateful stream runs without adaptive execution. Read back through the job's own
+        # session, the batch gets it again, and with it the splitting of hot users and posts.
+        batch_dir = f"{output_dir}/request_log/version={batch_id}"
+        batch.write.mode("overwrite").parquet(batch_dir)
+        responses = ranker.respond(spark.read.schema(batch.schema).parquet(batch_dir))
         responses.write.mode("overwrite").parquet(f"{log_dir}/version={batch_id}")
 
     (
