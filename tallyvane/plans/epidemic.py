@@ -19,6 +19,11 @@ from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
 REPORT_KEY = ["location", "date"]
 
+# A location's running total is spread over tasks if it has more reports than this and is among
+# this many largest. Any other location is small, or holds under a ten-thousandth of the reports.
+LARGE_LOCATION_REPORTS = 4_000
+LARGE_LOCATIONS = 10_000
+
 COVERAGE_WORK_TABLE = "vaccination_coverage_work"
 COVERAGE_WORK_SCHEMA = (
     StructType()
@@ -176,41 +181,55 @@ def accumulate_doses(daily: DataFrame, area: str) -> DataFrame:
 
 
 def coverage_from_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Pair country reports with vaccination reports and add the running total and percentage.
+    """Pair country reports with parsed vaccination reports; add the running total and percentage.
 
-    Repeated keys multiply, so a date adds its vaccinations once per case report. The totals are
-    worked out from one row per key; the pairs, which can be far more, are never shuffled.
+    For an ordinary location that is a join and a window. The totals of a very large one are worked
+    out beforehand from one row per date, so that its pairs are never shuffled or brought together.
     """
-    countries = cases.where(F.col("continent").isNotNull())
-    vaccinations = vaccinations.withColumn("new_vaccinations", parse_count("new_vaccinations"))
-
-    # Counts have up to 18 digits. As decimals their sums cannot overflow along the way.
-    reported = vaccinations.groupBy(*REPORT_KEY).agg(
-        F.sum(F.col("new_vaccinations").cast("decimal(18,0)")).alias("reported")
+    countries = cases.where(F.col("continent").isNotNull()).select(
+        "continent", *REPORT_KEY, "population"
     )
-    daily = (
-        countries.groupBy(*REPORT_KEY)
+    vaccinations = vaccinations.select(*REPORT_KEY, "new_vaccinations")
+    columns = [*countries.columns, "new_vaccinations"]
+    # Counts have up to 18 digits. As decimals their sums cannot overflow along the way.
+    doses = F.col("new_vaccinations").cast("decimal(19,0)")
+
+    large_locations = (
+        countries.select("location")
+        .unionByName(vaccinations.select("location"))
+        .groupBy("location")
         .count()
-        .join(reported, REPORT_KEY)
-        .select(*REPORT_KEY, (F.col("reported") * F.col("count")).alias("doses"))
+        .where(F.col("count") > LARGE_LOCATION_REPORTS)
+        .orderBy(F.desc("count"))
+        .take(LARGE_LOCATIONS)
     )
-    totals = accumulate_doses(daily, "location")
+    is_large = F.col("location").isin([row.location for row in large_locations])
 
-    return (
-        countries.join(totals, REPORT_KEY)
-        .join(vaccinations.select(*REPORT_KEY, "new_vaccinations"), REPORT_KEY)
-        .select(
-            "continent",
-            *REPORT_KEY,
-            "population",
-            "new_vaccinations",
-            "rolling_people_vaccinated",
-            (F.try_divide("rolling_people_vaccinated", "population") * 100).alias(
-                "percent_vaccinated"
-            ),
-        )
+    total = F.sum(doses).over(Window.partitionBy("location").orderBy("date"))
+    coverage = (
+        countries.where(~is_large)
+        .join(vaccinations.where(~is_large), REPORT_KEY)
+        .select(*columns, total.try_cast("long").alias("rolling_people_vaccinated"))
     )
 
+    if large_locations:
+        ensure_checkpoint_dir(cases.sparkSession)
+        countries, vaccinations = countries.where(is_large), vaccinations.where(is_large)
+        # Repeated keys multiply, so a date adds its vaccinations once per case report.
+        daily = (
+            vaccinations.groupBy(*REPORT_KEY)
+            .agg(F.sum(doses).alias("reported"))
+            .join(countries.groupBy(*REPORT_KEY).count(), REPORT_KEY)
+            .select(*REPORT_KEY, (F.col("reported") * F.col("count")).alias("doses"))
+        )
+        # Chained in one stage, two joins on the same key could not split a much-repeated date.
+        totals = countries.join(accumulate_doses(daily, "location"), REPORT_KEY).checkpoint()
+        pairs = totals.join(vaccinations, REPORT_KEY)
+        coverage = coverage.unionByName(pairs.select(*columns, "rolling_people_vaccinated"))
+
+    share = F.try_divide("rolling_people_vaccinated", "population")
+    return coverage.withColumn("percent_vaccinated", share * 100)
+
 
 def vaccination_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Running vaccinations per country and day, and their percentage of the population.
@@ -221,7 +240,9 @@ def vaccination_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     cases = spark.read.parquet(f"{input_dir}/case_reports.parquet")
     vaccinations = spark.read.parquet(f"{input_dir}/vaccination_reports.parquet")
     check_inputs(case_reports=cases, vaccination_reports=vaccinations)
-    return coverage_from_reports(cases, vaccinations)
+
+    parsed = vaccinations.withColumn("new_vaccinations", parse_count("new_vaccinations"))
+    return coverage_from_reports(cases, parsed)
 
 
 def vaccination_coverage_table(
@@ -257,8 +278,8 @@ def vaccination_coverage_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Define the view ``percent_population_vaccinated`` for dashboards and read through it.
 
     A view made from a DataFrame keeps the list of files it was made with. This one is stored as
-    SQL, which Spark resolves anew for every query, so reports added later show up. It takes the
-    same steps as ``coverage_from_reports`` but shows ``new_vaccinations`` as it was reported.
+    SQL, which Spark resolves anew for every query, so reports added later show up. It cannot know
+    which locations will grow large, so it sums them all by week, as ``accumulate_doses`` does.
     """
     folder = input_dir.replace("`", "``")
     spark.sql(
@@ -417,7 +438,11 @@ def country_dashboard(
         (F.try_divide(parse_count("total_deaths"), "total_cases") * 100).alias("death_percentage"),
         (F.try_divide("total_cases", "population") * 100).alias("percent_population_infected"),
     )
-    coverage = coverage_from_reports(cases, vaccinations).select(*REPORT_KEY, "percent_vaccinated")
+    # Summed per date, repeated vaccination reports give the same totals but multiply no rows.
+    daily = vaccinations.groupBy(*REPORT_KEY).agg(
+        F.sum(parse_count("new_vaccinations")).alias("new_vaccinations")
+    )
+    coverage = coverage_from_reports(cases, daily).select(*REPORT_KEY, "percent_vaccinated")
     latest_values = [
         F.max(F.when(F.col(name).isNotNull(), F.struct("date", name)))[name].alias(name)
         for name in ("death_percentage", "percent_population_infected", "percent_vaccinated")

@@ -1,4 +1,7 @@
-"""Offline measures of the deployed like models, of ranked lists and of the feed's reach."""
+"""Offline measures of the deployed like models, of ranked lists and of the feed's reach.
+
+The training period ends, and the test period begins, at the moment ``cutoff``.
+"""
 
 from collections.abc import Sequence
 
@@ -66,9 +69,9 @@ def score_views(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def labelled_scores_by_arm(scored_views: DataFrame) -> DataFrame:
+def labelled_scores_by_arm(scored_views: DataFrame, cutoff: str = TEST_PERIOD_START) -> DataFrame:
     """One row per labelled view and ``arm``, with its ``split`` and ``like_probability``."""
-    is_early = F.col("ts") < F.lit(TEST_PERIOD_START).cast("timestamp_ntz")
+    is_early = F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")
     return (
         scored_views.where(F.col("target").isin(0, 1))
         .withColumn("split", F.when(is_early, "train").otherwise("test"))
@@ -106,9 +109,11 @@ def exact_roc_auc(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return area_under_curve(ranked, group_by)
 
 
-def roc_auc_by_split(spark: SparkSession, input_dir: str) -> DataFrame:
+def roc_auc_by_split(
+    spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_START
+) -> DataFrame:
     """Exact ROC-AUC of both deployed models in the training and the test period."""
-    scores = labelled_scores_by_arm(score_views(spark, input_dir))
+    scores = labelled_scores_by_arm(score_views(spark, input_dir), cutoff)
     return exact_roc_auc(scores, ["arm", "split"])
 
 
@@ -135,14 +140,17 @@ def approx_daily_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def classification_report(
-    spark: SparkSession, input_dir: str, thresholds: Sequence[float] = THRESHOLDS
+    spark: SparkSession,
+    input_dir: str,
+    thresholds: Sequence[float] = THRESHOLDS,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Confusion counts, precision, recall and F1 of both models on the test period."""
     each_threshold = F.explode(F.lit(list(thresholds)))
     predicted, actual = F.col("like_probability") >= F.col("threshold"), F.col("target") == 1
     counts = (
         labelled_scores_by_arm(score_views(spark, input_dir))
-        .where(F.col("ts") >= F.lit(TEST_PERIOD_START).cast("timestamp_ntz"))
+        .where(F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz"))
         .withColumn("threshold", each_threshold)
         .groupBy("arm", "threshold")
         .agg(
@@ -216,6 +224,7 @@ def hit_rate_at_k(
     input_dir: str,
     ranked_lists: DataFrame | None = None,
     max_k: int = LIST_LENGTH,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Among users with a like in the test period, the share who like one of their first k posts.
 
@@ -224,7 +233,7 @@ def hit_rate_at_k(
     """
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     ensure_checkpoint_dir(spark)
-    is_early = F.col("ts") < F.lit(TEST_PERIOD_START).cast("timestamp_ntz")
+    is_early = F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")
     likes = events.where(F.col("action") == "like")
     held_out = likes.where(~is_early).select("user_id", "post_id").distinct()
 
@@ -255,7 +264,7 @@ def hit_rate_at_k(
 
 
 def deployed_hit_rate_at_k(
-    spark: SparkSession, input_dir: str, max_k: int = LIST_LENGTH
+    spark: SparkSession, input_dir: str, max_k: int = LIST_LENGTH, cutoff: str = TEST_PERIOD_START
 ) -> DataFrame:
     """The hit rates of both deployed models over the whole catalogue, comparable to the baseline's.
 
@@ -267,7 +276,7 @@ def deployed_hit_rate_at_k(
     trees = spark.read.parquet(f"{input_dir}/ranker_trees.parquet")
     check_inputs(feed_events=events, ranker_trees=trees)
 
-    start = F.lit(TEST_PERIOD_START).cast("timestamp_ntz")
+    start = F.lit(cutoff).cast("timestamp_ntz")
     early_likes = events.where((F.col("action") == "like") & (F.col("ts") < start))
     requests = users.withColumns(
         {
@@ -281,13 +290,16 @@ def deployed_hit_rate_at_k(
     def hit_rates(arm: str, posts: DataFrame) -> DataFrame:
         ranker = Ranker(TreeEnsemble.deployed(trees, arm), posts, users.columns)
         lists = ranker.rank(requests, early_likes)
-        return hit_rate_at_k(spark, input_dir, lists, max_k).select(F.lit(arm).alias("arm"), "*")
+        rates = hit_rate_at_k(spark, input_dir, lists, max_k, cutoff)
+        return rates.select(F.lit(arm).alias("arm"), "*")
 
     control = hit_rates("control", posts_with_tfidf(spark, input_dir))
     return control.unionByName(hit_rates("test", posts_with_embeddings(spark, input_dir)))
 
 
-def model_acceptance_gate(spark: SparkSession, input_dir: str) -> DataFrame:
+def model_acceptance_gate(
+    spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_START
+) -> DataFrame:
     """Check each model's hit rate at 5, among the posts that users saw in the test period.
 
     A model that falls short is reported in ``passed`` and does not fail the job.
@@ -295,7 +307,7 @@ def model_acceptance_gate(spark: SparkSession, input_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     seen = (
         labelled_scores_by_arm(score_views(spark, input_dir))
-        .where(F.col("ts") >= F.lit(TEST_PERIOD_START).cast("timestamp_ntz"))
+        .where(F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz"))
         .groupBy("arm", "user_id", "post_id")
         .agg(F.max("like_probability").alias("like_probability"), F.max("target").alias("target"))
         .checkpoint()

@@ -1,4 +1,4 @@
-"""Assigning users to the arms of an A/B experiment, and judging a logged experiment.
+"""Assigning users to the arms of an A/B experiment, and analysing a logged experiment.
 
 A response is a distinct user, time and arm in ``served_posts``. One of its posts is a hit if the
 user likes it within the following hour, both ends included. The responses of one user are related,
@@ -18,7 +18,7 @@ from tallyvane.sources.schemas import check_inputs
 
 RESPONSE_KEY = ["user_id", "served_ts", "arm"]
 SEGMENTS = ["gender", "country", "exp_group", "os", "source"]
-BOOTSTRAP_REPLICATES = 2_000
+BOOTSTRAP_REPLICATES = 5_000
 
 # The complementary error function to within 1.5e-7 (Abramowitz and Stegun, formula 7.1.26).
 ERFC_SCALE = 0.3275911
@@ -186,6 +186,7 @@ def ab_bootstrap_interval(
         user_outcomes(served_response_hits(spark, input_dir))
         .groupBy("arm", "responses", "hits")
         .count()
+        .repartition(spark.sparkContext.defaultParallelism)
         .select("arm", "responses", "hits", F.posexplode(all_counts).alias("replicate", "users"))
         .groupBy("replicate")
         .agg(control_rate.alias("control_rate"), test_rate.alias("test_rate"))

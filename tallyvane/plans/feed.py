@@ -14,7 +14,7 @@ from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
 EVENT_COLUMNS = SCHEMAS["feed_events"].fieldNames()
 
-# Models learn from the events before this moment and are judged on the rest.
+# Unless a job is given another ``cutoff``, models learn from the events before this moment.
 TEST_PERIOD_START = "2021-12-15"
 
 PROFILED_TABLES = (

@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -35,6 +35,7 @@ from tallyvane.operators.trees import (
 from tallyvane.operators.vectors import DISTANCE_COLUMNS
 from tallyvane.plans.embeddings import build_embedding_post_features
 from tallyvane.plans.evaluation import exact_roc_auc
+from tallyvane.plans.feed import TEST_PERIOD_START
 from tallyvane.plans.serving import Ranker, with_viewer_features
 from tallyvane.plans.tfidf import TFIDF_STATISTICS, build_tfidf_post_features
 from tallyvane.plans.training_data import (
@@ -198,15 +199,19 @@ def read_depth_two_trees(spark: SparkSession, version_dir: str, model: LikeModel
 # Training
 
 
-def spread_views(events: DataFrame) -> DataFrame:
+def spread_views(events: DataFrame, cutoff: str = TEST_PERIOD_START) -> DataFrame:
     """The labelled views, on all cores even if the feed has few splits: a fit makes many passes."""
-    views = labelled_views(events)
+    views = labelled_views(events, cutoff)
     cores = events.sparkSession.sparkContext.defaultParallelism
     return views if views.rdd.getNumPartitions() >= cores else views.repartition(cores)
 
 
 def train_tfidf_like_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, resume: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Train the control model on the training period, save it and score the views of both periods.
 
@@ -223,7 +228,7 @@ def train_tfidf_like_model(
         build_tfidf_post_features(spark, input_dir, version_dir)
     posts = spark.read.parquet(f"{version_dir}/control_post_features")
 
-    views = spread_views(events)
+    views = spread_views(events, cutoff)
     examples = views.join(users, "user_id", "left").join(posts, "post_id", "left")
     is_train = F.col("split") == "train"
     inputs = ModelInputs.fit(views.where(is_train), users, posts, CONTROL_FEATURES)
@@ -282,7 +287,11 @@ def train_embedding_like_model(
 
 
 def retrain_and_recommend_ab(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, salt: str = DEFAULT_SALT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    salt: str = DEFAULT_SALT,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Go from raw tables to answers: build features, train both models, and serve by arm.
 
@@ -324,8 +333,11 @@ def retrain_and_recommend_ab(
         answers = Ranker(ensemble, posts, asked.columns).rank(asked, likes)
         return answers.withColumn("arm", F.lit(arm))
 
+    trainers = {
+        "control": partial(train_tfidf_like_model, cutoff=cutoff),
+        "test": train_embedding_like_model,
+    }
     # Boosting is a long chain of short jobs, so the two arms share the cluster well.
-    trainers = {"control": train_tfidf_like_model, "test": train_embedding_like_model}
     with ThreadPoolExecutor() as pool:
         control, test = [
             pool.submit(inheritable_thread_target(spark)(train_and_answer), arm, train)
@@ -343,14 +355,18 @@ def retrain_and_recommend_ab(
 
 
 def decision_tree_baseline(
-    spark: SparkSession, input_dir: str, posts: DataFrame | None = None, max_depth: int = 10
+    spark: SparkSession,
+    input_dir: str,
+    posts: DataFrame | None = None,
+    max_depth: int = 10,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Fit one decision tree on the ten categorical features, score both periods and log ROC-AUC.
 
     On a 0/1 label a regression tree splits like a Gini tree, and its leaves hold the like rate.
     MLlib's classifier would merge leaves that predict the same class, which is nearly all of them.
     """
-    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     if posts is None:
         posts = build_tfidf_post_features(spark, input_dir)
@@ -369,10 +385,13 @@ def decision_tree_baseline(
 
 
 def feature_importance(
-    spark: SparkSession, input_dir: str, posts: DataFrame | None = None
+    spark: SparkSession,
+    input_dir: str,
+    posts: DataFrame | None = None,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Fit the control model and rank its features by their share of the gain of all splits."""
-    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     if posts is None:
         posts = build_tfidf_post_features(spark, input_dir)
@@ -398,20 +417,22 @@ def tune_boosting(
     posts: DataFrame | None = None,
     settings: Sequence[tuple[int, float]] = DEPTHS_AND_RATES,
     rounds: int = 30,
+    validation_start: str = VALIDATION_START,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Compare (depth, learning rate) settings of the control model by ROC-AUC on later views.
 
-    The last two weeks of the training period judge the models fitted on the weeks before. Random
-    folds would leak the future, and the test period is left untouched.
+    Models are fitted on the views before ``validation_start`` and compared on the rest of the
+    training period. Random folds would leak the future, and the test period is left untouched.
     """
-    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     if posts is None:
         posts = build_tfidf_post_features(spark, input_dir)
 
     train = views.where(F.col("split") == "train")
     examples = train.join(users, "user_id", "left").join(posts, "post_id", "left")
-    is_fit = F.col("ts") < F.lit(VALIDATION_START).cast("timestamp_ntz")
+    is_fit = F.col("ts") < F.lit(validation_start).cast("timestamp_ntz")
     inputs = ModelInputs.fit(train.where(is_fit), users, posts, CONTROL_FEATURES)
     fit = inputs.training_rows(examples.where(is_fit))
     validation = inputs.assemble(examples.where(~is_fit)).select("target", "features").checkpoint()
@@ -445,10 +466,11 @@ def model_roundtrip(
     output_dir: str | None = None,
     version_name: str = "profile_and_topic",
     rounds: int = 20,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Fit a model, save it under a version name, load it, and score the test period with both."""
     models_dir = f"{output_dir or new_work_dir(spark)}/models"
-    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     features = ["topic", *VIEWER_FEATURES]

@@ -27,6 +27,9 @@ TERM = r"[\p{L}\p{N}_]{2,}"
 TFIDF_STATISTICS = ["total_tfidf", "max_tfidf", "mean_tfidf"]
 TFIDF_COMPONENTS = 20
 
+# TF-IDF scores form tight groups, where a single k-means run often settles in a poor optimum.
+CLUSTERING_RUNS = 2
+
 
 # From texts to weights
 
@@ -103,14 +106,14 @@ def weigh_terms(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def summarize_weights(posts: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def summarize_weights(posts: DataFrame, weights: DataFrame, vocabulary_size: int) -> DataFrame:
     """Add ``unknown_terms`` and the total, largest and mean weight to every post.
 
     The mean is over the whole vocabulary, absent terms counting as zeros. A post without known
     terms has 0 in all three.
     """
     total = F.aggregate("weight", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    statistics = weigh_terms(counts, vocabulary).select(
+    statistics = weights.select(
         "post_id",
         "unknown_terms",
         total.alias("total_tfidf"),
@@ -118,7 +121,7 @@ def summarize_weights(posts: DataFrame, counts: DataFrame, vocabulary: DataFrame
     )
     return (
         posts.join(statistics, "post_id", "left")
-        .withColumn("mean_tfidf", F.try_divide("total_tfidf", F.lit(vocabulary.count())))
+        .withColumn("mean_tfidf", F.try_divide("total_tfidf", F.lit(vocabulary_size)))
         .fillna(0, ["unknown_terms", *TFIDF_STATISTICS])
     )
 
@@ -174,7 +177,7 @@ def posts_with_tfidf(spark: SparkSession, input_dir: str) -> DataFrame:
 
     counts = count_terms(posts, lemmas, stop_words)
     vocabulary = fit_vocabulary(counts, posts.count(), f"{new_work_dir(spark)}/vocabulary")
-    return summarize_weights(posts, counts, vocabulary).select(
+    return summarize_weights(posts, weigh_terms(counts, vocabulary), vocabulary.count()).select(
         "post_id", "text", "topic", *TFIDF_STATISTICS
     )
 
@@ -208,11 +211,12 @@ def build_tfidf_post_features(
     post_count = posts.count()
     counts = count_terms(posts, lemmas, stop_words)
     vocabulary = fit_vocabulary(counts, post_count, f"{new_work_dir(spark)}/vocabulary")
-    scores = sparse_principal_components(weigh_terms(counts, vocabulary), posts, TFIDF_COMPONENTS)
+    weights = weigh_terms(counts, vocabulary).checkpoint()
+    scores = sparse_principal_components(weights, posts, TFIDF_COMPONENTS)
     features = (
-        summarize_weights(posts, counts, vocabulary)
+        summarize_weights(posts, weights, vocabulary.count())
         .select("post_id", "text", "topic", *TFIDF_STATISTICS)
-        .join(text_cluster_features(scores), "post_id")
+        .join(text_cluster_features(scores, CLUSTERING_RUNS), "post_id")
     )
     features.write.mode("overwrite").parquet(table_dir)
 
@@ -224,7 +228,10 @@ def build_tfidf_post_features(
 
 
 def merge_new_post_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
     """Give new posts TF-IDF features from the saved vocabulary and upsert them, without refitting.
 
@@ -241,12 +248,12 @@ def merge_new_post_features(
     check_inputs(posts=posts, word_lemmas=lemmas, stop_words=stop_words, feed_events=events)
 
     if latest_version(spark, table_dir) is None:
-        is_early = F.col("ts") < F.lit(TEST_PERIOD_START).cast("timestamp_ntz")
+        is_early = F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")
         established = posts.join(events.where(is_early).select("post_id").distinct(), "post_id")
         counts = count_terms(established, lemmas, stop_words)
         vocabulary = fit_vocabulary(counts, established.count(), vocabulary_dir)
         rows = established.select("post_id", F.lit(False).alias("is_new"))
-        features = summarize_weights(rows, counts, vocabulary)
+        features = summarize_weights(rows, weigh_terms(counts, vocabulary), vocabulary.count())
         features.write.mode("overwrite").parquet(next_version(spark, table_dir))
 
     schema = spark.read.parquet(latest_version(spark, table_dir)).schema
@@ -254,8 +261,9 @@ def merge_new_post_features(
     new_posts = posts.join(stored, "post_id", "left_anti").checkpoint()
     if not new_posts.isEmpty():
         counts = count_terms(new_posts, lemmas, stop_words)
+        vocabulary = spark.read.parquet(vocabulary_dir)
         rows = new_posts.select("post_id", F.lit(True).alias("is_new"))
-        features = summarize_weights(rows, counts, spark.read.parquet(vocabulary_dir))
+        features = summarize_weights(rows, weigh_terms(counts, vocabulary), vocabulary.count())
         features.write.mode("overwrite").parquet(next_version(spark, table_dir))
 
     return read_upserted(spark, table_dir, ["post_id"], schema)

@@ -1,8 +1,8 @@
 """The labelled views that like models learn from, and the encoding of their categories.
 
-A labelled view is an event with action 'view' and target 0 or 1. Views are split by time, because
-a random split would let a model see the future. Views of unknown users or posts stay, with
-missing features, and every encoding is learned from the training period alone.
+A labelled view is an event with action 'view' and target 0 or 1. Views before the moment ``cutoff``
+are for training and the rest for testing; a random split would let a model see the future. Views of
+unknown users or posts stay, with missing features. Encodings are learned from training views alone.
 """
 
 import logging
@@ -44,9 +44,9 @@ TRAINING_VIEW_CAP = 9_000_000
 LOTS = 2**16
 
 
-def labelled_views(events: DataFrame) -> DataFrame:
+def labelled_views(events: DataFrame, cutoff: str = TEST_PERIOD_START) -> DataFrame:
     """The views with a usable label, with their ``split``, ``hour`` and ``month``."""
-    is_early = F.col("ts") < F.lit(TEST_PERIOD_START).cast("timestamp_ntz")
+    is_early = F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")
     return events.where((F.col("action") == "view") & F.col("target").isin(0, 1)).select(
         *VIEW_COLUMNS,
         F.when(is_early, "train").otherwise("test").alias("split"),
@@ -164,7 +164,7 @@ class CategoryEncoder:
 # Jobs
 
 
-def training_set(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_set(spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_START) -> DataFrame:
     """The labelled views with their post, user and time features. No null is filled.
 
     ``ID_COLUMNS``, ``LABEL_COLUMN`` and ``FEATURE_COLUMNS`` name the roles of the columns. The
@@ -174,7 +174,7 @@ def training_set(spark: SparkSession, input_dir: str) -> DataFrame:
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     check_inputs(feed_events=events, user_profiles=users)
 
-    views = labelled_views(events)
+    views = labelled_views(events, cutoff)
     for split in views.groupBy("split").agg(F.count("*"), F.min("ts"), F.max("ts")).collect():
         logger.info("The %s split has %d views from %s to %s", *split)
 
@@ -232,9 +232,11 @@ def impute_user_features(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def like_rate_by_feature(spark: SparkSession, input_dir: str) -> DataFrame:
+def like_rate_by_feature(
+    spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_START
+) -> DataFrame:
     """The like rate of every value of every categorical feature, in both periods."""
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     return (
@@ -249,9 +251,11 @@ def like_rate_by_feature(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def encoder_routing(spark: SparkSession, input_dir: str) -> DataFrame:
+def encoder_routing(
+    spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_START
+) -> DataFrame:
     """Count each categorical feature's values in the training views and choose its encoding."""
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
 
@@ -270,9 +274,11 @@ def encoder_routing(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def one_hot_encode(spark: SparkSession, input_dir: str) -> DataFrame:
+def one_hot_encode(
+    spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_START
+) -> DataFrame:
     """Encode gender, OS, source and month of every labelled view as indicators of their levels."""
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     features = ["gender", "os", "source", "month"]
 
@@ -283,12 +289,14 @@ def one_hot_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def target_encode(spark: SparkSession, input_dir: str) -> DataFrame:
+def target_encode(
+    spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_START
+) -> DataFrame:
     """Replace topic, country, city, user group and hour of every labelled view by like rates.
 
     A rare category's rate is pulled towards the overall one. Missing is a category of its own.
     """
-    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"))
+    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     features = ["topic", "country", "city", "exp_group", "hour"]

@@ -73,14 +73,15 @@ def stream_vaccination_coverage(
     """Keep ``running_coverage`` equal to ``vaccination_coverage`` over the reports so far.
 
     A report changes its location's total on its own date and all later ones. So the reports are
-    logged, and each batch rewrites just its own locations, from the earliest date it brings on.
+    logged, and a batch works out only its own locations again, each from the earliest date that it
+    brings and on top of the stored total before that date.
     """
     log_dir, table_dir = f"{output_dir}/vaccination_log", f"{output_dir}/running_coverage"
     cases = spark.read.parquet(f"{input_dir}/case_reports.parquet")
     check_inputs(case_reports=cases)
     cases = cases.select(*REPORT_KEY, "continent", "population")
     ensure_checkpoint_dir(spark)
-    schema = StructType.fromDDL(COVERAGE_SCHEMA)
+    schema, rolling = StructType.fromDDL(COVERAGE_SCHEMA), F.col("rolling_people_vaccinated")
     vaccinations = (
         spark.readStream.schema(SCHEMAS["vaccination_reports"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -97,13 +98,31 @@ def stream_vaccination_coverage(
             .agg(F.min("date").alias("changed_from"))
             .checkpoint()
         )
-        # Checkpoints stop later steps from relying on one partition per location.
-        their_cases = cases.join(touched, "location", "left_semi").checkpoint()
-        their_vaccinations = log.join(touched, "location", "left_semi").checkpoint()
-        changed = (
-            coverage_from_reports(their_cases, their_vaccinations)
+        is_affected = F.col("date") >= F.col("changed_from")
+        # The checkpoints keep later steps from inheriting one partition per location.
+        affected_cases = cases.join(touched, "location").where(is_affected).checkpoint()
+        affected_vaccinations = (
+            log.join(touched, "location")
+            .where(is_affected)
+            .withColumn("new_vaccinations", parse_count("new_vaccinations"))
+            .checkpoint()
+        )
+        totals_before = (
+            read_upserted(spark, table_dir, REPORT_KEY, schema, before=batch_id)
             .join(touched, "location")
-            .where(F.col("date") >= F.col("changed_from"))
+            .where(~is_affected)
+            .groupBy("location")
+            .agg(F.max_by(rolling, "date").alias("carried"))
+            .checkpoint()
+        )
+
+        total = F.coalesce(F.col("carried") + rolling, "carried", rolling)
+        changed = (
+            coverage_from_reports(affected_cases, affected_vaccinations)
+            .checkpoint()
+            .join(totals_before, "location", "left")
+            .withColumn("rolling_people_vaccinated", total)
+            .withColumn("percent_vaccinated", F.try_divide(rolling, "population") * 100)
             .select(*schema.fieldNames())
         )
         changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")

@@ -14,10 +14,11 @@ def spark(tmp_path_factory):
     # Python workers import the package by name, wherever the tests were started from.
     paths = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    jvm_options = f"-Xms2g -XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "2g")
-        .config("spark.driver.extraJavaOptions", "-Xms2g -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", jvm_options)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))

@@ -71,8 +71,8 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    pairs = zip(sorted(actual.to_pylist(), key=sort_key), sorted(expected.to_pylist(), key=sort_key))
-    for got, wanted in pairs:
+    sorted_rows = [sorted(table.to_pylist(), key=sort_key) for table in (actual, expected)]
+    for got, wanted in zip(*sorted_rows):
         assert is_close(got, wanted), f"{got} is not {wanted}"
 
 

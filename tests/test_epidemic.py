@@ -44,6 +44,13 @@ def test_running_total_counts_pairs_and_skips_nulls_and_unmatched_days(spark, od
     assert totals == [None, 6, 6, 6, 6, 6, 6, 2]
 
 
+def test_large_locations_get_the_same_totals(spark, odd_dir, monkeypatch, like_a_cluster):
+    for folder, limit in ((odd_dir, 3), (SMALL_DIR, 310)):
+        monkeypatch.setattr(jobs, "LARGE_LOCATION_REPORTS", limit)
+        coverage = jobs.vaccination_coverage(spark, folder)
+        assert_matches_sql(coverage, sql.VACCINATION_COVERAGE, folder)
+
+
 def test_series_comes_back_in_order(spark, like_a_cluster):
     series = jobs.country_series_sorted(spark, SMALL_DIR)
     keys = [(row.location, row.date) for row in series.collect()]

@@ -48,6 +48,12 @@ def test_target_encoding_by_hand(spark, odd_dir, tmp_path):
     assert dict(encoded.collect()) == pytest.approx({1: 0.525744, 3: 0.434946, 4: 0.5}, abs=1e-6)
 
 
+def test_cutoff_moves_the_split(spark, odd_dir):
+    encoded = training_data.one_hot_encode(spark, odd_dir, cutoff="2021-11-04 10:00:00").collect()
+    assert Counter(row.split for row in encoded) == {"train": 3, "test": 8}
+    assert {len(row.month_hot) for row in encoded} == {1}
+
+
 def test_rates_too_large_to_broadcast_are_joined(spark, odd_dir, monkeypatch, like_a_cluster):
     monkeypatch.setattr(training_data, "MAX_BROADCAST_BYTES", 0)
     encoded = training_data.target_encode(spark, odd_dir)
