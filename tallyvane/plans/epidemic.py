@@ -6,8 +6,11 @@ by ``parse_count``. Locations and dates compare exactly, repeated reports all co
 percentage whose denominator is zero or missing is null.
 """
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructType, TimestampNTZType
@@ -401,21 +404,24 @@ def publish_epidemic_reports(
         vaccination_coverage: "percent_vaccinated",
     }
 
-    summaries = []
-    for build_report, measure in main_measures.items():
+    def publish(build_report: Callable[[SparkSession, str], DataFrame], measure: str) -> DataFrame:
         name = build_report.__name__
-        report = build_report(spark, input_dir)
-        report.write.mode("overwrite").parquet(f"{output_dir}/{name}")
-        stored = spark.read.schema(report.schema).parquet(f"{output_dir}/{name}")
-        summaries.append(
-            stored.agg(
-                F.lit(name).alias("report"),
-                F.count("*").alias("row_count"),
-                F.count(measure).alias("measure_count"),
-                F.sum(F.col(measure).cast("double")).alias("measure_sum"),
-            )
+        build_report(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        return spark.read.parquet(f"{output_dir}/{name}").agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            F.count(measure).alias("measure_count"),
+            F.sum(F.col(measure).cast("double")).alias("measure_sum"),
         )
 
+    # The reports are independent, so the small stages of one leave room for the others.
+    with ThreadPoolExecutor() as pool:
+        runs = [
+            pool.submit(inheritable_thread_target(spark)(publish), build_report, measure)
+            for build_report, measure in main_measures.items()
+        ]
+    summaries = [run.result() for run in runs]
+
     coverage = spark.read.parquet(f"{output_dir}/vaccination_coverage")
     coverage.createOrReplaceTempView("vaccination_coverage")
     return reduce(DataFrame.unionByName, summaries)

@@ -10,7 +10,7 @@ manifest. The manifest is written last, and a folder without one is never loaded
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -130,6 +130,7 @@ class LikeModel:
 
     inputs: ModelInputs
     trees: GBTClassificationModel
+    loaded_from: str | None = None
 
     def score(self, examples: DataFrame, name: str = "like_probability") -> DataFrame:
         """Add the like probability to rows that have the model's features."""
@@ -162,18 +163,18 @@ class LikeModel:
         features = manifest.pop("features")
         encoder = CategoryEncoder(rates=spark.read.parquet(f"{version_dir}/like_rates"), **manifest)
         trees = GBTClassificationModel.load(f"{version_dir}/trees")
-        return cls(ModelInputs(features, encoder), trees)
+        return cls(ModelInputs(features, encoder), trees, loaded_from=version_dir)
 
 
-def read_depth_two_trees(spark: SparkSession, version_dir: str, model: LikeModel) -> list[Tree]:
-    """Restate a saved model's trees for ranking, with conditions on ``slot_0``, ``slot_1`` etc.
+def read_depth_two_trees(spark: SparkSession, model: LikeModel) -> list[Tree]:
+    """Restate a loaded model's trees for ranking, with conditions on ``slot_0``, ``slot_1`` etc.
 
     The two branches of a fitted tree may ask different second questions, so each branch becomes a
     tree of its own that is 0 on the other side. MLlib's margin is twice the weighted sum.
     """
     if model.trees.getMaxDepth() > 2:
         raise ValueError("Only models of depth 2 or less can be ranked with")
-    rows = spark.read.parquet(f"{version_dir}/trees/data").collect()
+    rows = spark.read.parquet(f"{model.loaded_from}/trees/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in rows}
 
     def branches(tree_id: int, node):
@@ -286,6 +287,48 @@ def train_embedding_like_model(
     return scored
 
 
+# Serving trained models
+
+
+def recommend_with_saved_models(
+    spark: SparkSession, input_dir: str, output_dir: str, salt: str = DEFAULT_SALT
+) -> DataFrame:
+    """Answer every request with its arm's newest model in ``output_dir`` and publish ``answers``.
+
+    Posts and viewers are encoded separately, each model with the feature table it was trained on.
+    """
+    requests = spark.read.parquet(f"{input_dir}/feed_requests.parquet")
+    users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
+    check_inputs(feed_requests=requests, user_profiles=users, feed_events=events)
+    viewers = with_viewer_features(requests, users)
+    likes = events.where(F.col("action") == "like")
+
+    def answer(arm: str) -> DataFrame:
+        model = LikeModel.load(spark, f"{output_dir}/models", arm)
+        viewer_slots, post_slots = {}, {}
+        for index, (feature, value) in enumerate(model.inputs.slots()):
+            side = viewer_slots if feature in VIEWER_FEATURES else post_slots
+            side[f"slot_{index}"] = value
+
+        posts = spark.read.parquet(f"{model.loaded_from}/{arm}_post_features")
+        posts = model.inputs.encoder.transform(posts).withColumns(post_slots)
+        asked = viewers.where(experiment_arm(F.col("user_id"), salt) == arm)
+        asked = model.inputs.encoder.transform(asked).withColumns(viewer_slots)
+
+        ensemble = TreeEnsemble(read_depth_two_trees(spark, model), viewer_slots)
+        ranked = Ranker(ensemble, posts, asked.columns).rank(asked, likes)
+        return ranked.withColumn("arm", F.lit(arm))
+
+    answers = (
+        answer("control")
+        .unionByName(answer("test"))
+        .select("request_id", "position", "user_id", "arm", "post_id", "like_probability")
+    )
+    answers.write.mode("overwrite").parquet(f"{output_dir}/answers")
+    return spark.read.parquet(f"{output_dir}/answers")
+
+
 def retrain_and_recommend_ab(
     spark: SparkSession,
     input_dir: str,
@@ -299,55 +342,31 @@ def retrain_and_recommend_ab(
     A run that was stopped is continued, keeping the feature tables and models it had finished.
     """
     run_dir = next_version(spark, f"{output_dir or new_work_dir(spark)}/retrained", "answers")
-    models_dir = f"{run_dir}/models"
-    requests = spark.read.parquet(f"{input_dir}/feed_requests.parquet")
-    users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
-    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
+    # All inputs are checked now, so that a bad one does not surface only after hours of training.
     check_inputs(
-        feed_requests=requests,
-        user_profiles=users,
-        feed_events=events,
+        feed_requests=spark.read.parquet(f"{input_dir}/feed_requests.parquet"),
+        feed_events=spark.read.parquet(f"{input_dir}/feed_events.parquet"),
+        user_profiles=spark.read.parquet(f"{input_dir}/user_profiles.parquet"),
         posts=spark.read.parquet(f"{input_dir}/posts.parquet"),
         word_lemmas=spark.read.parquet(f"{input_dir}/word_lemmas.parquet"),
         stop_words=spark.read.parquet(f"{input_dir}/stop_words.parquet"),
         encoder_vocab=spark.read.parquet(f"{input_dir}/encoder_vocab.parquet"),
     )
-    viewers = with_viewer_features(requests, users)
-    likes = events.where(F.col("action") == "like")
-
-    def train_and_answer(arm: str, train: Callable[..., DataFrame]) -> DataFrame:
-        if latest_version(spark, f"{models_dir}/{arm}", "manifest") is None:
-            train(spark, input_dir, run_dir, resume=True)
-        version_dir = latest_version(spark, f"{models_dir}/{arm}", "manifest")
-        model = LikeModel.load(spark, models_dir, arm)
-
-        viewer_slots, post_slots = {}, {}
-        for index, (feature, value) in enumerate(model.inputs.slots()):
-            (viewer_slots if feature in VIEWER_FEATURES else post_slots)[f"slot_{index}"] = value
-        posts = spark.read.parquet(f"{version_dir}/{arm}_post_features")
-        posts = model.inputs.encoder.transform(posts).withColumns(post_slots)
-        asked = viewers.where(experiment_arm(F.col("user_id"), salt) == arm)
-        asked = model.inputs.encoder.transform(asked).withColumns(viewer_slots)
-
-        ensemble = TreeEnsemble(read_depth_two_trees(spark, version_dir, model), viewer_slots)
-        answers = Ranker(ensemble, posts, asked.columns).rank(asked, likes)
-        return answers.withColumn("arm", F.lit(arm))
 
     trainers = {
-        "control": partial(train_tfidf_like_model, cutoff=cutoff),
-        "test": train_embedding_like_model,
+        "control": partial(train_tfidf_like_model, resume=True, cutoff=cutoff),
+        "test": partial(train_embedding_like_model, resume=True),
     }
     # Boosting is a long chain of short jobs, so the two arms share the cluster well.
     with ThreadPoolExecutor() as pool:
-        control, test = [
-            pool.submit(inheritable_thread_target(spark)(train_and_answer), arm, train)
+        trainings = [
+            pool.submit(inheritable_thread_target(spark)(train), spark, input_dir, run_dir)
             for arm, train in trainers.items()
+            if latest_version(spark, f"{run_dir}/models/{arm}", "manifest") is None
         ]
-    answers = control.result().unionByName(test.result())
-    answers.select(
-        "request_id", "position", "user_id", "arm", "post_id", "like_probability"
-    ).write.mode("overwrite").parquet(f"{run_dir}/answers")
-    return spark.read.parquet(f"{run_dir}/answers")
+    for training in trainings:
+        training.result()
+    return recommend_with_saved_models(spark, input_dir, run_dir, salt)
 
 
 # Studying the control model. These jobs build its post features unless they are given the table

@@ -59,9 +59,11 @@ def standardize_sales(sales: DataFrame) -> DataFrame:
     # Adaptive execution cannot split a hot parcel in a join that reads straight from an
     # aggregate on the same key, so the donors are stored first.
     donors = (
-        sales.where(F.col("parcel_id").isNotNull() & address.isNotNull())
+        sales.where(F.col("parcel_id").isNotNull())
         .groupBy("parcel_id")
-        .agg(F.min(address).alias("property_address"))
+        .agg(F.min(address).alias("property_address"), F.bool_or(address.isNull()).alias("has_gap"))
+        .where(F.col("has_gap"))
+        .drop("has_gap")
         .checkpoint()
     )
     filled = (
