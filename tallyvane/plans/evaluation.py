@@ -198,12 +198,14 @@ def most_liked_lists(
         .checkpoint()
     )
     # The list of a user with n likes ends by rank n + length, so lower likes cannot touch it.
+    # The checkpoints keep the next steps from inheriting one partition per user.
     like_counts = users.join(early_likes.groupBy("user_id").count(), "user_id").checkpoint()
     liked_ranks = (
         early_likes.join(popularity, "post_id")
         .join(like_counts, "user_id")
         .where(F.col("rank") <= F.col("count") + length)
         .select("user_id", "rank")
+        .checkpoint()
     )
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
     return (

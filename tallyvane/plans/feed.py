@@ -135,12 +135,14 @@ def like_label_check(spark: SparkSession, input_dir: str) -> DataFrame:
     pair = ["user_id", "post_id"]
     is_view, is_like = F.col("action") == "view", F.col("action") == "like"
 
+    # Most views are of posts that the user never liked; they are dropped before the windows.
+    liked = events.where(is_like).select(*pair).distinct().checkpoint()
     view = F.struct("ts", F.max(F.when(is_view, F.col("target"))).alias("target"))
     moments = (
         events.where(is_view | is_like)
-        .join(events.where(is_like).select(*pair).distinct().checkpoint(), pair, "left_semi")
         .groupBy(*pair, "ts")
         .agg(F.bool_or(is_like).alias("liked"), F.when(F.bool_or(is_view), view).alias("view"))
+        .join(liked, pair, "left_semi")
         .withColumn("day", F.to_date("ts"))
         .checkpoint()
     )

@@ -100,6 +100,9 @@ SCHEMAS = {
     ),
 }
 
+# A date is a time at midnight. Accepting one lets a cleaned table pass through a job again.
+ALSO_ACCEPTED = {"timestamp_ntz": "date"}
+
 
 def check_inputs(**tables: DataFrame) -> None:
     """Compare tables, passed by name, with their declared schemas.
@@ -117,7 +120,7 @@ def check_inputs(**tables: DataFrame) -> None:
         problems.extend(
             f"{name}.{column} is {found[column]}, expected {expected}"
             for column, expected in declared.items()
-            if found.get(column, expected) != expected
+            if column in found and found[column] not in (expected, ALSO_ACCEPTED.get(expected))
         )
     if problems:
         raise ValueError("; ".join(problems))

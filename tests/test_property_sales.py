@@ -48,6 +48,12 @@ def test_cleaning_rules_by_hand(spark, odd_dir, tmp_path):
     assert [sale[i].row_num for i in (3, 4, 5, -8, 7)] == [1, 2, 3, 1, 2]
 
 
+def test_cleaning_twice_changes_nothing(spark, odd_dir, tmp_path):
+    cleaned = jobs.clean_property_sales(spark, odd_dir).toArrow()
+    again = jobs.clean_property_sales(spark, write_tables(tmp_path, property_sales=cleaned))
+    assert_matches_sql(again, sql.CLEANED_SALES, odd_dir)
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     table = as_table("property_sales", PROPERTY_SALES).drop_columns(["parcel_id", "sale_date"])
     table = table.set_column(0, "unique_id", table["unique_id"].cast("string"))
