@@ -13,7 +13,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import combinations
 from pathlib import Path
 
@@ -35,6 +35,8 @@ DOCUMENT_OVERHEAD_BYTES = 512
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # No token of that split crosses the point before such a space.
 WORD_GAP = re.compile(r" (?=\S)")
+# tiktoken's regular expressions run out of stack on about a million white space characters.
+LONGEST_FAST_RUN = 100_000
 
 
 def _byte_pair_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -91,14 +93,20 @@ def encoder_factory(tokenizer_path: str) -> Callable[[], Callable[[str], bytes]]
         merge = tiktoken.Encoding(
             "packing", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
+        load_general = cache(general_encoder)
+
+        def encode_run(run: str) -> bytes:
+            if len(run) > LONGEST_FAST_RUN:
+                return load_general()(run)
+            return array("I", merge(run)).tobytes()
 
         @lru_cache(CACHED_WORDS)
         def encode_word(word: str) -> bytes:
-            return array("I", merge(" " + word)).tobytes()
+            return encode_run(" " + word)
 
         def encode(text: str) -> bytes:
             first, *words = WORD_GAP.split(text)
-            return b"".join([array("I", merge(first)).tobytes(), *map(encode_word, words)])
+            return b"".join([encode_run(first), *map(encode_word, words)])
 
         return encode
 
