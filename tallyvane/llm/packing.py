@@ -7,18 +7,17 @@ in the corpus. A task packs one pool by best fit and then improves it by local s
 import json
 import math
 import os
-import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache
+from functools import cache
 from itertools import combinations
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +25,22 @@ from tokenizers import Tokenizer
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
-CACHED_WORDS = 2**19
 PIECES_PER_BATCH = 2_048
+# A batch is encoded in steps, whose temporary arrays are small enough to be reused.
+TEXTS_PER_STEP = 128
+WORDS_PER_STEP = 8_192
 # What a document costs a pool beyond its text, so that tiny documents cannot crowd one.
 DOCUMENT_OVERHEAD_BYTES = 512
 
 # How the ByteLevel pre-tokenizer splits a text before byte pairs are merged.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# No token of that split crosses the point before such a space.
-WORD_GAP = re.compile(r" (?=\S)")
+# The bytes with which a white space character can begin in UTF-8.
+WHITE_SPACE_STARTS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
 # tiktoken's regular expressions run out of stack on about a million white space characters.
-LONGEST_FAST_RUN = 100_000
+LONGEST_FAST_WORD = 100_000
+
+# From a batch of texts to the ids of each.
+Encoder = Callable[[pa.Array], Iterator[np.ndarray]]
 
 
 def _byte_pair_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -68,45 +72,91 @@ def _byte_pair_ranks(definition: dict) -> dict[bytes, int] | None:
     return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
 
 
-def encoder_factory(tokenizer_path: str) -> Callable[[], Callable[[str], bytes]]:
-    """Read a ``tokenizers`` file, and return what a task calls to get its own text encoder.
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space that no white space follows. No token crosses such a point.
+
+    Returns the words, which share the texts' memory, and the number of each text's first word.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    content, bounds = content[bounds[0] : bounds[-1]], bounds - bounds[0]
+    data = np.frombuffer(content, np.uint8)
+    is_solid = ~np.isin(np.arange(256), list(WHITE_SPACE_STARTS))
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & is_solid.take(data[1:])
+    # A space that ends a text is followed by nothing, whatever the next text begins with.
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words, np.searchsorted(cuts, bounds)
+
+
+def encoder_factory(tokenizer_path: str) -> Callable[[], Encoder]:
+    """Read a ``tokenizers`` file, and return what a task calls to get its own encoder of texts.
 
     The vocabulary travels with the task, so executors need no copy of the file. Names of special
-    tokens inside a text are ordinary text. A plain byte-level BPE gives the same ids many times
-    faster through ``tiktoken`` and a cache of words, so it is run that way.
+    tokens inside a text are ordinary text. A plain byte-level BPE gives the same ids ten times
+    faster if ``tiktoken`` encodes each distinct word of a batch once, so it is run that way.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     ranks = _byte_pair_ranks(json.loads(definition))
 
-    def general_encoder() -> Callable[[str], bytes]:
+    def general_encoder() -> Encoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
 
-        def encode(text: str) -> bytes:
-            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+            for text in texts:
+                yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4")
 
         return encode
 
-    def byte_pair_encoder() -> Callable[[str], bytes]:
-        merge = tiktoken.Encoding(
+    def byte_pair_encoder() -> Encoder:
+        merger = tiktoken.Encoding(
             "packing", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        )
+        token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        token_bytes[list(ranks.values())] = list(map(len, ranks))
         load_general = cache(general_encoder)
 
-        def encode_run(run: str) -> bytes:
-            if len(run) > LONGEST_FAST_RUN:
-                return load_general()(run)
-            return array("I", merge(run)).tobytes()
-
-        @lru_cache(CACHED_WORDS)
-        def encode_word(word: str) -> bytes:
-            return encode_run(" " + word)
-
-        def encode(text: str) -> bytes:
-            first, *words = WORD_GAP.split(text)
-            return b"".join([encode_run(first), *map(encode_word, words)])
+        def encode_together(words: pa.Array) -> pa.ListArray:
+            as_one_list = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))
+            ids = merger.encode_to_numpy(pc.binary_join(as_one_list, "")[0].as_py())
+            token_ends, word_ends = token_bytes[ids].cumsum(), np.cumsum(pc.binary_length(words))
+            offsets = np.append(0, np.searchsorted(token_ends, word_ends) + 1)
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+        def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+            starts = range(0, len(texts), TEXTS_PER_STEP)
+            steps = [_split_words(texts[start : start + TEXTS_PER_STEP]) for start in starts]
+            words = pa.chunked_array([words for words, _ in steps], pa.large_string())
+            if not len(words):
+                yield from np.empty((len(texts), 0), np.uint32)
+                return
+            words = words.dictionary_encode().combine_chunks()
+            distinct, uses = words.dictionary, words.indices.to_numpy()
+
+            # A text's first word may lack the space that keeps words apart when they are joined.
+            joins = np.asarray(pc.match_substring_regex(distinct, r"^ [^\s\v\x85\pZ]"))
+            is_huge = pc.binary_length(distinct).to_numpy() > LONGEST_FAST_WORD
+            groups = [~is_huge & joins, ~is_huge & ~joins, is_huge]
+            inner, opening, huge = map(distinct.filter, groups)
+            starts = range(0, len(inner), WORDS_PER_STEP)
+            together = [encode_together(inner[start : start + WORDS_PER_STEP]) for start in starts]
+            alone = [merger.encode_to_numpy(word) for word in opening.to_pylist()]
+            alone += load_general()(huge) if len(huge) else []
+            encoded = pa.concat_arrays([*together, pa.array(alone, pa.list_(pa.uint32()))])
+            places = np.concatenate([np.flatnonzero(group) for group in groups]).argsort()
+
+            for step_words, first_words in steps:
+                ids, uses = encoded.take(places[uses[: len(step_words)]]), uses[len(step_words) :]
+                text_ends = ids.offsets.to_numpy()[first_words[1:-1]]
+                yield from np.split(ids.values.to_numpy(), text_ends)
 
         return encode
 
@@ -232,8 +282,8 @@ def pack_texts(
         # Numbering the repeats of a row sends them to different pools.
         repeats, pieces = Counter(), []
         for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            for doc_id, tokens in zip(batch["id"].to_pylist(), encode(batch["text"])):
+                ids = tokens.astype("<u4").tobytes() + end
                 key, size = (doc_id, zlib.crc32(ids)), len(ids) // ID_BYTES
                 repeats[key] += 1
                 stops = range(size % capacity or capacity, size + 1, capacity)
