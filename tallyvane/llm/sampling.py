@@ -119,7 +119,7 @@ def plan_mix(
 
     Returns one row per input row: ``document`` (all input columns, so no name can clash), ``size``,
     ``source_size``, ``target``, ``taken``, and ``copies``, which lists the ``words`` of each
-    repeat and the ``shard`` in which it begins. Null is a source like any other. Texts without
+    repeat and the ``shard`` that holds its middle. Null is a source like any other. Texts without
     words have size 0 and no copies. Repeated rows and null ids are documents like any other. The
     result does not depend on partitioning, and no rows give no rows.
     """
@@ -164,8 +164,9 @@ def plan_mix(
 
     def copy(repeat: Column) -> Column:
         position = F.col("start") + repeat * F.col("source_size")
-        shard = F.size(F.filter("quotas", lambda quota: quota * block_words <= position))
         words = F.least("size", F.col("selected") - position)
+        middle = position + words / 2
+        shard = F.size(F.filter("quotas", lambda quota: quota * block_words <= middle))
         return F.struct(words.alias("words"), shard.alias("shard"))
 
     possible = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy)
