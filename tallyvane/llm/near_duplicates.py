@@ -9,17 +9,17 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice, repeat
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.functions.matrices import to_matrix
-from tallyvane.sources.storage import ensure_checkpoint_dir
+from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
 
@@ -81,7 +81,8 @@ def with_component_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if children:
             yield _stars(np.concatenate(children), np.concatenate(parents))
 
-    while True:
+    work_dir = new_work_dir(nodes.sparkSession)
+    for number in count():
         edges = (
             edges.repartition("node")
             .sortWithinPartitions("node", "parent")
@@ -95,8 +96,10 @@ def with_component_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("parent").alias("ancestor"), F.count("*").alias("edges"))
             .where(F.col("ancestor").isNotNull() & (F.col("edges") > 1))
             .select(F.col("node").alias("parent"), "ancestor")
-            .checkpoint()
         )
+        # A table has a true size. Spark's estimate for a checkpoint would square in every pass.
+        unsettled.write.parquet(f"{work_dir}/{number}")
+        unsettled = nodes.sparkSession.read.schema(unsettled.schema).parquet(f"{work_dir}/{number}")
         if unsettled.isEmpty():
             break
         edges = edges.join(unsettled, "parent", "left").select(
@@ -185,17 +188,30 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, subtree_size:
     group of near copies is cut up like everything else. Only pairs of subtrees whose prefixes
     are still within the budget meet in a task.
     """
-    zero = F.lit(0).cast("long")
-    root = F.struct(zero.alias("prefix"), zero.alias("mask"))
-    placed = fingerprints.select("node", root.alias("subtree"))
-    pairs = fingerprints.sparkSession.range(1).select(root.alias("left"), root.alias("right"))
+
+    def ancestor(fingerprint: Column, depth: int) -> Column:
+        mask = F.lit(-1 << (64 - depth)).cast("long")
+        return F.struct(fingerprint.bitwiseAND(mask).alias("prefix"), mask.alias("mask"))
+
     compared_bits = F.col("left.mask").bitwiseAND(F.col("right.mask"))
     differing_bits = F.col("left.prefix").bitwiseXOR(F.col("right.prefix"))
     errors = F.bit_count(differing_bits.bitwiseAND(compared_bits))
+    alive = (F.col("left.prefix") <= F.col("right.prefix")) & (errors <= max_distance)
 
-    for depth in range(TRIE_STRIDE, 65, TRIE_STRIDE):
-        mask = F.lit(-1 << (64 - depth)).cast("long")
-        child = F.struct(F.col("node").bitwiseAND(mask).alias("prefix"), mask.alias("mask"))
+    top_nodes = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.lit(2**TRIE_STRIDE - 1)),
+        lambda branch: ancestor(F.shiftleft(branch, 64 - TRIE_STRIDE), TRIE_STRIDE),
+    )
+    pairs = (
+        fingerprints.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(top_nodes).alias("left"))
+        .withColumn("right", F.explode(top_nodes))
+        .where(alive)
+    )
+    placed = fingerprints.select("node", ancestor(F.col("node"), TRIE_STRIDE).alias("subtree"))
+
+    for depth in range(2 * TRIE_STRIDE, 65, TRIE_STRIDE):
+        child = ancestor(F.col("node"), depth)
         crowded = (
             placed.groupBy("subtree")
             .agg(F.count("*").alias("size"), F.collect_set(child).alias("children"))
@@ -215,8 +231,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, subtree_size:
                 .withColumn(side, F.explode(F.coalesce("children", F.array(side))))
                 .drop("children")
             )
-        in_order = F.col("left.prefix") <= F.col("right.prefix")
-        pairs = pairs.where(in_order & (errors <= max_distance)).checkpoint()
+        pairs = pairs.where(alive).checkpoint()
         descended = F.when(F.col("children").isNull(), F.col("subtree")).otherwise(child)
         placed = placed.join(crowded, "subtree", "left").select("node", descended.alias("subtree"))
 
