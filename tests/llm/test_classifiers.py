@@ -39,7 +39,8 @@ def test_languages_of_held_out_documents_without_their_labels(spark, tmp_path):
 
 def test_odd_texts_and_unknown_scripts_are_rejected(spark, language_model):
     ends_southern = prose("north", 5_000, 1) + " " + prose("south", 40_000, 2)
-    texts = [None, "", "12 + 3 = 15 €", "完全不同的文字系统写成的句子", prose("east", 9, 99), ends_southern]
+    other_script = "完全不同的文字系统写成的句子"
+    texts = [None, "", "12 + 3 = 15 €", other_script, prose("east", 9, 99), ends_southern]
     frame = spark.createDataFrame(enumerate(texts * 2), "doc_id long, text string")
     found = jobs.predict_languages(with_clashing_columns(frame), language_model).collect()
 

@@ -125,7 +125,7 @@ def test_traversal_lists_the_cells_within_the_margin_nearest_first():
 
 
 def test_vector_groups_against_brute_force(spark, like_a_cluster):
-    """Pairs on both sides of the threshold, exact copies, and a group with a quarter of the rows."""
+    """Pairs on both sides of the threshold, exact copies, and one group of very many rows."""
     random = np.random.default_rng(0)
     base = random.normal(size=(600, 32))
     crowd = base[0] + random.normal(size=(450, 32)) * random.uniform(0.02, 0.2, size=(450, 1))

@@ -64,7 +64,8 @@ def test_mix_meets_its_targets_and_stores_whole_documents(spark, tmp_path):
 
 def test_mix_of_odd_rows_ignores_partitioning(spark, like_a_cluster):
     rows = [(i, "word " * (1 + i % 9), "hot") for i in range(600)]
-    rows += [(700, "a\tb\u00a0c\n", None), (None, "x y", None), (701, "long " * 20_000, "\uffff")]
+    rows += [(700, "a\tb\u00a0c\n", None), (None, "x y", None)]
+    rows += [(701, "long " * 20_000, "\uffff")]
     rows += [(702, None, "empty"), (703, " ", "empty"), (704, "", "hot")] + [(705, "z z", "😀")] * 3
     documents = with_clashing_columns(spark.createDataFrame(rows, SOURCED_SCHEMA))
 
