@@ -6,16 +6,18 @@ the seeds. The words beside them, such as "call me on", become lexical patterns.
 personal, and the other identifiers beside a trusted pattern become known in turn.
 """
 
+import hashlib
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.sources.storage import ensure_checkpoint_dir
+from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
 # Group 1 is the seed. The alternative after it skips a run in which no match can begin, which
 # keeps the search linear on very long words and numbers.
@@ -41,6 +43,10 @@ SLOT = "_"
 SEPARATORS_TO_SPACES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
+# Phrases are counted only if their hash passes a filter of this many 64-bit cells. A false pass
+# costs a shuffled row and changes no result.
+FILTER_CELLS = 2**20
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A discovered identifier is never as certain as a seed, which keeps the search from drifting.
 DISCOVERY_DISCOUNT = 0.9
 MENTIONS_PER_BATCH = 100_000
@@ -88,20 +94,96 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(SEPARATORS_TO_SPACES).split()
 
 
-def _patterns_around(text: str, start: int, end: int) -> list[str]:
-    """The patterns that a span fills. Words with digits may be personal, so they form none."""
+def _phrase_hashes(words: list[bytes]) -> list[np.ndarray]:
+    """The hashes of all runs of one word, of two words and so on, up to ``PATTERN_WORDS``."""
+    singles = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    runs = [singles]
+    for extra in range(1, PATTERN_WORDS):
+        runs.append(runs[-1][:-1] * HASH_MULTIPLIER + singles[extra:])
+    return [hashes.view(np.int64) for hashes in runs]
+
+
+def _patterns_around(text: str, start: int, end: int) -> Iterator[tuple[str, int]]:
+    """The patterns that a span fills, each with the hash of its phrase.
+
+    Words with digits may be personal themselves, so they form no pattern.
+    """
     before = _words(text[max(0, start - CONTEXT_CHARACTERS) : start])[-PATTERN_WORDS:]
     after = _words(text[end : end + CONTEXT_CHARACTERS])[:PATTERN_WORDS]
-    leading = [f"{b' '.join(before[first:]).decode()} {SLOT}" for first in range(len(before))]
-    trailing = [f"{SLOT} {b' '.join(after[: last + 1]).decode()}" for last in range(len(after))]
-    return [pattern for pattern in leading + trailing if not re.search("[0-9]", pattern)]
+    phrases = [(before[first:], f"{{}} {SLOT}") for first in range(len(before))]
+    phrases += [(after[: last + 1], f"{SLOT} {{}}") for last in range(len(after))]
+    for words, form in phrases:
+        phrase = b" ".join(words).decode()
+        if not re.search("[0-9]", phrase):
+            yield form.format(phrase), _phrase_hashes(words)[len(words) - 1].item()
+
+
+def _mentions(documents: DataFrame, text_col: str) -> DataFrame:
+    """One row per pattern around each seed or candidate. Only seeds have a ``kind``."""
+    columns = {
+        "text_key": "binary",
+        "start": "int64",
+        "end": "int64",
+        "kind": "string",
+        "identifier": "string",
+        "pattern": "string",
+        "phrase": "int64",
+    }
+
+    def mentions_in(text: str) -> Iterator[tuple]:
+        key, seeds = hashlib.sha256(text.encode()).digest(), seed_spans(text)
+        for kind, start, end in seeds + [(None, *span) for span in _candidates(text, seeds)]:
+            for pattern, phrase in _patterns_around(text, start, end):
+                yield key, start, end, kind, text[start:end], pattern, phrase
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (text.as_py() for batch in batches for text in batch[0])
+        mentions = (mention for text in texts for mention in mentions_in(text))
+        while rows := list(islice(mentions, MENTIONS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
+
+    return (
+        documents.select(text_col)
+        .where(F.col(text_col).rlike(MAY_HOLD_IDENTIFIER))
+        .mapInArrow(
+            find,
+            "text_key binary, start long, end long, kind string, identifier string,"
+            " pattern string, phrase long",
+        )
+    )
+
+
+def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The ``occurrences`` in all texts of every hashed ``phrase``, and of a few others."""
+    last_cell = FILTER_CELLS - 1
+    cell = F.shiftright("phrase", 6).bitwiseAND(last_cell)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("phrase").bitwiseAND(63))
+    filled = phrases.groupBy(cell).agg(F.bit_or(bit)).toArrow()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(last_cell + 1, np.int64)
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        for batch in batches:
+            passed = []
+            for text in batch[0]:
+                hashes = np.concatenate(_phrase_hashes(_words(text.as_py() or "")))
+                bits = cells.take((hashes >> 6) & last_cell) >> (hashes & 63)
+                passed.append(hashes.compress(bits & 1))
+            found, counts = np.unique(np.concatenate(passed), return_counts=True)
+            yield pa.record_batch({"phrase": found, "count": counts})
+
+    return (
+        texts.where(F.lit(len(filled) > 0))
+        .mapInArrow(count, "phrase long, count long")
+        .groupBy("phrase")
+        .agg(F.sum("count").alias("occurrences"))
+    )
 
 
 def learn_patterns(
     documents: DataFrame,
     text_col: str = "text",
     min_instances: int = 3,
-    min_share: float = 1e-5,
     min_specificity: float = 0.25,
     min_confidence: float = 0.5,
     max_rounds: int = 5,
@@ -111,8 +193,7 @@ def learn_patterns(
     The graph links each pattern to the distinct identifiers seen beside it, so copies of a text
     add no evidence. A pattern is trusted if
 
-    - it has ``min_instances`` known identifiers and ``min_share`` of the graph's edges, which
-      proves that there are at most ``1 / min_share`` such patterns in a corpus of any size;
+    - it has ``min_instances`` known identifiers;
     - an identifier stands beside ``min_specificity`` of all occurrences of its words, which rules
       out words like "the";
     - the mean confidence of its identifiers, 1 for a seed, is at least ``min_confidence``.
@@ -120,74 +201,39 @@ def learn_patterns(
     Returns ``pattern``, its commonest ``kind`` (ties to the last by name) and ``confidence``. Null
     and empty texts add nothing. Identifiers are hashed before they are stored or shuffled.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-
-    def find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mention_type = pa.struct({"pattern": "string", "identifier": "string", "kind": "string"})
-        mentions = []
-        for text in (text.as_py() for batch in batches for text in batch["text"]):
-            seeds = seed_spans(text)
-            unknown = [(None, start, end) for start, end in _candidates(text, seeds)]
-            for kind, start, end in seeds + unknown:
-                patterns = _patterns_around(text, start, end)
-                mentions += [(pattern, text[start:end], kind) for pattern in patterns]
-                if len(mentions) >= MENTIONS_PER_BATCH:
-                    yield pa.RecordBatch.from_struct_array(pa.array(mentions, mention_type))
-                    mentions = []
-        yield pa.RecordBatch.from_struct_array(pa.array(mentions, mention_type))
-
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     graph = (
-        texts.where(F.col("text").rlike(MAY_HOLD_IDENTIFIER))
-        .mapInArrow(find_mentions, "pattern string, identifier string, kind string")
-        .groupBy("pattern", F.xxhash64("identifier").alias("instance"))
+        _mentions(documents, text_col)
+        .groupBy("pattern", "phrase", F.xxhash64("identifier").alias("instance"))
         .agg(F.max("kind").alias("kind"), F.count("*").alias("mentions"))
         .checkpoint()
     )
-    support = max(min_instances, min_share * graph.count())
     frequent = (
-        graph.groupBy("pattern")
+        graph.groupBy("pattern", "phrase")
         .agg(F.count("*").alias("instances"), F.sum("mentions").alias("mentions"))
-        .where(F.col("instances") >= support)
-        .withColumn("phrase", F.btrim("pattern", F.lit(f" {SLOT}")))
+        .where(F.col("instances") >= min_instances)
         .checkpoint()
     )
-    phrases = {}
-    for row in frequent.select("phrase").collect():
-        words = tuple(row.phrase.encode().split())
-        phrases.setdefault(len(words), set()).add(words)
-
-    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for words in (_words(text.as_py()) for batch in batches for text in batch["text"]):
-            for size, wanted in phrases.items():
-                runs = zip(*(islice(words, first, None) for first in range(size)))
-                counts.update(filter(wanted.__contains__, runs))
-        found = pa.array([b" ".join(words).decode() for words in counts], pa.string())
-        yield pa.record_batch({"phrase": found, "count": pa.array(counts.values(), pa.int64())})
-
-    occurrences = (
-        texts.where(F.lit(bool(phrases)))
-        .mapInArrow(count_phrases, "phrase string, count long")
-        .groupBy("phrase")
-        .agg(F.sum("count").alias("occurrences"))
-    )
     specific = (
-        frequent.join(occurrences, "phrase")
+        frequent.join(_count_phrases(documents.select(text_col), frequent), "phrase")
         .where(F.col("mentions") >= min_specificity * F.col("occurrences"))
         .select("pattern", "instances")
-        .checkpoint()
     )
-    edges = graph.join(F.broadcast(specific), "pattern")
+    # From a stored table Spark knows the true size: it broadcasts a small one, and splits the hot
+    # patterns when it has to shuffle.
+    work_dir = new_work_dir(spark)
+    specific.write.parquet(f"{work_dir}/specific")
+    edges = graph.join(spark.read.parquet(f"{work_dir}/specific"), "pattern")
     seeds = edges.where(F.col("kind").isNotNull()).select(
         "instance", F.struct(F.lit(1.0).alias("confidence"), "kind").alias("belief")
     )
     edges = edges.select("pattern", "instances", "instance")
 
     evidence, n_trusted = seeds, 0
-    for _ in range(max(1, max_rounds)):
+    for number in range(max(1, max_rounds)):
         known = evidence.groupBy("instance").agg(F.max("belief").alias("belief"))
-        trusted = (
+        (
             edges.join(known, "instance")
             .groupBy("pattern", "instances", "belief.kind")
             .agg(F.sum("belief.confidence").alias("weight"), F.count("*").alias("known"))
@@ -199,8 +245,9 @@ def learn_patterns(
             )
             .where((F.col("known") >= min_instances) & (F.col("confidence") >= min_confidence))
             .select("pattern", "kind", "confidence")
-            .checkpoint()
+            .write.parquet(f"{work_dir}/trusted_{number}")
         )
+        trusted = spark.read.parquet(f"{work_dir}/trusted_{number}")
         n_before, n_trusted = n_trusted, trusted.count()
         if n_trusted == n_before:
             break
@@ -208,7 +255,7 @@ def learn_patterns(
         confidence = DISCOVERY_DISCOUNT * (1 - F.product(1 - F.col("confidence")))
         kind = F.max_by("kind", F.struct("confidence", "kind"))
         discovered = (
-            edges.join(F.broadcast(trusted), "pattern")
+            edges.join(trusted, "pattern")
             .groupBy("instance")
             .agg(F.struct(confidence.alias("confidence"), kind.alias("kind")).alias("belief"))
         )
@@ -216,35 +263,46 @@ def learn_patterns(
     return trusted
 
 
-def _all_spans(text: str, trusted: Mapping[str, tuple[float, str]]) -> list[tuple]:
-    """Seeds and discoveries as (kind, start, end, learned), in order of start."""
-    seeds = seed_spans(text)
-    spans = [(*seed, False) for seed in seeds]
-    for start, end in _candidates(text, seeds) if trusted else ():
-        votes = [trusted[name] for name in _patterns_around(text, start, end) if name in trusted]
-        if votes:
-            spans.append((max(votes)[1], start, end, True))
-    return sorted(spans, key=lambda span: span[1])
-
-
 def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``spans``: the seeds of each text, and the identifiers beside a trusted pattern.
+    """Add ``spans``: the seeds of each text, and the identifiers beside one of ``patterns``.
 
-    ``patterns`` is the bounded result of ``learn_patterns``. A span has ``kind``, ``start`` and an
-    exclusive ``end`` in code points, and ``learned``. Spans are ordered by start, then as in
-    ``KINDS``; seeds of different kinds may overlap. Null and empty texts have none. All rows stay,
-    repeated or not, and an input column named ``spans`` is replaced.
+    A span has ``start`` and an exclusive ``end`` in code points, ``kind``, and ``learned``. Spans
+    are ordered by start, then as in ``KINDS``; seeds of different kinds may overlap. Null and empty
+    texts have none. All rows stay, repeated or not, and a column named ``spans`` is replaced.
     """
-    trusted = {row.pattern: (row.confidence, row.kind) for row in patterns.collect()}
+    spark = documents.sparkSession
+    discoveries_dir = f"{new_work_dir(spark)}/discoveries"
+    discovery = F.struct("start", "end", "kind", F.lit(True).alias("learned"))
+    (
+        _mentions(documents, text_col)
+        .where(F.col("kind").isNull())
+        .drop("kind")
+        .join(patterns, "pattern")
+        .groupBy("text_key", "start", "end")
+        .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
+        .groupBy("text_key")
+        .agg(F.collect_list(discovery).alias("spans"))
+        .write.parquet(discoveries_dir)
+    )
+    discoveries = spark.read.parquet(discoveries_dir)
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long, learned: boolean>>")
-    def spans(texts: pa.Array) -> pa.Array:
-        span = pa.struct({"kind": "string", "start": "int64", "end": "int64", "learned": "bool"})
-        found = [_all_spans(text.as_py(), trusted) if text.is_valid else [] for text in texts]
-        return pa.array(found, pa.list_(span))
+    @F.arrow_udf("array<struct<start: long, end: long, kind: string, learned: boolean>>")
+    def seeds(texts: pa.Array) -> pa.Array:
+        span = pa.struct({"start": "int64", "end": "int64", "kind": "string", "learned": "bool"})
+        found = (seed_spans(text.as_py()) if text.is_valid else [] for text in texts)
+        rows = [[(start, end, kind, False) for kind, start, end in spans] for spans in found]
+        return pa.array(rows, pa.list_(span))
 
     text = F.col(text_col)
-    return documents.withColumn("spans", spans(F.when(text.rlike(MAY_HOLD_IDENTIFIER), text)))
+    seeded = documents.drop("spans").select(
+        F.struct("*").alias("row"),
+        F.unhex(F.sha2(text, 256)).alias("text_key"),
+        seeds(F.when(text.rlike(MAY_HOLD_IDENTIFIER), text)).alias("seeds"),
+    )
+    # The sort is stable, so seeds that start together keep their order.
+    both = F.concat("seeds", F.coalesce("spans", F.array()))
+    spans = F.array_sort(both, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
+    return seeded.join(discoveries, "text_key", "left").select("row.*", spans.alias("spans"))
 
 
 def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
@@ -254,13 +312,11 @@ def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") ->
     had run together with it, so that is redacted too. Every other character, row and column stays
     as it is, null texts included.
     """
-    trusted = {row.pattern: (row.confidence, row.kind) for row in patterns.collect()}
 
-    def redact_text(text: str) -> str:
-        spans = _all_spans(text, trusted)
+    def redact_text(text: str, spans: list[Span]) -> str:
         while spans:
             parts, position = [], 0
-            for kind, start, end, *_ in spans:
+            for kind, start, end in spans:
                 if start >= position:
                     parts += [text[position:start], f"[{kind.upper()}]"]
                 position = max(position, end)
@@ -269,12 +325,18 @@ def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") ->
         return text
 
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array([text and redact_text(text) for text in texts.to_pylist()], pa.string())
-
-    text = F.col(text_col)
-    suspect = F.when(text.rlike(MAY_HOLD_IDENTIFIER), text)
-    return documents.withColumn(text_col, F.coalesce(redacted(suspect), text))
+    def redacted(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        spans = ([(s["kind"], s["start"], s["end"]) for s in found] for found in lists.to_pylist())
+        return pa.array(map(redact_text, texts.to_pylist(), spans), pa.string())
+
+    rows = documents.select(F.struct("*").alias("original"), F.col(text_col).alias("text"))
+    affected = F.when(F.size("spans") > 0, F.col("text"))
+    new_text = F.coalesce(redacted(affected, "spans"), "text")
+    return (
+        find_spans(rows, patterns)
+        .select(F.col("original").withField(text_col, new_text).alias("row"))
+        .select("row.*")
+    )
 
 
 def find_personal_data(

@@ -74,8 +74,13 @@ def corpus(spark):
     return with_clashing_columns(spark.createDataFrame(enumerate(texts), TEXT_SCHEMA))
 
 
-@pytest.mark.parametrize(("rounds", "indirect"), [(1, set()), (5, {"X77-42"})])
-def test_patterns_discover_identifiers_round_by_round(corpus, rounds, indirect):
+@pytest.mark.parametrize(
+    ("rounds", "filter_cells", "indirect"), [(1, jobs.FILTER_CELLS, set()), (5, 1, {"X77-42"})]
+)
+def test_patterns_discover_identifiers_round_by_round(
+    corpus, rounds, filter_cells, indirect, monkeypatch, like_a_cluster
+):
+    monkeypatch.setattr(jobs, "FILTER_CELLS", filter_cells)
     patterns = jobs.learn_patterns(corpus, max_rounds=rounds)
     learned = [
         (span.kind, row.text[span.start : span.end])
