@@ -32,6 +32,7 @@ def _source_targets(
     Take the sources in order of limit per weight. If those before one are at their limits, the
     rest share what remains at one level per weight. That level rises while sources still overflow
     and falls afterwards, so its maximum is where resharing the excess again and again would end.
+    The windows here span one row per source, however many documents there are.
     """
     name = F.col("source.name")
     if isinstance(weights, Mapping):
@@ -279,9 +280,10 @@ def draw_communication_matrix(sizes: DataFrame, n_shards: int, seed: int) -> Dat
         F.struct(F.col("left").alias("members"), F.col("drawn").alias("counts")),
         F.struct(F.slice("members", half + 1, half).alias("members"), remaining.alias("counts")),
     )
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
     for level in range(max(n_partitions - 1, 0).bit_length()):
-        if level % 8 == 7:
-            groups = groups.repartition(2**7, "members")
+        if level % 4 == 3:
+            groups = groups.repartition(min(2**level, cores), "members")
         groups = (
             groups.withColumn("left", F.slice("members", 1, half))
             .withColumn("key", F.xxhash64(F.lit(seed), "members"))
