@@ -32,6 +32,7 @@ CHARACTERS_PER_STEP = 50_000
 EMBEDDING_RATE, OUTPUT_RATE = 30.0, 0.01
 
 NGRAM_BITS = 18
+LONGEST_ECHO, LONGEST_ECHO_RUN = 4, 6
 # A token is a word, a run of punctuation or a line break. Bytes above ASCII count as letters.
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[!-/:-@\[-`{-~]+|\n")
 
@@ -254,11 +255,22 @@ class QualityModel:
 
 
 def _ngrams(text: str | None) -> np.ndarray:
-    """The distinct hashed tokens and pairs of adjacent tokens of a text."""
+    """The distinct hashed n-grams of a text: of its tokens, and of their echoes.
+
+    Tokens count singly and in pairs. An indicator cannot tell that one of those is repeated, so a
+    token also has an echo, the number of places since it last stood, or 0 if that is not near.
+    """
     tokens = TOKEN.findall((text or "").lower().encode())
     singles = np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens)) * HASH_MULTIPLIER
-    pairs = singles[:-1] * HASH_MULTIPLIER + singles[1:]
-    buckets = np.sort(np.append(singles, pairs) >> (32 - NGRAM_BITS))
+    echoes = np.zeros(len(tokens), np.uint32)
+    for distance in range(LONGEST_ECHO, 0, -1):
+        echoes[distance:][singles[distance:] == singles[:-distance]] = distance
+
+    hashes, runs = [singles, singles[:-1] * HASH_MULTIPLIER + singles[1:]], echoes
+    for size in range(1, LONGEST_ECHO_RUN + 1):
+        hashes.append((runs[runs > 0] * LONGEST_ECHO_RUN + size) * HASH_MULTIPLIER)
+        runs = runs[:-1] * (LONGEST_ECHO + 1) + echoes[size:]
+    buckets = np.sort(np.concatenate(hashes) >> (32 - NGRAM_BITS))
     return np.append(buckets[:1], buckets[1:][buckets[1:] != buckets[:-1]])
 
 

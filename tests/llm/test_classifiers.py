@@ -103,8 +103,8 @@ def test_quality_of_held_out_documents_without_their_labels(spark, tmp_path):
     judged = labels.merge(found[found.held_out])
     assert len(found) == len(documents) and found.score.between(0, 1).all()
     assert (found.predicted == (found.score >= 0.3)).all()
-    assert (judged.predicted == judged.quality).mean() >= 0.95
-    assert roc_auc(judged.quality, judged.score) >= 0.9
+    assert (judged.predicted == judged.quality).mean() >= 0.98
+    assert roc_auc(judged.quality, judged.score) >= 0.99
 
 
 def test_quality_with_odd_labels_and_texts(spark):
