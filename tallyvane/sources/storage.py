@@ -3,32 +3,37 @@
 Plain Parquet has no transactions. A table that must survive a stop is therefore written as
 numbered folders, ``<table>/version=<n>``, and a folder counts only once Spark has put its
 ``_SUCCESS`` marker there. A version is either a whole snapshot (see ``latest_version``) or the
-rows that one batch changed (see ``read_upserted``). Nothing here deletes a file: retiring old
-versions is left to the retention policy of the storage.
+rows that one batch changed (see ``commit_version``). Nothing here deletes a finished version:
+retiring old ones is left to the retention policy of the storage.
 """
 
+import math
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Whenever this many versions, or this many compacted runs of equal length, lie side by side, they
+# are compacted into one.
+RUNS_PER_COMPACTION = 8
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir`` and enable checkpoints in it.
 
-    Only a single-machine session may fall back to a temporary folder. On a cluster the other
-    executors could not read it, so a missing setting is an error there.
+    Where that is unset, the folder lies in the session's warehouse. A cluster whose warehouse is
+    on a local disk has no shared folder at all, which is an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyvane-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -77,48 +82,70 @@ def read_upserted(
     key: Sequence[str],
     schema: StructType,
     before: int | None = None,
+    since: int = 0,
+    where: Column | None = None,
 ) -> DataFrame:
     """Read the current rows of a table whose versions each hold only the keys they changed.
 
     The rows of a key come from the newest version that has the key; null is a key value like any
-    other. Writing a batch thus costs what the batch changed and not the size of the table.
-    ``before`` hides that version and all later ones, so that a replayed batch starts from the
-    same table as its first attempt did.
+    other. Without a ``key`` the table is a log, and all rows count. ``before`` hides that version
+    and all later ones, so that a replayed batch starts from the same table as its first attempt.
+    ``since`` hides the versions before it. ``where`` is applied to every version as it is read,
+    which prunes partitions, so it must depend only on the key.
     """
-    versions, compacted = (
-        [number for number in finished_versions(spark, folder) if before is None or number < before]
-        for folder in (table_dir, f"{table_dir}/compacted")
-    )
-    if compacted:
-        base_version, base_dir = compacted[-1], f"{table_dir}/compacted"
-    elif versions:
-        base_version, base_dir = versions[0], table_dir
-    else:
+    runs = {n: (n, f"{table_dir}/version={n}") for n in finished_versions(spark, table_dir)}
+    for folder in finished_folders(spark, f"{table_dir}/compacted/*"):
+        first, last = map(int, folder.rpartition("/")[2].split("-"))
+        runs[last] = min(runs.get(last, (first, folder)), (first, folder))
+
+    parts, unread_below = [], math.inf if before is None else before
+    for last, (first, folder) in sorted(runs.items(), reverse=True):
+        if since <= last < unread_below:
+            part = spark.read.schema(schema).parquet(folder)
+            part = part if where is None else part.where(where)
+            parts.append(part.select(*schema.fieldNames(), F.lit(last).alias("version")))
+            unread_below = first
+    if not parts:
         return spark.createDataFrame([], schema)
+    rows = reduce(DataFrame.unionByName, parts).alias("rows")
+    if not key or len(parts) == 1:
+        return rows.drop("version")
 
-    base = spark.read.schema(schema).parquet(f"{base_dir}/version={base_version}")
-    later = [f"{table_dir}/version={number}" for number in versions if number > base_version]
-    if not later:
-        return base
-
-    # Only the changes are aggregated. While they are small, the base needs no shuffle.
-    changes = spark.read.schema(schema).option("basePath", table_dir).parquet(*later)
+    # Only the changes are aggregated. While they are small, the oldest run needs no shuffle.
+    changes = reduce(DataFrame.unionByName, parts[:-1])
     newest = changes.groupBy(*key).agg(F.max("version").alias("version")).alias("newest")
-    rows = base.withColumn("version", F.lit(base_version)).unionByName(changes).alias("rows")
     superseded = [F.col(f"rows.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
     superseded.append(F.col("rows.version") < F.col("newest.version"))
     return rows.join(newest, superseded, "left_anti").drop("version")
 
 
-def compact_upserted(spark: SparkSession, table_dir: str, key: Sequence[str]) -> None:
-    """Fold all finished versions of an upserted table into one copy that readers start from.
-
-    Run it now and then for a long-lived table. It is safe while the table's job is running.
+def commit_version(
+    changed: DataFrame,
+    table_dir: str,
+    key: Sequence[str],
+    version: int | None = None,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Store the rows that a batch changed as a version, by default the next, and compact if due.
+
+    Every 8th version folds the last 8 into ``compacted/<first>-<last>``, every 64th the last 64,
+    and so on. Both the folders that ``read_upserted`` opens and the times that a row is rewritten
+    thus grow with the logarithm of the number of batches. A replay writes the same folders again.
     """
-    versions = finished_versions(spark, table_dir)
-    if not versions or versions[-1] in finished_versions(spark, f"{table_dir}/compacted"):
-        return
-    newest = versions[-1]
-    schema = spark.read.parquet(f"{table_dir}/version={newest}").schema
-    current = read_upserted(spark, table_dir, key, schema, before=newest + 1)
-    current.write.mode("overwrite").parquet(f"{table_dir}/compacted/version={newest}")
+    spark = changed.sparkSession
+    if version is None:
+        version = max(finished_versions(spark, table_dir), default=-1) + 1
+
+    def write(rows: DataFrame, folder: str) -> None:
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table_dir}/{folder}")
+
+    write(changed, f"version={version}")
+    span = 1
+    while (version + 1) % (span * RUNS_PER_COMPACTION) == 0:
+        span *= RUNS_PER_COMPACTION
+    first = version + 1 - span
+    if span > 1 and not finished_folders(spark, f"{table_dir}/compacted/{first}-{version}"):
+        run = read_upserted(spark, table_dir, key, changed.schema, version + 1, since=first)
+        write(run, f"compacted/{first}-{version}")

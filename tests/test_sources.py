@@ -4,9 +4,11 @@ Derby comes with Spark and runs inside the session's own process. No server is s
 """
 
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvane.__main__ import main
@@ -42,18 +44,30 @@ def test_upserted_table_reads_the_newest_finished_rows(spark, tmp_path):
     assert (read(), read(before=10), read(before=0)) == ([1, 5, 7, 8], [1, 5, 6], [])
     assert storage.next_version(spark, table_dir).endswith("version=11")
 
-    storage.compact_upserted(spark, table_dir, ["key"])
-    write(12, [("a", 9)])
-    assert (read(), read(before=10)) == ([5, 7, 8, 9], [1, 5, 6])
-    files = storage.read_upserted(spark, table_dir, ["key"], schema).inputFiles()
-    assert not any("version=0" in file for file in files)
+
+@pytest.mark.parametrize("key", [["key"], []])
+def test_versions_are_compacted_as_they_pile_up(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(storage, "RUNS_PER_COMPACTION", 2)
+    for version in [*range(7), 5, 6]:
+        rows = spark.range(version, version + 1, numPartitions=1).withColumn("key", F.col("id") % 3)
+        storage.commit_version(rows, str(tmp_path), key, version, partition_by=["key"])
+
+    def read(**options):
+        table = storage.read_upserted(spark, str(tmp_path), key, rows.schema, **options)
+        folders = {Path(file).parents[1].name for file in table.inputFiles()}
+        return sorted(row.id for row in table.collect()), folders
+
+    assert read() == ([*range(4 if key else 0, 7)], {"0-3", "4-5", "version=6"})
+    assert read(before=3) == ([0, 1, 2], {"0-1", "version=2"})
+    assert read(where=F.col("key") == 0)[0] == ([6] if key else [0, 3, 6])
 
 
 def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(spark):
     assert storage.new_work_dir(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        storage.ensure_checkpoint_dir(SimpleNamespace(conf={}, sparkContext=context))
+        storage.ensure_checkpoint_dir(SimpleNamespace(conf=conf, sparkContext=context))
 
 
 def test_command_line_writes_a_result_or_lets_the_job_publish(spark, odd_dir, tmp_path):
@@ -87,3 +101,14 @@ def test_feature_table_is_replaced_and_keeps_its_texts(spark, odd_dir, url, tmp_
         stored = database.replace_feature_table(features, url, DERBY, "post_features")
     expected = f"SELECT * FROM posts JOIN ({sql.TFIDF_SUMMARY}) USING (post_id)"
     assert_matches_sql(stored, expected, folder)
+
+
+def test_old_feature_table_stays_until_the_new_one_is_verified(spark, url, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    database.replace_feature_table(spark.range(3).toDF("post_id"), url, DERBY, "app.features")
+    monkeypatch.setattr(database, "swap_tables", stop)
+    with pytest.raises(InterruptedError):
+        database.replace_feature_table(spark.range(9).toDF("post_id"), url, DERBY, "app.features")
+    assert spark.read.jdbc(url, "app.features", properties=DERBY).count() == 3
