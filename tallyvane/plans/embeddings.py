@@ -4,12 +4,15 @@ An encoder is a tokenizer and a model. Two kinds are built in: a small one defin
 ``encoder_vocab``, and pretrained transformers exported to ONNX. Callers can pass their own.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.functions.matrices import to_lists, to_matrix
@@ -25,16 +28,20 @@ from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 # A run of letters and numbers, or a single ASCII punctuation character.
 TOKEN = r"[\p{L}\p{N}]+|\p{Punct}"
 
-# The positions that an encoder has, its two special tokens included.
+# The positions of the vocabulary encoder, its two special tokens included.
 MAX_SEQUENCE_LENGTH = 512
 
 EMBEDDING_WIDTH = 64
 EMBEDDING_COMPONENTS = 50
 BATCH_SIZE = 32
-PRETRAINED_ENCODERS = ("bert", "roberta", "distilbert")
-
-# Models are sent to every executor, so their size is checked before they are loaded.
-MAX_MODEL_BYTES = 2**30
+TEXTS_PER_CALL = 256
+# The positions that each named model has, for a tokenizer that does not declare them.
+PRETRAINED_POSITIONS = {"bert": 512, "roberta": 512, "distilbert": 512}
+EXECUTION_PROVIDERS = {"cpu": "CPUExecutionProvider", "cuda": "CUDAExecutionProvider"}
+
+# A model up to this size is broadcast. Tasks read a larger one from shared storage themselves.
+MAX_MODEL_BYTES = 2**28
+# Up to this many centres travel with the tasks. More stay in a table, in blocks of this size.
 MAX_CENTRES = 10_000
 
 Model = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -79,63 +86,90 @@ def token_sequences(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def vocabulary_encoder(vocabulary: DataFrame) -> TextEncoder:
     """The encoder defined by a table of token vectors: one attention step from [CLS]."""
     check_inputs(encoder_vocab=vocabulary)
-    value_count = vocabulary.agg(F.sum(F.size("vector"))).first()[0]
-    if value_count * 8 > MAX_MODEL_BYTES:
-        raise ValueError(f"The token vectors take more than {MAX_MODEL_BYTES} bytes")
-
-    table = vocabulary.toArrow().sort_by("token_id")
-    token_ids, vectors = table["token_id"].to_numpy(), to_matrix(table["vector"])
-    cls_row, pad_row = (table["token"].index(token).as_py() for token in ("[CLS]", "[PAD]"))
-    logits = vectors @ vectors[cls_row] / np.sqrt(vectors.shape[1])
-    parameters = vocabulary.sparkSession.sparkContext.broadcast((token_ids, vectors, logits))
-
-    def attend(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
-        token_ids, vectors, logits = parameters.value
-        rows = np.searchsorted(token_ids, input_ids)
-        masked = np.where(attention_mask, logits[rows], -np.inf)
-        weights = np.exp(masked - masked.max(axis=1, keepdims=True))
-        # Both sums run from left to right, so padding cannot change even the last bit.
-        return np.einsum("bt,btd->bd", weights, vectors[rows]) / weights.cumsum(axis=1)[:, -1:]
+    spark = vocabulary.sparkSession
+    pad_id = F.max(F.when(F.col("token") == "[PAD]", F.col("token_id")))
+    value_count, pad_id = vocabulary.agg(F.sum(F.size("vector")), pad_id).first()
+    if value_count * 8 <= MAX_MODEL_BYTES:
+        shared, stored_dir = spark.sparkContext.broadcast(vocabulary.toArrow()), None
+    else:
+        shared, stored_dir = None, f"{new_work_dir(spark)}/vocabulary"
+        vocabulary.write.parquet(stored_dir)
 
-    return TextEncoder(
-        tokenize=lambda posts: token_sequences(posts, vocabulary),
-        load_model=lambda: attend,
-        pad_id=int(token_ids[pad_row]),
-    )
+    def load_model() -> Model:
+        table = (shared.value if shared else pq.read_table(stored_dir)).sort_by("token_id")
+        token_ids, vectors = table["token_id"].to_numpy(), to_matrix(table["vector"])
+        cls_vector = vectors[table["token"].index("[CLS]").as_py()]
+        logits = np.einsum("td,d->t", vectors, cls_vector) / np.sqrt(vectors.shape[1])
+
+        def attend(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
+            rows = np.searchsorted(token_ids, input_ids)
+            masked = np.where(attention_mask, logits[rows], -np.inf)
+            weights = np.exp(masked - masked.max(axis=1, keepdims=True))
+            # Both sums run from left to right, so padding cannot change even the last bit.
+            return np.einsum("bt,btd->bd", weights, vectors[rows]) / weights.cumsum(axis=1)[:, -1:]
+
+        return attend
 
+    return TextEncoder(lambda posts: token_sequences(posts, vocabulary), load_model, pad_id)
 
-def pretrained_encoder(spark: SparkSession, model_dir: str) -> TextEncoder:
+
+def pretrained_encoder(
+    spark: SparkSession,
+    model_dir: str,
+    device: str = "cpu",
+    threads: int = 1,
+    default_max_length: int | None = None,
+) -> TextEncoder:
     """A transformer from a folder on shared storage with ``tokenizer.json`` and ``model.onnx``.
 
     The model takes ``input_ids`` and ``attention_mask``, perhaps ``token_type_ids``, and gives
     ``last_hidden_state``. Executors need the packages ``tokenizers`` and ``onnxruntime``.
+    ``device`` is 'cpu', 'cuda' or the name of any ONNX Runtime execution provider.
+
+    Texts are cut at the length that the tokenizer declares. If it declares none, they are cut at
+    ``default_max_length``, and without that they stay whole.
     """
-    contents = []
-    for name in ("tokenizer.json", "model.onnx"):
+    provider = EXECUTION_PROVIDERS.get(device, device)
+
+    def reader(name: str) -> Callable[[], bytes]:
         file = spark.read.format("binaryFile").load(f"{model_dir}/{name}")
-        small_enough = file.where(F.col("length") <= MAX_MODEL_BYTES).first()
-        if small_enough is None:
-            raise ValueError(f"{name} is empty or larger than {MAX_MODEL_BYTES} bytes")
-        contents.append(spark.sparkContext.broadcast(bytes(small_enough.content)))
-    tokenizer_file, model_file = contents
+        uri, length = file.select("path", "length").first()
+        if length <= MAX_MODEL_BYTES:
+            content = spark.sparkContext.broadcast(bytes(file.first().content))
+            return lambda: content.value
+
+        def read_from_storage() -> bytes:
+            file_system, path = FileSystem.from_uri(uri)
+            with file_system.open_input_stream(path) as stream:
+                return stream.read()
+
+        return read_from_storage
+
+    read_tokenizer, read_model = reader("tokenizer.json"), reader("model.onnx")
 
     @F.arrow_udf("array<long>")
     def subword_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_buffer(tokenizer_file.value)
+        tokenizer = Tokenizer.from_buffer(read_tokenizer())
         tokenizer.no_padding()
-        tokenizer.enable_truncation(MAX_SEQUENCE_LENGTH)
-        for texts in batches:
-            sequences = [tokenizer.encode(text or "").ids for text in texts.to_pylist()]
+        if tokenizer.truncation is None and default_max_length is not None:
+            tokenizer.enable_truncation(default_max_length)
+        for batch in batches:
+            texts, sequences = batch.fill_null("").to_pylist(), []
+            for start in range(0, len(texts), TEXTS_PER_CALL):
+                encodings = tokenizer.encode_batch(texts[start : start + TEXTS_PER_CALL])
+                sequences += [encoding.ids for encoding in encodings]
             yield pa.array(sequences, pa.list_(pa.int64()))
 
     def load_model() -> Model:
         import onnxruntime
 
+        if provider not in onnxruntime.get_available_providers():
+            raise ValueError(f"ONNX Runtime on this executor cannot use the device {device!r}")
         options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(model_file.value, options)
+        options.intra_op_num_threads = threads
+        session = onnxruntime.InferenceSession(read_model(), options, [provider])
         wanted = [model_input.name for model_input in session.get_inputs()]
 
         def first_hidden_state(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
@@ -157,6 +191,27 @@ def pretrained_encoder(spark: SparkSession, model_dir: str) -> TextEncoder:
     )
 
 
+def named_encoder(
+    spark: SparkSession, name: str, input_dir: str, encoders_dir: str | None, device: str
+) -> TextEncoder:
+    """Choose an encoder and the device that it runs on.
+
+    ``name`` is 'vocabulary' for the encoder of ``encoder_vocab``, which runs on the CPU, or 'bert',
+    'roberta' or 'distilbert' for the model in the folder of that name under ``encoders_dir``.
+    """
+    if name == "vocabulary":
+        if device != "cpu":
+            raise ValueError(f"The vocabulary encoder cannot use the device {device!r}")
+        return vocabulary_encoder(spark.read.parquet(f"{input_dir}/encoder_vocab.parquet"))
+    if name not in PRETRAINED_POSITIONS:
+        known = ", ".join(["vocabulary", *PRETRAINED_POSITIONS])
+        raise ValueError(f"Unknown encoder {name!r}; choose from {known}")
+    if encoders_dir is None:
+        raise ValueError(f"The encoder {name!r} needs encoders_dir")
+    positions = PRETRAINED_POSITIONS[name]
+    return pretrained_encoder(spark, f"{encoders_dir}/{name}", device, default_max_length=positions)
+
+
 # Embedding posts
 
 
@@ -224,27 +279,18 @@ def build_embedding_post_features(
     output_dir: str | None = None,
     encoder_name: str = "vocabulary",
     encoders_dir: str | None = None,
+    device: str = "cpu",
 ) -> DataFrame:
     """Publish ``test_post_features``: the cluster of each post's embedding and centre distances.
 
-    ``encoder_name`` is 'vocabulary' for the encoder of ``encoder_vocab``, or 'bert', 'roberta' or
-    'distilbert' for the model in the folder of that name under ``encoders_dir``.
+    ``named_encoder`` explains the choice of encoder and device.
     """
     table_dir = f"{output_dir or new_work_dir(spark)}/test_post_features"
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     check_inputs(posts=posts)
     ensure_checkpoint_dir(spark)
 
-    if encoder_name == "vocabulary":
-        encoder = vocabulary_encoder(spark.read.parquet(f"{input_dir}/encoder_vocab.parquet"))
-    elif encoder_name not in PRETRAINED_ENCODERS:
-        known = ", ".join(["vocabulary", *PRETRAINED_ENCODERS])
-        raise ValueError(f"Unknown encoder {encoder_name!r}; choose from {known}")
-    elif encoders_dir is None:
-        raise ValueError(f"The encoder {encoder_name!r} needs encoders_dir")
-    else:
-        encoder = pretrained_encoder(spark, f"{encoders_dir}/{encoder_name}")
-
+    encoder = named_encoder(spark, encoder_name, input_dir, encoders_dir, device)
     embeddings = embed_posts(spark, input_dir, encoder).checkpoint()
     scores = principal_components(embeddings, "embedding", EMBEDDING_COMPONENTS)
     features = posts.select("post_id", "topic").join(text_cluster_features(scores), "post_id")
@@ -317,26 +363,52 @@ def vector_kmeans(spark: SparkSession, input_dir: str) -> DataFrame:
 def centroid_distances(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure every vector's distance to each label's mean vector, and mark the nearest."""
     vectors = usable_vectors(spark.read.parquet(f"{input_dir}/embeddings.parquet"))
-    cells = (
+    ensure_checkpoint_dir(spark)
+    means = [F.avg(F.get("embedding", position)) for position in range(EMBEDDING_WIDTH)]
+    centres = (
         vectors.where(F.col("label").isNotNull())
-        .select("label", F.posexplode("embedding").alias("position", "value"))
-        .groupBy("label", "position")
-        .agg(F.avg("value").alias("mean"))
-        .orderBy("label", "position")
-        .take(MAX_CENTRES * EMBEDDING_WIDTH + 1)
+        .groupBy("label")
+        .agg(F.array(*means).alias("centre"))
+        .checkpoint()
     )
-    if len(cells) > MAX_CENTRES * EMBEDDING_WIDTH:
-        raise ValueError(f"More than {MAX_CENTRES} labels; that is no set of cluster centres")
-    labels = F.lit([cell.label for cell in cells[::EMBEDDING_WIDTH]]).cast("array<int>")
-    centres = np.array([cell.mean for cell in cells]).reshape(-1, EMBEDDING_WIDTH)
+    block_count = math.ceil(centres.count() / MAX_CENTRES)
+    if block_count <= 1:
+        rows = sorted(centres.collect())
+        labels = F.lit([row.label for row in rows]).cast("array<int>")
+        return (
+            with_distances(vectors, "embedding", np.array([row.centre for row in rows]))
+            .select("vec_id", "cluster", F.posexplode("distances").alias("centre", "distance"))
+            .select(
+                "vec_id",
+                F.get(labels, "centre").alias("centre_label"),
+                "distance",
+                (F.col("centre") == F.col("cluster")).alias("is_nearest"),
+            )
+        )
 
+    def measure(entry: Column) -> Column:
+        squares = F.zip_with("embedding", entry["centre"], lambda a, b: (a - b) * (a - b))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.struct(distance.alias("distance"), entry["label"].alias("centre_label"))
+
+    # Every block meets all vectors, so those are dealt into lanes that each get a copy of it.
+    lane_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (
+        centres.groupBy(F.pmod(F.hash("label"), F.lit(block_count)).alias("block"))
+        .agg(F.collect_list(F.struct("label", "centre")).alias("centres"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lane_count - 1))))
+    )
+    measured = (
+        vectors.withColumn("lane", F.pmod(F.hash("vec_id"), F.lit(lane_count)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+        .join(blocks, ["block", "lane"])
+        .select("vec_id", F.transform("centres", measure).alias("distances"))
+        .checkpoint()
+    )
+    nearest = measured.groupBy("vec_id").agg(F.min(F.array_min("distances")).alias("nearest"))
+    is_nearest = F.col("centre_label") == F.col("nearest.centre_label")
     return (
-        with_distances(vectors, "embedding", centres)
-        .select("vec_id", "cluster", F.posexplode("distances").alias("centre", "distance"))
-        .select(
-            "vec_id",
-            F.get(labels, "centre").alias("centre_label"),
-            "distance",
-            (F.col("centre") == F.col("cluster")).alias("is_nearest"),
-        )
+        measured.join(nearest, "vec_id")
+        .select("vec_id", "nearest", F.inline("distances"))
+        .select("vec_id", "centre_label", "distance", is_nearest.alias("is_nearest"))
     )

@@ -1,4 +1,4 @@
-"""TF-IDF features of post texts, the input of the control like model.
+"""TF-IDF features of post texts, the input of the control like model, and word vectors.
 
 Texts are lower-cased, stripped of ASCII punctuation and lemmatised. Their terms are the runs of
 two or more letters, numbers or underscores that are not stop words. The matrix is held as one row
@@ -13,6 +13,7 @@ from tallyvane.operators.vectors import sparse_principal_components, text_cluste
 from tallyvane.plans.feed import TEST_PERIOD_START
 from tallyvane.sources.schemas import check_inputs
 from tallyvane.sources.storage import (
+    commit_version,
     ensure_checkpoint_dir,
     latest_version,
     new_work_dir,
@@ -30,6 +31,10 @@ TFIDF_COMPONENTS = 20
 # TF-IDF scores form tight groups, where a single k-means run often settles in a poor optimum.
 CLUSTERING_RUNS = 2
 
+WORD_VECTOR_WIDTH = 64
+# A term keeps this much of its own vector in each step, so that one without neighbours has one too.
+OWN_WEIGHT = 0.01
+
 
 # From texts to weights
 
@@ -195,7 +200,8 @@ def tfidf_pca(spark: SparkSession, input_dir: str, components: int = TFIDF_COMPO
 
     counts = count_terms(posts, lemmas, stop_words)
     vocabulary = fit_vocabulary(counts, posts.count(), f"{new_work_dir(spark)}/vocabulary")
-    return sparse_principal_components(weigh_terms(counts, vocabulary), posts, components)
+    weights = weigh_terms(counts, vocabulary).checkpoint()
+    return sparse_principal_components(weights, posts, components)
 
 
 def build_tfidf_post_features(
@@ -246,6 +252,7 @@ def merge_new_post_features(
     stop_words = spark.read.parquet(f"{input_dir}/stop_words.parquet")
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     check_inputs(posts=posts, word_lemmas=lemmas, stop_words=stop_words, feed_events=events)
+    ensure_checkpoint_dir(spark)
 
     if latest_version(spark, table_dir) is None:
         is_early = F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")
@@ -254,7 +261,7 @@ def merge_new_post_features(
         vocabulary = fit_vocabulary(counts, established.count(), vocabulary_dir)
         rows = established.select("post_id", F.lit(False).alias("is_new"))
         features = summarize_weights(rows, weigh_terms(counts, vocabulary), vocabulary.count())
-        features.write.mode("overwrite").parquet(next_version(spark, table_dir))
+        commit_version(features, table_dir, ["post_id"])
 
     schema = spark.read.parquet(latest_version(spark, table_dir)).schema
     stored = read_upserted(spark, table_dir, ["post_id"], schema)
@@ -264,6 +271,121 @@ def merge_new_post_features(
         vocabulary = spark.read.parquet(vocabulary_dir)
         rows = new_posts.select("post_id", F.lit(True).alias("is_new"))
         features = summarize_weights(rows, weigh_terms(counts, vocabulary), vocabulary.count())
-        features.write.mode("overwrite").parquet(next_version(spark, table_dir))
+        commit_version(features, table_dir, ["post_id"])
 
     return read_upserted(spark, table_dir, ["post_id"], schema)
+
+
+def train_word_vectors(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    window: int = 5,
+    steps: int = 2,
+) -> DataFrame:
+    """Learn a vector for every term from its neighbours, and average them into one per post.
+
+    Two terms are linked as strongly as they stand within ``window`` terms of each other more often
+    than chance would have it. Every term starts with a random vector, and each step replaces it by
+    the weighted sum of its neighbours' (Chen et al., "Fast and Accurate Network Embeddings via Very
+    Sparse Random Projection", 2019). Unlike MLlib's Word2Vec, this never holds the vocabulary in
+    one place. A post without terms gets zeros.
+
+    ``term_vectors`` and ``post_vectors`` share one new version under ``word_vectors``, which is
+    finished when the second is written. The result lists both, told apart by ``kind``.
+    """
+    posts = spark.read.parquet(f"{input_dir}/posts.parquet")
+    lemmas = spark.read.parquet(f"{input_dir}/word_lemmas.parquet")
+    stop_words = spark.read.parquet(f"{input_dir}/stop_words.parquet")
+    check_inputs(posts=posts, word_lemmas=lemmas, stop_words=stop_words)
+    work_dir = new_work_dir(spark)
+    version_dir = next_version(spark, f"{output_dir or work_dir}/word_vectors", "post_vectors")
+
+    parts = F.posexplode(F.regexp_extract_all("word", F.lit(TERM), 0)).alias("part", "term")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "part", "term")))["term"]
+    texts = (
+        lemmatized_words(posts, lemmas)
+        .select("post_id", "position", parts)
+        .join(stop_words, F.col("term") == F.col("word"), "left_anti")
+        .groupBy("post_id")
+        .agg(in_order.alias("terms"))
+        .checkpoint()
+    )
+    windows = F.transform(
+        "terms",
+        lambda term, i: F.struct(term.alias("term"), F.slice("terms", i + 2, window).alias("next")),
+    )
+    both_ways = F.array(
+        F.struct("term", "neighbour"),
+        F.struct(F.col("neighbour").alias("term"), F.col("term").alias("neighbour")),
+    )
+    pairs = (
+        texts.select(F.inline(windows))
+        .select("term", F.explode("next").alias("neighbour"))
+        .select(F.inline(both_ways))
+        .groupBy("term", "neighbour")
+        .agg(F.count("*").alias("together"))
+        .checkpoint()
+    )
+
+    axes = range(WORD_VECTOR_WIDTH)
+    random_start = F.transform(F.lit(list(axes)), lambda axis: F.xxhash64("term", axis) / 2.0**63)
+    (
+        texts.select(F.explode("terms").alias("term"), F.lit(1).alias("term_count"))
+        .unionByName(pairs.drop("neighbour"), allowMissingColumns=True)
+        .groupBy("term")
+        .agg(F.sum("term_count").alias("term_count"), F.sum("together").alias("meetings"))
+        .withColumn("vector", random_start)
+        .write.parquet(f"{work_dir}/start")
+    )
+    vectors = spark.read.parquet(f"{work_dir}/start")
+    all_meetings = vectors.agg(F.sum("meetings")).first()[0] or 1
+    meetings = vectors.select("term", "meetings")
+    expected = F.col("meetings") / all_meetings * F.col("neighbour_meetings")
+    strength = F.col("together") * F.log(F.col("together") / expected)
+    to_itself = vectors.select("term", F.col("term").alias("neighbour"), F.lit(OWN_WEIGHT))
+    links = (
+        pairs.join(meetings, "term")
+        .join(meetings.toDF("neighbour", "neighbour_meetings"), "neighbour")
+        .select("term", "neighbour", strength.alias("weight"))
+        .where(F.col("weight") > 0)
+        .union(to_itself)
+        .checkpoint()
+    )
+
+    weighted_sums = F.array(*[F.sum(F.col("weight") * F.col("vector")[axis]) for axis in axes])
+    length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, value: total + value * value))
+    divided = F.transform("sums", lambda value: value / F.col("divisor")).alias("vector")
+    for step in range(1, steps + 1):
+        step_dir = f"{version_dir}/term_vectors" if step == steps else f"{work_dir}/step_{step}"
+        (
+            links.join(vectors.select(F.col("term").alias("neighbour"), "vector"), "neighbour")
+            .groupBy("term")
+            .agg(weighted_sums.alias("sums"))
+            .withColumn("divisor", length)
+            .join(vectors.select("term", "term_count"), "term")
+            .select("term", "term_count", divided)
+            .write.mode("overwrite")
+            .parquet(step_dir)
+        )
+        vectors = spark.read.parquet(step_dir)
+
+    zeros = F.array_repeat(F.lit(0.0), WORD_VECTOR_WIDTH)
+    (
+        texts.select("post_id", F.explode("terms").alias("term"), F.lit(1).alias("weight"))
+        .join(vectors.select("term", "vector"), "term")
+        .groupBy("post_id")
+        .agg(weighted_sums.alias("sums"), F.count("*").alias("divisor"))
+        .select("post_id", F.col("divisor").alias("term_count"), divided)
+        .join(posts.select("post_id"), "post_id", "right")
+        .fillna({"term_count": 0})
+        .withColumn("vector", F.coalesce("vector", zeros))
+        .write.mode("overwrite")
+        .parquet(f"{version_dir}/post_vectors")
+    )
+    post_vectors = spark.read.parquet(f"{version_dir}/post_vectors")
+    term_rows, post_rows = (
+        table.select(F.lit(kind), F.col(key).cast("string"), "term_count", "vector")
+        for kind, key, table in (("term", "term", vectors), ("post", "post_id", post_vectors))
+    )
+    return term_rows.union(post_rows).toDF("kind", "item", "term_count", "vector")

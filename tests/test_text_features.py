@@ -1,7 +1,11 @@
+import sys
+from unittest.mock import MagicMock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyvane.operators.vectors import DISTANCE_COLUMNS
 from tallyvane.plans import embeddings, tfidf
@@ -90,6 +94,39 @@ def test_later_posts_are_merged_without_changing_stored_rows(spark, odd_dir, tmp
     assert finished_versions(spark, f"{output_dir}/tfidf_features") == [0, 1, 2]
 
 
+def test_merge_reruns_in_a_session_without_checkpoints(spark, odd_dir, tmp_path):
+    first = tfidf.merge_new_post_features(spark, odd_dir, str(tmp_path)).collect()
+    spark.sparkContext.setCheckpointDir(None)
+    assert set(tfidf.merge_new_post_features(spark, odd_dir, str(tmp_path)).collect()) == set(first)
+
+
+@pytest.fixture(scope="module")
+def zipf_corpus(tmp_path_factory):
+    """Posts without topics, whose flat spectrum is the hard case, and their exact top variance."""
+    chances = 1 / np.arange(1, 100_001)
+    words = np.random.default_rng(0).choice(100_000, (3_000, 70), p=chances / chances.sum())
+    posts = [(i, " ".join(f"w{word}" for word in row), None) for i, row in enumerate(words)]
+    tables = {"posts": posts, "word_lemmas": [], "stop_words": []}
+    folder = write_tables(tmp_path_factory.mktemp("zipf"), **tables)
+
+    weights, products = run_sql(sql.TFIDF_WEIGHTS, folder).to_pandas(), np.zeros((3_000, 3_000))
+    post_ids, values = weights.post_id.to_numpy(), weights.weight.to_numpy()
+    for rows in weights.groupby("term").indices.values():
+        products[np.ix_(post_ids[rows], post_ids[rows])] += np.outer(values[rows], values[rows])
+    centred = products - products.mean(axis=0) - products.mean(axis=1)[:, None] + products.mean()
+    return folder, np.linalg.eigvalsh(centred)[-20:].sum() / 3_000
+
+
+@pytest.mark.parametrize("hashed_columns", [2**13, 8])
+def test_sparse_components_converge_at_any_hash_width(
+    spark, zipf_corpus, hashed_columns, monkeypatch
+):
+    monkeypatch.setattr("tallyvane.operators.vectors.HASHED_COLUMNS", hashed_columns)
+    folder, exact_variance = zipf_corpus
+    scores = stacked(tfidf.tfidf_pca(spark, folder).toArrow(), "scores")
+    assert 0.96 <= scores.var(axis=0).sum() / exact_variance <= 1
+
+
 def test_sparse_components_are_orthonormal_and_capture_the_variance(spark):
     matrix = dense_tfidf(SMALL_DIR)
     scores = stacked(tfidf.tfidf_pca(spark, SMALL_DIR).toArrow(), "scores")
@@ -183,3 +220,82 @@ def test_caller_supplies_tokenizer_and_model(spark, odd_dir):
 def test_unknown_encoder_is_rejected(spark, odd_dir):
     with pytest.raises(ValueError, match="Unknown encoder 'elmo'"):
         embeddings.build_embedding_post_features(spark, odd_dir, encoder_name="elmo")
+
+
+@pytest.mark.parametrize(
+    ("limit", "job"),
+    [("MAX_CENTRES", embeddings.centroid_distances), ("MAX_MODEL_BYTES", embeddings.embed_posts)],
+)
+def test_large_paths_give_the_same_rows(spark, odd_dir, monkeypatch, limit, job):
+    monkeypatch.setattr(embeddings, limit, 1)
+    assert_matches_sql(job(spark, odd_dir), EXPECTED[job], odd_dir)
+
+
+def write_model_folder(folder, declared_length: int | None = None) -> str:
+    tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, "word": 1}, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    if declared_length:
+        tokenizer.enable_truncation(declared_length)
+    tokenizer.save(str(folder / "tokenizer.json"))
+    (folder / "model.onnx").write_bytes(b"made-up weights")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("declared", "default", "length"),
+    [(128, 512, 128), (2_048, 512, 2_048), (None, 512, 512), (None, None, 3_000)],
+)
+def test_pretrained_tokenizer_keeps_its_own_length(spark, tmp_path, declared, default, length):
+    model_dir = write_model_folder(tmp_path, declared)
+    encoder = embeddings.pretrained_encoder(spark, model_dir, default_max_length=default)
+    posts = spark.createDataFrame([(1, "word " * 3_000), (2, None)], "post_id long, text string")
+    assert dict(encoder.tokenize(posts).collect()) == {1: [1] * length, 2: []}
+
+
+@pytest.mark.parametrize("max_bytes", [embeddings.MAX_MODEL_BYTES, 1])
+def test_pretrained_model_is_loaded_on_the_chosen_device(spark, tmp_path, monkeypatch, max_bytes):
+    runtime, model_dir = MagicMock(), write_model_folder(tmp_path)
+    runtime.get_available_providers.return_value = ["CUDAExecutionProvider"]
+    runtime.InferenceSession.return_value.run.return_value = [np.arange(6).reshape(1, 2, 3)]
+    monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
+    monkeypatch.setattr(embeddings, "MAX_MODEL_BYTES", max_bytes)
+
+    model = embeddings.pretrained_encoder(spark, model_dir, device="cuda").load_model()
+    content, _, providers = runtime.InferenceSession.call_args.args
+    assert (content, providers) == (b"made-up weights", ["CUDAExecutionProvider"])
+    assert model(np.ones((1, 2)), np.ones((1, 2))).tolist() == [[0, 1, 2]]
+    with pytest.raises(ValueError, match="cannot use the device 'abacus'"):
+        embeddings.pretrained_encoder(spark, model_dir, device="abacus").load_model()
+
+
+def test_word_vectors_bring_the_terms_of_a_topic_together(spark):
+    topical = run_sql(
+        f"""SELECT term AS item, arg_max(topic, uses) AS topic
+            FROM (SELECT term, topic, sum(term_count) AS uses
+                  FROM ({sql.TFIDF_WEIGHTS}) JOIN posts USING (post_id) GROUP BY ALL)
+            GROUP BY term HAVING sum(uses) >= 20 AND max(uses) > 0.8 * sum(uses)""",
+        SMALL_DIR,
+    ).to_pandas()
+    learned = tfidf.train_word_vectors(spark, SMALL_DIR).toPandas()
+    terms = topical.merge(learned[learned.kind == "term"])
+    vectors = np.stack(terms.vector)
+    nearest = (vectors @ vectors.T - 2 * np.eye(len(terms))).argmax(axis=1)
+    assert len(terms) == len(topical) and (terms.topic.values[nearest] == terms.topic).mean() >= 0.9
+
+
+def test_post_vectors_are_the_means_of_their_terms(spark, odd_dir, empty_dir, tmp_path):
+    folder = write_tables(tmp_path, like=odd_dir, posts=[*POSTS, (8, "alone", None)])
+    rows = tfidf.train_word_vectors(spark, folder).collect()
+    terms = {row.item: row for row in rows if row.kind == "term"}
+    counts = run_sql(sql.TFIDF_WEIGHTS, folder).to_pandas()
+    totals = counts.groupby("term").term_count.sum().to_dict()
+    assert {term: row.term_count for term, row in terms.items()} == totals
+    assert np.allclose([np.linalg.norm(row.vector) for row in terms.values()], 1)
+
+    assert len(rows) == len(terms) + len(POSTS) + 1
+    for post in (row for row in rows if row.kind == "post"):
+        own = counts[counts.post_id == int(post.item)]
+        used = [terms[term].vector for term in own.term.repeat(own.term_count)]
+        assert post.term_count == len(used)
+        assert np.allclose(post.vector, np.mean(used or [np.zeros(64)], axis=0))
+    assert tfidf.train_word_vectors(spark, empty_dir).isEmpty()
