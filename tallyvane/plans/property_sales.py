@@ -2,19 +2,22 @@
 
 Cleaning reduces the sale date to a day, fills missing addresses from other sales of the same
 parcel, recodes the vacancy flag, numbers sales that were entered more than once, and splits both
-addresses into fields. Text always compares exactly and is never trimmed.
+addresses into fields. Text always compares exactly and is never trimmed. Sale dates may come as
+times or, in any of ``DATE_FORMS``, as text.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyvane.operators.running import with_running_sum
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
 from tallyvane.sources.storage import (
+    commit_version,
     ensure_checkpoint_dir,
     latest_version,
     new_work_dir,
@@ -39,10 +42,43 @@ SIBLING_BLOCK_ROWS = 500
 
 PRICE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+# The ways to write a date, each with its groups in the order year, month, day.
+DATE_FORMS = {
+    r"(\d{4})-(\d\d)-(\d\d) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d": (1, 2, 3),
+    r"([A-Z][a-z]+) (\d\d?), (\d{4})": (3, 1, 2),
+    r"(\d\d?)/(\d\d?)/(\d{4})": (3, 1, 2),
+    r"(\d{4})(\d\d)(\d\d)": (1, 2, 3),
+}
+MONTH_NAMES = """
+    January February March April May June July August September October November December
+""".split()
+
 
 # Cleaning steps
 
 
+def parse_sale_date(text: Column) -> Column:
+    """The day that a text in one of ``DATE_FORMS`` names. Other texts and impossible days are null.
+
+    Spark's own patterns are not used because they raise errors on some near misses.
+    """
+    days = []
+    for form, groups in DATE_FORMS.items():
+        whole = rf"\A{form}\z"
+        year, month, day = (F.regexp_extract(text, whole, group) for group in groups)
+        month = F.coalesce(month.try_cast("int"), F.array_position(F.lit(MONTH_NAMES), month))
+        days.append(F.when(text.rlike(whole), F.concat_ws("-", year, month, day)))
+    return F.coalesce(*days).try_cast("date")
+
+
+def checked_sales(sales: DataFrame) -> DataFrame:
+    """Check raw sales against their declared schema, after parsing dates that are held as text."""
+    if "sale_date" in sales.columns and sales.schema["sale_date"].dataType == StringType():
+        sales = sales.withColumn("sale_date", parse_sale_date(F.col("sale_date")))
+    check_inputs(property_sales=sales)
+    return sales
+
+
 def recode_vacant_flag(flag: Column) -> Column:
     """Spell out 'Y' and 'N', in either case, as 'Yes' and 'No'. Other values stay."""
     return F.when(flag.isin("Y", "y"), "Yes").when(flag.isin("N", "n"), "No").otherwise(flag)
@@ -144,6 +180,67 @@ def first_entries(sales: DataFrame) -> DataFrame:
     )
 
 
+# Importing a text export
+
+
+def import_sales_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load ``property_sales.csv``, and list every sale with its parsed date and ``date_status``.
+
+    The export has a header and doubles the quotes inside quoted values. An empty field is null and
+    a quoted one empty text. Sales whose date is 'malformed' go to ``quarantined_sales`` with their
+    raw text. Those with an 'ok' or 'missing' date go to ``property_sales.parquet``, which makes the
+    output folder an input folder for the other jobs. Both are replaced, so a rerun doubles no sale.
+    """
+    output_dir = output_dir or new_work_dir(spark)
+    export = spark.read.csv(
+        f"{input_dir}/property_sales.csv",
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        # Spark takes any text that equals nullValue for null, by default the empty one.
+        nullValue=uuid.uuid4().hex,
+    )
+    declared = [name.replace("sale_date", "sale_date_text") for name in SALE_COLUMNS]
+    if missing := [name for name in declared if name not in export.columns]:
+        raise ValueError(f"The sales export is missing columns: {', '.join(missing)}")
+    ensure_checkpoint_dir(spark)
+
+    status = (
+        F.when(F.col("sale_date_text").isNull(), "missing")
+        .when(F.col("sale_date").isNull(), "malformed")
+        .otherwise("ok")
+    )
+    sales = (
+        export.withColumn("sale_date", parse_sale_date(F.col("sale_date_text")))
+        .select(
+            F.col("unique_id").try_cast("long"),
+            "parcel_id",
+            "property_address",
+            "sale_date_text",
+            "sale_date",
+            status.alias("date_status"),
+            F.col("sale_price").try_cast("double"),
+            "legal_reference",
+            "sold_as_vacant",
+            "owner_address",
+        )
+        .checkpoint()
+    )
+    is_malformed = F.col("date_status") == "malformed"
+    quarantined = sales.where(is_malformed).select(*declared)
+    quarantined.write.mode("overwrite").parquet(f"{output_dir}/quarantined_sales")
+    accepted = (
+        sales.where(~is_malformed)
+        .withColumn("sale_date", F.col("sale_date").cast("timestamp_ntz"))
+        .select(*SALE_COLUMNS)
+    )
+    accepted.write.mode("overwrite").parquet(f"{output_dir}/property_sales.parquet")
+    return sales
+
+
 # Publishing the cleaned table
 
 
@@ -152,13 +249,14 @@ def clean_property_sales(
 ) -> DataFrame:
     """Clean every sale and publish the table ``cleaned_sales``. No sale is removed."""
     output_dir = output_dir or new_work_dir(spark)
-    sales = spark.read.parquet(f"{input_dir}/property_sales.parquet")
-    check_inputs(property_sales=sales)
+    sales = checked_sales(spark.read.parquet(f"{input_dir}/property_sales.parquet"))
 
-    # Addresses are split last, which keeps five text columns out of the shuffle.
+    # Numbering reads the standardised sales twice, so they are stored. Addresses are split last,
+    # which keeps five text columns out of the shuffle.
     cleaned = (
         sales.select(*SALE_COLUMNS)
         .transform(standardize_sales)
+        .checkpoint()
         .transform(number_duplicates)
         .transform(split_addresses)
         .select(*CLEANED_COLUMNS)
@@ -172,8 +270,7 @@ def dedupe_property_sales(
 ) -> DataFrame:
     """Publish ``deduplicated_sales``: the first entry of each sale and how often it was entered."""
     output_dir = output_dir or new_work_dir(spark)
-    sales = spark.read.parquet(f"{input_dir}/property_sales.parquet")
-    check_inputs(property_sales=sales)
+    sales = checked_sales(spark.read.parquet(f"{input_dir}/property_sales.parquet"))
 
     first_entries(sales).write.mode("overwrite").parquet(f"{output_dir}/deduplicated_sales")
     return spark.read.parquet(f"{output_dir}/deduplicated_sales")
@@ -200,7 +297,7 @@ def merge_sales_delivery(delivery: DataFrame, table_dir: str) -> None:
     in the table writes nothing, so after a stop it is enough to deliver everything again.
     """
     spark = delivery.sparkSession
-    check_inputs(property_sales=delivery)
+    delivery = checked_sales(delivery)
     ensure_checkpoint_dir(spark)
     schema = StructType.fromDDL(MERGED_SALES_SCHEMA)
 
@@ -239,7 +336,7 @@ def merge_sales_delivery(delivery: DataFrame, table_dir: str) -> None:
         .transform(split_addresses)
         .select(*schema.fieldNames())
     )
-    changed.write.mode("overwrite").parquet(next_version(spark, table_dir))
+    commit_version(changed, table_dir, ["unique_id"])
 
 
 def merge_new_sales(
@@ -250,8 +347,7 @@ def merge_new_sales(
     The final table equals ``clean_property_sales`` over all of them.
     """
     table_dir = f"{output_dir or new_work_dir(spark)}/merged_sales"
-    sales = spark.read.parquet(f"{input_dir}/property_sales.parquet")
-    check_inputs(property_sales=sales)
+    sales = checked_sales(spark.read.parquet(f"{input_dir}/property_sales.parquet"))
 
     years = sales.select(F.year("sale_date").alias("year")).distinct()
     for (year,) in years.orderBy(F.asc_nulls_last("year")).collect():
@@ -317,14 +413,18 @@ def migrate_sales_table(
     table = spark.read.parquet(
         latest_version(spark, table_dir) or f"{input_dir}/property_sales.parquet"
     )
+    # Names are compared as Spark resolves them, which by default ignores case.
+    fold = str if spark.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower
     for change in changes:
+        stored_names = {fold(name): name for name in table.columns}
         match change:
             case AddColumn(name, data_type):
-                if name not in table.columns:
+                if fold(name) not in stored_names:
                     table = table.withColumn(name, F.lit(None).cast(data_type))
             case UpdateColumn(name, value, condition):
-                if name not in table.columns:
+                if fold(name) not in stored_names:
                     raise ValueError(f"Cannot update the missing column {name}")
+                name = stored_names[fold(name)]
                 value = value.cast(table.schema[name].dataType)
                 if condition is not None:
                     value = F.when(condition, value).otherwise(F.col(name))
@@ -453,7 +553,7 @@ def cleaning_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Each sale carries notes on its raw state through the cleaning, so no join back is needed.
     """
-    sales = spark.read.parquet(f"{input_dir}/property_sales.parquet")
+    sales = checked_sales(spark.read.parquet(f"{input_dir}/property_sales.parquet"))
     address, flag = F.col("property_address"), F.col("sold_as_vacant")
 
     cleaned = (
@@ -500,7 +600,7 @@ def city_monthly_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     Spark's ``median`` holds all of a group's prices in one task's memory. Here the distinct
     prices are ranked across tasks, and those at the two middle ranks are picked out.
     """
-    sales = spark.read.parquet(f"{input_dir}/property_sales.parquet")
+    sales = checked_sales(spark.read.parquet(f"{input_dir}/property_sales.parquet"))
     ensure_checkpoint_dir(spark)
 
     # As fields of a struct, null cities and months match each other in the join below.
@@ -540,7 +640,7 @@ def approx_sale_price_quantiles(
     spark: SparkSession, input_dir: str, percentiles: Sequence[int] = PRICE_PERCENTILES
 ) -> DataFrame:
     """Estimate price percentiles per year. Each is a real price within 0.01% of the exact rank."""
-    sales = spark.read.parquet(f"{input_dir}/property_sales.parquet")
+    sales = checked_sales(spark.read.parquet(f"{input_dir}/property_sales.parquet"))
     shares = [percentile / 100 for percentile in percentiles]
     return (
         first_entries(sales)

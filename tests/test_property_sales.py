@@ -1,5 +1,7 @@
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +109,58 @@ def test_failed_migration_leaves_the_old_table(spark, odd_dir, tmp_path):
         jobs.migrate_sales_table(spark, odd_dir, changes=[jobs.UpdateColumn("absent", F.lit(1))])
 
 
+def test_migration_matches_names_as_spark_does(spark, odd_dir):
+    changes = [jobs.AddColumn("Sale_Price", "double"), jobs.UpdateColumn("PARCEL_ID", F.lit("P"))]
+    migrated = jobs.migrate_sales_table(spark, odd_dir, changes=changes)
+    assert migrated.columns == jobs.SALE_COLUMNS
+    found = migrated.select("unique_id", "parcel_id", "sale_price").collect()
+    assert sorted(found) == sorted((sale[0], "P", sale[4]) for sale in PROPERTY_SALES)
+
+
+def test_dates_written_as_text(spark):
+    forms = ["2013-04-09 14:30:00", "April 9, 2013", "4/9/2013", "04/09/2013", "20130409"]
+    impossible = ["2013-02-30 00:00:00", "February 29, 2013", "13/1/2013", "20130400"]
+    malformed = [None, "", "2013", "2013-04-09 24:00:00", "Aprel 9, 2013", "20130409\n", "4/9/13"]
+    expected = dict.fromkeys(forms, date(2013, 4, 9)) | dict.fromkeys(impossible + malformed)
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(texts.select("text", jobs.parse_sale_date(texts.text)).collect()) == expected
+
+
+def test_text_dates_clean_to_the_same_rows(spark, odd_dir, tmp_path):
+    texts = [sale[3] and f"{sale[3]:%B %d, %Y}" for sale in PROPERTY_SALES]
+    table = as_table("property_sales", PROPERTY_SALES).set_column(3, "sale_date", pa.array(texts))
+    cleaned = jobs.clean_property_sales(spark, write_tables(tmp_path, property_sales=table))
+    assert_matches_sql(cleaned, sql.CLEANED_SALES, odd_dir)
+
+
+def test_export_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path):
+    header = ",".join(jobs.SALE_COLUMNS).replace("sale_date", "sale_date_text")
+    awkward = '1, P ,"1 ""A"" RD,\r\nZürich\\",4/9/2013,1.5E7,"",,'
+    lines = [awkward, "2,,,2/30/2013,,,,", "3,,,,,,,"]
+    export, output_dir = tmp_path / "property_sales.csv", str(tmp_path / "out")
+    export.write_bytes("\n".join([header, *lines]).encode())
+    for _ in range(2):
+        sales = sorted(jobs.import_sales_export(spark, str(tmp_path), output_dir).collect())
+
+    assert sales[0][:5] == (1, " P ", '1 "A" RD,\r\nZürich\\', "4/9/2013", date(2013, 4, 9))
+    assert sales[0][5:] == ("ok", 1.5e7, "", None, None)
+    assert [sale.date_status for sale in sales] == ["ok", "malformed", "missing"]
+    (quarantined,) = spark.read.parquet(f"{output_dir}/quarantined_sales").collect()
+    assert (quarantined.unique_id, quarantined.sale_date_text) == (2, "2/30/2013")
+    assert jobs.clean_property_sales(spark, output_dir).count() == 2
+
+    export.write_text("unique_id,parcel_id,sale_date_text\n")
+    with pytest.raises(ValueError, match="missing columns: property_address, sale_price"):
+        jobs.import_sales_export(spark, str(tmp_path), output_dir)
+
+
+def test_monthly_sales_by_hand(spark, odd_dir):
+    months = {row[:2]: row[2:] for row in jobs.city_monthly_sales(spark, odd_dir).collect()}
+    assert months["TOWN", date(2015, 2, 1)] == (2, 1, 9.0, 4.5)
+    assert months["ZÜRICH, CH", date(2014, 2, 1)] == (2, 0, 65.0, 32.5)
+    assert months[None, None] == (1, 0, None, None)
+
+
 def test_price_quantiles_hold_their_rank(spark):
     sales = run_sql(sql.DEDUPLICATED_SALES, SMALL_DIR).to_pandas(date_as_object=False)
     by_year = sales.dropna(subset="sale_price").groupby(sales.sale_date.dt.year).sale_price
