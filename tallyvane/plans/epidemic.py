@@ -27,6 +27,66 @@ REPORT_KEY = ["location", "date"]
 LARGE_LOCATION_REPORTS = 4_000
 LARGE_LOCATIONS = 10_000
 
+# Counts have up to 18 digits. As decimals their sums cannot overflow along the way, and a total
+# that does not fit 64 bits in the end is null.
+EXACT_COUNT = DecimalType(28, 0)
+
+COVERAGE_VIEW = "percent_population_vaccinated"
+# A view is kept as SQL, which Spark resolves anew for every query. It cannot know which keys will
+# grow large, so it folds repeated case reports into ``copies`` and sums every location by week. The
+# one join on location and date can then be split, and the copies are unfolded last, in runs.
+COVERAGE_VIEW_QUERY = r"""
+WITH vaccinations AS (
+    SELECT location, date, new_vaccinations,
+           CASE WHEN trim(new_vaccinations) = '' THEN 0
+                WHEN trim(new_vaccinations) RLIKE r'\A[+-]?[0-9]{{1,18}}\z'
+                THEN try_cast(new_vaccinations AS DECIMAL(18, 0))
+           END AS doses
+    FROM {vaccination_reports}
+),
+reports AS (
+    SELECT location, date, coalesce(trunc(to_date(date), 'week'), DATE '1970-01-01') AS week,
+           continent, population, count(continent) AS copies, sum(doses) AS reported
+    FROM (
+        SELECT location, date, continent, population, NULL AS doses
+        FROM {case_reports}
+        WHERE continent IS NOT NULL
+        UNION ALL
+        SELECT location, date, NULL, NULL, doses FROM vaccinations
+    )
+    WHERE location IS NOT NULL AND date IS NOT NULL
+    GROUP BY ALL
+),
+paired AS (
+    SELECT *, reported * nullif(sum(copies) OVER same_date, 0) AS doses
+    FROM reports
+    WINDOW same_date AS (PARTITION BY location, week ORDER BY date RANGE CURRENT ROW)
+),
+weekly AS (
+    SELECT location, week,
+           sum(sum(doses)) OVER (
+               PARTITION BY location ORDER BY week
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS carried
+    FROM paired
+    GROUP BY location, week
+),
+totals AS (
+    SELECT continent, location, date, population, copies, carried,
+           sum(doses) OVER (PARTITION BY location, week ORDER BY date) AS this_week
+    FROM paired JOIN weekly USING (location, week)
+),
+runs AS (
+    SELECT /*+ REBALANCE */ continent, location, date, population, new_vaccinations, copies,
+           try_cast(coalesce(carried + this_week, carried, this_week) AS BIGINT) AS total,
+           explode(sequence(1L, copies, 1000L)) AS first_copy
+    FROM totals JOIN vaccinations USING (location, date)
+    WHERE copies > 0
+)
+SELECT continent, location, date, population, new_vaccinations, total AS rolling_people_vaccinated
+FROM runs LATERAL VIEW explode(sequence(first_copy, least(first_copy + 999, copies))) AS copy
+"""
+
 COVERAGE_WORK_TABLE = "vaccination_coverage_work"
 COVERAGE_WORK_SCHEMA = (
     StructType()
@@ -143,15 +203,61 @@ def peak_deaths_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
 def global_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """New cases and new deaths per date over all countries, and the ratio of the two sums."""
     cases = spark.read.parquet(f"{input_dir}/case_reports.parquet")
+    deaths = F.sum(parse_count("new_deaths").cast(EXACT_COUNT)).try_cast("long")
     return (
         cases.where(F.col("continent").isNotNull())
         .groupBy("date")
+        .agg(F.sum("new_cases").alias("total_cases"), deaths.alias("total_deaths"))
+        .withColumn("death_percentage", F.try_divide("total_deaths", "total_cases") * 100)
+    )
+
+
+def build_country_trends(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish ``country_trends``: each country's days without gaps, with seven-day means.
+
+    Of several reports on one day, the largest value of each figure counts. Totals are carried
+    over days that have none, and the means skip such days. Reports are first reduced to one row
+    per country and day, so the calendar bounds every window.
+    """
+    table_dir = f"{output_dir or new_work_dir(spark)}/country_trends"
+    cases = spark.read.parquet(f"{input_dir}/case_reports.parquet")
+    check_inputs(case_reports=cases)
+
+    reported = (
+        cases.where(F.col("continent").isNotNull())
+        .groupBy("location", F.to_date("date").alias("reported_day"))
         .agg(
-            F.sum("new_cases").alias("total_cases"),
-            F.sum(parse_count("new_deaths")).alias("total_deaths"),
+            F.count("*").alias("report_count"),
+            F.max("new_cases").alias("new_cases"),
+            F.max(parse_count("new_deaths")).alias("new_deaths"),
+            F.max("total_cases").alias("total_cases"),
+            F.max(parse_count("total_deaths")).alias("total_deaths"),
         )
-        .withColumn("death_percentage", F.try_divide("total_deaths", "total_cases") * 100)
     )
+    by_report = Window.partitionBy("location").orderBy("reported_day")
+    next_report = F.lead("reported_day").over(by_report)
+    is_reported = F.col("day") == F.col("reported_day")
+    so_far = Window.partitionBy("location").orderBy("day")
+    last_week = so_far.rowsBetween(-6, Window.currentRow)
+    trends = (
+        reported.withColumn("until", F.coalesce(F.date_sub(next_report, 1), "reported_day"))
+        .withColumn("day", F.explode(F.sequence("reported_day", "until")))
+        .select(
+            "location",
+            "day",
+            F.when(is_reported, F.col("report_count")).otherwise(0).alias("report_count"),
+            F.when(is_reported, F.col("new_cases")).alias("new_cases"),
+            F.when(is_reported, F.col("new_deaths")).alias("new_deaths"),
+            F.last("total_cases", ignorenulls=True).over(so_far).alias("total_cases"),
+            F.last("total_deaths", ignorenulls=True).over(so_far).alias("total_deaths"),
+        )
+        .withColumn("mean_new_cases", F.avg("new_cases").over(last_week))
+        .withColumn("mean_new_deaths", F.avg("new_deaths").over(last_week))
+    )
+    trends.write.mode("overwrite").parquet(table_dir)
+    return spark.read.parquet(table_dir)
 
 
 # Vaccinations
@@ -194,8 +300,7 @@ def coverage_from_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFram
     )
     vaccinations = vaccinations.select(*REPORT_KEY, "new_vaccinations")
     columns = [*countries.columns, "new_vaccinations"]
-    # Counts have up to 18 digits. As decimals their sums cannot overflow along the way.
-    doses = F.col("new_vaccinations").cast("decimal(19,0)")
+    doses = F.col("new_vaccinations").cast(EXACT_COUNT)
 
     large_locations = (
         countries.select("location")
@@ -280,56 +385,16 @@ def vaccination_coverage_table(
 def vaccination_coverage_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Define the view ``percent_population_vaccinated`` for dashboards and read through it.
 
-    A view made from a DataFrame keeps the list of files it was made with. This one is stored as
-    SQL, which Spark resolves anew for every query, so reports added later show up. It cannot know
-    which locations will grow large, so it sums them all by week, as ``accumulate_doses`` does.
+    The view is stored in the catalog, so other sessions find it by name. It holds no rows, and
+    reports added to the input folder later show up in it.
     """
     folder = input_dir.replace("`", "``")
-    spark.sql(
-        rf"""
-        CREATE OR REPLACE TEMPORARY VIEW percent_population_vaccinated AS
-        WITH countries AS (
-            SELECT continent, location, date, population
-            FROM parquet.`{folder}/case_reports.parquet`
-            WHERE continent IS NOT NULL
-        ),
-        vaccinations AS (
-            SELECT location, date, new_vaccinations,
-                   CASE WHEN trim(new_vaccinations) = '' THEN 0
-                        WHEN trim(new_vaccinations) RLIKE r'\A[+-]?[0-9]{{1,18}}\z'
-                        THEN try_cast(new_vaccinations AS DECIMAL(18, 0))
-                   END AS doses
-            FROM parquet.`{folder}/vaccination_reports.parquet`
-        ),
-        daily AS (
-            SELECT location, date, trunc(to_date(date), 'week') AS week, reported * copies AS doses
-            FROM (SELECT location, date, count(*) AS copies FROM countries GROUP BY ALL)
-            JOIN (SELECT location, date, sum(doses) AS reported FROM vaccinations GROUP BY ALL)
-            USING (location, date)
-        ),
-        weekly AS (
-            SELECT location, week,
-                   sum(sum(doses)) OVER (
-                       PARTITION BY location ORDER BY week
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-                   ) AS carried
-            FROM daily
-            GROUP BY location, week
-        ),
-        totals AS (
-            SELECT location, date, carried,
-                   sum(doses) OVER (PARTITION BY location, week ORDER BY date) AS this_week
-            FROM daily JOIN weekly USING (location, week)
-        )
-        SELECT continent, location, date, population, new_vaccinations,
-               try_cast(coalesce(carried + this_week, carried, this_week) AS BIGINT)
-                   AS rolling_people_vaccinated
-        FROM countries
-        JOIN totals USING (location, date)
-        JOIN vaccinations USING (location, date)
-        """
+    query = COVERAGE_VIEW_QUERY.format(
+        case_reports=f"parquet.`{folder}/case_reports.parquet`",
+        vaccination_reports=f"parquet.`{folder}/vaccination_reports.parquet`",
     )
-    return spark.table("percent_population_vaccinated")
+    spark.sql(f"CREATE OR REPLACE VIEW {COVERAGE_VIEW} AS {query}")
+    return spark.table(COVERAGE_VIEW)
 
 
 def vaccination_progress_by_continent(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -342,7 +407,7 @@ def vaccination_progress_by_continent(spark: SparkSession, input_dir: str) -> Da
     ensure_checkpoint_dir(spark)
 
     reported = vaccinations.groupBy(*REPORT_KEY).agg(
-        F.sum(parse_count("new_vaccinations").cast("decimal(18,0)")).alias("reported")
+        F.sum(parse_count("new_vaccinations").cast(EXACT_COUNT)).alias("reported")
     )
     country_days = (
         cases.where(F.col("continent").isNotNull())
@@ -385,7 +450,7 @@ def publish_epidemic_reports(
     """Store the nine dashboard reports, each as a table of its name, and summarise the copies.
 
     Every table is replaced, so a rerun after a stop completes the set without doubling rows. The
-    stored coverage is also exposed as the view ``vaccination_coverage``.
+    stored coverage is also entered in the catalog, as the view ``vaccination_coverage``.
     """
     output_dir = output_dir or new_work_dir(spark)
     check_inputs(
@@ -422,11 +487,60 @@ def publish_epidemic_reports(
         ]
     summaries = [run.result() for run in runs]
 
-    coverage = spark.read.parquet(f"{output_dir}/vaccination_coverage")
-    coverage.createOrReplaceTempView("vaccination_coverage")
+    folder = f"{output_dir}/vaccination_coverage".replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW vaccination_coverage AS SELECT * FROM parquet.`{folder}`")
     return reduce(DataFrame.unionByName, summaries)
 
 
+def publish_dashboard_catalog(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, namespace: str = "epidemic"
+) -> DataFrame:
+    """Publish both report tables and the coverage view in a namespace that sessions share.
+
+    The reports come in two deliveries: those of days 1 to 15 of a month, and the rest. The view is
+    defined once, after the first. After each, a new session reads it by name, as a dashboard would,
+    and what it sees of every location is stored in ``dashboard_readings`` under the ``stage``
+    'before' or 'after'. The first delivery replaces the tables, so a rerun doubles no rows.
+    """
+    output_dir = output_dir or new_work_dir(spark)
+    reports = {
+        "case_reports": spark.read.parquet(f"{input_dir}/case_reports.parquet"),
+        "vaccination_reports": spark.read.parquet(f"{input_dir}/vaccination_reports.parquet"),
+    }
+    check_inputs(**reports)
+    if not all(part.isidentifier() for part in namespace.split(".")):
+        raise ValueError(f"Not the name of a namespace: {namespace!r}")
+    tables, view = {name: f"{namespace}.{name}" for name in reports}, f"{namespace}.{COVERAGE_VIEW}"
+    in_first_delivery = F.dayofmonth("date") <= 15
+
+    def read_as_dashboard(stage: str) -> DataFrame:
+        stage_dir = f"{output_dir}/dashboard_readings/{stage}"
+        (
+            spark.newSession()
+            .table(view)
+            .groupBy(F.lit(stage).alias("stage"), "location")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.max("date").alias("last_date"),
+                F.max_by("rolling_people_vaccinated", "date").alias("rolling_people_vaccinated"),
+            )
+            .write.mode("overwrite")
+            .parquet(stage_dir)
+        )
+        return spark.read.parquet(stage_dir)
+
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for name, rows in reports.items():
+        writer = rows.where(in_first_delivery).write.option("path", f"{output_dir}/{name}")
+        writer.mode("overwrite").saveAsTable(tables[name])
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {COVERAGE_VIEW_QUERY.format(**tables)}")
+    before = read_as_dashboard("before")
+
+    for name, rows in reports.items():
+        rows.where(~in_first_delivery).write.insertInto(tables[name])
+    return before.unionByName(read_as_dashboard("after"))
+
+
 def country_dashboard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -446,7 +560,7 @@ def country_dashboard(
     )
     # Summed per date, repeated vaccination reports give the same totals but multiply no rows.
     daily = vaccinations.groupBy(*REPORT_KEY).agg(
-        F.sum(parse_count("new_vaccinations")).alias("new_vaccinations")
+        F.sum(parse_count("new_vaccinations").cast(EXACT_COUNT)).alias("new_vaccinations")
     )
     coverage = coverage_from_reports(cases, daily).select(*REPORT_KEY, "percent_vaccinated")
     latest_values = [

@@ -61,7 +61,7 @@ DAILY_TOTALS_WITH_REPORT_COUNT = f"""
 SELECT *, total_deaths / nullif(total_cases, 0) * 100 AS death_percentage
 FROM (
     SELECT date, count(*) AS report_count, sum(new_cases) AS total_cases,
-           sum({PARSED_COUNT.format("new_deaths")})::BIGINT AS total_deaths
+           try_cast(sum({PARSED_COUNT.format("new_deaths")}) AS BIGINT) AS total_deaths
     FROM case_reports
     WHERE continent IS NOT NULL
     GROUP BY date
@@ -185,3 +185,38 @@ FULL JOIN (SELECT location, date, count(*) AS doses FROM vaccination_reports GRO
 USING (location, date)
 GROUP BY location
 """
+
+COUNTRY_TRENDS = f"""
+WITH daily AS (
+    SELECT location, date::DATE AS day, count(*) AS report_count, max(new_cases) AS new_cases,
+           max({PARSED_COUNT.format("new_deaths")}) AS new_deaths, max(total_cases) AS total_cases,
+           max({PARSED_COUNT.format("total_deaths")}) AS total_deaths
+    FROM case_reports
+    WHERE continent IS NOT NULL
+    GROUP BY 1, 2
+),
+calendar AS (
+    SELECT location, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM daily
+    GROUP BY location
+)
+SELECT location, day, coalesce(report_count, 0) AS report_count, new_cases, new_deaths,
+       last_value(total_cases IGNORE NULLS) OVER so_far AS total_cases,
+       last_value(total_deaths IGNORE NULLS) OVER so_far AS total_deaths,
+       avg(new_cases) OVER last_week AS mean_new_cases,
+       avg(new_deaths) OVER last_week AS mean_new_deaths
+FROM calendar LEFT JOIN daily USING (location, day)
+WINDOW so_far AS (PARTITION BY location ORDER BY day),
+       last_week AS (PARTITION BY location ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING)
+"""
+
+DASHBOARD_READINGS = f"""
+SELECT stage, location, count(*) AS row_count, max(date) AS last_date,
+       try_cast(sum({PARSED_COUNT.format("new_vaccinations")}) AS BIGINT)
+           AS rolling_people_vaccinated
+FROM case_reports
+JOIN vaccination_reports USING (location, date)
+JOIN (VALUES ('before', 15), ('after', 31)) stages(stage, last_day) ON day(date) <= last_day
+WHERE continent IS NOT NULL
+GROUP BY stage, location
+"""

@@ -4,7 +4,7 @@ import pytest
 from tallyvane.functions.columns import parse_count
 from tallyvane.plans import epidemic as jobs
 from tallyvane.plans import epidemic_sql as sql
-from tests.odd_tables import CASE_REPORTS, VACCINATION_REPORTS
+from tests.odd_tables import CASE_REPORTS, LARGEST_COUNT, VACCINATION_REPORTS, at
 from tests.support import SMALL_DIR, as_table, assert_matches_sql, write_tables
 
 EXPECTED = {
@@ -21,6 +21,7 @@ EXPECTED = {
     jobs.vaccination_coverage_view: sql.RUNNING_VACCINATIONS,
     jobs.vaccination_progress_by_continent: sql.VACCINATION_PROGRESS_BY_CONTINENT,
     jobs.country_dashboard: sql.COUNTRY_DASHBOARD,
+    jobs.build_country_trends: sql.COUNTRY_TRENDS,
     jobs.validate_report_counts: sql.REPORT_COUNT_STATUSES,
     jobs.series_join_audit: sql.SERIES_JOIN_AUDIT,
 }
@@ -77,18 +78,53 @@ def test_work_table_is_not_doubled_by_a_rerun(spark, odd_dir, tmp_path):
     assert_matches_sql(rerun, sql.VACCINATION_COVERAGE_IN_DECIMALS, odd_dir)
 
 
-def test_view_shows_reports_added_later(spark, tmp_path):
+def test_view_shows_reports_added_later_to_any_session(spark, tmp_path):
     folder = write_tables(tmp_path, case_reports=CASE_REPORTS)
     reports = as_table("vaccination_reports", VACCINATION_REPORTS)
     pq.write_to_dataset(reports[3:], f"{folder}/vaccination_reports.parquet")
     before = jobs.vaccination_coverage_view(spark, folder).count()
 
     pq.write_to_dataset(reports[:3], f"{folder}/vaccination_reports.parquet")
-    view = spark.table("percent_population_vaccinated")
-    assert view.count() > before
+    assert spark.table("percent_population_vaccinated").count() > before
+    view = spark.newSession().table("percent_population_vaccinated")
     assert_matches_sql(view, sql.RUNNING_VACCINATIONS, folder)
 
 
+def test_view_unfolds_a_much_repeated_case_report(spark, tmp_path):
+    cases = CASE_REPORTS + CASE_REPORTS[1:2] * 2_000
+    folder = write_tables(tmp_path, case_reports=cases, vaccination_reports=VACCINATION_REPORTS)
+    view = jobs.vaccination_coverage_view(spark, folder)
+    assert_matches_sql(view, sql.RUNNING_VACCINATIONS, folder)
+
+
+def test_catalog_is_not_doubled_by_a_rerun(spark, odd_dir, empty_dir, tmp_path):
+    for folder in (empty_dir, odd_dir, odd_dir):
+        readings = jobs.publish_dashboard_catalog(spark, folder, str(tmp_path), "health")
+        assert_matches_sql(readings, sql.DASHBOARD_READINGS, folder)
+    assert spark.newSession().table("health.case_reports").count() == len(CASE_REPORTS)
+
+
+def test_sums_that_pass_64_bits_along_the_way(spark, tmp_path):
+    days, counts = [at("2020-03-01"), at("2020-03-02")], [LARGEST_COUNT, f"-{LARGEST_COUNT}"]
+    cases = [("Big", day, "South", 10.0, 1.0, 1.0, "1", LARGEST_COUNT) for day in days] * 10
+    doses = [("Big", day, count) for day, count in zip(days, counts)] * 10 + [("Big", days[1], "1")]
+    folder = write_tables(tmp_path, case_reports=cases, vaccination_reports=doses)
+    assert jobs.country_dashboard(spark, folder).collect() == [("Big", days[1], 100, 10, 100)]
+    assert_matches_sql(jobs.global_daily_totals(spark, folder), sql.DAILY_TOTALS, folder)
+
+
+def test_dashboard_and_trends_by_hand(spark, odd_dir):
+    dashboard = {row.location: row[2:] for row in jobs.country_dashboard(spark, odd_dir).collect()}
+    assert dashboard["Canada"] == pytest.approx((100 * 10 / 20, 100 * 15 / 100.5, 100 * 6 / 100.5))
+    assert dashboard["Silent"] == (None, None, None)
+
+    trends = jobs.build_country_trends(spark, odd_dir).collect()
+    canada = {row.day.isoformat(): row[2:] for row in trends if row.location == "Canada"}
+    assert len(canada) == 218 and canada["2020-03-03"] == (2, 10, 1, 20, 10, 10, 6.5)
+    assert canada["2020-03-09"] == (0, None, None, 20, 10, 10, 1)
+    assert canada["2020-03-10"] == (0, None, None, 20, 10, None, None)
+
+
 def test_malformed_counts_are_quarantined(spark, odd_dir, tmp_path):
     jobs.validate_report_counts(spark, odd_dir, str(tmp_path))
     quarantine = spark.read.parquet(f"{tmp_path}/malformed_counts")
