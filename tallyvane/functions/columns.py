@@ -20,6 +20,11 @@ def parse_count(text: Column | str) -> Column:
     return F.when(is_integer, trimmed.try_cast("long")).when(trimmed == "", 0)
 
 
+def clock_hour(moment: Column | str) -> Column:
+    """The number of whole hours from 1970 to a time without a zone, whatever the session's zone."""
+    return F.unix_date(F.to_date(moment)) * 24 + F.hour(moment)
+
+
 def experiment_bucket(user_id: Column, salt: str) -> Column:
     """The MD5 digest of the id followed by the salt, as a 128-bit number, modulo 100.
 

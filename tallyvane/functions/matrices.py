@@ -16,3 +16,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     rows, columns = matrix.shape
     offsets = np.arange(rows + 1, dtype=np.int32) * columns
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def true_columns(mask: np.ndarray) -> pa.ListArray:
+    """For each row of a boolean matrix, list the numbers of the columns in which it is true."""
+    offsets = np.append(0, mask.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1])

@@ -9,10 +9,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.functions.columns import DEFAULT_SALT, experiment_arm, experiment_bucket
+from tallyvane.functions.columns import DEFAULT_SALT, clock_hour, experiment_arm, experiment_bucket
 from tallyvane.functions.matrices import to_lists
 from tallyvane.sources.schemas import check_inputs
 
@@ -70,10 +70,6 @@ def match_responses(served: DataFrame, likes: DataFrame) -> DataFrame:
     like of the next is not too late. Each served row thus meets one summary row, however often
     the same post was served to and liked by the same user.
     """
-
-    def clock_hour(moment: str) -> Column:
-        return F.unix_date(F.to_date(moment)) * 24 + F.hour(moment)
-
     is_next = F.col("hours_back") == 1
     likes_nearby = (
         likes.withColumn("hours_back", F.explode(F.lit([0, 1])))

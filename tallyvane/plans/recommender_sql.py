@@ -269,6 +269,27 @@ SELECT ts, user_id, post_id, target, split, topic, total_tfidf, max_tfidf, mean_
 FROM ({LABELLED_VIEWS}) LEFT JOIN ({TFIDF_SUMMARY}) USING (post_id)
 """
 
+VIEW_HISTORIES = """
+WITH events AS (SELECT * FROM feed_events LEFT JOIN posts USING (post_id))
+SELECT ts, user_id, post_id, target, {counts},
+       (SELECT max(e.ts) FROM events e
+        WHERE e.action = 'view' AND e.ts < v.ts AND e.user_id = v.user_id
+              AND e.post_id = v.post_id) AS last_seen_ts
+FROM events v
+WHERE action = 'view' AND target IN (0, 1)
+""".format(
+    counts=", ".join(
+        f"""(SELECT count(*) FROM events e
+             WHERE e.action = '{action}' AND e.ts < v.ts AND {same}) AS {name}_{action}s"""
+        for name, same in [
+            ("user", "e.user_id = v.user_id"),
+            ("post", "e.post_id = v.post_id"),
+            ("topic", "e.user_id = v.user_id AND e.topic IS NOT DISTINCT FROM v.topic"),
+        ]
+        for action in ("view", "like")
+    )
+)
+
 PROFILE_CATEGORIES = ["gender", "country", "city", "exp_group", "os", "source"]
 PROFILE_AS_TEXT = ", ".join(f"coalesce({c}::VARCHAR, 'nan') AS {c}" for c in PROFILE_CATEGORIES)
 

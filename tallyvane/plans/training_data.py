@@ -7,12 +7,13 @@ unknown users or posts stay, with missing features. Encodings are learned from t
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyvane.functions.columns import clock_hour
 from tallyvane.operators.running import with_running_sum
 from tallyvane.operators.trees import CATEGORY_FEATURES, PROFILE_FEATURES, VIEWER_FEATURES
 from tallyvane.plans.feed import TEST_PERIOD_START
@@ -30,7 +31,8 @@ VIEW_COLUMNS = [*ID_COLUMNS, LABEL_COLUMN]
 
 # A feature with fewer distinct values than this is one-hot encoded, any other by its like rate.
 ONE_HOT_BELOW = 5
-MAX_ONE_HOT_LEVELS = 10_000
+# Up to this many levels are written into the plan. More are looked up by a join.
+MAX_ONE_HOT_LEVELS = 1_000
 
 # A category's own like rate gets half the weight at this many views, and the weight moves from
 # the overall rate to its own over about this many more.
@@ -98,11 +100,11 @@ class CategoryEncoder:
 
     @classmethod
     def fit(
-        cls, counts: DataFrame, features: Sequence[str], one_hot: Sequence[str] | None = None
+        cls, counts: DataFrame, features: Sequence[str], one_hot_below: int = ONE_HOT_BELOW
     ) -> "CategoryEncoder":
         """Learn from ``count_categories`` of the training views.
 
-        ``one_hot`` names the features to encode as indicators, by default those with few values.
+        Features with fewer than ``one_hot_below`` values become indicators, and the others rates.
         """
         ensure_checkpoint_dir(counts.sparkSession)
         counts = (
@@ -120,10 +122,7 @@ class CategoryEncoder:
         for row in summaries.collect():
             values[row.feature], sizes[row.feature], prior = row.values, row.bytes, row.prior
 
-        if one_hot is None:
-            one_hot = [name for name in features if values[name] < ONE_HOT_BELOW]
-        if too_wide := [name for name in one_hot if values[name] > MAX_ONE_HOT_LEVELS]:
-            raise ValueError(f"Too many values for one-hot encoding: {', '.join(too_wide)}")
+        one_hot = [name for name in features if values[name] < one_hot_below]
         is_one_hot = F.col("feature").isin(*one_hot)
         seen = counts.where(is_one_hot).fillna({"value": "nan"}).collect()
         levels = {
@@ -188,6 +187,75 @@ def training_set(spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_
     )
 
 
+def build_view_history_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish ``view_history_features``: each labelled view with the history before its moment.
+
+    The history counts the strictly earlier views and likes by the user, of the post, and by the
+    user within the post's topic, and has the time when the user last saw the post. Unknown posts
+    and posts without a topic share one topic. Nothing at or after a view's time affects its row.
+
+    One user or post may hold much of the feed, so no window spans a whole history. Each clock hour
+    is summed on its own, and only hourly totals, which the calendar bounds, are carried forward.
+    """
+    table_dir = f"{output_dir or new_work_dir(spark)}/view_history_features"
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
+    posts = spark.read.parquet(f"{input_dir}/posts.parquet")
+    check_inputs(feed_events=events, posts=posts)
+    ensure_checkpoint_dir(spark)
+
+    is_view, is_like = F.col("action") == "view", F.col("action") == "like"
+    second_of_hour = F.minute("ts") * 60 + F.date_part(F.lit("second"), "ts")
+    moments = (
+        events.where(is_view | is_like)
+        .groupBy(*ID_COLUMNS)
+        .agg(F.count_if(is_view).alias("views"), F.count_if(is_like).alias("likes"))
+        .join(posts.select("post_id", "topic"), "post_id", "left")
+        .withColumns(
+            {
+                # As the field of a struct, a null topic matches itself in the joins below.
+                "topic": F.struct("topic"),
+                "seen_ts": F.when(F.col("views") > 0, F.col("ts")),
+                "hour": clock_hour("ts"),
+                "microsecond": (second_of_hour * 1_000_000).cast("long"),
+            }
+        )
+        .checkpoint()
+    )
+
+    views, likes = F.sum("views"), F.sum("likes")
+    histories = [
+        (["user_id"], {"user_views": views, "user_likes": likes}),
+        (["post_id"], {"post_views": views, "post_likes": likes}),
+        (["user_id", "topic"], {"topic_views": views, "topic_likes": likes}),
+        (["user_id", "post_id"], {"last_seen_ts": F.max("seen_ts")}),
+    ]
+    features, names = moments, []
+    for key, measures in histories:
+        before = Window.unboundedPreceding, -1
+        earlier_hours = Window.partitionBy(*key).orderBy("hour").rowsBetween(*before)
+        same_hour = Window.partitionBy(*key, "hour").orderBy("microsecond").rangeBetween(*before)
+        carried = (
+            moments.groupBy(*key, "hour")
+            .agg(views.alias("views"), likes.alias("likes"), F.max("seen_ts").alias("seen_ts"))
+            .select(*key, "hour", *[m.over(earlier_hours).alias(n) for n, m in measures.items()])
+        )
+        totals = {
+            name: F.greatest(name, measure.over(same_hour))
+            if name == "last_seen_ts"
+            else F.zeroifnull(name) + F.coalesce(measure.over(same_hour), F.lit(0))
+            for name, measure in measures.items()
+        }
+        features = features.join(carried, [*key, "hour"]).withColumns(totals)
+        names += totals
+
+    history = features.select(*ID_COLUMNS, *names).checkpoint()
+    table = labelled_views(events).join(history, ID_COLUMNS).select(*VIEW_COLUMNS, *names)
+    table.write.mode("overwrite").parquet(table_dir)
+    return spark.read.parquet(table_dir)
+
+
 def capped_training_views(
     spark: SparkSession, input_dir: str, cap: int = TRAINING_VIEW_CAP
 ) -> DataFrame:
@@ -283,10 +351,25 @@ def one_hot_encode(
     features = ["gender", "os", "source", "month"]
 
     counts = count_categories(views.where(F.col("split") == "train"), users, None, features)
-    encoder = CategoryEncoder.fit(counts, features, one_hot=features)
-    return encoder.transform(views.join(users, "user_id", "left")).select(
-        *VIEW_COLUMNS, "split", *[f"{name}_hot" for name in features]
-    )
+    encoder = CategoryEncoder.fit(counts, features, one_hot_below=MAX_ONE_HOT_LEVELS + 1)
+    encoded = replace(encoder, rate_bytes={}).transform(views.join(users, "user_id", "left"))
+
+    zero = F.lit(0)
+    for name in encoder.rate_bytes:
+        values = encoder.rates.where(F.col("feature") == name).fillna({"value": "nan"})
+        levels = with_running_sum(values.select("value").distinct(), "place", F.lit(1), ["value"])
+        levels = levels.withColumn("place", F.col("place").cast("int")).checkpoint()
+        level_count, place = levels.count(), F.col("place")
+        indicators = F.when(place.isNull(), F.array_repeat(zero, level_count)).otherwise(
+            F.array_insert(F.array_repeat(zero, level_count - 1), place, 1)
+        )
+        encoded = (
+            encoded.withColumn("value", F.coalesce(F.col(name).cast("string"), F.lit("nan")))
+            .join(levels, "value", "left")
+            .withColumn(f"{name}_hot", indicators)
+            .drop("value", "place")
+        )
+    return encoded.select(*VIEW_COLUMNS, "split", *[f"{name}_hot" for name in features])
 
 
 def target_encode(
@@ -302,7 +385,7 @@ def target_encode(
     features = ["topic", "country", "city", "exp_group", "hour"]
 
     counts = count_categories(views.where(F.col("split") == "train"), users, posts, features)
-    encoder = CategoryEncoder.fit(counts, features, one_hot=[])
+    encoder = CategoryEncoder.fit(counts, features, one_hot_below=0)
     examples = views.join(posts, "post_id", "left").join(users, "user_id", "left")
     return encoder.transform(examples).select(
         *VIEW_COLUMNS, "split", *[f"{name}_encoded" for name in features]

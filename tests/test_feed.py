@@ -17,6 +17,7 @@ EXPECTED = {
     feed.like_label_check: sql.LIKES_WITH_PRECEDING_VIEW,
     feed.user_interaction_features: sql.USER_INTERACTION_FEATURES,
     training_data.training_set: sql.TRAINING_SET,
+    training_data.build_view_history_features: sql.VIEW_HISTORIES,
     training_data.impute_user_features: sql.IMPUTED_USERS,
     training_data.like_rate_by_feature: sql.LIKE_RATE_BY_FEATURE,
     training_data.encoder_routing: sql.ENCODER_ROUTING,
@@ -54,6 +55,18 @@ def test_cutoff_moves_the_split(spark, odd_dir):
     assert {len(row.month_hot) for row in encoded} == {1}
 
 
+def test_training_set_reports_its_splits(spark, odd_dir, caplog):
+    with caplog.at_level("INFO", "tallyvane"):
+        training_data.training_set(spark, odd_dir)
+    assert "The train split has 8 views from 2021-10-03 02:30:00" in caplog.text
+    assert "The test split has 3 views from 2021-12-15 00:00:00" in caplog.text
+
+
+def test_levels_too_many_for_the_plan_are_joined(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(training_data, "MAX_ONE_HOT_LEVELS", 1)
+    assert_matches_sql(training_data.one_hot_encode(spark, odd_dir), sql.ONE_HOT_VIEWS, odd_dir)
+
+
 def test_rates_too_large_to_broadcast_are_joined(spark, odd_dir, monkeypatch, like_a_cluster):
     monkeypatch.setattr(training_data, "MAX_BROADCAST_BYTES", 0)
     encoded = training_data.target_encode(spark, odd_dir)
