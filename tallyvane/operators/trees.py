@@ -1,17 +1,18 @@
-"""Like models made of depth-2 trees, rewritten as an inner product of a viewer and a post.
+"""Like models made of trees, rewritten as an inner product of a viewer and a post.
 
-A tree of depth 2 depends on two yes/no conditions, so it equals ``a + b*x + c*y + d*x*y`` in their
-outcomes x and y. Each condition is about either the viewer (profile and time) or the post. Adding
-up all trees and sorting the terms by side gives
+A sum of trees is a sum of rules, each of which adds its weight if a few yes/no conditions have the
+right outcomes. Every condition is about either the viewer (profile and time) or the post, so a rule
+is the product of a viewer's part and a post's part. With one coordinate per distinct post part,
 
-    margin = viewer's own terms + post's own terms + viewer outcomes . weights . post outcomes
+    margin = viewer's own rules + post's own rules + viewer's weights . post parts that hold
 
 which is the inner product of one short vector per viewer and one per post. Conditions are thus
 evaluated once per post and not once per pair, and the best posts can be found by a vector search.
+Rules are held as a list, so a model takes memory in proportion to its distinct rules.
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +23,16 @@ from pyspark.sql import functions as F
 from tallyvane.functions.matrices import to_lists, to_matrix
 
 PROFILE_FEATURES = ["gender", "age", "country", "city", "exp_group", "os", "source"]
-VIEWER_FEATURES = [*PROFILE_FEATURES, "hour", "month"]
+TIME_FEATURES = ["hour", "month"]
+VIEWER_FEATURES = [*PROFILE_FEATURES, *TIME_FEATURES]
 CATEGORY_FEATURES = ["topic", *(name for name in VIEWER_FEATURES if name != "age")]
 
 # Leaves are rounded to multiples of this step. Their sums are then exact in any order, so ties
 # between posts are real ties, wherever and however often a pair is scored.
 LEAF_STEP = 2.0**-36
 
-# A model is shipped to every task. This many trees keep its weights under 130 MB at the worst.
-MAX_TREES = 2_000
+# Rules are evaluated for so many rows at a time that rules times rows stay below this.
+CELLS_PER_STEP = 2**20
 
 
 class Condition(NamedTuple):
@@ -40,12 +42,37 @@ class Condition(NamedTuple):
     value: str | float
 
 
-class Tree(NamedTuple):
+class Split(NamedTuple):
+    """A node of a tree. Either branch is another node or the value of a leaf."""
+
+    condition: Condition
+    if_false: "Split | float"
+    if_true: "Split | float"
+
+
+# The outcomes that a rule asks for.
+Premise = frozenset[tuple[Condition, bool]]
+
+
+def symmetric_tree(first: Condition, second: Condition, leaves: Sequence[float]) -> Split:
     """``leaves`` are the values if neither, only the first, only the second or both hold."""
+    neither, only_first, only_second, both = leaves
+    return Split(first, Split(second, neither, only_second), Split(second, only_first, both))
+
 
-    first: Condition
-    second: Condition
-    leaves: Sequence[float]
+def _rules(tree: Split | float) -> Counter[Premise]:
+    """A tree is its false branch, plus the difference of its branches where the condition holds.
+
+    That holds for the rules that both branches share. Any other is tied to its own branch.
+    """
+    if not isinstance(tree, Split):
+        return Counter({frozenset(): round(tree / LEAF_STEP) * LEAF_STEP})
+    if_false, if_true, rules = _rules(tree.if_false), _rules(tree.if_true), Counter()
+    for premise, weight in if_false.items():
+        rules[premise if premise in if_true else premise | {(tree.condition, False)}] += weight
+    for premise, weight in if_true.items():
+        rules[premise | {(tree.condition, True)}] += weight - if_false[premise]
+    return rules
 
 
 def outcomes(conditions: Sequence[Condition]) -> Column:
@@ -66,57 +93,65 @@ def outcomes(conditions: Sequence[Condition]) -> Column:
     return F.array(F.lit(True), *results)
 
 
+def _rule_sums(
+    conditions: Sequence[Condition], columns: Sequence[Mapping[Premise, float]]
+) -> Callable[[pa.Array], np.ndarray]:
+    """From rows of ``outcomes`` to a matrix: in each column, the weights of the rules that hold."""
+    slots = {(condition, True): slot for slot, condition in enumerate(conditions, 1)}
+    slots |= {(condition, False): -slot for slot, condition in enumerate(conditions, 1)}
+    columns = [rules or {frozenset(): 0.0} for rules in columns]
+    premises = [premise for rules in columns for premise in rules]
+    weights = np.array([weight for rules in columns for weight in rules.values()], float)
+    starts = np.cumsum([0, *map(len, columns[:-1])])
+    asked = np.zeros((len(premises), max(1, *map(len, premises))), np.intp)
+    for rule, premise in enumerate(premises):
+        asked[rule, : len(premise)] = [slots[outcome] for outcome in premise]
+
+    def sums(lists: pa.Array) -> np.ndarray:
+        held = to_matrix(lists) > 0
+        truth = np.hstack([held, ~held[:, :0:-1]])
+        steps = np.array_split(truth, len(truth) * len(premises) // CELLS_PER_STEP + 1)
+        fired = (np.logical_and.reduce([rows[:, slot] for slot in asked.T]) for rows in steps)
+        return np.vstack([np.add.reduceat(rows * weights, starts, axis=1) for rows in fired])
+
+    return sums
+
+
 class TreeEnsemble:
-    """A sum of depth-2 trees. The like probability is the logistic function of that margin."""
+    """A sum of trees of any depth. The like probability is the logistic function of that margin."""
 
-    def __init__(self, trees: Sequence[Tree], viewer_features: Collection[str]):
-        influence = Counter()
-        for first, second, (neither, only_first, only_second, both) in trees:
-            influence[first] += max(abs(only_first - neither), abs(both - only_second))
-            influence[second] += max(abs(only_second - neither), abs(both - only_first))
+    def __init__(self, trees: Iterable[Split | float], viewer_features: Collection[str]):
+        self.rules, influence = Counter(), Counter()
+        for tree in trees:
+            self.rules.update(_rules(tree))
+        for premise, weight in self.rules.items():
+            for condition, _ in premise:
+                influence[condition] += abs(weight)
 
         # With the weightiest conditions first, sorting posts by outcomes groups similar scores.
-        conditions = [condition for condition, _ in influence.most_common()]
+        conditions = sorted(influence, key=lambda c: (-influence[c], c.feature, str(c.value)))
         self.viewer_conditions = [c for c in conditions if c.feature in viewer_features]
         self.post_conditions = [c for c in conditions if c.feature not in viewer_features]
 
-        post_start = len(self.viewer_conditions) + 1
-        slots = {c: slot for slot, c in enumerate(self.viewer_conditions, 1)}
-        slots |= {c: slot for slot, c in enumerate(self.post_conditions, post_start + 1)}
-        weights = np.zeros((len(slots) + 2, len(slots) + 2))
-        for tree in trees:
-            rounded = np.round(np.array(tree.leaves) / LEAF_STEP) * LEAF_STEP
-            neither, only_first, only_second, both = rounded
-            x, y = slots[tree.first], slots[tree.second]
-            weights[0, 0] += neither
-            weights[x, x] += only_first - neither
-            weights[y, y] += only_second - neither
-            weights[min(x, y), max(x, y)] += both - only_first - only_second + neither
-
-        self.viewer_weights = weights[:post_start, :post_start]
-        self.joint_weights = weights[:post_start, post_start:]
-        self.post_weights = weights[post_start:, post_start:]
-
     @classmethod
     def deployed(cls, ranker_trees: DataFrame, arm: str) -> "TreeEnsemble":
-        """Load the model that the table ``ranker_trees`` holds for an experiment arm."""
+        """Load the model that the table ``ranker_trees`` holds for an experiment arm.
+
+        Spark first adds up the trees that test the same pair of conditions.
+        """
         if arm not in ("control", "test"):
             raise ValueError(f"Unknown arm {arm!r}")
-        rows = ranker_trees.where(F.col("arm") == arm).orderBy("tree_id").take(MAX_TREES + 1)
-        if len(rows) > MAX_TREES:
-            raise ValueError(f"The {arm} model has more than {MAX_TREES} trees")
+        tests = [f"{part}_{n}" for n in (1, 2) for part in ("feature", "category", "threshold")]
+        sums = [F.sum(F.rint(F.col("leaves")[leaf] / LEAF_STEP)) * LEAF_STEP for leaf in range(4)]
+        pairs = ranker_trees.where(F.col("arm") == arm).groupBy(*tests).agg(*sums)
 
         def condition(feature: str, category: str, threshold: float) -> Condition:
             return Condition(feature, category if feature in CATEGORY_FEATURES else threshold)
 
-        trees = [
-            Tree(
-                condition(row.feature_1, row.category_1, row.threshold_1),
-                condition(row.feature_2, row.category_2, row.threshold_2),
-                row.leaves,
-            )
-            for row in rows
-        ]
+        trees = (
+            symmetric_tree(condition(*row[:3]), condition(*row[3:6]), row[6:])
+            for row in sorted(pairs.collect())
+        )
         return cls(trees, VIEWER_FEATURES)
 
     def check_features(self, available: Collection[str]) -> None:
@@ -125,39 +160,53 @@ class TreeEnsemble:
         if missing := sorted(needed.difference(available)):
             raise ValueError(f"The model needs missing features: {', '.join(missing)}")
 
-    def viewer_vector(self, viewer_outcomes: Column | str) -> Column:
-        """The viewer's side of the inner product."""
+    def _divided_rules(self, side: Iterable[Condition]) -> Iterator[tuple[Premise, Premise, float]]:
+        """Each rule as its part about the conditions of one side, the rest, and its weight."""
+        side = set(side)
+        for premise, weight in self.rules.items():
+            own = frozenset(outcome for outcome in premise if outcome[0] in side)
+            yield own, premise - own, weight
+
+    def vectors(self) -> tuple[Column, Column]:
+        """The viewer's and the post's side of the inner product, from their feature columns."""
+        tastes, post_alone = {frozenset(): {}}, {}
+        for post_part, viewer_part, weight in self._divided_rules(self.post_conditions):
+            if post_part and not viewer_part:
+                post_alone[post_part] = weight
+            else:
+                tastes.setdefault(post_part, {})[viewer_part] = weight
+        viewer_sums = _rule_sums(self.viewer_conditions, [*tastes.values(), {frozenset(): 1}])
+        post_sums = _rule_sums(self.post_conditions, [*({part: 1} for part in tastes), post_alone])
 
         @F.arrow_udf("array<double>")
         def viewer_vector(viewers: pa.Array) -> pa.Array:
-            return to_lists(self._viewer_matrix(viewers))
-
-        return viewer_vector(viewer_outcomes)
-
-    def post_vector(self, post_outcomes: Column | str) -> Column:
-        """The post's side of the inner product."""
+            return to_lists(viewer_sums(viewers))
 
         @F.arrow_udf("array<double>")
         def post_vector(posts: pa.Array) -> pa.Array:
-            return to_lists(self._post_matrix(posts))
+            return to_lists(post_sums(posts))
+
+        viewers, posts = outcomes(self.viewer_conditions), outcomes(self.post_conditions)
+        return viewer_vector(viewers), post_vector(posts)
+
+    def effects(
+        self, side: Sequence[Condition], others: Sequence[Condition]
+    ) -> tuple[Column, list[float]]:
+        """What one side adds to the margin of symmetric trees of depth 2, as an array.
+
+        The first value is the sum of the side's own rules, and each further one is added if that
+        condition of ``others`` holds. Also returns the array for a row whose features are missing.
+        """
+        rests = [frozenset(), *(frozenset({(condition, True)}) for condition in others)]
+        columns = {rest: {} for rest in rests}
+        for own, rest, weight in self._divided_rules(side):
+            if own and rest in columns:
+                columns[rest][own] = weight
+        sums = _rule_sums(side, list(columns.values()))
 
-        return post_vector(post_outcomes)
-
-    def margin(self, viewer_outcomes: Column | str, post_outcomes: Column | str) -> Column:
-        """The sum of all trees for rows that pair a viewer with a post."""
-
-        @F.arrow_udf("double")
-        def margin(viewers: pa.Array, posts: pa.Array) -> pa.Array:
-            return pa.array(np.vecdot(self._viewer_matrix(viewers), self._post_matrix(posts)))
-
-        return margin(viewer_outcomes, post_outcomes)
-
-    def _viewer_matrix(self, viewers: pa.Array) -> np.ndarray:
-        held = to_matrix(viewers)
-        tastes = held @ self.joint_weights
-        tastes[:, 0] = np.vecdot(held @ self.viewer_weights, held)
-        return np.column_stack([tastes, np.ones(len(held))])
+        @F.arrow_udf("array<double>")
+        def effects(rows: pa.Array) -> pa.Array:
+            return to_lists(sums(rows))
 
-    def _post_matrix(self, posts: pa.Array) -> np.ndarray:
-        held = to_matrix(posts)
-        return np.column_stack([held, np.vecdot(held @ self.post_weights, held)])
+        missing = pa.array([[True, *(value == "nan" for _, value in side)]])
+        return effects(outcomes(side)), sums(missing)[0].tolist()

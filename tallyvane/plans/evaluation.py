@@ -5,11 +5,11 @@ The training period ends, and the test period begins, at the moment ``cutoff``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyvane.operators.running import with_running_sum
-from tallyvane.operators.trees import TreeEnsemble, outcomes
+from tallyvane.operators.trees import TIME_FEATURES, Condition, TreeEnsemble, outcomes
 from tallyvane.plans.embeddings import posts_with_embeddings
 from tallyvane.plans.feed import TEST_PERIOD_START
 from tallyvane.plans.serving import Ranker
@@ -36,8 +36,9 @@ LOG_ODDS_STEP = 1 / 1024
 def score_views(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every view with both deployed models. Unknown users and posts have missing features.
 
-    A post's conditions are evaluated once, before the join, so a view carries a few dozen flags
-    through the shuffle and not the post's embedding.
+    A rule of these models concerns at most two of the time, the user and the post. Each of the
+    three is evaluated once, in its own table, into the conditions that it meets and its effects
+    on those of the others. A view then only looks up and adds a few numbers, inside the JVM.
     """
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
@@ -51,20 +52,56 @@ def score_views(spark: SparkSession, input_dir: str) -> DataFrame:
     for model in models.values():
         model.check_features([*posts.columns, *users.columns, "hour", "month"])
 
-    post_outcomes = [outcomes(model.post_conditions).alias(arm) for arm, model in models.items()]
-    outcomes_dir = f"{new_work_dir(spark)}/post_outcomes"
-    posts.select("post_id", *post_outcomes).write.parquet(outcomes_dir)
+    def met(conditions: list[Condition], skipped: int) -> Column:
+        """The places, in an array of effects, of the conditions that hold."""
+        places = F.transform(outcomes(conditions), lambda holds, i: F.when(holds, skipped + i))
+        return F.filter(places, lambda place: place > skipped)
 
-    probabilities = []
+    def total(effects: Column, places: Column) -> Column:
+        return F.aggregate(places, effects[0], lambda so_far, place: so_far + effects[place])
+
+    by_time, by_user, by_post, by_viewer, probabilities = [], [], [], [], []
     for arm, model in models.items():
-        unknown_post = F.lit([True, *(value == "nan" for _, value in model.post_conditions)])
-        margin = model.margin(outcomes(model.viewer_conditions), F.coalesce(arm, unknown_post))
+        timed = [c for c in model.viewer_conditions if c.feature in TIME_FEATURES]
+        personal = [c for c in model.viewer_conditions if c.feature not in TIME_FEATURES]
+        time_effects, _ = model.effects(timed, [])
+        user_effects, unknown_user = model.effects(personal, timed)
+        post_effects, unknown_post = model.effects(model.post_conditions, timed + personal)
+        time_margin = time_effects[0] + float(model.rules[frozenset()])
+        by_time += [time_margin.alias(f"{arm}_time"), met(timed, 0).alias(f"{arm}_when")]
+        by_user.append(user_effects.alias(f"{arm}_user"))
+        by_user.append(met(personal, len(timed)).alias(f"{arm}_who"))
+        by_post.append(post_effects.alias(f"{arm}_post"))
+
+        nobody = [i for i, c in enumerate(personal, len(timed) + 1) if c.value == "nan"]
+        who, when = F.coalesce(f"{arm}_who", F.lit(nobody)), F.col(f"{arm}_when")
+        user_margin = total(F.coalesce(f"{arm}_user", F.lit(unknown_user)), when)
+        by_viewer += [
+            (F.col(f"{arm}_time") + user_margin).alias(f"{arm}_viewer"),
+            F.concat(when, who).alias(f"{arm}_met"),
+        ]
+        post_margin = total(F.coalesce(f"{arm}_post", F.lit(unknown_post)), F.col(f"{arm}_met"))
+        margin = F.col(f"{arm}_viewer") + post_margin
         probabilities.append((1 / (1 + F.exp(-margin))).alias(f"{arm}_probability"))
+
+    # Once stored, users and posts have a known size. If they are small, the feed is not shuffled.
+    work_dir = new_work_dir(spark)
+    users.select("user_id", *by_user).write.parquet(f"{work_dir}/users")
+    posts.select("post_id", *by_post).write.parquet(f"{work_dir}/posts")
+    times = (
+        spark.range(24, numPartitions=1)
+        .select(F.col("id").cast("int").alias("hour"))
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .select(*TIME_FEATURES, *by_time)
+        .checkpoint()
+    )
     return (
         events.where(F.col("action") == "view")
-        .join(users, "user_id", "left")
-        .join(spark.read.parquet(outcomes_dir), "post_id", "left")
         .withColumns({"hour": F.hour("ts"), "month": F.month("ts")})
+        .join(spark.read.parquet(f"{work_dir}/users"), "user_id", "left")
+        .join(F.broadcast(times), TIME_FEATURES)
+        .select(*VIEW_COLUMNS, *by_viewer)
+        .join(spark.read.parquet(f"{work_dir}/posts"), "post_id", "left")
         .select(*VIEW_COLUMNS, *probabilities)
     )
 
@@ -270,17 +307,20 @@ def deployed_hit_rate_at_k(
 ) -> DataFrame:
     """The hit rates of both deployed models over the whole catalogue, comparable to the baseline's.
 
-    Every user is served once, at the start of the test period. Only earlier likes are excluded
-    from the lists; excluding all likes, as live serving does, would make every hit impossible.
+    Every user with a like in the test period is served once, at its start. Only earlier likes are
+    excluded from the lists; excluding all, as live serving does, would make every hit impossible.
     """
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     trees = spark.read.parquet(f"{input_dir}/ranker_trees.parquet")
     check_inputs(feed_events=events, ranker_trees=trees)
+    ensure_checkpoint_dir(spark)
 
     start = F.lit(cutoff).cast("timestamp_ntz")
     early_likes = events.where((F.col("action") == "like") & (F.col("ts") < start))
-    requests = users.withColumns(
+    late_likes = events.where((F.col("action") == "like") & (F.col("ts") >= start))
+    judged = users.join(late_likes.select("user_id").distinct(), "user_id").checkpoint()
+    requests = judged.withColumns(
         {
             "request_id": F.col("user_id"),
             "hour": F.hour(start),

@@ -1,22 +1,30 @@
 """Training, tuning, saving and serving models of the probability that a view leads to a like.
 
 The control model reads TF-IDF features of the post and the test model embedding features. Both
-are gradient-boosted trees of depth 2 over the post, the viewer's profile and the time.
+are gradient-boosted trees over the post, the viewer's profile and the time. A neural network over
+the whole embedding is a third kind of model.
 
-A saved model is a folder ``<models_dir>/<name>/version=<n>`` with the trees, the encodings and a
-manifest. The manifest is written last, and a folder without one is never loaded.
+A saved model is a folder ``<models_dir>/<name>/version=<n>`` with the classifier, the encodings and
+a manifest. The manifest is written last, and a folder without one is never loaded.
 """
 
 import json
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    MultilayerPerceptronClassifier,
+)
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +37,14 @@ from tallyvane.operators.trees import (
     PROFILE_FEATURES,
     VIEWER_FEATURES,
     Condition,
-    Tree,
+    Split,
     TreeEnsemble,
 )
 from tallyvane.operators.vectors import DISTANCE_COLUMNS
-from tallyvane.plans.embeddings import build_embedding_post_features
+from tallyvane.plans.embeddings import build_embedding_post_features, embed_posts, named_encoder
 from tallyvane.plans.evaluation import exact_roc_auc
 from tallyvane.plans.feed import TEST_PERIOD_START
-from tallyvane.plans.serving import Ranker, with_viewer_features
+from tallyvane.plans.serving import Ranker, nest_responses, with_viewer_features
 from tallyvane.plans.tfidf import TFIDF_STATISTICS, build_tfidf_post_features
 from tallyvane.plans.training_data import (
     VIEW_COLUMNS,
@@ -53,11 +61,11 @@ CATEGORIES = [*CATEGORY_FEATURES, "text_cluster"]
 CONTROL_FEATURES = ["topic", *TFIDF_STATISTICS, "text_cluster", *DISTANCE_COLUMNS, *VIEWER_FEATURES]
 TEST_FEATURES = ["hour", "month", *PROFILE_FEATURES, "topic", "text_cluster", *DISTANCE_COLUMNS]
 
-CONTROL_BOOSTING = {"maxIter": 100, "maxDepth": 2, "stepSize": 1.0, "seed": 0}
-TEST_BOOSTING = {"maxIter": 200, "maxDepth": 2, "stepSize": 1.0, "seed": 12345612}
+CONTROL_SEED, TEST_SEED = 0, 12345612
 
 VALIDATION_START = "2021-12-01"
 DEPTHS_AND_RATES = ((2, 0.3), (2, 1.0), (4, 0.3), (4, 1.0))
+TUNING_ROUNDS = 30
 
 # No real input is negative, so one split sets the missing values apart.
 MISSING_NUMBER = -1.0
@@ -66,6 +74,14 @@ MISSING_NUMBER = -1.0
 # The model
 
 
+class Boosting(NamedTuple):
+    """The setting of a boosted model. ``rounds`` is its number of trees."""
+
+    depth: int
+    learning_rate: float
+    rounds: int
+
+
 def check_features(examples: DataFrame, features: Sequence[str]) -> None:
     """Fail, naming them all, if features are missing or have a type that cannot be encoded."""
     if missing := [name for name in features if name not in examples.columns]:
@@ -115,34 +131,37 @@ class ModelInputs:
         vector = array_to_vector(F.array(*[value for _, value in self.slots()]))
         return self.encoder.transform(examples).select(*examples.columns, vector.alias("features"))
 
-    def training_rows(self, examples: DataFrame) -> DataFrame:
-        """Only ``label`` and ``features``, checkpointed for the many passes of a fit."""
-        rows = self.assemble(examples).select(F.col("target").alias("label"), "features")
-        rows = rows.checkpoint()
-        if rows.isEmpty():
-            raise ValueError("There are no labelled views to learn from")
-        return rows
+
+def training_rows(assembled: DataFrame) -> DataFrame:
+    """The ``label`` and ``features`` of assembled views. Fails if there are none."""
+    if assembled.isEmpty():
+        raise ValueError("There are no labelled views to learn from")
+    return assembled.select(F.col("target").alias("label"), "features")
 
 
 @dataclass(frozen=True)
 class LikeModel:
-    """Boosted trees together with everything needed to feed them."""
+    """Boosted trees or a network, with its setting and everything needed to feed it."""
 
     inputs: ModelInputs
-    trees: GBTClassificationModel
+    classifier: GBTClassificationModel | PipelineModel
+    setting: Mapping
     loaded_from: str | None = None
 
     def score(self, examples: DataFrame, name: str = "like_probability") -> DataFrame:
         """Add the like probability to rows that have the model's features."""
-        predictions = self.trees.transform(self.inputs.assemble(examples))
+        predictions = self.classifier.transform(self.inputs.assemble(examples))
         return predictions.select(*examples.columns, vector_to_array("probability")[1].alias(name))
 
     def save(self, version_dir: str) -> None:
-        """Write the trees, the like rates and, last, the manifest with the ordered features."""
+        """Write the classifier, the like rates and, last, the manifest with the feature order."""
         encoder = self.inputs.encoder
-        self.trees.write().overwrite().save(f"{version_dir}/trees")
+        kind = "network" if isinstance(self.classifier, PipelineModel) else "trees"
+        self.classifier.write().overwrite().save(f"{version_dir}/{kind}")
         encoder.rates.write.mode("overwrite").parquet(f"{version_dir}/like_rates")
         manifest = {
+            "kind": kind,
+            "setting": self.setting,
             "features": self.inputs.features,
             "levels": encoder.levels,
             "rate_bytes": encoder.rate_bytes,
@@ -160,41 +179,32 @@ class LikeModel:
         if version_dir is None:
             raise ValueError(f"Unknown model version {name!r} in {models_dir}")
         manifest = json.loads(spark.read.text(f"{version_dir}/manifest").first().value)
+        kind, setting = manifest.pop("kind", "trees"), manifest.pop("setting", {})
         features = manifest.pop("features")
         encoder = CategoryEncoder(rates=spark.read.parquet(f"{version_dir}/like_rates"), **manifest)
-        trees = GBTClassificationModel.load(f"{version_dir}/trees")
-        return cls(ModelInputs(features, encoder), trees, loaded_from=version_dir)
+        reader = PipelineModel if kind == "network" else GBTClassificationModel
+        classifier = reader.load(f"{version_dir}/{kind}")
+        return cls(ModelInputs(features, encoder), classifier, setting, loaded_from=version_dir)
 
 
-def read_depth_two_trees(spark: SparkSession, model: LikeModel) -> list[Tree]:
+def read_trees(spark: SparkSession, model: LikeModel) -> list[Split | float]:
     """Restate a loaded model's trees for ranking, with conditions on ``slot_0``, ``slot_1`` etc.
 
-    The two branches of a fitted tree may ask different second questions, so each branch becomes a
-    tree of its own that is 0 on the other side. MLlib's margin is twice the weighted sum.
+    MLlib's margin is twice the weighted sum of the leaves.
     """
-    if model.trees.getMaxDepth() > 2:
-        raise ValueError("Only models of depth 2 or less can be ranked with")
     rows = spark.read.parquet(f"{model.loaded_from}/trees/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in rows}
+    weights = model.classifier.treeWeights
 
-    def branches(tree_id: int, node):
-        """A node's condition for going right and both children. A leaf is both of its own."""
+    def subtree(tree_id: int, node_id: int) -> Split | float:
+        node = nodes[tree_id, node_id]
         if node.leftChild < 0:
-            return Condition("slot_0", float("inf")), node, node
+            return 2 * weights[tree_id] * node.prediction
         slot, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-        children = nodes[tree_id, node.leftChild], nodes[tree_id, node.rightChild]
-        return Condition(f"slot_{slot}", threshold), *children
+        children = subtree(tree_id, node.leftChild), subtree(tree_id, node.rightChild)
+        return Split(Condition(f"slot_{slot}", threshold), *children)
 
-    trees = []
-    for tree_id, weight in enumerate(model.trees.treeWeights):
-        first, *children = branches(tree_id, nodes[tree_id, 0])
-        for side, child in enumerate(children):
-            second, low, high = branches(tree_id, child)
-            leaves = [0.0] * 4
-            leaves[side] = 2 * weight * low.prediction
-            leaves[side + 2] = 2 * weight * high.prediction
-            trees.append(Tree(first, second, leaves))
-    return trees
+    return [subtree(tree_id, 0) for tree_id in range(len(weights))]
 
 
 # Training
@@ -213,6 +223,9 @@ def train_tfidf_like_model(
     output_dir: str | None = None,
     resume: bool = False,
     cutoff: str = TEST_PERIOD_START,
+    depth: int = 2,
+    learning_rate: float = 1.0,
+    rounds: int = 100,
 ) -> DataFrame:
     """Train the control model on the training period, save it and score the views of both periods.
 
@@ -233,10 +246,13 @@ def train_tfidf_like_model(
     examples = views.join(users, "user_id", "left").join(posts, "post_id", "left")
     is_train = F.col("split") == "train"
     inputs = ModelInputs.fit(views.where(is_train), users, posts, CONTROL_FEATURES)
-    trees = GBTClassifier(**CONTROL_BOOSTING).fit(inputs.training_rows(examples.where(is_train)))
-    model = LikeModel(inputs, trees)
+    assembled = inputs.assemble(examples).select(*VIEW_COLUMNS, "split", "features").checkpoint()
+    boosting = GBTClassifier(maxDepth=depth, stepSize=learning_rate, maxIter=rounds)
+    trees = boosting.setSeed(CONTROL_SEED).fit(training_rows(assembled.where(is_train)))
+    model = LikeModel(inputs, trees, Boosting(depth, learning_rate, rounds)._asdict())
 
-    scored = model.score(examples).select(*VIEW_COLUMNS, "split", "like_probability")
+    probability = vector_to_array("probability")[1].alias("like_probability")
+    scored = trees.transform(assembled).select(*VIEW_COLUMNS, "split", probability)
     scored.write.mode("overwrite").parquet(f"{version_dir}/scored_views")
     scored = spark.read.parquet(f"{version_dir}/scored_views")
     exact_roc_auc(scored, ["split"]).write.mode("overwrite").json(f"{version_dir}/metrics")
@@ -254,6 +270,10 @@ def train_embedding_like_model(
     resume: bool = False,
     encoder_name: str = "vocabulary",
     encoders_dir: str | None = None,
+    device: str = "cpu",
+    depth: int = 2,
+    learning_rate: float = 1.0,
+    rounds: int = 200,
 ) -> DataFrame:
     """Train the test model on all labelled views of known users, save it and score those views.
 
@@ -268,16 +288,22 @@ def train_embedding_like_model(
 
     version_dir = next_version(spark, f"{output_dir}/models/test", "manifest")
     if not (resume and finished_folders(spark, f"{version_dir}/test_post_features")):
-        build_embedding_post_features(spark, input_dir, version_dir, encoder_name, encoders_dir)
+        build_embedding_post_features(
+            spark, input_dir, version_dir, encoder_name, encoders_dir, device
+        )
     posts = spark.read.parquet(f"{version_dir}/test_post_features")
 
     views = spread_views(events)
     examples = views.join(users, "user_id").join(posts, "post_id", "left")
     check_features(examples, TEST_FEATURES)
     inputs = ModelInputs.fit(views.join(users, "user_id", "left_semi"), users, posts, TEST_FEATURES)
-    model = LikeModel(inputs, GBTClassifier(**TEST_BOOSTING).fit(inputs.training_rows(examples)))
+    assembled = inputs.assemble(examples).select(*VIEW_COLUMNS, "features").checkpoint()
+    boosting = GBTClassifier(maxDepth=depth, stepSize=learning_rate, maxIter=rounds)
+    trees = boosting.setSeed(TEST_SEED).fit(training_rows(assembled))
+    model = LikeModel(inputs, trees, Boosting(depth, learning_rate, rounds)._asdict())
 
-    scored = model.score(examples).select(*VIEW_COLUMNS, "like_probability")
+    probability = vector_to_array("probability")[1].alias("like_probability")
+    scored = trees.transform(assembled).select(*VIEW_COLUMNS, probability)
     scored.write.mode("overwrite").parquet(f"{version_dir}/scored_views")
     scored = spark.read.parquet(f"{version_dir}/scored_views")
     exact_roc_auc(scored, []).write.mode("overwrite").json(f"{version_dir}/metrics")
@@ -287,15 +313,90 @@ def train_embedding_like_model(
     return scored
 
 
+def train_neural_like_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    encoder_name: str = "vocabulary",
+    encoders_dir: str | None = None,
+    device: str = "cpu",
+    hidden_layers: Sequence[int] = (8,),
+    iterations: int = 25,
+    cutoff: str = TEST_PERIOD_START,
+) -> DataFrame:
+    """Train a network on the post's topic and whole embedding, the profile and the time.
+
+    Encodings, scales and weights are fitted on the training period alone, and the views of both
+    periods are scored. An unknown post has a zero embedding. The model, its feature table, the
+    scored views and their ROC-AUC share one new version under ``models/neural``.
+    """
+    output_dir = output_dir or new_work_dir(spark)
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
+    users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
+    posts = spark.read.parquet(f"{input_dir}/posts.parquet")
+    check_inputs(feed_events=events, user_profiles=users, posts=posts)
+
+    version_dir = next_version(spark, f"{output_dir}/models/neural", "manifest")
+    encoder = named_encoder(spark, encoder_name, input_dir, encoders_dir, device)
+    embedded = embed_posts(spark, input_dir, encoder).join(posts.drop("text"), "post_id")
+    embedded.write.mode("overwrite").parquet(f"{version_dir}/neural_post_features")
+    posts = spark.read.parquet(f"{version_dir}/neural_post_features")
+    width = posts.agg(F.max(F.size("embedding"))).first()[0] or 0
+    values = {f"emb_{i}": F.coalesce(F.get("embedding", i), F.lit(0.0)) for i in range(width)}
+
+    views = spread_views(events, cutoff)
+    examples = views.join(users, "user_id", "left").join(posts, "post_id", "left")
+    is_train, features = F.col("split") == "train", ["topic", *values, *VIEWER_FEATURES]
+    inputs = ModelInputs.fit(views.where(is_train), users, posts, features)
+    assembled = (
+        inputs.assemble(examples.withColumns(values))
+        .select(*VIEW_COLUMNS, "split", "features")
+        .checkpoint()
+    )
+    layers = [len(inputs.slots()), *hidden_layers, 2]
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
+    perceptron = MultilayerPerceptronClassifier(
+        featuresCol="scaled", layers=layers, maxIter=iterations, seed=0
+    )
+    network = Pipeline(stages=[scaler, perceptron]).fit(training_rows(assembled.where(is_train)))
+
+    probability = vector_to_array("probability")[1].alias("like_probability")
+    scored = network.transform(assembled).select(*VIEW_COLUMNS, "split", probability)
+    scored.write.mode("overwrite").parquet(f"{version_dir}/scored_views")
+    scored = spark.read.parquet(f"{version_dir}/scored_views")
+    exact_roc_auc(scored, ["split"]).write.mode("overwrite").json(f"{version_dir}/metrics")
+    for (metrics,) in spark.read.text(f"{version_dir}/metrics").collect():
+        logger.info("Neural model: %s", metrics)
+
+    setting = {"encoder": encoder_name, "layers": layers, "iterations": iterations}
+    LikeModel(inputs, network, setting).save(version_dir)
+    return scored
+
+
 # Serving trained models
 
 
+def rank_with_saved_model(
+    model: LikeModel, posts: DataFrame, viewers: DataFrame, likes: DataFrame
+) -> DataFrame:
+    """Answer requests with loaded trees of any depth. Posts and viewers are encoded separately."""
+    viewer_slots, post_slots = {}, {}
+    for index, (feature, value) in enumerate(model.inputs.slots()):
+        side = viewer_slots if feature in VIEWER_FEATURES else post_slots
+        side[f"slot_{index}"] = value
+    posts = model.inputs.encoder.transform(posts).withColumns(post_slots)
+    viewers = model.inputs.encoder.transform(viewers).withColumns(viewer_slots)
+
+    ensemble = TreeEnsemble(read_trees(posts.sparkSession, model), viewer_slots)
+    return Ranker(ensemble, posts, viewers.columns).rank(viewers, likes)
+
+
 def recommend_with_saved_models(
     spark: SparkSession, input_dir: str, output_dir: str, salt: str = DEFAULT_SALT
 ) -> DataFrame:
     """Answer every request with its arm's newest model in ``output_dir`` and publish ``answers``.
 
-    Posts and viewers are encoded separately, each model with the feature table it was trained on.
+    Each model ranks the feature table that it was trained on.
     """
     requests = spark.read.parquet(f"{input_dir}/feed_requests.parquet")
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
@@ -306,19 +407,9 @@ def recommend_with_saved_models(
 
     def answer(arm: str) -> DataFrame:
         model = LikeModel.load(spark, f"{output_dir}/models", arm)
-        viewer_slots, post_slots = {}, {}
-        for index, (feature, value) in enumerate(model.inputs.slots()):
-            side = viewer_slots if feature in VIEWER_FEATURES else post_slots
-            side[f"slot_{index}"] = value
-
         posts = spark.read.parquet(f"{model.loaded_from}/{arm}_post_features")
-        posts = model.inputs.encoder.transform(posts).withColumns(post_slots)
         asked = viewers.where(experiment_arm(F.col("user_id"), salt) == arm)
-        asked = model.inputs.encoder.transform(asked).withColumns(viewer_slots)
-
-        ensemble = TreeEnsemble(read_depth_two_trees(spark, model), viewer_slots)
-        ranked = Ranker(ensemble, posts, asked.columns).rank(asked, likes)
-        return ranked.withColumn("arm", F.lit(arm))
+        return rank_with_saved_model(model, posts, asked, likes).withColumn("arm", F.lit(arm))
 
     answers = (
         answer("control")
@@ -329,6 +420,76 @@ def recommend_with_saved_models(
     return spark.read.parquet(f"{output_dir}/answers")
 
 
+def respond_with_saved_models(
+    spark: SparkSession, input_dir: str, output_dir: str, salt: str = DEFAULT_SALT
+) -> DataFrame:
+    """Write ``responses`` as JSON from each arm's newest model in ``output_dir``.
+
+    Every distinct request gets its arm, the setting of that arm's model, and its posts with text,
+    topic and like probability, best first. The test arm's feature table holds no text.
+    """
+    requests = spark.read.parquet(f"{input_dir}/feed_requests.parquet")
+    users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
+    check_inputs(feed_requests=requests, user_profiles=users, feed_events=events)
+    routed = requests.withColumn("arm", experiment_arm(F.col("user_id"), salt))
+    likes = events.where(F.col("action") == "like")
+
+    def respond(arm: str) -> DataFrame:
+        model = LikeModel.load(spark, f"{output_dir}/models", arm)
+        posts = spark.read.parquet(f"{model.loaded_from}/{arm}_post_features")
+        text = F.col("text") if "text" in posts.columns else F.lit("").alias("text")
+        asked = routed.where(F.col("arm") == arm)
+        ranked = rank_with_saved_model(model, posts, with_viewer_features(asked, users), likes)
+        answers = ranked.join(posts.select("post_id", text, "topic"), "post_id")
+        return nest_responses(asked, answers, ["text", "topic", "like_probability"]).select(
+            "request_id",
+            "user_id",
+            "arm",
+            F.lit(model.classifier.getMaxDepth()).alias("depth"),
+            F.lit(model.classifier.getStepSize()).alias("learning_rate"),
+            F.lit(model.classifier.getNumTrees).alias("rounds"),
+            "recommendations",
+        )
+
+    responses = respond("control").unionByName(respond("test"))
+    responses.write.mode("overwrite").json(f"{output_dir}/responses")
+    return spark.read.schema(responses.schema).json(f"{output_dir}/responses")
+
+
+# From raw tables to answers
+
+
+def check_recommender_inputs(spark: SparkSession, tables_dir: str) -> None:
+    """Check every input first, so that a bad one does not surface only after hours of training."""
+    check_inputs(
+        feed_requests=spark.read.parquet(f"{tables_dir}/feed_requests.parquet"),
+        feed_events=spark.read.parquet(f"{tables_dir}/feed_events.parquet"),
+        user_profiles=spark.read.parquet(f"{tables_dir}/user_profiles.parquet"),
+        posts=spark.read.parquet(f"{tables_dir}/posts.parquet"),
+        word_lemmas=spark.read.parquet(f"{tables_dir}/word_lemmas.parquet"),
+        stop_words=spark.read.parquet(f"{tables_dir}/stop_words.parquet"),
+        encoder_vocab=spark.read.parquet(f"{tables_dir}/encoder_vocab.parquet"),
+    )
+
+
+def train_missing_arms(
+    spark: SparkSession, trainers: Mapping[str, Callable], input_dir: str, run_dir: str
+) -> None:
+    """Run the trainer of every arm that has no complete model in ``run_dir`` yet.
+
+    Boosting is a long chain of short jobs, so the arms run side by side and share the cluster well.
+    """
+    with ThreadPoolExecutor() as pool:
+        trainings = [
+            pool.submit(inheritable_thread_target(spark)(train), spark, input_dir, run_dir)
+            for arm, train in trainers.items()
+            if latest_version(spark, f"{run_dir}/models/{arm}", "manifest") is None
+        ]
+    for training in trainings:
+        training.result()
+
+
 def retrain_and_recommend_ab(
     spark: SparkSession,
     input_dir: str,
@@ -342,33 +503,49 @@ def retrain_and_recommend_ab(
     A run that was stopped is continued, keeping the feature tables and models it had finished.
     """
     run_dir = next_version(spark, f"{output_dir or new_work_dir(spark)}/retrained", "answers")
-    # All inputs are checked now, so that a bad one does not surface only after hours of training.
-    check_inputs(
-        feed_requests=spark.read.parquet(f"{input_dir}/feed_requests.parquet"),
-        feed_events=spark.read.parquet(f"{input_dir}/feed_events.parquet"),
-        user_profiles=spark.read.parquet(f"{input_dir}/user_profiles.parquet"),
-        posts=spark.read.parquet(f"{input_dir}/posts.parquet"),
-        word_lemmas=spark.read.parquet(f"{input_dir}/word_lemmas.parquet"),
-        stop_words=spark.read.parquet(f"{input_dir}/stop_words.parquet"),
-        encoder_vocab=spark.read.parquet(f"{input_dir}/encoder_vocab.parquet"),
-    )
-
+    check_recommender_inputs(spark, input_dir)
     trainers = {
         "control": partial(train_tfidf_like_model, resume=True, cutoff=cutoff),
         "test": partial(train_embedding_like_model, resume=True),
     }
-    # Boosting is a long chain of short jobs, so the two arms share the cluster well.
-    with ThreadPoolExecutor() as pool:
-        trainings = [
-            pool.submit(inheritable_thread_target(spark)(train), spark, input_dir, run_dir)
-            for arm, train in trainers.items()
-            if latest_version(spark, f"{run_dir}/models/{arm}", "manifest") is None
-        ]
-    for training in trainings:
-        training.result()
+    train_missing_arms(spark, trainers, input_dir, run_dir)
     return recommend_with_saved_models(spark, input_dir, run_dir, salt)
 
 
+def release_tuned_recommender(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Sequence[tuple[int, float]] = DEPTHS_AND_RATES,
+    rounds: int = TUNING_ROUNDS,
+    salt: str = DEFAULT_SALT,
+) -> DataFrame:
+    """Tune the control model, train it with the best setting, and serve both arms' responses.
+
+    Each run has its own version under ``released``, with the ``tuning`` results, both models and
+    their feature tables, and is finished once its ``responses`` are written. A run that was
+    stopped is continued without repeating any of these.
+    """
+    run_dir = next_version(spark, f"{output_dir or new_work_dir(spark)}/released", "responses")
+    check_recommender_inputs(spark, input_dir)
+
+    def tune_and_train(spark: SparkSession, input_dir: str, run_dir: str) -> None:
+        version_dir = next_version(spark, f"{run_dir}/models/control", "manifest")
+        if not finished_folders(spark, f"{version_dir}/control_post_features"):
+            build_tfidf_post_features(spark, input_dir, version_dir)
+        if not finished_folders(spark, f"{run_dir}/tuning"):
+            posts = spark.read.parquet(f"{version_dir}/control_post_features")
+            results = tune_boosting(spark, input_dir, posts, settings, rounds)
+            results.write.mode("overwrite").parquet(f"{run_dir}/tuning")
+        best = spark.read.parquet(f"{run_dir}/tuning").where(F.col("is_best"))
+        setting = best.select(*Boosting._fields).first().asDict()
+        train_tfidf_like_model(spark, input_dir, run_dir, resume=True, **setting)
+
+    trainers = {"control": tune_and_train, "test": partial(train_embedding_like_model, resume=True)}
+    train_missing_arms(spark, trainers, input_dir, run_dir)
+    return respond_with_saved_models(spark, input_dir, run_dir, salt)
+
+
 # Studying the control model. These jobs build its post features unless they are given the table
 # that ``build_tfidf_post_features`` published.
 
@@ -394,10 +571,10 @@ def decision_tree_baseline(
     is_train = F.col("split") == "train"
     inputs = ModelInputs.fit(views.where(is_train), users, posts, CATEGORIES)
     estimator = DecisionTreeRegressor(maxDepth=max_depth, predictionCol="like_probability", seed=0)
-    tree = estimator.fit(inputs.training_rows(examples.where(is_train)))
+    assembled = inputs.assemble(examples).select(*VIEW_COLUMNS, "split", "features").checkpoint()
+    tree = estimator.fit(training_rows(assembled.where(is_train)))
 
-    predictions = tree.transform(inputs.assemble(examples))
-    scored = predictions.select(*VIEW_COLUMNS, "split", "like_probability").checkpoint()
+    scored = tree.transform(assembled).select(*VIEW_COLUMNS, "split", "like_probability")
     for metrics in exact_roc_auc(scored, ["split"]).collect():
         logger.info("Decision tree: %s", metrics.asDict())
     return scored
@@ -408,6 +585,9 @@ def feature_importance(
     input_dir: str,
     posts: DataFrame | None = None,
     cutoff: str = TEST_PERIOD_START,
+    depth: int = 2,
+    learning_rate: float = 1.0,
+    rounds: int = 100,
 ) -> DataFrame:
     """Fit the control model and rank its features by their share of the gain of all splits."""
     views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
@@ -418,7 +598,9 @@ def feature_importance(
     train = views.where(F.col("split") == "train")
     examples = train.join(users, "user_id", "left").join(posts, "post_id", "left")
     inputs = ModelInputs.fit(train, users, posts, CONTROL_FEATURES)
-    trees = GBTClassifier(**CONTROL_BOOSTING).fit(inputs.training_rows(examples))
+    assembled = inputs.assemble(examples).select("target", "features").checkpoint()
+    boosting = GBTClassifier(maxDepth=depth, stepSize=learning_rate, maxIter=rounds)
+    trees = boosting.setSeed(CONTROL_SEED).fit(training_rows(assembled))
 
     importance = Counter()
     for (feature, _), share in zip(inputs.slots(), trees.featureImportances.toArray(), strict=True):
@@ -435,7 +617,7 @@ def tune_boosting(
     input_dir: str,
     posts: DataFrame | None = None,
     settings: Sequence[tuple[int, float]] = DEPTHS_AND_RATES,
-    rounds: int = 30,
+    rounds: int = TUNING_ROUNDS,
     validation_start: str = VALIDATION_START,
     cutoff: str = TEST_PERIOD_START,
 ) -> DataFrame:
@@ -453,12 +635,13 @@ def tune_boosting(
     examples = train.join(users, "user_id", "left").join(posts, "post_id", "left")
     is_fit = F.col("ts") < F.lit(validation_start).cast("timestamp_ntz")
     inputs = ModelInputs.fit(train.where(is_fit), users, posts, CONTROL_FEATURES)
-    fit = inputs.training_rows(examples.where(is_fit))
-    validation = inputs.assemble(examples.where(~is_fit)).select("target", "features").checkpoint()
+    assembled = inputs.assemble(examples).select("ts", "target", "features").checkpoint()
+    fit, validation = training_rows(assembled.where(is_fit)), assembled.where(~is_fit)
     sizes = fit.count(), validation.count()
 
     def validation_auc(depth: int, rate: float) -> float | None:
-        trees = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=0).fit(fit)
+        boosting = GBTClassifier(maxDepth=depth, stepSize=rate, maxIter=rounds, seed=CONTROL_SEED)
+        trees = boosting.fit(fit)
         scored = trees.transform(validation).select(
             "target", vector_to_array("probability")[1].alias("like_probability")
         )
@@ -498,8 +681,10 @@ def model_roundtrip(
     check_features(examples, features)
     is_train = F.col("split") == "train"
     inputs = ModelInputs.fit(views.where(is_train), users, posts, features)
-    boosting = GBTClassifier(**CONTROL_BOOSTING).setMaxIter(rounds)
-    fitted = LikeModel(inputs, boosting.fit(inputs.training_rows(examples.where(is_train))))
+    assembled = inputs.assemble(examples.where(is_train)).select("target", "features").checkpoint()
+    boosting = GBTClassifier(maxDepth=2, stepSize=1.0, maxIter=rounds, seed=CONTROL_SEED)
+    trees = boosting.fit(training_rows(assembled))
+    fitted = LikeModel(inputs, trees, Boosting(2, 1.0, rounds)._asdict())
 
     fitted.save(next_version(spark, f"{models_dir}/{version_name}", "manifest"))
     loaded = LikeModel.load(spark, models_dir, version_name)

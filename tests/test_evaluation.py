@@ -29,6 +29,45 @@ def test_job_matches_sql(spark, job, input_dir):
     assert_matches_sql(job(spark, input_dir), EXPECTED[job], input_dir)
 
 
+def test_thousands_of_trees_score_like_their_sum(spark, odd_dir, tmp_path):
+    sixteenths = run_sql(
+        "SELECT ranker_trees.* REPLACE ([leaf / 16 FOR leaf IN leaves] AS leaves) "
+        "FROM ranker_trees, range(16)",
+        odd_dir,
+    )
+    folder = write_tables(tmp_path, like=odd_dir, ranker_trees=sixteenths)
+    assert_matches_sql(evaluation.score_views(spark, folder), sql.SCORED_VIEWS, odd_dir)
+
+
+def test_report_and_gate_by_hand(spark, monkeypatch):
+    """Two users liked post 6. The control model ranks it sixth for one and first for the other."""
+    rows = [
+        (at("2021-12-20"), user, post, int(post == 6), 0.9 - post / 10 * user, post / 10)
+        for user in (1, 2)
+        for post in range(1, 7)
+        if user == 1 or post < 3
+    ]
+    rows += [(at("2021-12-20"), 2, 6, 1, 0.8, 0.6), (at("2021-11-01"), 3, 1, 1, 0.9, 0.9)]
+    schema = """ts timestamp_ntz, user_id long, post_id long, target int,
+                control_probability double, test_probability double"""
+    monkeypatch.setattr(evaluation, "score_views", lambda *_: spark.createDataFrame(rows, schema))
+
+    control, test = sorted(evaluation.classification_report(spark, "", [0.45]).collect())
+    assert control[2:] == pytest.approx((1, 6, 1, 1, 1 / 7, 1 / 2, 2 / 9))
+    assert test[2:] == pytest.approx((2, 1, 0, 6, 2 / 3, 1, 4 / 5))
+    gate = sorted(evaluation.model_acceptance_gate(spark, "").collect())
+    assert gate == [("control", 2, 1, 0.5, False), ("test", 2, 2, 1.0, True)]
+
+
+def test_hit_rate_of_the_most_liked_posts_by_hand(spark, odd_dir, tmp_path):
+    """The order is 3, 1, 2. User 1 has liked the first two already, and user 9 nothing."""
+    early = [(at("2021-11-01"), user, post, "like", 0) for user, post in [(1, 3), (2, 3), (1, 1)]]
+    late = [(at("2021-12-20"), user, post, "like", 0) for user, post in [(1, 2), (2, 3), (9, 2)]]
+    folder = write_tables(tmp_path, like=odd_dir, feed_events=early + late)
+    rates = evaluation.hit_rate_at_k(spark, folder, max_k=3).collect()
+    assert rates == [(1, 3, 1, 1 / 3), (2, 3, 1, 1 / 3), (3, 3, 2, 2 / 3)]
+
+
 def test_roc_auc_counts_ties_as_half(spark, like_a_cluster):
     rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1), (0.9, 0)]
     scored = spark.createDataFrame(rows, "like_probability double, target int")

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyvane.plans import evaluation, feed, tfidf, training_data
-from tests.odd_tables import at
+from tallyvane.plans import epidemic, evaluation, feed, property_sales, tfidf, training_data
+from tests.odd_tables import CASE_REPORTS, at
 from tests.support import TINY_DIR, as_table, write_tables
 
 
@@ -56,3 +56,30 @@ def test_hot_post_and_user_are_split_in_the_feature_joins(spark, tmp_path, small
         views = [(at(f"2021-11-0{day} 00:00:00.{i:04}"), 3, 7, "view", 0) for i in range(2_000)]
         pq.write_to_dataset(as_table("feed_events", views), f"{folder}/feed_events.parquet")
     assert executed_plan(training_data.training_set(spark, folder)).count("Join(skew=true)") == 2
+
+
+def test_views_are_scored_without_python(spark):
+    plan = executed_plan(evaluation.score_views(spark, TINY_DIR))
+    assert "Python" not in plan and plan.count("FileScan") == 3
+
+
+def test_coverage_view_scans_little_and_splits_a_hot_date(spark, tmp_path, small_skew_threshold):
+    folder = write_tables(tmp_path, case_reports=CASE_REPORTS)
+    for file in range(8):
+        reports = [("Canada", at("2020-03-03"), str(file * i)) for i in range(2_000)]
+        table = as_table("vaccination_reports", reports)
+        pq.write_to_dataset(table, f"{folder}/vaccination_reports.parquet")
+    plan = executed_plan(epidemic.vaccination_coverage_view(spark, folder))
+    assert plan.count("Join(skew=true)") == 1 and plan.count("FileScan") == 3
+
+
+def test_sales_are_numbered_without_reading_the_input_again(spark, monkeypatch):
+    number_duplicates, inputs = property_sales.number_duplicates, []
+
+    def recording(sales):
+        inputs.append(executed_plan(sales))
+        return number_duplicates(sales)
+
+    monkeypatch.setattr(property_sales, "number_duplicates", recording)
+    property_sales.clean_property_sales(spark, TINY_DIR)
+    assert [plan.count("FileScan") for plan in inputs] == [0]
