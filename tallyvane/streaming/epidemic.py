@@ -3,25 +3,37 @@
 The streamed table is a folder into which Parquet files arrive, under ``incoming_dir`` if it does
 not lie with the fixed tables. A job processes all files that it has not seen yet, in batches, and
 then returns its stored table. Every batch writes the rows it changed to ``version=<batch id>`` of
-that table, and a batch replayed after a stop overwrites its own folder. No report is dropped for
-being late, so there are no watermarks.
+that table, and a batch replayed after a stop overwrites its own folder. Versions are compacted as
+they pile up. No report is dropped for being late, so there are no watermarks.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvane.functions.columns import parse_count
-from tallyvane.plans.epidemic import REPORT_KEY, coverage_from_reports
+from tallyvane.plans.epidemic import EXACT_COUNT, REPORT_KEY, coverage_from_reports
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
-from tallyvane.sources.storage import ensure_checkpoint_dir, read_upserted
+from tallyvane.sources.storage import (
+    commit_version,
+    ensure_checkpoint_dir,
+    finished_folders,
+    read_upserted,
+)
 
 FILES_PER_BATCH = 1_000
+# Locations are hashed into one bucket per this many case reports.
+REPORTS_PER_BUCKET = 20_000_000
 
 COVERAGE_SCHEMA = """
     continent string, location string, date timestamp_ntz, population double,
-    new_vaccinations bigint, rolling_people_vaccinated bigint, percent_vaccinated double
+    new_vaccinations bigint, rolling_people_vaccinated bigint, percent_vaccinated double,
+    bucket int, month date
 """
+MONTHLY_DOSES_SCHEMA = "location string, doses decimal(38,0), bucket int, month date"
 
 
 def stream_global_daily_totals(
@@ -44,13 +56,14 @@ def stream_global_daily_totals(
         .agg(
             F.count("*").alias("report_count"),
             F.sum("new_cases").alias("total_cases"),
-            F.sum(parse_count("new_deaths")).alias("total_deaths"),
+            F.sum(parse_count("new_deaths").cast(EXACT_COUNT)).alias("total_deaths"),
         )
+        .withColumn("total_deaths", F.col("total_deaths").try_cast("long"))
         .withColumn("death_percentage", F.try_divide("total_deaths", "total_cases") * 100)
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        commit_version(changed, table_dir, ["date"], batch_id)
 
     (
         totals.writeStream.outputMode("update")
@@ -72,60 +85,100 @@ def stream_vaccination_coverage(
 ) -> DataFrame:
     """Keep ``running_coverage`` equal to ``vaccination_coverage`` over the reports so far.
 
-    A report changes its location's total on its own date and all later ones. So the reports are
-    logged, and a batch works out only its own locations again, each from the earliest date that it
-    brings and on top of the stored total before that date.
+    A report changes its location's total on its own date and all later ones. So the case reports,
+    a log of the vaccination reports and the result are all partitioned by a bucket of locations
+    and by month. A batch reads only the buckets that it touches, from its earliest month there,
+    and works out only its own locations again. What came before that month is known from
+    ``monthly_doses``, with one row per location and month.
     """
-    log_dir, table_dir = f"{output_dir}/vaccination_log", f"{output_dir}/running_coverage"
+    log_dir = f"{output_dir}/vaccination_log"
+    monthly_dir, table_dir = f"{output_dir}/monthly_doses", f"{output_dir}/running_coverage"
     cases = spark.read.parquet(f"{input_dir}/case_reports.parquet")
     check_inputs(case_reports=cases)
-    cases = cases.select(*REPORT_KEY, "continent", "population")
     ensure_checkpoint_dir(spark)
-    schema, rolling = StructType.fromDDL(COVERAGE_SCHEMA), F.col("rolling_people_vaccinated")
+    schema, monthly_schema = map(StructType.fromDDL, (COVERAGE_SCHEMA, MONTHLY_DOSES_SCHEMA))
+    monthly_key, rolling = ["location", "month"], F.col("rolling_people_vaccinated")
+
+    # The first run stores the case reports, which fixes the buckets for all later ones.
+    countries = cases.where(F.col("continent").isNotNull())
+    countries = countries.select(*REPORT_KEY, "continent", "population")
+    stored = finished_folders(spark, f"{output_dir}/country_reports/buckets_*")
+    if stored:
+        bucket_count = int(stored[0].rpartition("_")[2])
+    else:
+        bucket_count = countries.count() // REPORTS_PER_BUCKET + 1
+    cases_dir = f"{output_dir}/country_reports/buckets_{bucket_count}"
+    layout = {
+        "bucket": F.pmod(F.hash("location"), F.lit(bucket_count)),
+        "month": F.trunc(F.to_date("date"), "month"),
+    }
+    countries = countries.withColumns(layout)
+    if not stored:
+        writer = countries.hint("rebalance", *layout).write.partitionBy(*layout)
+        writer.mode("overwrite").parquet(cases_dir)
+    countries = spark.read.schema(countries.schema).parquet(cases_dir)
+
     vaccinations = (
         spark.readStream.schema(SCHEMAS["vaccination_reports"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{incoming_dir or input_dir}/vaccination_reports.parquet")
+        .withColumn("new_vaccinations", parse_count("new_vaccinations"))
+        .withColumns(layout)
     )
 
     def update_locations(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/version={batch_id}")
-        log = spark.read.schema(batch.schema).parquet(log_dir)
-
+        commit_version(batch, log_dir, [], batch_id, partition_by=list(layout))
         touched = (
-            log.where(F.col("version") == batch_id)
-            .groupBy("location")
-            .agg(F.min("date").alias("changed_from"))
+            read_upserted(spark, log_dir, [], batch.schema, since=batch_id)
+            .groupBy("bucket", "location")
+            .agg(F.min("month").alias("changed_from"))
             .checkpoint()
         )
-        is_affected = F.col("date") >= F.col("changed_from")
+        starts = (
+            touched.groupBy("bucket")
+            .agg(F.min("changed_from").alias("month"))
+            .groupBy("month")
+            .agg(F.collect_list("bucket").alias("buckets"))
+            .collect()
+        )
+        ranges = [F.col("bucket").isin(s.buckets) & (F.col("month") >= s.month) for s in starts]
+        in_reach = reduce(or_, ranges, F.lit(False))
+        in_buckets = F.col("bucket").isin([bucket for start in starts for bucket in start.buckets])
+
+        log = read_upserted(spark, log_dir, [], batch.schema, where=in_reach)
+        is_affected = F.col("month") >= F.col("changed_from")
         # The checkpoints keep later steps from inheriting one partition per location.
-        affected_cases = cases.join(touched, "location").where(is_affected).checkpoint()
-        affected_vaccinations = (
-            log.join(touched, "location")
-            .where(is_affected)
-            .withColumn("new_vaccinations", parse_count("new_vaccinations"))
-            .checkpoint()
+        affected_cases, affected_vaccinations = (
+            reports.join(touched, ["bucket", "location"]).where(is_affected).checkpoint()
+            for reports in (countries.where(in_reach), log)
+        )
+        monthly = read_upserted(
+            spark, monthly_dir, monthly_key, monthly_schema, before=batch_id, where=in_buckets
         )
         totals_before = (
-            read_upserted(spark, table_dir, REPORT_KEY, schema, before=batch_id)
-            .join(touched, "location")
+            monthly.join(touched, "location")
             .where(~is_affected)
             .groupBy("location")
-            .agg(F.max_by(rolling, "date").alias("carried"))
+            .agg(F.sum("doses").alias("carried"))
             .checkpoint()
         )
 
-        total = F.coalesce(F.col("carried") + rolling, "carried", rolling)
+        total = F.coalesce(F.col("carried") + rolling, "carried", rolling).try_cast("long")
         changed = (
             coverage_from_reports(affected_cases, affected_vaccinations)
-            .checkpoint()
             .join(totals_before, "location", "left")
             .withColumn("rolling_people_vaccinated", total)
             .withColumn("percent_vaccinated", F.try_divide(rolling, "population") * 100)
+            .withColumns(layout)
             .select(*schema.fieldNames())
         )
-        changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        commit_version(changed, table_dir, REPORT_KEY, batch_id, partition_by=list(layout))
+        changed_months = (
+            read_upserted(spark, table_dir, REPORT_KEY, schema, since=batch_id)
+            .groupBy("bucket", *monthly_key)
+            .agg(F.sum(F.col("new_vaccinations").cast(EXACT_COUNT)).alias("doses"))
+        )
+        commit_version(changed_months, monthly_dir, monthly_key, batch_id, partition_by=["bucket"])
 
     (
         vaccinations.writeStream.foreachBatch(update_locations)
@@ -134,4 +187,4 @@ def stream_vaccination_coverage(
         .start()
         .awaitTermination()
     )
-    return read_upserted(spark, table_dir, REPORT_KEY, schema)
+    return read_upserted(spark, table_dir, REPORT_KEY, schema).drop(*layout)

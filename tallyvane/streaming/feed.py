@@ -5,29 +5,30 @@ lie with the fixed tables. A job processes all files that it has not seen yet, i
 returns its stored table; run it again, with the same output location, whenever more have arrived.
 
 Every batch writes the rows it changed to ``version=<batch id>`` of that table, which
-``read_upserted`` reads. A batch replayed after a stop overwrites its own folder, so nothing is
-lost or counted twice. Nothing bounds how late a row may come, so there are no watermarks: on a
-cluster, keep the state in Spark's RocksDB state store.
+``read_upserted`` reads, and versions are compacted as they pile up. A batch replayed after a stop
+overwrites its own folder, so nothing is lost or counted twice. Nothing bounds how late a row may
+come, so there are no watermarks: on a cluster, keep the state in Spark's RocksDB state store.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyvane.functions.columns import DEFAULT_SALT
+from tallyvane.functions.columns import DEFAULT_SALT, clock_hour
 from tallyvane.plans.experiments import match_responses
 from tallyvane.plans.serving import ExperimentRanker, Snapshot, serving_snapshot
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
 from tallyvane.sources.storage import (
+    commit_version,
     ensure_checkpoint_dir,
-    finished_versions,
     new_work_dir,
     read_upserted,
 )
 
 FILES_PER_BATCH = 1_000
+# Up to this many touched hours of users are broadcast, so that the log is not shuffled.
+MAX_BROADCAST_HOURS = 1_000_000
+HOURS_PER_WEEK = 7 * 24
 
 RESPONSE_SCHEMA = """
     request_id bigint, user_id bigint, arm string,
@@ -60,7 +61,7 @@ def stream_liked_pairs(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        commit_version(changed, table_dir, ["user_id", "post_id"], batch_id)
 
     (
         pairs.writeStream.outputMode("update")
@@ -118,7 +119,7 @@ def stream_hourly_engagement(
             .agg(F.sum("view_count").alias("view_count"), F.sum("like_count").alias("like_count"))
             .withColumn("like_rate", F.try_divide("like_count", "view_count"))
         )
-        changed.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        commit_version(changed, table_dir, key, batch_id)
 
     (
         events.where(is_view | is_like)
@@ -166,7 +167,7 @@ def stream_recommend_ab(
         batch_dir = f"{output_dir}/request_log/version={batch_id}"
         batch.write.mode("overwrite").parquet(batch_dir)
         responses = ranker.respond(spark.read.schema(batch.schema).parquet(batch_dir))
-        responses.write.mode("overwrite").parquet(f"{log_dir}/version={batch_id}")
+        commit_version(responses, log_dir, [], batch_id)
 
     (
         requests.dropDuplicates(["request_id"])
@@ -176,8 +177,7 @@ def stream_recommend_ab(
         .start()
         .awaitTermination()
     )
-    batches = [f"{log_dir}/version={number}" for number in finished_versions(spark, log_dir)]
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(*batches)
+    return read_upserted(spark, log_dir, [], StructType.fromDDL(RESPONSE_SCHEMA))
 
 
 def stream_ab_hit_rate(
@@ -190,10 +190,13 @@ def stream_ab_hit_rate(
     """Keep ``daily_hit_rates`` current: each arm's share of responses that a like followed.
 
     A like may arrive any time before or after its response, which a join of the two streams could
-    only handle by holding both in its state for ever. They are logged to Parquet instead, sorted by
-    day, and each batch works out again just the days that its rows can affect.
+    only handle by holding both in its state for ever. They are logged to Parquet instead,
+    partitioned by week. A batch fetches from the log only the users and hours that its rows can
+    affect, matches those with and without its own rows, and adds the difference to the table.
     """
     log_dir, table_dir = f"{output_dir}/served_and_liked", f"{output_dir}/daily_hit_rates"
+    key, schema = ["day", "arm"], StructType.fromDDL(HIT_RATE_SCHEMA)
+    ensure_checkpoint_dir(spark)
     served = (
         spark.readStream.schema(SCHEMAS["served_posts"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -208,45 +211,65 @@ def stream_ab_hit_rate(
         .where(F.col("action") == "like")
         .select("user_id", "post_id", "ts", F.lit(True).alias("is_like"))
     )
-    arrivals = served.unionByName(likes, allowMissingColumns=True).withColumn(
-        "day", F.to_date("ts")
+    arrivals = served.unionByName(likes, allowMissingColumns=True).withColumns(
+        {"hour": clock_hour("ts"), "week": F.floor(clock_hour("ts") / HOURS_PER_WEEK)}
     )
+    is_like, hour = F.col("is_like"), F.col("hour")
 
-    def update_days(batch: DataFrame, batch_id: int) -> None:
-        batch.sortWithinPartitions("day").write.mode("overwrite").parquet(
-            f"{log_dir}/version={batch_id}"
+    def count_hits(rows: DataFrame, sign: int) -> DataFrame:
+        shown = rows.where(~is_like).withColumnRenamed("ts", "served_ts")
+        return (
+            match_responses(shown, rows.where(is_like))
+            .groupBy(F.to_date("served_ts").alias("day"), "arm")
+            .agg(
+                (sign * F.count("*")).alias("response_count"),
+                (sign * F.count_if(F.col("hit_posts") > 0)).alias("hit_count"),
+            )
         )
-        log = spark.read.schema(batch.schema).parquet(log_dir)
 
-        # A like in the first hour of a day may belong to a response of the day before.
-        earliest = F.when(F.col("is_like"), F.col("ts") - timedelta(hours=1)).otherwise(F.col("ts"))
-        touched = log.where(F.col("version") == batch_id).select(
-            F.explode(F.array(F.to_date(earliest), "day"))
+    def add_differences(batch: DataFrame, batch_id: int) -> None:
+        commit_version(batch, log_dir, [], batch_id, partition_by=["week"])
+        new = read_upserted(spark, log_dir, [], batch.schema, since=batch_id)
+
+        # A like may belong to a response of the clock hour before its own. The responses of such
+        # an hour are decided by the likes of that hour and the next.
+        lookups = F.array(
+            F.struct(F.lit(False).alias("is_like"), hour),
+            F.struct(F.lit(True).alias("is_like"), hour),
+            F.struct(F.lit(True).alias("is_like"), (hour + 1).alias("hour")),
         )
-        days = {day for (day,) in touched.distinct().collect()}
-        days_and_next = days | {day + timedelta(days=1) for day in days}
-
-        responses = match_responses(
-            log.where(~F.col("is_like") & F.col("day").isin(days)).withColumnRenamed(
-                "ts", "served_ts"
-            ),
-            log.where(F.col("is_like") & F.col("day").isin(days_and_next)),
+        wanted = (
+            new.withColumn("hour", F.explode(F.sequence(hour - is_like.cast("int"), hour)))
+            .select("user_id", F.inline(lookups))
+            .distinct()
+            .checkpoint()
         )
+        demand = dict(wanted.groupBy(F.floor(hour / HOURS_PER_WEEK)).count().collect())
+        if sum(demand.values()) <= MAX_BROADCAST_HOURS:
+            wanted = F.broadcast(wanted)
+        in_wanted_weeks = F.col("week").isin(*demand)
+        earlier = (
+            read_upserted(spark, log_dir, [], batch.schema, before=batch_id, where=in_wanted_weeks)
+            .join(wanted, ["user_id", "is_like", "hour"], "left_semi")
+            .checkpoint()
+        )
+
         rates = (
-            responses.groupBy(F.to_date("served_ts").alias("day"), "arm")
-            .agg(
-                F.count("*").alias("response_count"),
-                F.count_if(F.col("hit_posts") > 0).alias("hit_count"),
-            )
+            read_upserted(spark, table_dir, key, schema, before=batch_id)
+            .drop("hit_rate")
+            .unionByName(count_hits(earlier.unionByName(new), +1))
+            .unionByName(count_hits(earlier, -1))
+            .groupBy(*key)
+            .agg(*[F.sum(name).alias(name) for name in ("response_count", "hit_count")])
             .withColumn("hit_rate", F.col("hit_count") / F.col("response_count"))
         )
-        rates.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        commit_version(rates, table_dir, key, batch_id)
 
     (
-        arrivals.writeStream.foreachBatch(update_days)
+        arrivals.writeStream.foreachBatch(add_differences)
         .option("checkpointLocation", f"{table_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return read_upserted(spark, table_dir, ["day", "arm"], StructType.fromDDL(HIT_RATE_SCHEMA))
+    return read_upserted(spark, table_dir, key, schema)

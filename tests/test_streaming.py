@@ -1,11 +1,17 @@
+from collections.abc import Iterable
+from contextlib import contextmanager
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyvane.operators.top_k import BroadcastCatalogue
 from tallyvane.plans import epidemic_sql, recommender_sql
 from tallyvane.streaming import epidemic, feed, feed_sql
-from tests.support import assert_matches_sql
+from tests.odd_tables import FEED_REQUESTS, at
+from tests.support import as_table, assert_matches_sql, write_tables
 
 STREAMS = {
     feed.stream_liked_pairs: (["feed_events"], feed_sql.FIRST_LIKES),
@@ -64,3 +70,67 @@ def test_stream_before_any_row_has_arrived(spark, job, empty_dir, tmp_path):
         (tmp_path / f"{name}.parquet").mkdir()
     result = job(spark, empty_dir, str(tmp_path / "out"), incoming_dir=str(tmp_path))
     assert_matches_sql(result, expected, empty_dir)
+
+
+def arrive(folder: Path, **tables: list[tuple]) -> str:
+    for name, rows in tables.items():
+        pq.write_to_dataset(as_table(name, rows), folder / f"incoming/{name}.parquet")
+    return str(folder / "incoming")
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Deliberately corrupt files for a while, so that a job that opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_liked_pairs_are_prepared_once_for_all_batches(spark, odd_dir, tmp_path, monkeypatch):
+    prepare, catalogues = BroadcastCatalogue.exclusion_lists, []
+
+    def counting(catalogue, pairs):
+        catalogues.append(catalogue)
+        return prepare(catalogue, pairs)
+
+    monkeypatch.setattr(BroadcastCatalogue, "exclusion_lists", counting)
+    for third in range(3):
+        incoming_dir = arrive(tmp_path, feed_requests=FEED_REQUESTS[third::3])
+    feed.stream_recommend_ab(spark, odd_dir, str(tmp_path), incoming_dir, files_per_batch=1)
+    assert len(list(tmp_path.glob("response_log/version=*"))) == 3
+    assert len(catalogues) == len(set(catalogues)) == 2
+
+
+def test_late_report_reads_only_its_bucket_from_its_month_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(epidemic, "REPORTS_PER_BUCKET", 2)
+    keys = [(place, at(f"2020-0{month}-10")) for place in "ABC" for month in (1, 2, 3)]
+    cases = [(*key, "North", 100.0, None, None, None, None) for key in keys]
+    history, late = [(*key, "7") for key in keys], [("B", at("2020-02-10"), "5")]
+    folder = write_tables(tmp_path / "in", case_reports=cases, vaccination_reports=history + late)
+    incoming_dir = arrive(tmp_path, vaccination_reports=history)
+    epidemic.stream_vaccination_coverage(spark, folder, str(tmp_path), incoming_dir)
+
+    files = list(tmp_path.glob("**/month=*/*.parquet"))
+    (bucket,) = {f.parts[-3] for f in files if "B" in pq.read_table(f)["location"].to_pylist()}
+    arrive(tmp_path, vaccination_reports=late)
+    with unreadable(f for f in files if bucket not in f.parts or "month=2020-01-01" in f.parts):
+        coverage = epidemic.stream_vaccination_coverage(spark, folder, str(tmp_path), incoming_dir)
+    assert_matches_sql(coverage, epidemic_sql.VACCINATION_COVERAGE, folder)
+
+
+def test_late_like_reads_only_its_week(spark, tmp_path):
+    served = [(1, at(f"2021-11-{day:02} 23:30"), "test", 1, 7) for day in (1, 8, 15, 22)]
+    history, late = ([(at(f"2021-11-{day:02} 00:10"), 1, 7, "like", 0)] for day in (23, 2))
+    folder = write_tables(tmp_path / "in", served_posts=served, feed_events=history + late)
+    incoming_dir = arrive(tmp_path, served_posts=served, feed_events=history)
+    feed.stream_ab_hit_rate(spark, folder, str(tmp_path), incoming_dir)
+
+    arrive(tmp_path, feed_events=late)
+    _, *later_weeks = sorted(tmp_path.glob("**/week=*/*.parquet"))
+    with unreadable(later_weeks):
+        rates = feed.stream_ab_hit_rate(spark, folder, str(tmp_path), incoming_dir)
+    assert_matches_sql(rates, feed_sql.DAILY_HIT_RATES, folder)
