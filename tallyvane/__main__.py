@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,18 +40,18 @@ JOB_MODULES = [
 ]
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
     """Every function whose first parameters are ``spark`` and ``input_dir``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    jobs = find_jobs(modules)
     parser = argparse.ArgumentParser(
         prog="tallyvane",
         formatter_class=argparse.RawDescriptionHelpFormatter,
