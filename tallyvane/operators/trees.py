@@ -109,6 +109,7 @@ def _rule_sums(
 
     def sums(lists: pa.Array) -> np.ndarray:
         held = to_matrix(lists) > 0
+        # Counted from the end, the columns are the negations of those counted from the start.
         truth = np.hstack([held, ~held[:, :0:-1]])
         steps = np.array_split(truth, len(truth) * len(premises) // CELLS_PER_STEP + 1)
         fired = (np.logical_and.reduce([rows[:, slot] for slot in asked.T]) for rows in steps)
@@ -167,8 +168,8 @@ class TreeEnsemble:
             own = frozenset(outcome for outcome in premise if outcome[0] in side)
             yield own, premise - own, weight
 
-    def vectors(self) -> tuple[Column, Column]:
-        """The viewer's and the post's side of the inner product, from their feature columns."""
+    def vectors(self) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
+        """The viewer's and the post's side of the inner product, each from its ``outcomes``."""
         tastes, post_alone = {frozenset(): {}}, {}
         for post_part, viewer_part, weight in self._divided_rules(self.post_conditions):
             if post_part and not viewer_part:
@@ -186,8 +187,7 @@ class TreeEnsemble:
         def post_vector(posts: pa.Array) -> pa.Array:
             return to_lists(post_sums(posts))
 
-        viewers, posts = outcomes(self.viewer_conditions), outcomes(self.post_conditions)
-        return viewer_vector(viewers), post_vector(posts)
+        return viewer_vector, post_vector
 
     def effects(
         self, side: Sequence[Condition], others: Sequence[Condition]
