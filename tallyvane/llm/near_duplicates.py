@@ -452,11 +452,11 @@ def fit_multi_index(
             pivots = np.vstack([pivots, points[around].mean(axis=0)])
             unclaimed &= ~around
     index = MultiIndex(codebooks, _unit_length(pivots))
-    every_probe = np.arange(len(probes))
+    probe_detours = index.detours(probes)
 
-    def steps_to_reach(probe: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-        homes = [detours.argmin(axis=1) for detours in index.detours(neighbours)]
-        needed = sum(detours[probe, home] for detours, home in zip(index.detours(probes), homes))
+    def steps_to_reach(others: np.ndarray, probe: np.ndarray, other: np.ndarray) -> np.ndarray:
+        homes = [detours.argmin(axis=1)[other] for detours in index.detours(others)]
+        needed = sum(detours[probe, home] for detours, home in zip(probe_detours, homes))
         return np.ceil(needed * MARGIN_STEPS).astype(np.int64)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -466,15 +466,14 @@ def fit_multi_index(
                 linked = probes @ others.T >= threshold
                 linked &= probe_labels[:, None] == part["label"].to_numpy()
                 linked &= probe_nodes[:, None] != part["node"].to_numpy()
-                steps = steps_to_reach(every_probe[:, None], others)[linked]
-                found = pa.table({"probe": np.nonzero(linked)[0], "steps": steps})
-                counted = found.group_by(["probe", "steps"]).aggregate([([], "count_all")])
-                yield from counted.to_batches()
+                probe, other = np.nonzero(linked)
+                steps = steps_to_reach(others, probe, other)
+                yield pa.record_batch({"probe": probe, "steps": steps})
 
     measured = (
-        scoped.mapInArrow(brute_force, "probe long, steps long, count_all long")
+        scoped.mapInArrow(brute_force, "probe long, steps long")
         .groupBy("probe", "steps")
-        .agg(F.sum("count_all"))
+        .count()
         .toArrow()
     )
     probe, steps, links = (column.to_numpy() for column in measured.columns)
@@ -482,7 +481,8 @@ def fit_multi_index(
     noise = random.standard_normal(probes.shape)
     sideways = _unit_length(noise - (noise * probes).sum(axis=1, keepdims=True) * probes)
     invented = threshold * probes + math.sqrt(1 - threshold**2) * sideways
-    needed = math.ceil(np.quantile(steps_to_reach(every_probe, invented), target_recall))
+    each = np.arange(len(probes))
+    needed = math.ceil(np.quantile(steps_to_reach(invented, each, each), target_recall))
     recall = None
     if len(links):
         # Every probe weighs the same, or one huge group would hide the losses of all the others.
@@ -541,9 +541,10 @@ def link_vectors(
         edges = pa.table(_stars(nodes[0][rows], nodes[1][columns]))
         return pa.concat_tables([counts, edges], promote_options="default")
 
+    # Meetings are arranged without the vectors, which are fetched only for the last shuffle.
     located = (
         vectors.withColumn("place", locate("vector"))
-        .select("node", "label", "vector", "copies", "place.*")
+        .select("node", "label", "copies", "place.*")
         .checkpoint()
     )
     at_home = located.withColumns({"cell": F.col("cells")[0], "visiting": F.lit(False)})
@@ -565,7 +566,8 @@ def link_vectors(
         entries.join(meetings, party)
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
         .withColumn("tile", tile)
-        .select("label", "cell", "tile", "visiting", "node", "vector", "copies", "cells")
+        .select("label", "cell", "tile", "visiting", "node", "copies", "cells")
+        .join(vectors.select("node", "vector"), "node")
         .groupBy("label", "cell", "tile")
         .applyInArrow(verify, "node long, n_links long, parent long")
     )
@@ -637,11 +639,14 @@ def group_similar_vectors(
         links = link_vectors(padded, index, threshold, tile_rows).checkpoint()
     edges = links.where(F.col("parent").isNotNull()).select("node", "parent")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = distinct.select("node", "first").join(degrees, "node", "left")
-    groups = distinct.drop("first").join(with_component_first(nodes, edges), "node").checkpoint()
+    # Rows find their node again by 128 bits of hash, so that the vectors are not shuffled for it.
+    key = F.struct(*[F.xxhash64(F.lit(salt), "label", "vector") for salt in (1, 2)]).alias("key")
+    nodes = distinct.select("node", "first", "copies", key).join(degrees, "node", "left")
+    groups = with_component_first(nodes, edges)
 
     component_id = F.coalesce("component_first", "id")
-    return rows.join(groups, ["label", "vector"], "left").select(
+    matched = rows.select("id", key).join(groups, "key", "left")
+    return matched.select(
         F.col("id").alias(id_col),
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component_id.alias("component_id"),
