@@ -263,13 +263,8 @@ def learn_patterns(
     return trusted
 
 
-def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``spans``: the seeds of each text, and the identifiers beside one of ``patterns``.
-
-    A span has ``start`` and an exclusive ``end`` in code points, ``kind``, and ``learned``. Spans
-    are ordered by start, then as in ``KINDS``; seeds of different kinds may overlap. Null and empty
-    texts have none. All rows stay, repeated or not, and a column named ``spans`` is replaced.
-    """
+def _discoveries(documents: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
+    """The spans ``discovered`` beside ``patterns``, by ``text_key``, the SHA-256 of their text."""
     spark = documents.sparkSession
     discoveries_dir = f"{new_work_dir(spark)}/discoveries"
     discovery = F.struct("start", "end", "kind", F.lit(True).alias("learned"))
@@ -281,10 +276,19 @@ def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text"
         .groupBy("text_key", "start", "end")
         .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
         .groupBy("text_key")
-        .agg(F.collect_list(discovery).alias("spans"))
+        .agg(F.collect_list(discovery).alias("discovered"))
         .write.parquet(discoveries_dir)
     )
-    discoveries = spark.read.parquet(discoveries_dir)
+    return spark.read.parquet(discoveries_dir)
+
+
+def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``spans``: the seeds of each text, and the identifiers beside one of ``patterns``.
+
+    A span has ``start`` and an exclusive ``end`` in code points, ``kind``, and ``learned``. Spans
+    are ordered by start, then as in ``KINDS``; seeds of different kinds may overlap. Null and empty
+    texts have none. All rows stay, repeated or not, and a column named ``spans`` is replaced.
+    """
 
     @F.arrow_udf("array<struct<start: long, end: long, kind: string, learned: boolean>>")
     def seeds(texts: pa.Array) -> pa.Array:
@@ -293,6 +297,7 @@ def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text"
         rows = [[(start, end, kind, False) for kind, start, end in spans] for spans in found]
         return pa.array(rows, pa.list_(span))
 
+    discoveries = _discoveries(documents, patterns, text_col)
     text = F.col(text_col)
     seeded = documents.drop("spans").select(
         F.struct("*").alias("row"),
@@ -300,7 +305,7 @@ def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text"
         seeds(F.when(text.rlike(MAY_HOLD_IDENTIFIER), text)).alias("seeds"),
     )
     # The sort is stable, so seeds that start together keep their order.
-    both = F.concat("seeds", F.coalesce("spans", F.array()))
+    both = F.concat("seeds", F.coalesce("discovered", F.array()))
     spans = F.array_sort(both, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
     return seeded.join(discoveries, "text_key", "left").select("row.*", spans.alias("spans"))
 
@@ -313,7 +318,11 @@ def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") ->
     as it is, null texts included.
     """
 
-    def redact_text(text: str, spans: list[Span]) -> str:
+    def redact_text(text: str, discovered: list[dict]) -> str | None:
+        learned = [(span["kind"], span["start"], span["end"]) for span in discovered]
+        spans = sorted(seed_spans(text) + learned, key=lambda span: span[1])
+        if not spans:
+            return None
         while spans:
             parts, position = [], 0
             for kind, start, end in spans:
@@ -324,17 +333,22 @@ def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") ->
             spans = seed_spans(text)
         return text
 
+    # One function finds and replaces the seeds, as a second would double a task's Python workers.
+    # It returns null for a clean text, which thus need not travel back.
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        spans = ([(s["kind"], s["start"], s["end"]) for s in found] for found in lists.to_pylist())
-        return pa.array(map(redact_text, texts.to_pylist(), spans), pa.string())
+    def changed_text(texts: pa.Array, discovered: pa.Array) -> pa.Array:
+        strings = (text.as_py() or "" for text in texts)
+        return pa.array(map(redact_text, strings, discovered.to_pylist()), pa.string())
 
-    rows = documents.select(F.struct("*").alias("original"), F.col(text_col).alias("text"))
-    affected = F.when(F.size("spans") > 0, F.col("text"))
-    new_text = F.coalesce(redacted(affected, "spans"), "text")
+    text = F.col("row")[text_col]
+    changed = changed_text(
+        F.when(text.rlike(MAY_HOLD_IDENTIFIER), text), F.coalesce("discovered", F.array())
+    )
     return (
-        find_spans(rows, patterns)
-        .select(F.col("original").withField(text_col, new_text).alias("row"))
+        documents.select(F.struct("*").alias("row"))
+        .withColumn("text_key", F.unhex(F.sha2(text, 256)))
+        .join(_discoveries(documents, patterns, text_col), "text_key", "left")
+        .select(F.col("row").withField(text_col, F.coalesce(changed, text)).alias("row"))
         .select("row.*")
     )
 

@@ -92,6 +92,22 @@ def test_patterns_discover_identifiers_round_by_round(
     assert set(learned) == {("phone", identifier) for identifier in expected}
 
 
+def test_seeds_and_discoveries_are_redacted_in_one_python_pass(corpus, like_a_cluster, capsys):
+    redacted = jobs.redact(corpus, jobs.learn_patterns(corpus))
+    redacted.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+    assert redacted.columns == corpus.columns
+    texts = {row.doc_id: row.text for row in redacted.collect()}
+    assert len(texts) == corpus.count()
+    assert [texts[doc_id] for doc_id in (0, 15, 25, 26)] == [
+        "w0 ring me on [PHONE] w0",
+        "w15 ring me on [PHONE] w15",
+        "w25 My extension is: [PHONE] w25",
+        "w26 order number 12345678 w26",
+    ]
+
+
 def test_redaction_of_odd_texts(spark):
     filler = prose("east", 30_000, 0) + " " + "7" * 200_000 + " " + "x" * 200_000 + "@ "
     cases = {
