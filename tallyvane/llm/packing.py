@@ -12,7 +12,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,8 @@ from tokenizers import Tokenizer
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 PIECES_PER_BATCH = 2_048
+# Encoding needs many times the memory of its texts, so it takes this many bytes of them at once.
+TEXT_BYTES_PER_BATCH = 2 * 2**20
 # A batch is encoded in steps, whose temporary arrays are small enough to be reused.
 TEXTS_PER_STEP = 128
 WORDS_PER_STEP = 8_192
@@ -163,6 +165,14 @@ def encoder_factory(tokenizer_path: str) -> Callable[[], Encoder]:
     return general_encoder if ranks is None else byte_pair_encoder
 
 
+def _encode_in_slices(encode: Encoder, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Give the encoder about ``TEXT_BYTES_PER_BATCH`` of whole texts at a time."""
+    slices = np.cumsum(pc.binary_length(texts)) // TEXT_BYTES_PER_BATCH
+    starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+    for start, stop in pairwise([*starts, len(texts)]):
+        yield from encode(texts[start:stop])
+
+
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     """Put each piece, longest first, into the fullest bin that still has room for it."""
     bins, gaps = [], []
@@ -282,7 +292,8 @@ def pack_texts(
         # Numbering the repeats of a row sends them to different pools.
         repeats, pieces = Counter(), []
         for batch in batches:
-            for doc_id, tokens in zip(batch["id"].to_pylist(), encode(batch["text"])):
+            encoded = _encode_in_slices(encode, batch["text"])
+            for doc_id, tokens in zip(batch["id"].to_pylist(), encoded):
                 ids = tokens.astype("<u4").tobytes() + end
                 key, size = (doc_id, zlib.crc32(ids)), len(ids) // ID_BYTES
                 repeats[key] += 1
@@ -295,16 +306,20 @@ def pack_texts(
                     yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
                     pieces = []
         yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
+        # The worker outlives the task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in ("id", "piece", "start", "ids")])
-        lengths = pool["length"].to_pylist()
+        # Only row numbers are sorted, so that the token ids are never copied.
+        keys = [(name, "ascending") for name in ("id", "piece", "start", "ids")]
+        rows = pc.sort_indices(pool, keys).to_pylist()
+        lengths = pool["length"].take(rows).to_pylist()
         bins = improve_by_swaps(best_fit(lengths, capacity), lengths, capacity)
         sequence_ids, offsets = [0] * len(pool), [0] * len(pool)
         for sequence_id, pieces in enumerate(bins, start=pool["pool"][0].as_py() << 32):
             offset = 0
             for piece in pieces:
-                sequence_ids[piece], offsets[piece] = sequence_id, offset
+                sequence_ids[rows[piece]], offsets[rows[piece]] = sequence_id, offset
                 offset += lengths[piece]
         placed = pool.drop_columns("pool").append_column("sequence_id", pa.array(sequence_ids))
         placed = placed.append_column("offset", pa.array(offsets))

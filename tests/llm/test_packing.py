@@ -52,6 +52,21 @@ def test_encoder_gives_the_ids_of_the_tokenizers_library(path):
     assert next(encode(pa.array([blank_lines]))).tolist() == expected(blank_lines)
 
 
+def test_slices_of_a_batch_are_small_and_keep_texts_whole(monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_BATCH", 100)
+    encode, sizes = packing.encoder_factory(BYTE_LEVEL)(), []
+
+    def recording(texts):
+        sizes.append(sum(len(text.encode()) for text in texts.to_pylist()[1:]))
+        return encode(texts)
+
+    texts = ["", *(prose("east", words, words) for words in (3, 500, 2, 4, 5, 6, 7)), ""]
+    found = [ids.tolist() for ids in packing._encode_in_slices(recording, pa.array(texts))]
+    assert found == [*map(plain_encoder(BYTE_LEVEL), texts)]
+    assert len(sizes) > 2 and max(sizes) < 100
+    assert not list(packing._encode_in_slices(encode, pa.array([], pa.string())))
+
+
 def test_swaps_empty_a_bin_that_best_fit_needs():
     lengths = [4, 4, 3, 3, 3, 3]
     bins = packing.best_fit(lengths, 10)
