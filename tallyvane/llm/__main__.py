@@ -2,6 +2,7 @@
 
 from tallyvane.__main__ import main
 from tallyvane.llm import (
+    alignment,
     chat,
     classifiers,
     near_duplicates,
@@ -9,9 +10,22 @@ from tallyvane.llm import (
     personal_data,
     sampling,
     search,
+    sentence_pieces,
+    whitening,
 )
 
-JOB_MODULES = [classifiers, near_duplicates, search, personal_data, sampling, packing, chat]
+JOB_MODULES = [
+    classifiers,
+    near_duplicates,
+    search,
+    whitening,
+    personal_data,
+    sampling,
+    packing,
+    chat,
+    sentence_pieces,
+    alignment,
+]
 
 if __name__ == "__main__":
     main(modules=JOB_MODULES)
