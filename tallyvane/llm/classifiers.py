@@ -26,38 +26,47 @@ HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 UNDETERMINED = "und"
 SUBWORD_BITS = 17
 LONGEST_SUBWORD = 4
-EMBEDDING_WIDTH = 16
+# Embeddings have a dimension per language, within these limits.
+NARROWEST_EMBEDDING, WIDEST_EMBEDDING = 16, 64
 CHARACTERS_PER_STEP = 50_000
+# Calibration tries many settings on a table of texts by languages, of at most about this size.
+MAX_CALIBRATION_CELLS = 100_000
 # A subword is a small share of its text, so its embedding needs the larger step.
 EMBEDDING_RATE, OUTPUT_RATE = 30.0, 0.01
 
 NGRAM_BITS = 18
+# A class with fewer distinct texts than this has none to spare for calibration.
+MIN_TEXTS_TO_CALIBRATE = 25
 LONGEST_ECHO, LONGEST_ECHO_RUN = 4, 6
 # A token is a word, a run of punctuation or a line break. Bytes above ASCII count as letters.
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[!-/:-@\[-`{-~]+|\n")
 
 
-def _training_sample(
-    labelled: DataFrame, label_counts: dict, max_rows: int, max_bytes: int, seed: int
-) -> pa.Table:
-    """Collect distinct whole texts, giving every label an equal share of both limits.
+def _training_sample(labelled: DataFrame, rows_each: int, bytes_each: int, seed: int) -> pa.Table:
+    """Collect, for every label, up to ``rows_each`` distinct whole texts of ``bytes_each`` in all.
 
-    ``labelled`` has ``label``, ``text`` and further columns that follow from those two. The draw
-    depends on the text alone, so the sample is the same for any partitioning, and a text with a
-    million copies is one example.
+    ``labelled`` has ``label``, ``text`` and further columns that follow from those two, and the
+    caller has bounded the number of labels. A label takes its texts with the lowest hashes, so the
+    sample is the same for any partitioning and any number of copies. If all its texts are too
+    long, it takes one of the shortest.
     """
-    rows_each, bytes_each = max(1, max_rows // len(label_counts)), max_bytes // len(label_counts)
-    chances = F.map_from_arrays(
-        F.lit(list(label_counts)), F.lit([rows_each / count for count in label_counts.values()])
+    size, text_hash = F.octet_length("text"), F.xxhash64(F.lit(seed), "text")
+    # The chance errs on the high side. It only spares the shuffle texts that cannot be taken.
+    fitting = F.approx_count_distinct(F.when(size <= bytes_each, text_hash))
+    shares = labelled.groupBy("label").agg(
+        ((1.3 * rows_each + 30) / F.greatest(fitting, F.lit(1))).alias("chance"),
+        F.greatest(F.min(size), F.lit(bytes_each)).alias("allowance"),
     )
-    draw = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5
-    in_drawn_order = Window.partitionBy("label").orderBy(draw, "text")
+    is_drawn = (text_hash / 2.0**64 + 0.5 <= F.col("chance")) & (size <= F.col("allowance"))
+    in_drawn_order = Window.partitionBy("label").orderBy(text_hash, "text")
     return (
-        labelled.where((draw <= chances[F.col("label")]) & (F.octet_length("text") <= bytes_each))
+        labelled.join(F.broadcast(shares), "label")
+        .where(is_drawn)
         .distinct()
         .withColumn("position", F.row_number().over(in_drawn_order))
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(in_drawn_order))
-        .where((F.col("position") <= rows_each) & (F.col("bytes") <= bytes_each))
+        .withColumn("bytes", F.sum(size).over(in_drawn_order))
+        .where((F.col("position") <= rows_each) & (F.col("bytes") <= F.col("allowance")))
+        .select(*labelled.columns, "position")
         .toArrow()
         .sort_by([("position", "ascending"), ("label", "ascending")])
     )
@@ -122,39 +131,41 @@ def fit_language_model(
     documents: DataFrame,
     text_col: str = "text",
     language_col: str = "lang",
-    max_rows: int = 4_000,
+    max_rows: int = 20_000,
+    max_rows_each: int = 1_000,
     max_bytes: int = 16 * 2**20,
-    max_languages: int = 256,
     epochs: int = 3,
     seed: int = 0,
 ) -> LanguageModel:
     """Train by stochastic gradient descent on at most ``max_rows`` texts and ``max_bytes``.
 
-    The ``max_languages`` most frequent languages are learned, each from an equal share of the
-    sample. Rows with a null language or without a letter teach nothing, and repeated texts count
-    once. If no row is left, the model knows no language.
+    Every language is learned, however rare, from an equal share of both limits and at most
+    ``max_rows_each`` texts. One whose texts are all longer than its share is learned from its
+    shortest. More languages than ``max_rows`` cannot have a text each, which is an error.
+
+    Rows with a null language or without a letter teach nothing, and repeated texts count once. If
+    no row is left, as in an empty table, the model knows no language.
     """
     labelled = documents.select(F.col(language_col).alias("label"), F.col(text_col).alias("text"))
-    frequent = (
-        labelled.where(F.col("label").isNotNull())
-        .groupBy("label")
-        .count()
-        .orderBy(F.desc("count"), "label")
-        .take(max_languages)
-    )
-    worded = labelled.where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("label").isNotNull())
+    n_languages = labelled.select("label").distinct().count()
+    if n_languages > max_rows:
+        raise ValueError(f"Raise max_rows to learn all {n_languages} languages")
     sample = []
-    if frequent:
-        sample = _training_sample(worded, dict(frequent), max_rows, max_bytes, seed).to_pylist()
+    if n_languages:
+        worded = labelled.where(F.col("text").rlike(r"\p{L}"))
+        rows_each = min(max_rows_each, max_rows // n_languages)
+        sample = _training_sample(worded, rows_each, max_bytes // n_languages, seed).to_pylist()
     languages = sorted({row["label"] for row in sample})
     training = [row for row in sample if row["position"] % FOLDS]
     calibration = [row for row in sample if not row["position"] % FOLDS] or training
+    calibration = calibration[: MAX_CALIBRATION_CELLS // max(len(languages), 1) + 1]
 
     # Embeddings start at zero, so that a subword never seen in training speaks for no language.
     random = np.random.default_rng(seed)
-    embeddings = np.zeros((2**SUBWORD_BITS, EMBEDDING_WIDTH), np.float32)
-    output = random.normal(0, EMBEDDING_WIDTH**-0.5, (EMBEDDING_WIDTH, len(languages)))
-    output = output.astype(np.float32)
+    width = min(max(len(languages), NARROWEST_EMBEDDING), WIDEST_EMBEDDING)
+    embeddings = np.zeros((2**SUBWORD_BITS, width), np.float32)
+    output = random.normal(0, width**-0.5, (width, len(languages))).astype(np.float32)
     if not languages:
         return LanguageModel(languages, embeddings, output)
 
@@ -203,8 +214,9 @@ def predict_languages(
     A text is rejected if its likeliest language has a probability below ``min_score``, as for a
     few ambiguous words or an unknown script. A null text or one without a letter is 'und' with
     score 0, and is rejected. A model that knows no language calls every text 'und', but has no
-    ground to reject those with letters. Ties go to the language that sorts first. All rows stay,
-    repeated or not, and input columns with one of the three names are replaced.
+    ground to reject those with letters. Ties go to the language that sorts first. Long texts are
+    read to their end. All rows stay, repeated or not, input columns with one of the three names
+    are replaced, and no rows give no rows.
     """
 
     @F.arrow_udf("language string, score double")
@@ -340,12 +352,14 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn to tell documents labelled 1 from those labelled 0.
 
-    At most ``max_labels`` labels are drawn and broadcast, so the corpus is never shuffled. Spark
-    counts the n-grams of those documents for the log-count ratios. The solver then sees at most
-    ``max_rows`` of their texts, with ``max_bytes`` in all.
+    A text counts once per label, however many documents hold it. At most ``max_labels`` of them
+    are drawn, half for each class, and their ids are broadcast, so no text is shuffled. Spark
+    counts their n-grams for the log-count ratios. The solver then sees at most ``max_rows`` of
+    them, with ``max_bytes`` in all, or a class's shortest if none is within its half.
 
     Labels other than 0 and 1, null ids and ids with conflicting labels are ignored. A null text
-    is an empty one. Without labels every score is 0.5, and with one class it leans to that class.
+    is an empty one. Without labels or documents every score is 0.5, and with one class it leans
+    to that class.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     agreed = (
@@ -356,20 +370,33 @@ def fit_quality_model(
         .where(F.col("label") == F.col("highest"))
         .select("id", "label")
     )
-    draw = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
-    chance = max_labels / max(agreed.count(), 1)
-    drawn = agreed.where(draw <= chance).orderBy(draw, "id").limit(max_labels).checkpoint()
-    label_counts = dict(drawn.groupBy("label").count().collect())
+    text = F.coalesce(text_col, F.lit(""))
+    texts = documents.select(
+        F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.lit(seed), text).alias("draw")
+    )
+    distinct = (
+        texts.select("id", "draw")
+        .join(agreed, "id")
+        .groupBy("label", "draw")
+        .agg(F.min("id").alias("id"))
+        .checkpoint()
+    )
+    label_counts = dict(distinct.groupBy("label").count().collect())
     if not label_counts:
         return QualityModel(np.zeros(2**NGRAM_BITS), np.zeros(2**NGRAM_BITS), 0.0, 0.0)
 
-    # Folds follow the text, so that no copy of a calibration text is learned from.
-    text = F.coalesce(text_col, F.lit(""))
-    labelled = (
-        documents.select(F.col(id_col).alias("id"), text.alias("text"))
-        .join(F.broadcast(drawn), "id")
-        .select("label", "text", (F.crc32("text") % FOLDS == 0).alias("calibrates"))
-    )
+    def drawn_texts(label: int) -> DataFrame:
+        count, share = label_counts.get(label, 0), max_labels // 2
+        drawn = distinct.where(F.col("label") == label)
+        if count > share:
+            drawn = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= (share + 30) / count)
+            drawn = drawn.orderBy("draw").limit(share)
+        # Folds follow the text, so that no copy of a calibration text is learned from.
+        can_spare = F.lit(min(count, share) >= MIN_TEXTS_TO_CALIBRATE)
+        return drawn.withColumn("calibrates", can_spare & (F.col("draw") % FOLDS == 0))
+
+    drawn = drawn_texts(0).union(drawn_texts(1))
+    labelled = texts.join(F.broadcast(drawn), ["id", "draw"]).select("label", "text", "calibrates")
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 2**NGRAM_BITS), np.int64)
@@ -394,7 +421,7 @@ def fit_quality_model(
     ratios = np.log(good_rates / bad_rates).astype(np.float32)
 
     training, calibration = [], []
-    sample = _training_sample(labelled, label_counts, max_rows, max_bytes, seed)
+    sample = _training_sample(labelled, max(1, max_rows // 2), max_bytes // 2, seed + 1)
     for label, text, calibrates in zip(sample["label"], sample["text"], sample["calibrates"]):
         buckets = _ngrams(text.as_py())
         example = buckets, _scaled_indicators(buckets, ratios), 2 * label.as_py() - 1
@@ -414,8 +441,9 @@ def predict_quality(
 ) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` up.
 
-    Null and empty texts have no n-grams and share one score. All rows stay, equal texts score
-    alike, and input columns with either name are replaced.
+    Null and empty texts have no n-grams and share one score. Long texts are read to their end. All
+    rows stay, equal texts score alike, input columns with either name are replaced, and no rows
+    give no rows.
     """
 
     @F.arrow_udf("double")

@@ -1,9 +1,11 @@
+import random
 import zlib
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyvane.llm import classifiers as jobs
 from tests.llm.support import SYLLABLES, prose, with_clashing_columns
@@ -72,11 +74,95 @@ def test_steps_of_a_long_text_lose_no_subword(monkeypatch):
 def test_sample_keeps_both_bounds(spark):
     rows = [(i % 2, prose("north", 10 if i % 2 else 200, i)) for i in range(400)]
     labelled = spark.createDataFrame(rows, "label int, text string")
-    sample = jobs._training_sample(labelled, {0: 200, 1: 200}, 60, 20_000, 0).to_pandas()
+    sample = jobs._training_sample(labelled, 30, 10_000, 0).to_pandas()
     texts = sample.groupby("label").text
     assert texts.size().between(5, 30).all() and (texts.sum().str.len() <= 10_000).all()
 
 
+def test_sample_is_the_lowest_hashes_of_every_label_whatever_the_copies(spark):
+    rows = [(0, f"text {i}") for i in range(900)] + [(1, "too long " * n) for n in (500, 400)]
+    distinct = spark.createDataFrame(rows, "label int, text string")
+    hashed = distinct.where("label = 0").orderBy(F.xxhash64(F.lit(3), "text"))
+    expected = {row.text for row in hashed.take(7)} | {"too long " * 400}
+    copied = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy")
+    for labelled in (distinct, copied):
+        assert set(jobs._training_sample(labelled, 7, 1_000, 3)["text"].to_pylist()) == expected
+
+
+def test_all_of_300_languages_are_learned(spark):
+    def made_up(language: int, seed: int) -> str:
+        own, draw = random.Random(language), random.Random(f"{language} {seed}")
+        syllables = ["".join(own.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(30))
+
+    rows = [(i, made_up(language, i), f"l{language}") for language in range(300) for i in range(22)]
+    documents = spark.createDataFrame(rows, LABELLED_SCHEMA)
+    model = jobs.fit_language_model(documents.where("doc_id < 20"))
+    found = jobs.predict_languages(documents.where("doc_id >= 20"), model).toPandas()
+    assert len(model.languages) == 300
+    assert (found.lang_pred == found.lang).mean() >= 0.99 and found.rejected.mean() <= 0.01
+    with pytest.raises(ValueError, match="300 languages"):
+        jobs.fit_language_model(documents, max_rows=299)
+
+
+def with_copies(spark, texts: list[str], copies: int, first_id: int):
+    ids = spark.range(first_id, first_id + copies * len(texts))
+    return ids.select(ids.id.alias("doc_id"), F.lit(texts)[ids.id % len(texts)].alias("text"))
+
+
+def test_a_language_of_much_copied_texts_is_learned(spark):
+    rows = [(i, prose(language, 40, i), language) for i in range(60) for language in SYLLABLES]
+    others = spark.createDataFrame([row for row in rows if row[2] != "east"], LABELLED_SCHEMA)
+    copies = with_copies(spark, [prose("east", 40, i) for i in range(10)], 50_000, 100)
+    model = jobs.fit_language_model(others.union(copies.withColumn("lang", F.lit("east"))))
+    found = jobs.predict_languages(copies.limit(10), model).select("lang_pred", "rejected")
+    assert found.collect() == [("east", False)] * 10
+
+
+def test_a_class_of_much_copied_texts_is_learned(spark):
+    # The copied texts are deliberately corrupted with exclamation marks.
+    bad = [prose("north", 60, i).replace(" ", "!! ") for i in range(5)]
+    good = [prose("north", 60, 10 + i) for i in range(300)]
+    documents = with_copies(spark, good, 1, 0).union(with_copies(spark, bad, 40_000, 300))
+    labels = documents.select("doc_id", (documents.doc_id < 300).cast("int").alias("quality"))
+    model = jobs.fit_quality_model(documents, labels, max_labels=1_000)
+    found = jobs.predict_quality(documents.where("doc_id < 305"), model).orderBy("doc_id")
+    assert [row.predicted for row in found.collect()] == [1] * 300 + [0] * 5
+
+
+def test_language_scores_equal_a_plain_softmax_and_ties_go_to_the_first(spark, language_model):
+    def bucket(part: str) -> int:
+        value = 0
+        for character in part:
+            value = (value + ord(character)) * int(jobs.HASH_MULTIPLIER) % 2**32
+        return value >> (32 - jobs.SUBWORD_BITS)
+
+    text, model = "skol mari кора", language_model
+    words = [f" {word} " for word in text.split()]
+    parts = [w[i : i + n] for w in words for n in (2, 3, 4) for i in range(len(w) - n + 1)]
+    average = np.mean([model.embeddings[bucket(part)] for part in parts], axis=0)
+    trust = model.sharpness * len(parts) / (len(parts) + model.half_length)
+    raised = np.exp(trust * average @ model.output)
+
+    frame = spark.createDataFrame([(text,)], "text string")
+    found = jobs.predict_languages(frame, model).first()
+    assert found.score == pytest.approx(raised.max() / raised.sum(), rel=1e-4)
+    undecided = jobs.LanguageModel(["a", "b"], model.embeddings, model.output[:, :2] * 0, 1, 1)
+    assert jobs.predict_languages(frame, undecided).first()[1:] == ("a", 0.5, True)
+
+
+def test_log_count_ratios_equal_plain_counts_of_distinct_texts(spark):
+    texts = [prose(language, 8, i) for i in range(6) for language in ("north", "south")]
+    documents = with_copies(spark, texts, 3, 0)
+    labels = documents.select("doc_id", (documents.doc_id % 2).cast("int").alias("quality"))
+    counts = np.zeros((2, 2**jobs.NGRAM_BITS))
+    for place, text in enumerate(texts):
+        counts[place % 2, jobs._ngrams(text)] += 1
+    sizes = counts.sum(axis=1) + 1
+    bad, good = (counts[label] / sizes[label] + 1 / sizes.min() for label in (0, 1))
+    assert np.allclose(jobs.fit_quality_model(documents, labels).ratios, np.log(good / bad))
+
+
 def test_models_without_anything_to_learn_from(spark):
     nothing = spark.createDataFrame([], LABELLED_SCHEMA)
     documents = spark.createDataFrame([(1, "words", None), (2, None, None)], LABELLED_SCHEMA)
