@@ -34,6 +34,9 @@ LEAF_STEP = 2.0**-36
 # Rules are evaluated for so many rows at a time that rules times rows stay below this.
 CELLS_PER_STEP = 2**20
 
+# A model travels with its tasks, so a table with more distinct trees than this is refused.
+MAX_TREES = 1_000_000
+
 
 class Condition(NamedTuple):
     """A feature compared with a category (text) or with a threshold (a number)."""
@@ -50,6 +53,13 @@ class Split(NamedTuple):
     if_true: "Split | float"
 
 
+class SymmetricTree(NamedTuple):
+    """A tree with one condition per level. Bit i of a leaf's number is the outcome of the i-th."""
+
+    conditions: list[Condition]
+    leaves: list[float]
+
+
 # The outcomes that a rule asks for.
 Premise = frozenset[tuple[Condition, bool]]
 
@@ -60,6 +70,28 @@ def symmetric_tree(first: Condition, second: Condition, leaves: Sequence[float])
     return Split(first, Split(second, neither, only_second), Split(second, only_first, both))
 
 
+def read_symmetric_trees(ranker_trees: DataFrame, arm: str) -> list[SymmetricTree]:
+    """Load the trees that the table ``ranker_trees`` holds for an experiment arm.
+
+    Spark first adds up the trees that test the same pair of conditions.
+    """
+    if arm not in ("control", "test"):
+        raise ValueError(f"Unknown arm {arm!r}")
+    tests = [f"{part}_{n}" for n in (1, 2) for part in ("feature", "category", "threshold")]
+    sums = [F.sum(F.rint(F.col("leaves")[leaf] / LEAF_STEP)) * LEAF_STEP for leaf in range(4)]
+    pairs = ranker_trees.where(F.col("arm") == arm).groupBy(*tests).agg(*sums).take(MAX_TREES + 1)
+    if len(pairs) > MAX_TREES:
+        raise ValueError(f"The {arm} model has more than {MAX_TREES} distinct trees")
+
+    def condition(feature: str, category: str, threshold: float) -> Condition:
+        return Condition(feature, category if feature in CATEGORY_FEATURES else threshold)
+
+    return [
+        SymmetricTree([condition(*row[:3]), condition(*row[3:6])], list(row[6:]))
+        for row in sorted(pairs)
+    ]
+
+
 def _rules(tree: Split | float) -> Counter[Premise]:
     """A tree is its false branch, plus the difference of its branches where the condition holds.
 
@@ -136,24 +168,9 @@ class TreeEnsemble:
 
     @classmethod
     def deployed(cls, ranker_trees: DataFrame, arm: str) -> "TreeEnsemble":
-        """Load the model that the table ``ranker_trees`` holds for an experiment arm.
-
-        Spark first adds up the trees that test the same pair of conditions.
-        """
-        if arm not in ("control", "test"):
-            raise ValueError(f"Unknown arm {arm!r}")
-        tests = [f"{part}_{n}" for n in (1, 2) for part in ("feature", "category", "threshold")]
-        sums = [F.sum(F.rint(F.col("leaves")[leaf] / LEAF_STEP)) * LEAF_STEP for leaf in range(4)]
-        pairs = ranker_trees.where(F.col("arm") == arm).groupBy(*tests).agg(*sums)
-
-        def condition(feature: str, category: str, threshold: float) -> Condition:
-            return Condition(feature, category if feature in CATEGORY_FEATURES else threshold)
-
-        trees = (
-            symmetric_tree(condition(*row[:3]), condition(*row[3:6]), row[6:])
-            for row in sorted(pairs.collect())
-        )
-        return cls(trees, VIEWER_FEATURES)
+        """Load the model that the table ``ranker_trees`` holds for an experiment arm."""
+        trees = read_symmetric_trees(ranker_trees, arm)
+        return cls((symmetric_tree(*tests, leaves) for tests, leaves in trees), VIEWER_FEATURES)
 
     def check_features(self, available: Collection[str]) -> None:
         """Fail, naming them all, if the model uses features that are not available."""

@@ -33,21 +33,32 @@ LOG_ODDS_STEP = 1 / 1024
 # Scoring logged views
 
 
-def score_views(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score every view with both deployed models. Unknown users and posts have missing features.
+def posts_with_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every post with the features that either deployed model may read."""
+    return posts_with_tfidf(spark, input_dir).join(
+        posts_with_embeddings(spark, input_dir).drop("topic"), "post_id"
+    )
 
-    A rule of these models concerns at most two of the time, the user and the post. Each of the
-    three is evaluated once, in its own table, into the conditions that it meets and its effects
-    on those of the others. A view then only looks up and adds a few numbers, inside the JVM.
-    """
+
+def score_views(spark: SparkSession, input_dir: str, trees_path: str | None = None) -> DataFrame:
+    """Score every view with both deployed models, or with those saved at ``trees_path``."""
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
-    trees = spark.read.parquet(f"{input_dir}/ranker_trees.parquet")
+    trees = spark.read.parquet(trees_path or f"{input_dir}/ranker_trees.parquet")
     check_inputs(feed_events=events, ranker_trees=trees)
+    return score_with_trees(events, users, posts_with_features(spark, input_dir), trees)
 
-    posts = posts_with_tfidf(spark, input_dir).join(
-        posts_with_embeddings(spark, input_dir).drop("topic"), "post_id"
-    )
+
+def score_with_trees(
+    events: DataFrame, users: DataFrame, posts: DataFrame, trees: DataFrame
+) -> DataFrame:
+    """Give every view both arms' like probability. Unknown users and posts have missing features.
+
+    A rule of these models concerns at most two of the time, the user and the post. Each of the
+    three is evaluated once, in its own table, into the conditions that it meets and its effects
+    on those of the others. A view then only looks up and adds a few numbers, inside the JVM.
+    """
+    spark = events.sparkSession
     models = {arm: TreeEnsemble.deployed(trees, arm) for arm in ARMS}
     for model in models.values():
         model.check_features([*posts.columns, *users.columns, "hour", "month"])
