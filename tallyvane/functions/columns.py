@@ -25,6 +25,12 @@ def clock_hour(moment: Column | str) -> Column:
     return F.unix_date(F.to_date(moment)) * 24 + F.hour(moment)
 
 
+def clock_microsecond(moment: Column | str) -> Column:
+    """The number of microseconds from 1970 to a time without a zone, likewise."""
+    minutes = clock_hour(moment).cast("long") * 60 + F.minute(moment)
+    return minutes * 60_000_000 + (F.date_part(F.lit("second"), moment) * 1_000_000).cast("long")
+
+
 def experiment_bucket(user_id: Column, salt: str) -> Column:
     """The MD5 digest of the id followed by the salt, as a 128-bit number, modulo 100.
 

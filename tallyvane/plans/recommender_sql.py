@@ -350,6 +350,29 @@ SELECT ts, user_id, post_id, target, split,
 FROM (SELECT *, CASE WHEN split = 'train' THEN target END AS known FROM ({LABELLED_VIEWS}))
 """
 
+# A train row counts the train rows with a smaller draw, and a test row, which sorts last, all.
+ORDERED_STATISTIC = """
+(coalesce(sum(known) OVER earlier_{0}, 0) + 0.5::DOUBLE) / (count(known) OVER earlier_{0} + 1)
+    AS {0}_statistic"""
+
+EARLIER_ROWS = """
+earlier_{0} AS (
+    PARTITION BY {0} ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)"""
+
+ORDERED_TARGET_STATISTICS = f"""
+SELECT ts, user_id, post_id, target, split, {", ".join(map(ORDERED_STATISTIC.format, CATEGORIES))}
+FROM (
+    SELECT *, CASE WHEN split = 'train' THEN target END AS known,
+           dense_rank() OVER (
+               ORDER BY split = 'test',
+                        md5(concat_ws('|', 12345612, user_id, post_id, epoch_us(ts)))
+           ) AS place
+    FROM ({LABELLED_VIEWS})
+)
+WINDOW {", ".join(map(EARLIER_ROWS.format, CATEGORIES))}
+"""
+
 # Experiments
 
 # The digest is reduced one hexadecimal digit at a time.

@@ -41,6 +41,8 @@ SMOOTHING_VIEWS = 10
 
 # The like rates of a feature are broadcast up to this size, and joined by a shuffle beyond it.
 MAX_BROADCAST_BYTES = 16 * 2**20
+# A row of the rates takes about this much in a join's hash table, besides its text.
+RATE_ROW_BYTES = 64
 
 TRAINING_VIEW_CAP = 9_000_000
 LOTS = 2**16
@@ -112,10 +114,9 @@ class CategoryEncoder:
             .agg(F.sum("view_count").alias("views"), F.sum("positive_count").alias("positives"))
             .checkpoint()
         )
-        # A row of the rates takes about 64 bytes in a join's hash table, besides its text.
         summaries = counts.groupBy("feature").agg(
             F.count("value").alias("values"),
-            F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + 64).alias("bytes"),
+            F.sum(F.zeroifnull(F.octet_length("value")) + RATE_ROW_BYTES).alias("bytes"),
             (F.sum("positives") / F.sum("views")).alias("prior"),
         )
         values, sizes, prior = dict.fromkeys(features, 0), dict.fromkeys(features, 0), None
@@ -135,6 +136,15 @@ class CategoryEncoder:
         rate_bytes = {name: sizes[name] for name in features if name not in one_hot}
         return cls(levels, rates, rate_bytes, prior)
 
+    @classmethod
+    def from_rates(
+        cls, rates: DataFrame, features: Sequence[str], prior: float
+    ) -> "CategoryEncoder":
+        """Encode all features by a given ``rate`` per ``feature`` and ``value``, or ``prior``."""
+        size = F.sum(F.zeroifnull(F.octet_length("value")) + RATE_ROW_BYTES)
+        sizes = dict(rates.groupBy("feature").agg(size).collect())
+        return cls({}, rates, {name: sizes.get(name, 0) for name in features}, prior)
+
     def transform(self, frame: DataFrame) -> DataFrame:
         """Encode those features that ``frame`` has.
 
