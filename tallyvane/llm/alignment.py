@@ -12,6 +12,8 @@ coarse cuts. Tokens that share a character are placed within it by their decoded
 import hashlib
 import json
 import os
+import re
+import string
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -30,19 +32,21 @@ from tallyvane.llm.words import (
     TEXT_BYTES_PER_SLICE,
     WordMemo,
     byte_level_alphabet,
-    join_words,
     slices_of_size,
     split_words,
 )
 from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-# The tokens of both sides, and for each group how many of them and how many bytes it has.
+# The tokens of both sides, and for each group how many of them and how many bytes it has. Each is
+# a binary value of little-endian 32-bit numbers, which Spark moves far faster than an array.
+NUMBER = np.dtype("<u4")
 GROUP_COLUMNS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 ALIGNMENT_COLUMNS = [*GROUP_COLUMNS, "byte_sizes"]
 
 # Words that tokenize alike whatever their neighbours are go to the libraries this many at a time.
 WORDS_PER_CALL = 512
-JOINABLE_WORD = r"(?s)^ [^\s\v\x85\pZ](.*[^ ])?$"
+# B puts a space before any text, so a word that has none of its own is tokenized after this one.
+LEADING_WORD = " a"
 TOKENS_PER_STEP = 2**18
 
 # A link is packed into one number, with this many bits for each id.
@@ -72,11 +76,23 @@ def _token_ends(spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _concatenate(runs: list[RunColumns]) -> RunColumns:
     """Put the columns of several runs of words end to end."""
-    nothing = [(np.zeros(0, np.int32),) * 2] * len(ALIGNMENT_COLUMNS)
-    return [
-        tuple(np.concatenate(parts, dtype=np.int32) for parts in zip(*column))
-        for column in zip(nothing, *runs)
-    ]
+    nothing = [(np.zeros(0, int),) * 2] * len(ALIGNMENT_COLUMNS)
+    return [tuple(map(np.concatenate, zip(*column))) for column in zip(nothing, *runs)]
+
+
+def _to_binary(numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One binary value for each of ``counts``, with that many of the numbers."""
+    offsets = np.append(0, counts.cumsum() * NUMBER.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers.astype(NUMBER, copy=False))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def _from_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``_to_binary``, without a copy."""
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset :][: len(values) + 1]
+    numbers = np.frombuffer(content[bounds[0] : bounds[-1]], NUMBER)
+    return numbers, np.diff(bounds) // NUMBER.itemsize
 
 
 class Aligner:
@@ -103,24 +119,31 @@ class Aligner:
             a_bytes[token["id"]] = token["content"].encode()
         self.token_bytes = a_bytes, np.array(self.b.surfaces, object)
         self.token_lengths = [np.array(list(map(len, side))) for side in self.token_bytes]
-        self.keeps_words_apart = (
-            self.b.keeps_words_apart
-            and splitter.get("use_regex", True)
-            and not settings.get("normalizer")
-            and all(token["special"] for token in added)
-        )
+
+        # A's splitter cuts before a space or line break that starts a word, and between a letter
+        # and punctuation. Such a cut is used if no piece of B ever reaches across it.
+        self.can_cut, marks = np.zeros((256, 256), bool), ""
+        is_plain = splitter.get("use_regex", True) and not settings.get("normalizer")
+        if is_plain and all(token["special"] for token in added):
+            no_space, letters = np.arange(256) != ord(" "), list(string.ascii_letters.encode())
+            for mark in f" \n{string.punctuation}":
+                before = no_space if mark.isspace() else letters
+                self.can_cut[before, ord(mark)] = self.b.can_cut[before, ord(mark)].all()
+            marks = "".join(mark for mark in " \n" if self.can_cut[ord("a"), ord(mark)])
+        self.joinable = re.compile(rf"(?s)[{marks}]\S(.*[^ ])?" if marks else "(?!)")
 
     def _align_run(self, words: list[str]) -> RunColumns:
         """Align joined words. One that either tokenizer does not reproduce has no values."""
-        text = "".join(words)
+        lead = "" if words[0].startswith(" ") else LEADING_WORD
+        text = "".join([lead, *words])
         content = text.encode()
         first = self.a.encode(text, add_special_tokens=False)
         second = self.b.processor.encode(content[1:], return_type="offset_mapping")
-        ids = np.array(first.ids, np.int32), np.array(second["ids"], np.int32)
+        ids = np.array(first.ids, int), np.array(second["ids"], int)
         if any(b"".join(of[side].tolist()) != content for of, side in zip(self.token_bytes, ids)):
             if len(words) > 1:
                 return _concatenate([self._align_run([word]) for word in words])
-            return [(np.zeros(0, np.int32), np.zeros(1, np.int32))] * len(ALIGNMENT_COLUMNS)
+            return [(np.zeros(0, int), np.zeros(1, int))] * len(ALIGNMENT_COLUMNS)
 
         a_spans, b_spans = (
             np.fromiter(chain.from_iterable(offsets), np.int64).reshape(-1, 2)
@@ -135,77 +158,85 @@ class Aligner:
         b_ends = _token_ends(b_spans, self.token_lengths[1][ids[1]])
 
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        word_ends = character_starts[np.cumsum(list(map(len, words)))]
+        word_ends = character_starts[np.cumsum([len(lead), *map(len, words)])]
 
         def per(bounds: np.ndarray, ends: np.ndarray) -> np.ndarray:
             return np.diff(np.searchsorted(ends, bounds, "right"), prepend=0)
 
         groups = per(word_ends, cuts)
-        return [
+        columns = [
             (ids[0], per(word_ends, a_ends)),
             (ids[1], per(word_ends, b_ends)),
             (per(cuts, a_ends), groups),
             (per(cuts, b_ends), groups),
             (np.diff(cuts, prepend=0), groups),
         ]
+        return [(values[counts[0] :], counts[1:]) for values, counts in columns]
 
     def align_words(self, words: list[str]) -> pa.StructArray:
-        """The ``ALIGNMENT_COLUMNS`` of each word. All begin with a space."""
-        joins = pc.match_substring_regex(pa.array(words, pa.large_string()), JOINABLE_WORD)
-        joins = np.asarray(joins, bool) & self.keeps_words_apart
+        """The ``ALIGNMENT_COLUMNS`` of each word."""
+        joins = np.array([self.joinable.fullmatch(word) is not None for word in words], bool)
         joined, alone = np.flatnonzero(joins), np.flatnonzero(~joins)
         runs = np.split(joined, range(WORDS_PER_CALL, len(joined), WORDS_PER_CALL))
         runs = [run for run in (*runs, *alone[:, None]) if len(run)]
         columns = _concatenate([self._align_run([words[i] for i in run.tolist()]) for run in runs])
-        lists = [
-            pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), values)
-            for values, sizes in columns
-        ]
+        aligned = [_to_binary(*column) for column in columns]
         in_order = np.concatenate([joined, alone]).argsort()
-        return pa.StructArray.from_arrays(lists, ALIGNMENT_COLUMNS).take(in_order)
+        return pa.StructArray.from_arrays(aligned, ALIGNMENT_COLUMNS).take(in_order)
 
-    def align(self, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        """The ``ALIGNMENT_COLUMNS`` of batches of texts, each empty or beginning with a space."""
+    def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ``text``, which is empty or begins with a space, by the ``ALIGNMENT_COLUMNS``."""
         align_words = WordMemo(self.align_words)
-        for texts in batches:
-            parts = [self.align_words([])]
-            for part in slices_of_size(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_SLICE):
-                words, first_words = split_words(texts[part], self.keeps_words_apart)
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            for part in slices_of_size(sizes, TEXT_BYTES_PER_SLICE):
+                words, first_words = split_words(batch["text"][part], self.can_cut)
                 aligned = align_words(words)
-                failures = np.append(0, pc.list_value_length(aligned.field(0)).to_numpy() == 0)
+                failures = np.append(0, _from_binary(aligned.field(0))[1] == 0)
                 is_whole = np.diff(failures.cumsum()[first_words]) == 0
                 if not is_whole.all():
                     aligned = aligned.filter(np.repeat(is_whole, np.diff(first_words)))
                     first_words = np.append(0, (np.diff(first_words) * is_whole).cumsum())
-                lists = [join_words(column, first_words) for column in aligned.flatten()]
-                parts.append(pa.StructArray.from_arrays(lists, ALIGNMENT_COLUMNS))
-            yield pa.concat_arrays(parts)
+
+                rows = batch[part].drop_columns("text")
+                for name in ALIGNMENT_COLUMNS:
+                    numbers, per_word = _from_binary(aligned.field(name))
+                    per_text = np.diff(np.append(0, per_word.cumsum())[first_words])
+                    rows = rows.append_column(name, _to_binary(numbers, per_text))
+                yield rows
 
 
 def align_tokens(
-    documents: DataFrame, byte_level_path: str, piece_model_path: str, text_col: str = "text"
+    documents: DataFrame,
+    byte_level_path: str,
+    piece_model_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Tokenize a space and the whole text with both tokenizers, and group the tokens.
 
-    Adds ``a_ids`` and ``b_ids`` and, with an entry per group in order, ``a_sizes``, ``b_sizes``
-    and ``byte_sizes``: how many tokens of each side and how many bytes it spans. Names of special
-    tokens inside a text are ordinary text. All five are empty for a null or empty text, and for
-    one that either side's tokens do not spell exactly, such as a text that holds U+2581. Long
-    texts are aligned to their end. All rows stay, repeated or not, input columns of those names
-    are replaced, and no rows give no rows. Executors need no copy of the two files.
+    Returns one row per input row: its id, ``a_ids`` and ``b_ids`` and, with an entry per group in
+    order, ``a_sizes``, ``b_sizes`` and ``byte_sizes``: how many tokens of each side and how many
+    bytes it spans. All five hold little-endian unsigned 32-bit numbers. They are empty for a null
+    or empty text, and for one that either side's tokens do not spell exactly, such as a text that
+    holds U+2581. Names of special tokens inside a text are ordinary text.
+
+    Long texts are aligned to their end. Null ids and repeated rows stay, other columns are
+    ignored, and no rows give no rows. Executors need no copy of the two files.
     """
     files = Path(byte_level_path).read_text(encoding="utf-8"), Path(piece_model_path).read_bytes()
     Aligner(*files)
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in ALIGNMENT_COLUMNS))
-    def alignment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from Aligner(*files).align(batches)
         # The worker outlives the task, and Arrow would keep what it has freed.
         pa.default_memory_pool().release_unused()
 
     text = F.col(text_col)
-    aligned = alignment(F.when(text != "", F.concat(F.lit(" "), text)).otherwise(""))
-    return documents.withColumns({name: aligned[name] for name in ALIGNMENT_COLUMNS})
+    spaced = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
+    texts = documents.select(F.col(id_col).alias("id"), spaced.alias("text"))
+    schema = texts.withColumns(dict.fromkeys(ALIGNMENT_COLUMNS, F.lit(b""))).drop("text").schema
+    return texts.mapInArrow(align, schema).withColumnRenamed("id", id_col)
 
 
 # Links
@@ -222,10 +253,10 @@ class Groups(NamedTuple):
 
     @classmethod
     def in_steps(cls, *columns: pa.Array) -> Iterator["Groups"]:
-        tokens = pc.list_value_length(columns[0]).to_numpy()
+        _, tokens = _from_binary(columns[0])
         for part in slices_of_size(tokens + 1, TOKENS_PER_STEP):
-            flat = (column[part].flatten().to_numpy().astype(np.int64) for column in columns)
-            yield cls(*flat, pc.list_value_length(columns[-1][part]).to_numpy())
+            numbers, counts = zip(*(_from_binary(column[part]) for column in columns))
+            yield cls(*(column.astype(np.int64) for column in numbers), counts[-1])
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each distinct link of each group: its document, its packed ids and its number.
@@ -374,8 +405,12 @@ def align_tokenizers(
 
     aligned = align_tokens(documents, byte_level_path, piece_model_path)
     aligned = aligned.select("doc_id", *GROUP_COLUMNS)
-    # Small row groups bound the memory in which a reader unpacks the lists.
-    layout = {"compression": "zstd", "parquet.block.size": 8 * 2**20}
+    # Small row groups bound the memory in which readers and writers hold the unpacked numbers.
+    layout = {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": 1,
+        "parquet.block.size": 4 * 2**20,
+    }
     aligned.write.mode("overwrite").options(**layout).parquet(f"{output_dir}/token_groups")
     aligned = spark.read.parquet(f"{output_dir}/token_groups")
     count_links(aligned).write.mode("overwrite").parquet(f"{output_dir}/link_counts")
@@ -387,9 +422,10 @@ def align_tokenizers(
 
     return score_links(aligned, spark.read.parquet(f"{output_dir}/link_counts")).select(
         "doc_id",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
-        F.size("a_sizes").cast("long").alias("n_groups"),
+        *[
+            (F.octet_length(column) / NUMBER.itemsize).cast("long").alias(name)
+            for column, name in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_sizes", "n_groups"))
+        ],
         "n_links",
         "n_best",
         "count_sum",

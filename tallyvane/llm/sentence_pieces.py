@@ -43,7 +43,8 @@ class PieceModel:
     """The vocabulary of a serialised SentencePiece model, with real spaces in its pieces.
 
     ``ids`` has the pieces that texts are made of, and ``surfaces`` the bytes that each id stands
-    for. ``byte_ids`` spell out unknown characters, if the model falls back on bytes.
+    for. ``byte_ids`` spell out unknown characters, if the model falls back on bytes. ``can_cut``
+    tells for two neighbouring bytes that a character begins between them and no piece spans them.
     """
 
     def __init__(self, model: bytes):
@@ -59,7 +60,13 @@ class PieceModel:
                 piece = piece.replace(SPACE_SYMBOL, " ")
                 self.surfaces.append(piece.encode())
                 self.ids[piece] = piece_id
-        self.keeps_words_apart = not any(" " in piece.lstrip(" ") for piece in self.ids)
+
+        spanned = {pair for piece in self.ids for pair in pairwise(piece.encode())}
+        self.can_cut = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+        self.can_cut[tuple(zip(*spanned))] = False
+        # Without byte pieces, a whole run of unknown characters is one piece.
+        if not self.byte_ids:
+            self.can_cut[:, np.arange(256) != ord(" ")] = False
 
 
 class PrefixTableEncoder:
@@ -144,7 +151,7 @@ class PrefixTableEncoder:
         for part in slices_of_size(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_SLICE):
             normalised = map(self.model.processor.normalize, texts[part].to_pylist())
             spaced = pa.array([text.replace(SPACE_SYMBOL, " ") for text in normalised], pa.string())
-            words, first_words = split_words(spaced, self.model.keeps_words_apart)
+            words, first_words = split_words(spaced, self.model.can_cut)
             encoded.append(join_words(self.encode_words(words), first_words))
         return pa.concat_arrays(encoded)
 

@@ -35,12 +35,12 @@ def slices_of_size(sizes: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
-def split_words(texts: pa.Array, at_spaces: bool = True) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows no space and that no white space follows.
+def split_words(texts: pa.Array, can_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts between any two bytes x and y for which ``can_cut[x, y]`` holds.
 
-    Returns the words, which share the texts' memory, and the number of each text's first word
-    followed by the number of words. An empty text has none. Without ``at_spaces``, every other
-    text is one word.
+    Of a run of white space, only the last character is cut off the word before. Returns the
+    words, which share the texts' memory, and the number of each text's first word followed by the
+    number of words. An empty text has none.
     """
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
@@ -49,11 +49,11 @@ def split_words(texts: pa.Array, at_spaces: bool = True) -> tuple[pa.Array, np.n
     data = np.frombuffer(content, np.uint8)
 
     is_cut = np.zeros(len(data) + 1, bool)
-    if at_spaces:
-        is_space, is_solid = data == ord(" "), ~np.isin(np.arange(256), list(WHITE_SPACE_STARTS))
-        is_cut[1:-2] = ~is_space[:-2] & is_space[1:-1] & is_solid.take(data[2:])
-        # A space that ends a text is followed by nothing, whatever the next text begins with.
-        is_cut[bounds - 1] = False
+    is_solid = (~np.isin(np.arange(256), list(WHITE_SPACE_STARTS))).take(data)
+    pairs = data[:-2].astype(np.uint16) << 8 | data[1:-1]
+    is_cut[1:-2] = can_cut.take(pairs) & (is_solid[1:-1] | is_solid[2:])
+    # White space that ends a text is followed by nothing, whatever the next text begins with.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import accumulate, pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyvane.llm import alignment as jobs
-from tallyvane.llm.words import byte_level_alphabet
+from tallyvane.llm.words import byte_level_alphabet, split_words
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import TINY_DIR, write_tables
 
@@ -47,13 +48,14 @@ def plain_groups(text: str | None) -> list[tuple[list[int], list[int], int]]:
 
 def plain_columns(text: str | None) -> dict:
     groups = plain_groups(text)
-    return {
+    columns = {
         "a_ids": [i for a, _, _ in groups for i in a],
         "b_ids": [i for _, b, _ in groups for i in b],
         "a_sizes": [len(a) for a, _, _ in groups],
         "b_sizes": [len(b) for _, b, _ in groups],
         "byte_sizes": [size for _, _, size in groups],
     }
+    return {name: np.array(numbers, "<u4").tobytes() for name, numbers in columns.items()}
 
 
 def plain_summary(documents: list[tuple]) -> list[tuple]:
@@ -76,15 +78,18 @@ def test_spans_give_the_groups_that_decoded_bytes_give(monkeypatch):
     monkeypatch.setattr(jobs, "TEXT_BYTES_PER_SLICE", 60)
     monkeypatch.setattr(jobs, "WORDS_PER_CALL", 3)
     aligner = jobs.Aligner(Path(A_PATH).read_text(encoding="utf-8"), Path(B_PATH).read_bytes())
-    awkward = [*"   \n\t\r\x00\x1c\x85 　aé中한1.'“🧪", "'s", "word", "<|endoftext|>", "</s>"]
+    words, _ = split_words(pa.array([" one, two.\n\nThree  four "]), aligner.can_cut)
+    assert words.to_pylist() == [" one", ",", " two", ".\n", "\nThree  four "]
+    awkward = [*"   ,-\n\n\t\r\x00\x1c\x85 　aé中한1.'“🧪", "'s", "word", "<|endoftext|>", "</s>"]
     fragments = st.sampled_from(awkward * 5 + ["▁"])
 
     @settings(max_examples=500, deadline=None, derandomize=True, database=None)
     @given(st.lists(st.text() | st.lists(fragments, max_size=30).map("".join)))
     def check(texts):
-        batch = pa.array(["before the slice", *(text and f" {text}" for text in texts)])[1:]
-        for aligned in aligner.align([batch, batch]):
-            assert aligned.to_pylist() == [*map(plain_columns, texts)]
+        spaced = ["before the slice", *(text and f" {text}" for text in texts)]
+        batch = pa.record_batch({"id": range(len(spaced)), "text": spaced})[1:]
+        found = [row for rows in aligner.align([batch, batch]) for row in rows.to_pylist()]
+        assert found == [{"id": i} | plain_columns(text) for i, text in enumerate(texts, 1)] * 2
 
     check()
 
@@ -107,20 +112,21 @@ def test_job_equals_the_plain_version(spark, tmp_path, max_broadcast, monkeypatc
 def test_ties_unlisted_links_and_clashing_columns(spark, max_broadcast, monkeypatch):
     monkeypatch.setattr(jobs, "MAX_BROADCAST_LINKS", max_broadcast)
     texts = ["2013", "the end", None]
-    frame = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
-    frame = with_clashing_columns(frame).withColumns({"a_ids": frame.text, "n_best": frame.text})
-    aligned = jobs.align_tokens(frame, A_PATH, B_PATH)
-    counts = jobs.count_links(aligned.where(aligned.text == "2013"))
+    frame = spark.createDataFrame(zip([0, 1, None], texts), "doc_id long, text string")
+    frame = with_clashing_columns(frame).withColumn("a_ids", frame.text)
+    aligned = with_clashing_columns(jobs.align_tokens(frame, A_PATH, B_PATH))
+    aligned = aligned.withColumn("n_best", aligned.key)
+    counts = jobs.count_links(aligned.where(aligned.doc_id == 0))
     # One A token spans the space and the four digits, which B writes one by one.
     assert [(row.documents, row.is_best) for row in counts.collect()] == [(1, True)] * 5
 
-    found = {row.text: row for row in jobs.score_links(aligned, counts).collect()}
-    scores = [(found[t].n_links, found[t].n_best, found[t].count_sum) for t in texts]
-    assert scores == [(5, 5, 5), (2, 0, 0), (0, 0, 0)]
-    assert found["the end"].byte_sizes == [4, 4] and found["the end"].key == "extra"
+    found = {row.doc_id: row for row in jobs.score_links(aligned, counts).collect()}
+    scores = {i: (row.n_links, row.n_best, row.count_sum) for i, row in found.items()}
+    assert scores == {0: (5, 5, 5), 1: (2, 0, 0), None: (0, 0, 0)}
+    assert np.frombuffer(found[1].byte_sizes, "<u4").tolist() == [4, 4] and found[1].key == "extra"
 
 
 def test_a_tokenizer_that_is_not_byte_level_is_refused(spark):
-    frame = spark.createDataFrame([], "text string")
+    frame = spark.createDataFrame([], "doc_id long, text string")
     with pytest.raises(ValueError, match="byte-level"):
         jobs.align_tokens(frame, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", B_PATH)
