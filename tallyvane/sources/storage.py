@@ -96,7 +96,8 @@ def read_upserted(
     runs = {n: (n, f"{table_dir}/version={n}") for n in finished_versions(spark, table_dir)}
     for folder in finished_folders(spark, f"{table_dir}/compacted/*"):
         first, last = map(int, folder.rpartition("/")[2].split("-"))
-        runs[last] = min(runs.get(last, (first, folder)), (first, folder))
+        if first >= since:
+            runs[last] = min(runs.get(last, (first, folder)), (first, folder))
 
     parts, unread_below = [], math.inf if before is None else before
     for last, (first, folder) in sorted(runs.items(), reverse=True):
