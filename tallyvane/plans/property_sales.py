@@ -3,11 +3,10 @@
 Cleaning reduces the sale date to a day, fills missing addresses from other sales of the same
 parcel, recodes the vacancy flag, numbers sales that were entered more than once, and splits both
 addresses into fields. Text always compares exactly and is never trimmed. Sale dates may come as
-times or, in any of ``DATE_FORMS``, as text.
+times or as text, in any of ``DATE_FORMS`` or ``ISO_FORMS``. Any other text is refused.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyvane.operators.running import with_running_sum
+from tallyvane.sources.history import Delete, TableHistory, Update
+from tallyvane.sources.quoted_text import BROKEN_RECORD, read_quoted_csv
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
 from tallyvane.sources.storage import (
     commit_version,
@@ -42,13 +43,17 @@ SIBLING_BLOCK_ROWS = 500
 
 PRICE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# The ways to write a date, each with its groups in the order year, month, day.
+# The ways in which an export writes a date, each with its groups in the order year, month, day.
 DATE_FORMS = {
     r"(\d{4})-(\d\d)-(\d\d) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d": (1, 2, 3),
     r"([A-Z][a-z]+) (\d\d?), (\d{4})": (3, 1, 2),
     r"(\d\d?)/(\d\d?)/(\d{4})": (3, 1, 2),
     r"(\d{4})(\d\d)(\d\d)": (1, 2, 3),
 }
+# A table may also hold a plain ISO day, or one with a time in any precision but without a zone.
+ISO_FORMS = {
+    r"(\d{4})-(\d\d)-(\d\d)(?:[ T](?:[01]\d|2[0-3])(?::[0-5]\d){1,2}(?:\.\d+)?)?": (1, 2, 3),
+}
 MONTH_NAMES = """
     January February March April May June July August September October November December
 """.split()
@@ -57,13 +62,13 @@ MONTH_NAMES = """
 # Cleaning steps
 
 
-def parse_sale_date(text: Column) -> Column:
-    """The day that a text in one of ``DATE_FORMS`` names. Other texts and impossible days are null.
+def parse_sale_date(text: Column, forms: Mapping[str, tuple] = DATE_FORMS) -> Column:
+    """The day that a text in one of ``forms`` names. Other texts and impossible days are null.
 
     Spark's own patterns are not used because they raise errors on some near misses.
     """
     days = []
-    for form, groups in DATE_FORMS.items():
+    for form, groups in forms.items():
         whole = rf"\A{form}\z"
         year, month, day = (F.regexp_extract(text, whole, group) for group in groups)
         month = F.coalesce(month.try_cast("int"), F.array_position(F.lit(MONTH_NAMES), month))
@@ -72,9 +77,17 @@ def parse_sale_date(text: Column) -> Column:
 
 
 def checked_sales(sales: DataFrame) -> DataFrame:
-    """Check raw sales against their declared schema, after parsing dates that are held as text."""
+    """Check raw sales against their declared schema, after parsing dates that are held as text.
+
+    A text that names no day is an error. As a null, it would make distinct sales look the same.
+    """
     if "sale_date" in sales.columns and sales.schema["sale_date"].dataType == StringType():
-        sales = sales.withColumn("sale_date", parse_sale_date(F.col("sale_date")))
+        text = F.col("sale_date")
+        day = parse_sale_date(text, DATE_FORMS | ISO_FORMS)
+        if unreadable := sales.where(text.isNotNull() & day.isNull()).select(text).take(3):
+            examples = ", ".join(repr(row.sale_date) for row in unreadable)
+            raise ValueError(f"property_sales.sale_date holds text that names no day: {examples}")
+        sales = sales.withColumn("sale_date", day)
     check_inputs(property_sales=sales)
     return sales
 
@@ -84,11 +97,20 @@ def recode_vacant_flag(flag: Column) -> Column:
     return F.when(flag.isin("Y", "y"), "Yes").when(flag.isin("N", "n"), "No").otherwise(flag)
 
 
-def standardize_sales(sales: DataFrame) -> DataFrame:
-    """Drop the time of day, recode the vacancy flag and fill missing property addresses.
+def recode_vacant_flags(sales: DataFrame) -> DataFrame:
+    """Apply ``recode_vacant_flag`` to every sale."""
+    return sales.withColumn("sold_as_vacant", recode_vacant_flag(F.col("sold_as_vacant")))
+
 
-    A missing address takes the smallest address of its parcel. That is an aggregate, so a
-    parcel's sales are never paired, and only the sales without an address go through the join.
+def drop_time_of_day(sales: DataFrame) -> DataFrame:
+    """Reduce every sale's date to its day."""
+    return sales.withColumn("sale_date", F.to_date("sale_date"))
+
+
+def fill_missing_addresses(sales: DataFrame) -> DataFrame:
+    """The sales without a property address, each given the smallest address of its parcel, if any.
+
+    That is an aggregate, so a parcel's sales are never paired, and only these go through the join.
     """
     ensure_checkpoint_dir(sales.sparkSession)
     address = F.col("property_address")
@@ -102,14 +124,16 @@ def standardize_sales(sales: DataFrame) -> DataFrame:
         .drop("has_gap")
         .checkpoint()
     )
-    filled = (
-        sales.where(address.isNull()).drop("property_address").join(donors, "parcel_id", "left")
-    )
+    return sales.where(address.isNull()).drop("property_address").join(donors, "parcel_id", "left")
+
+
+def standardize_sales(sales: DataFrame) -> DataFrame:
+    """Drop the time of day, recode the vacancy flag and fill missing property addresses."""
     return (
-        sales.where(address.isNotNull())
-        .unionByName(filled)
-        .withColumn("sale_date", F.to_date("sale_date"))
-        .withColumn("sold_as_vacant", recode_vacant_flag(F.col("sold_as_vacant")))
+        sales.where(F.col("property_address").isNotNull())
+        .unionByName(fill_missing_addresses(sales))
+        .transform(drop_time_of_day)
+        .transform(recode_vacant_flags)
     )
 
 
@@ -188,57 +212,54 @@ def import_sales_export(
 ) -> DataFrame:
     """Load ``property_sales.csv``, and list every sale with its parsed date and ``date_status``.
 
-    The export has a header and doubles the quotes inside quoted values. An empty field is null and
-    a quoted one empty text. Sales whose date is 'malformed' go to ``quarantined_sales`` with their
-    raw text. Those with an 'ok' or 'missing' date go to ``property_sales.parquet``, which makes the
-    output folder an input folder for the other jobs. Both are replaced, so a rerun doubles no sale.
+    The export is read by ``read_quoted_csv``, so many tasks share even a single file. A sale goes
+    to ``quarantined_sales``, with its raw text and the ``problem``, if its date is 'malformed', its
+    id or price is unreadable, or its record has the wrong number of fields. All others go to
+    ``property_sales.parquet``, which makes the output folder an input folder for the other jobs.
+    Both are replaced, so a rerun doubles no sale.
     """
     output_dir = output_dir or new_work_dir(spark)
-    export = spark.read.csv(
-        f"{input_dir}/property_sales.csv",
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        # Spark takes any text that equals nullValue for null, by default the empty one.
-        nullValue=uuid.uuid4().hex,
-    )
+    export = read_quoted_csv(spark, f"{input_dir}/property_sales.csv")
     declared = [name.replace("sale_date", "sale_date_text") for name in SALE_COLUMNS]
     if missing := [name for name in declared if name not in export.columns]:
         raise ValueError(f"The sales export is missing columns: {', '.join(missing)}")
-    ensure_checkpoint_dir(spark)
 
     status = (
         F.when(F.col("sale_date_text").isNull(), "missing")
         .when(F.col("sale_date").isNull(), "malformed")
         .otherwise("ok")
     )
+    problem = (
+        F.when(F.col("record_text").isNotNull(), "record")
+        .when(F.col("unique_id").isNull(), "unique_id")
+        .when(F.col("date_status") == "malformed", "sale_date")
+        .when(F.col("sale_price").isNull() & F.col("sale_price_text").isNotNull(), "sale_price")
+    )
     sales = (
-        export.withColumn("sale_date", parse_sale_date(F.col("sale_date_text")))
-        .select(
-            F.col("unique_id").try_cast("long"),
-            "parcel_id",
-            "property_address",
-            "sale_date_text",
-            "sale_date",
-            status.alias("date_status"),
-            F.col("sale_price").try_cast("double"),
-            "legal_reference",
-            "sold_as_vacant",
-            "owner_address",
+        export.select(*declared, F.col(BROKEN_RECORD).alias("record_text"))
+        .withColumnsRenamed({name: f"{name}_text" for name in ("unique_id", "sale_price")})
+        .withColumns(
+            {
+                "unique_id": F.col("unique_id_text").try_cast("long"),
+                "sale_date": parse_sale_date(F.col("sale_date_text")),
+                "sale_price": F.col("sale_price_text").try_cast("double"),
+            }
         )
+        .withColumn("date_status", status)
+        .withColumn("problem", problem)
         .checkpoint()
     )
-    is_malformed = F.col("date_status") == "malformed"
-    quarantined = sales.where(is_malformed).select(*declared)
+    raw = ["unique_id_text", "sale_price_text", "record_text"]
+    quarantined = sales.where(F.col("problem").isNotNull()).select(*declared, *raw, "problem")
     quarantined.write.mode("overwrite").parquet(f"{output_dir}/quarantined_sales")
     accepted = (
-        sales.where(~is_malformed)
+        sales.where(F.col("problem").isNull())
         .withColumn("sale_date", F.col("sale_date").cast("timestamp_ntz"))
         .select(*SALE_COLUMNS)
     )
     accepted.write.mode("overwrite").parquet(f"{output_dir}/property_sales.parquet")
-    return sales
+    after_date = declared.index("sale_date_text") + 1
+    return sales.select(*declared[:after_date], "sale_date", "date_status", *declared[after_date:])
 
 
 # Publishing the cleaned table
@@ -310,8 +331,8 @@ def merge_sales_delivery(delivery: DataFrame, table_dir: str) -> None:
     stored_sales = stored.select("unique_id", F.struct(*SALE_COLUMNS).alias("stored_sale"))
     news = (
         delivery.select(*SALE_COLUMNS)
-        .withColumn("sale_date", F.to_date("sale_date"))
-        .withColumn("sold_as_vacant", recode_vacant_flag(F.col("sold_as_vacant")))
+        .transform(drop_time_of_day)
+        .transform(recode_vacant_flags)
         .join(stored_sales, "unique_id", "left")
         .where(~F.struct(*SALE_COLUMNS).eqNullSafe(F.col("stored_sale")))
         .checkpoint()
@@ -439,6 +460,53 @@ def migrate_sales_table(
     return spark.read.parquet(version_dir)
 
 
+# Cleaning a stored table change by change
+
+
+def repeated_entries(sales: DataFrame) -> DataFrame:
+    """The sales that repeat one with a lower ``unique_id``, whatever their time of day."""
+    key = [F.to_date(name) if name == "sale_date" else name for name in DUPLICATE_KEY]
+    first_ids = sales.groupBy(*key).agg(F.min("unique_id").alias("unique_id"))
+    return sales.join(first_ids.select("unique_id"), "unique_id", "left_anti")
+
+
+CLEANING_CHANGES = (
+    Update("drop_times_of_day", drop_time_of_day),
+    Update("fill_addresses", fill_missing_addresses),
+    Update("recode_vacant_flags", recode_vacant_flags),
+    Delete("delete_repeated_entries", repeated_entries),
+)
+
+
+def update_sales_with_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    changes: Sequence[Update | Delete] = CLEANING_CHANGES,
+    rows_per_file: int = 250_000,
+) -> DataFrame:
+    """Apply changes to the stored table ``sales_history``, a version each, and return their log.
+
+    The first run stores the raw sales as version 0. A change rewrites only the files that hold a
+    row it alters or deletes, and ``TableHistory.read`` opens any version by its number.
+
+    ``changes`` is the table's whole history. Those that it has had already are recognised by name
+    and skipped, so a stopped run can be repeated and further changes can be appended later.
+    """
+    table = TableHistory(spark, f"{output_dir or new_work_dir(spark)}/sales_history", "unique_id")
+    if not table.versions():
+        sales = checked_sales(spark.read.parquet(f"{input_dir}/property_sales.parquet"))
+        table.create(sales.select(*SALE_COLUMNS), rows_per_file)
+
+    finished = table.versions()
+    for version, change in enumerate(changes, 1):
+        if version not in finished:
+            table.apply(change)
+        elif (applied := table.manifest(version).change) != change.name:
+            raise ValueError(f"Version {version} was made by {applied!r}, not by {change.name!r}")
+    return table.change_log().select("version", "unique_id", "change", *SALE_COLUMNS[1:])
+
+
 # Looking at what cleaning does
 
 

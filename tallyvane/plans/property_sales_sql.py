@@ -42,6 +42,32 @@ FROM ({CLEANED_SALES})
 QUALIFY row_num = 1
 """
 
+# Every version holds all sales, so the log is the difference between one version and the next.
+SALES_CHANGE_LOG = f"""
+WITH v0 AS (FROM property_sales),
+v1 AS (SELECT * REPLACE (sale_date::DATE::TIMESTAMP AS sale_date) FROM v0),
+cleaned AS ({CLEANED_SALES}),
+v2 AS (
+    SELECT v1.* REPLACE (cleaned.property_address AS property_address)
+    FROM v1 JOIN cleaned USING (unique_id)
+),
+v3 AS (
+    SELECT v2.* REPLACE (cleaned.sold_as_vacant AS sold_as_vacant)
+    FROM v2 JOIN cleaned USING (unique_id)
+)
+SELECT version, unique_id, change, * EXCLUDE (version, unique_id, change)
+FROM (
+    SELECT 4 AS version, 'deleted' AS change, v3.* FROM v3 JOIN cleaned USING (unique_id)
+    WHERE row_num > 1
+    UNION ALL SELECT 1, 'before', * FROM (FROM v0 EXCEPT FROM v1)
+    UNION ALL SELECT 1, 'after', * FROM (FROM v1 EXCEPT FROM v0)
+    UNION ALL SELECT 2, 'before', * FROM (FROM v1 EXCEPT FROM v2)
+    UNION ALL SELECT 2, 'after', * FROM (FROM v2 EXCEPT FROM v1)
+    UNION ALL SELECT 3, 'before', * FROM (FROM v2 EXCEPT FROM v3)
+    UNION ALL SELECT 3, 'after', * FROM (FROM v3 EXCEPT FROM v2)
+)
+"""
+
 MIGRATED_SALES = """
 SELECT * REPLACE (sale_date::DATE::TIMESTAMP AS sale_date),
        sale_date::DATE AS sale_date_converted,

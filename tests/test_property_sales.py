@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyvane.plans import property_sales as jobs
 from tallyvane.plans import property_sales_sql as sql
+from tallyvane.sources.history import Delete, TableHistory, Update
 from tallyvane.sources.schemas import SCHEMAS
 from tallyvane.sources.storage import finished_versions, latest_version
 from tests.odd_tables import PROPERTY_SALES, at
@@ -17,6 +18,7 @@ EXPECTED = {
     jobs.dedupe_property_sales: sql.DEDUPLICATED_SALES,
     jobs.merge_new_sales: sql.CLEANED_SALES,
     jobs.migrate_sales_table: sql.MIGRATED_SALES,
+    jobs.update_sales_with_history: sql.SALES_CHANGE_LOG,
     jobs.missing_address_siblings: sql.MISSING_ADDRESS_SIBLINGS,
     jobs.parcel_address_conflicts: sql.PARCEL_ADDRESS_CONFLICTS,
     jobs.vacant_flag_counts: sql.VACANT_FLAG_COUNTS,
@@ -133,6 +135,83 @@ def test_text_dates_clean_to_the_same_rows(spark, odd_dir, tmp_path):
     assert_matches_sql(cleaned, sql.CLEANED_SALES, odd_dir)
 
 
+def test_iso_dates_keep_sales_apart_and_unreadable_ones_are_refused(spark, tmp_path):
+    def dedupe(*texts):
+        table = as_table("property_sales", [(i, *PROPERTY_SALES[1][1:]) for i in range(len(texts))])
+        table = table.set_column(3, "sale_date", pa.array(texts))
+        return jobs.dedupe_property_sales(spark, write_tables(tmp_path, property_sales=table))
+
+    kept = dedupe("2013-04-09", "2014-05-10", "2015-06-11", "2015-06-11T08:30:15.25", None)
+    days = [date(2013, 4, 9), date(2014, 5, 10), date(2015, 6, 11), None]
+    assert dict(kept.select("sale_date", "copies").collect()) == dict(zip(days, [1, 1, 2, 1]))
+    with pytest.raises(ValueError, match="sale_date.*'9.4.2013', '2013-02-30'"):
+        dedupe("2013-04-09", "9.4.2013", "2013-02-30")
+
+
+def test_export_quarantines_every_value_that_it_cannot_read(spark, tmp_path):
+    header = ",".join(jobs.SALE_COLUMNS).replace("sale_date", "sale_date_text")
+    lines = ['1,,,,"$120,000",,,', "x2,,,,5,,,", "3,,,2013-04-09,,,,", "4,too,few", "5,,,,7,,,"]
+    (tmp_path / "property_sales.csv").write_text("\n".join([header, *lines]))
+    assert jobs.import_sales_export(spark, str(tmp_path), str(tmp_path)).count() == 5
+
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantined_sales").collect()
+    assert {row.problem: row[f"{row.problem}_text"] for row in quarantined} == {
+        "sale_price": "$120,000",
+        "unique_id": "x2",
+        "sale_date": "2013-04-09",
+        "record": "4,too,few",
+    }
+    (accepted,) = spark.read.parquet(f"{tmp_path}/property_sales.parquet").collect()
+    assert (accepted.unique_id, accepted.sale_price) == (5, 7)
+
+
+def test_a_narrow_change_rewrites_one_file_and_the_log_replays(spark, odd_dir, tmp_path):
+    is_nine = F.col("unique_id") == 9
+    changes = [
+        Update("reprice", lambda sales: sales.where(is_nine).withColumn("sale_price", F.lit(1))),
+        Update("change_nothing", lambda sales: sales),
+        *jobs.CLEANING_CHANGES,
+        Delete("delete_all", lambda sales: sales),
+        Update("change_no_rows", jobs.fill_missing_addresses),
+    ]
+    log = jobs.update_sales_with_history(spark, odd_dir, str(tmp_path), changes, 4).collect()
+    table = TableHistory(spark, f"{tmp_path}/sales_history", "unique_id")
+    raw, repriced, same = (set(table.manifest(version).files) for version in range(3))
+    assert len(raw) == 5 and len(raw - repriced) == len(repriced - raw) == 1 and same == repriced
+
+    rows = {sale[0]: sale for sale in PROPERTY_SALES}
+    for version in range(len(changes) + 1):
+        entries = [(e.change, (e.unique_id, *e[3:])) for e in log if e.version == version]
+        assert all(rows.pop(sale[0]) == sale for change, sale in entries if change != "after")
+        rows |= {sale[0]: sale for change, sale in entries if change == "after"}
+        assert sorted(table.read(version).collect()) == sorted(rows.values())
+    assert not rows
+
+
+def test_a_stopped_change_leaves_the_old_version_and_is_logged_once(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    commit = TableHistory._commit
+
+    def stopping(table, version, manifest):
+        if version == 2:
+            raise InterruptedError
+        commit(table, version, manifest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableHistory, "_commit", stopping)
+        jobs.update_sales_with_history(spark, odd_dir, str(tmp_path))
+    table = TableHistory(spark, f"{tmp_path}/sales_history", "unique_id")
+    assert table.read().exceptAll(table.read(1)).isEmpty() and table.versions() == [0, 1]
+    assert {entry.version for entry in table.change_log().collect()} == {1}
+
+    for _ in range(2):
+        log = jobs.update_sales_with_history(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(log, sql.SALES_CHANGE_LOG, odd_dir)
+    with pytest.raises(ValueError, match="made by 'drop_times_of_day'"):
+        jobs.update_sales_with_history(spark, odd_dir, str(tmp_path), jobs.CLEANING_CHANGES[1:])
+
+
 def test_export_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path):
     header = ",".join(jobs.SALE_COLUMNS).replace("sale_date", "sale_date_text")
     awkward = '1, P ,"1 ""A"" RD,\r\nZürich\\",4/9/2013,1.5E7,"",,'

@@ -3,7 +3,9 @@
 Derby comes with Spark and runs inside the session's own process. No server is started.
 """
 
+import random
 import uuid
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructType
 from tallyvane.__main__ import main
 from tallyvane.plans import recommender_sql as sql
 from tallyvane.plans.tfidf import posts_with_tfidf
-from tallyvane.sources import database, storage
+from tallyvane.sources import database, quoted_text, storage
 from tests.odd_tables import POSTS
 from tests.support import assert_matches_sql, write_tables
 
@@ -26,6 +28,49 @@ def url():
     return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
 
 
+@pytest.fixture
+def small_byte_ranges(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_in_values_is_read_by_many_tasks(
+    spark, tmp_path, line_end, small_byte_ranges
+):
+    draw, awkward = random.Random(0), [*'\n\n"", \\é#', "\r\n", "text", '\n1,"a",b\n']
+    values = [None, *("".join(draw.choices(awkward, k=draw.randrange(7))) for _ in range(200))]
+    rows = [(str(i), *draw.choices(values, k=2)) for i in range(400)] + [("", "line\n" * 500, None)]
+
+    def field(value):
+        return "" if value is None else '"' + value.replace('"', '""') + '"'
+
+    lines = ["id,a,b", "", *(",".join(map(field, row)) for row in rows)]
+    (tmp_path / "one.csv").write_bytes(line_end.join(lines).encode())
+    found = quoted_text.read_quoted_csv(spark, f"{tmp_path}/one.csv")
+    assert found.columns == ["id", "a", "b", quoted_text.BROKEN_RECORD]
+    assert Counter(map(tuple, found.collect())) == Counter((*row, None) for row in rows)
+    assert found.rdd.getNumPartitions() > 15
+
+
+def test_stray_quotes_and_several_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,size\n1,"x\ny"\n')
+    (tmp_path / "b.csv").write_text('id,size\n2,"p\nq"\n')
+    (tmp_path / "empty.csv").write_text("")
+
+    def read():
+        rows = quoted_text.read_quoted_csv(spark, str(tmp_path)).collect()
+        return sorted(row[:2] for row in rows)
+
+    assert read() == [("1", "x\ny"), ("2", "p\nq")]
+    (tmp_path / "c.csv").write_text('id,size\n3,5" pipe\n4,6" pipe\n')
+    assert read()[2:] == [("3", '5" pipe'), ("4", '6" pipe')]
+    (tmp_path / "d.csv").write_text("size,id\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read()
+
+
 def test_upserted_table_reads_the_newest_finished_rows(spark, tmp_path):
     table_dir, schema = str(tmp_path), StructType.fromDDL("key string, value int")
 
@@ -58,6 +103,8 @@ def test_versions_are_compacted_as_they_pile_up(spark, tmp_path, monkeypatch, ke
         return sorted(row.id for row in table.collect()), folders
 
     assert read() == ([*range(4 if key else 0, 7)], {"0-3", "4-5", "version=6"})
+    assert read(since=5) == ([5, 6], {"version=5", "version=6"})
+    assert read(since=3, before=4) == ([3], {"version=3"})
     assert read(before=3) == ([0, 1, 2], {"0-1", "version=2"})
     assert read(where=F.col("key") == 0)[0] == ([6] if key else [0, 3, 6])
 
