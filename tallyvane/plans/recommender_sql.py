@@ -115,6 +115,39 @@ FROM posts LEFT JOIN words USING (post_id) LEFT JOIN word_lemmas USING (form)
 GROUP BY post_id
 """
 
+EXTENDED_LEXICON = r"""
+WITH words AS (
+    SELECT form, count(*) AS word_count
+    FROM (
+        SELECT unnest(string_split_regex(lower(text), '[ \n!-/:-@\[\]-`{-~]')) AS form FROM posts
+    )
+    WHERE regexp_full_match(form, '\pL+')
+    GROUP BY form
+),
+rules AS (
+    SELECT form[shared + 1:] AS ending, lemma[shared + 1:] AS replacement
+    FROM (
+        SELECT *,
+               len([n FOR n IN range(1, len(form) + 1) IF starts_with(lemma, form[:n])]) AS shared
+        FROM word_lemmas
+    )
+    WHERE ending != ''
+    GROUP BY ALL
+    HAVING count(*) >= 10
+),
+derived AS (
+    SELECT form, form[:len(form) - len(ending)] || replacement AS lemma
+    FROM words JOIN rules ON ends_with(form, ending) AND form != ending
+    WHERE form NOT IN (SELECT unnest([form, lemma]) FROM word_lemmas)
+      AND form[:len(form) - len(ending)] || replacement
+          IN (SELECT lemma FROM word_lemmas UNION SELECT form FROM words)
+    QUALIFY row_number() OVER (PARTITION BY form ORDER BY len(lemma), lemma) = 1
+)
+SELECT form, lemma, origin, coalesce(word_count, 0) AS word_count
+FROM (SELECT *, 'listed' AS origin FROM word_lemmas UNION ALL SELECT *, 'rule' FROM derived)
+LEFT JOIN words USING (form)
+"""
+
 TERM_COUNTS = rf"""
 SELECT post_id, term, count(*) AS term_count
 FROM (
@@ -263,6 +296,8 @@ FROM feed_events LEFT JOIN posts USING (post_id) LEFT JOIN user_profiles USING (
 WHERE action = 'view' AND target IN (0, 1)
 """
 
+VIEWS_WITH_VIEWER_FEATURES = f"SELECT * EXCLUDE (topic) FROM ({LABELLED_VIEWS})"
+
 TRAINING_SET = f"""
 SELECT ts, user_id, post_id, target, split, topic, total_tfidf, max_tfidf, mean_tfidf,
        gender, age, country, city, exp_group, os, source, hour, month

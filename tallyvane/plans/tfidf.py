@@ -134,10 +134,15 @@ def summarize_weights(posts: DataFrame, weights: DataFrame, vocabulary_size: int
 # Jobs
 
 
-def lemmatize_posts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each post's normalised text with words replaced by lemmas. Runs of spaces are kept."""
+def lemmatize_posts(
+    spark: SparkSession, input_dir: str, lexicon_path: str | None = None
+) -> DataFrame:
+    """Each post's normalised text with words replaced by lemmas. Runs of spaces are kept.
+
+    ``lexicon_path`` names a table to use in place of ``word_lemmas``, such as an extended one.
+    """
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
-    lemmas = spark.read.parquet(f"{input_dir}/word_lemmas.parquet")
+    lemmas = spark.read.parquet(lexicon_path or f"{input_dir}/word_lemmas.parquet")
 
     words_in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return (
