@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyvane.functions.columns import clock_hour
+from tallyvane.functions.columns import clock_hour, clock_microsecond
 from tallyvane.operators.running import with_running_sum
 from tallyvane.operators.trees import CATEGORY_FEATURES, PROFILE_FEATURES, VIEWER_FEATURES
 from tallyvane.plans.feed import TEST_PERIOD_START
@@ -44,6 +44,10 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # A row of the rates takes about this much in a join's hash table, besides its text.
 RATE_ROW_BYTES = 64
 
+# An hour of the feed with more events than this is cut into shorter periods.
+EVENTS_PER_PERIOD = 1_000_000
+MICROSECONDS_PER_HOUR = 3_600_000_000
+
 TRAINING_VIEW_CAP = 9_000_000
 LOTS = 2**16
 
@@ -197,6 +201,24 @@ def training_set(spark: SparkSession, input_dir: str, cutoff: str = TEST_PERIOD_
     )
 
 
+def with_periods(events: DataFrame) -> DataFrame:
+    """Add each event's ``microsecond``, and its ``period``: the microsecond at which that begins.
+
+    A period is a clock hour, or an even part of a crowded one. The calendar bounds the hours.
+    """
+    parts = F.ceil(F.count("*") / EVENTS_PER_PERIOD)
+    lengths = events.groupBy(clock_hour("ts").alias("hour")).agg(
+        F.ceil(MICROSECONDS_PER_HOUR / parts).alias("length")
+    )
+    into_period = F.pmod("microsecond", F.lit(MICROSECONDS_PER_HOUR)) % F.col("length")
+    return (
+        events.withColumns({"hour": clock_hour("ts"), "microsecond": clock_microsecond("ts")})
+        .join(F.broadcast(lengths), "hour")
+        .withColumn("period", F.col("microsecond") - into_period)
+        .drop("hour", "length")
+    )
+
+
 def build_view_history_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -206,8 +228,8 @@ def build_view_history_features(
     user within the post's topic, and has the time when the user last saw the post. Unknown posts
     and posts without a topic share one topic. Nothing at or after a view's time affects its row.
 
-    One user or post may hold much of the feed, so no window spans a whole history. Each clock hour
-    is summed on its own, and only hourly totals, which the calendar bounds, are carried forward.
+    One user or post may hold much of the feed, so no window spans a whole history. Each of the
+    periods of ``with_periods`` is summed on its own, and only their totals are carried forward.
     """
     table_dir = f"{output_dir or new_work_dir(spark)}/view_history_features"
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
@@ -216,7 +238,6 @@ def build_view_history_features(
     ensure_checkpoint_dir(spark)
 
     is_view, is_like = F.col("action") == "view", F.col("action") == "like"
-    second_of_hour = F.minute("ts") * 60 + F.date_part(F.lit("second"), "ts")
     moments = (
         events.where(is_view | is_like)
         .groupBy(*ID_COLUMNS)
@@ -227,11 +248,10 @@ def build_view_history_features(
                 # As the field of a struct, a null topic matches itself in the joins below.
                 "topic": F.struct("topic"),
                 "seen_ts": F.when(F.col("views") > 0, F.col("ts")),
-                "hour": clock_hour("ts"),
-                "microsecond": (second_of_hour * 1_000_000).cast("long"),
             }
         )
         .checkpoint()
+        .transform(with_periods)
     )
 
     views, likes = F.sum("views"), F.sum("likes")
@@ -244,20 +264,21 @@ def build_view_history_features(
     features, names = moments, []
     for key, measures in histories:
         before = Window.unboundedPreceding, -1
-        earlier_hours = Window.partitionBy(*key).orderBy("hour").rowsBetween(*before)
-        same_hour = Window.partitionBy(*key, "hour").orderBy("microsecond").rangeBetween(*before)
+        earlier = Window.partitionBy(*key).orderBy("period").rowsBetween(*before)
+        in_time = Window.partitionBy(*key, "period").orderBy("microsecond")
+        same_period = in_time.rangeBetween(*before)
         carried = (
-            moments.groupBy(*key, "hour")
+            moments.groupBy(*key, "period")
             .agg(views.alias("views"), likes.alias("likes"), F.max("seen_ts").alias("seen_ts"))
-            .select(*key, "hour", *[m.over(earlier_hours).alias(n) for n, m in measures.items()])
+            .select(*key, "period", *[m.over(earlier).alias(n) for n, m in measures.items()])
         )
         totals = {
-            name: F.greatest(name, measure.over(same_hour))
+            name: F.greatest(name, measure.over(same_period))
             if name == "last_seen_ts"
-            else F.zeroifnull(name) + F.coalesce(measure.over(same_hour), F.lit(0))
+            else F.zeroifnull(name) + F.coalesce(measure.over(same_period), F.lit(0))
             for name, measure in measures.items()
         }
-        features = features.join(carried, [*key, "hour"]).withColumns(totals)
+        features = features.join(carried, [*key, "period"]).withColumns(totals)
         names += totals
 
     history = features.select(*ID_COLUMNS, *names).checkpoint()

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyvane.plans import feed, training_data
+from tallyvane.plans import colocated_feed, feed, training_data
 from tallyvane.plans import recommender_sql as sql
 from tests.odd_tables import FEED_EVENTS, at
 from tests.support import TINY_DIR, assert_matches_sql, write_tables
@@ -16,6 +16,7 @@ EXPECTED = {
     feed.validate_feed_events: sql.DAILY_EVENT_STATUSES,
     feed.like_label_check: sql.LIKES_WITH_PRECEDING_VIEW,
     feed.user_interaction_features: sql.USER_INTERACTION_FEATURES,
+    colocated_feed.publish_colocated_feed: sql.VIEWS_WITH_VIEWER_FEATURES,
     training_data.training_set: sql.TRAINING_SET,
     training_data.build_view_history_features: sql.VIEW_HISTORIES,
     training_data.impute_user_features: sql.IMPUTED_USERS,
@@ -40,6 +41,35 @@ def test_valid_and_quarantined_rows_make_up_the_feed(spark, odd_dir, tmp_path, l
     assert_matches_sql(valid.unionByName(quarantined), sql.EVENT_STATUSES, folder)
 
 
+@pytest.mark.parametrize("events_per_period", [1, training_data.EVENTS_PER_PERIOD])
+def test_history_by_hand_ignores_ties_and_the_future(
+    spark, odd_dir, tmp_path, events_per_period, monkeypatch
+):
+    monkeypatch.setattr(training_data, "EVENTS_PER_PERIOD", events_per_period)
+    first, boundary, later = (at(f"2021-11-01 {t}") for t in ("09:59:59.999999", "10:00", "10:40"))
+    events = [(first, 0, 1, "view", 0), (first, 1, 1, "like", 0), (later, 0, 1, "view", 0)]
+    events += [(boundary, 0, 1, "view", 1), (boundary, 0, 1, "like", 0)]
+    events += [(boundary, 0, 2, "view", 0)]
+    future = [(later, 0, 1, "like", 0), (at("2021-11-01 10:41"), 0, 1, "like", 0)]
+    for rows in (events, events + future):
+        folder = write_tables(tmp_path, like=odd_dir, feed_events=rows)
+        found = training_data.build_view_history_features(spark, folder).collect()
+        assert {(row.ts, row.post_id): row[4:] for row in found} == {
+            (first, 1): (0, 0, 0, 0, 0, 0, None),
+            (boundary, 1): (1, 0, 1, 1, 1, 0, first),
+            (boundary, 2): (1, 0, 0, 0, 1, 0, None),
+            (later, 1): (3, 1, 2, 2, 3, 1, boundary),
+        }
+
+
+def test_a_crowded_hour_is_cut_into_even_periods(spark, monkeypatch):
+    monkeypatch.setattr(training_data, "EVENTS_PER_PERIOD", 10)
+    times = [at(f"2021-11-01 10:{minute:02}") for minute in range(60)] + [at("2021-11-01 11:30")]
+    events = spark.createDataFrame([(ts,) for ts in times], "ts timestamp_ntz")
+    sizes = training_data.with_periods(events).groupBy("period").count().collect()
+    assert [size for _, size in sorted(sizes)] == [10] * 6 + [1]
+
+
 def test_target_encoding_by_hand(spark, odd_dir, tmp_path):
     early, late = at("2021-11-01"), at("2021-12-15")
     views = [(early, 1, 1), (early, 1, 1), (early, 1, 0), (early, 3, 0), (late, 4, 1)]

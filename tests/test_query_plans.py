@@ -7,7 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyvane.plans import epidemic, evaluation, feed, property_sales, tfidf, training_data
+from tallyvane.plans import (
+    colocated_feed,
+    epidemic,
+    evaluation,
+    feed,
+    property_sales,
+    tfidf,
+    training_data,
+)
 from tests.odd_tables import CASE_REPORTS, at
 from tests.support import TINY_DIR, as_table, write_tables
 
@@ -58,6 +66,23 @@ def test_hot_post_and_user_are_split_in_the_feature_joins(spark, tmp_path, small
     assert executed_plan(training_data.training_set(spark, folder)).count("Join(skew=true)") == 2
 
 
+def test_colocated_feed_is_joined_without_a_shuffle_and_a_busy_user_is_kept_apart(
+    spark, odd_dir, tmp_path, like_a_cluster
+):
+    events = [(at("2021-11-01"), user if user % 3 else 5, 7, "view", 0) for user in range(900)]
+    folder = write_tables(tmp_path, like=odd_dir, feed_events=events)
+    for _ in range(2):
+        views = colocated_feed.publish_colocated_feed(spark, folder, str(tmp_path), "by_user", 4)
+    plan = executed_plan(views)
+    assert "SortMergeJoin" in plan and "Exchange hash" not in plan and "Bucketed: true" in plan
+    assert views.count() == 900 and views.where("age = 50").count() == 301
+    assert spark.table("by_user.busy_feed_events").count() == 301
+    assert len(spark.table("by_user.feed_events").inputFiles()) == 4
+
+    counts = colocated_feed.join_colocated(spark, "by_user", lambda e: e.groupBy("user_id").count())
+    assert executed_plan(counts).count("Exchange hash") == 1
+
+
 def test_views_are_scored_without_python(spark):
     plan = executed_plan(evaluation.score_views(spark, TINY_DIR))
     assert "Python" not in plan and plan.count("FileScan") == 3
