@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tallyvane.functions.columns import DEFAULT_SALT, experiment_arm
+from tallyvane.operators.deep_tree import fit_deep_tree, predict_with_deep_tree
 from tallyvane.operators.trees import (
     CATEGORY_FEATURES,
     PROFILE_FEATURES,
@@ -580,6 +581,47 @@ def decision_tree_baseline(
     return scored
 
 
+def deep_decision_tree(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    posts: DataFrame | None = None,
+    min_leaf: int = 1,
+    cutoff: str = TEST_PERIOD_START,
+) -> DataFrame:
+    """Grow the baseline tree without a depth limit, publish its nodes and score both periods.
+
+    The features are those of ``decision_tree_baseline``. With leaves down to one view the tree
+    learns the training period by heart, so the logged ROC-AUC of the two periods shows how much of
+    the label is noise. ``decision_tree_nodes`` names each node's feature beside its ``slot``.
+    """
+    nodes_dir = f"{output_dir or new_work_dir(spark)}/decision_tree_nodes"
+    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
+    users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
+    if posts is None:
+        posts = build_tfidf_post_features(spark, input_dir)
+
+    examples = views.join(posts, "post_id", "left").join(users, "user_id", "left")
+    check_features(examples, CATEGORIES)
+    is_train = F.col("split") == "train"
+    inputs = ModelInputs.fit(views.where(is_train), users, posts, CATEGORIES)
+    features, values = zip(*inputs.slots())
+    encoded = (
+        inputs.encoder.transform(examples)
+        .select(*VIEW_COLUMNS, "split", F.array(*values).alias("vector"))
+        .checkpoint()
+    )
+    tree = fit_deep_tree(encoded.where(is_train), "vector", "target", min_leaf)
+    nodes = tree.nodes.withColumnRenamed("feature", "slot").drop("subtree")
+    nodes = nodes.withColumn("feature", F.get(F.lit(list(features)), "slot"))
+    nodes.write.mode("overwrite").parquet(nodes_dir)
+
+    scored = predict_with_deep_tree(encoded, tree, "vector", "like_probability").drop("vector")
+    for metrics in exact_roc_auc(scored, ["split"]).collect():
+        logger.info("Deep decision tree: %s", metrics.asDict())
+    return scored
+
+
 def feature_importance(
     spark: SparkSession,
     input_dir: str,
