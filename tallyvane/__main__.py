@@ -10,14 +10,19 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.plans import (
+    colocated_feed,
     embeddings,
     epidemic,
     evaluation,
     experiments,
     feed,
+    lexicon,
     like_models,
     property_sales,
+    rankers,
     serving,
+    subwords,
+    target_statistics,
     tfidf,
     training_data,
 )
@@ -28,10 +33,15 @@ JOB_MODULES = [
     property_sales,
     epidemic,
     feed,
+    colocated_feed,
     tfidf,
+    lexicon,
+    subwords,
     embeddings,
     training_data,
+    target_statistics,
     like_models,
+    rankers,
     serving,
     evaluation,
     experiments,
