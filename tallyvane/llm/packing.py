@@ -7,6 +7,7 @@ in the corpus. A task packs one pool by best fit and then improves it by local s
 import json
 import math
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyvane.llm.words import WHITE_SPACE_STARTS, byte_level_alphabet
+
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 PIECES_PER_BATCH = 2_048
@@ -36,8 +39,6 @@ DOCUMENT_OVERHEAD_BYTES = 512
 
 # How the ByteLevel pre-tokenizer splits a text before byte pairs are merged.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The bytes with which a white space character can begin in UTF-8.
-WHITE_SPACE_STARTS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
 # tiktoken's regular expressions run out of stack on about a million white space characters.
 LONGEST_FAST_WORD = 100_000
 
@@ -57,16 +58,12 @@ def _byte_pair_ranks(definition: dict) -> dict[bytes, int] | None:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(not token["special"] for token in definition["added_tokens"]),
+        *(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"]),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         return None
 
-    # The file writes printable bytes as themselves and the others as characters from U+0100 on.
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(byte): byte for byte in printable}
-    byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
+    byte_of = byte_level_alphabet()
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
     if ids != sorted(set(ids)) or not byte_of.keys() <= model["vocab"].keys():
@@ -96,21 +93,41 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, bounds)
 
 
-def encoder_factory(tokenizer_path: str) -> Callable[[], Encoder]:
+def _around_special_tokens(encode: Encoder, special_ids: dict[str, int]) -> Encoder:
+    """Give the name of a special token its id, and encode the text between such names apart."""
+    names = re.compile(f"({'|'.join(map(re.escape, sorted(special_ids, key=len, reverse=True)))})")
+
+    def encode_around(texts: pa.Array) -> Iterator[np.ndarray]:
+        if not pc.any(pc.match_substring_regex(texts, names.pattern)).as_py():
+            yield from encode(texts)
+            return
+        divided = [names.split(text) for text in texts.to_pylist()]
+        between = encode(pa.array([part for parts in divided for part in parts[::2]], pa.string()))
+        for parts in divided:
+            ids = [[special_ids[part]] if i % 2 else next(between) for i, part in enumerate(parts)]
+            yield np.concatenate(ids).astype(np.uint32)
+
+    return encode_around
+
+
+def encoder_factory(tokenizer_path: str, special_as_text: bool = False) -> Callable[[], Encoder]:
     """Read a ``tokenizers`` file, and return what a task calls to get its own encoder of texts.
 
-    The vocabulary travels with the task, so executors need no copy of the file. Names of special
-    tokens inside a text are ordinary text. A plain byte-level BPE gives the same ids ten times
-    faster if ``tiktoken`` encodes each distinct word of a batch once, so it is run that way.
+    The vocabulary travels with the task, so executors need no copy of the file. The name of a
+    special token inside a text gives that token, as in the library, unless ``special_as_text``. A
+    plain byte-level BPE gives the same ids ten times faster if ``tiktoken`` encodes each distinct
+    word of a batch once, so it is run that way.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    ranks = _byte_pair_ranks(json.loads(definition))
+    settings = json.loads(definition)
+    ranks = _byte_pair_ranks(settings)
+    special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
 
     def general_encoder() -> Encoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = special_as_text
 
         def encode(texts: pa.Array) -> Iterator[np.ndarray]:
             for text in texts:
@@ -160,7 +177,9 @@ def encoder_factory(tokenizer_path: str) -> Callable[[], Encoder]:
                 text_ends = ids.offsets.to_numpy()[first_words[1:-1]]
                 yield from np.split(ids.values.to_numpy(), text_ends)
 
-        return encode
+        if special_as_text or not special_ids:
+            return encode
+        return _around_special_tokens(encode, special_ids)
 
     return general_encoder if ranks is None else byte_pair_encoder
 
@@ -263,13 +282,15 @@ def pack_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     pool_bytes: int = 16 * 2**20,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize documents, end each with ``end_id``, and place them in sequences of ``capacity``.
 
     Only a longer document is cut: into full pieces, after a first one that takes the remainder.
     Returns one row per piece: the integer id, ``piece`` (from 0), ``start`` (its document's tokens
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset``
-    (its place there, without gaps). A pool holds about ``pool_bytes`` of text.
+    (its place there, without gaps). A pool holds about ``pool_bytes`` of text. Names of special
+    tokens inside a text give those tokens, or ordinary ones with ``special_as_text``.
 
     A null or empty text is the end token alone. A null id stays null, and repeated rows are each
     packed. Equal lengths are placed in order of id. Other columns are ignored, and no rows give
@@ -277,7 +298,7 @@ def pack_texts(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    new_encoder = encoder_factory(tokenizer_path)
+    new_encoder = encoder_factory(tokenizer_path, special_as_text)
     texts = documents.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
     )
@@ -325,11 +346,12 @@ def pack_texts(
         placed = placed.append_column("offset", pa.array(offsets))
         return pa.Table.from_batches(placed.to_batches(PIECES_PER_BATCH))
 
-    pool = F.pmod(F.xxhash64("id", "repeat", "piece", "ids"), F.lit(n_pools))
+    pool = F.pmod(F.xxhash64("id", "repeat", "piece", "ids"), F.lit(n_pools)).cast("int")
     length = (F.octet_length("ids") / ID_BYTES).cast("long")
     return (
         texts.mapInArrow(cut, "id long, repeat long, piece int, start long, ids binary")
         .select(pool.alias("pool"), "id", "piece", "start", length.alias("length"), "ids")
+        .repartitionById(n_pools, "pool")
         .groupBy("pool")
         .applyInArrow(
             pack_pool,

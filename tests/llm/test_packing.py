@@ -20,9 +20,10 @@ WORD_LEVEL = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 TEXT_SCHEMA = "doc_id long, text string"
 
 
-def plain_encoder(path: str):
+def plain_encoder(path: str, special_as_text: bool = False):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    if special_as_text:
+        tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -37,8 +38,10 @@ def assert_gapless(pieces: pd.DataFrame, capacity: int) -> None:
 
 
 @pytest.mark.parametrize("path", [BYTE_LEVEL, WORD_LEVEL], ids=os.path.basename)
-def test_encoder_gives_the_ids_of_the_tokenizers_library(path):
-    encode, expected = packing.encoder_factory(path)(), plain_encoder(path)
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_encoder_gives_the_ids_of_the_tokenizers_library(path, special_as_text):
+    encode = packing.encoder_factory(path, special_as_text)()
+    expected = plain_encoder(path, special_as_text)
     awkward = [*" \n\t\x1c\x85\u00a0\u3000aé中1.'😀", "  ", "'s", "'ll", "<|endoftext|>"]
 
     @settings(max_examples=400, deadline=None, derandomize=True, database=None)
