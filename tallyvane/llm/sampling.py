@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyvane.operators.running import with_running_sum
 from tallyvane.sources.storage import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Blocks are made small enough for every source to get this many, so rounding costs little.
+# Rounding to whole blocks would take a source with fewer than this many too far off its target.
 MIN_BLOCKS_PER_SOURCE = 1_000
 MAX_BROADCAST_CELLS = 4_000_000
 # monotonically_increasing_id holds a row's place within its partition in this many low bits.
@@ -100,61 +101,71 @@ def plan_mix(
     budget_share: float = 1.0,
     max_repeats: int = 3,
     n_shards: int = 16,
-    max_block_words: int = 2_048,
+    block_words: int = 64,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
     range_rows: int = 1_024,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decide how many words of each document a mix takes, and for which shard.
 
     ``weights`` maps sources to weights, 0 for those not named. As a sequence, it is repeated over
     the sources in code point order, null last. They share ``budget_share`` of all words, and what
     exceeds ``max_repeats`` times a source's size goes to the others. ``apportion_blocks`` turns
-    these targets into whole blocks of equal size for each shard.
+    these targets into whole blocks of ``block_words`` for each shard. A source whose target is
+    under ``MIN_BLOCKS_PER_SOURCE`` blocks has its own blocks stretched or shrunk to meet it.
 
     The seed lines up a source's documents, and that line is cut into blocks. The source's quota
     selects blocks from the start of the line, and begins again at its end. Each document is thus
     equally likely to be taken, and only one per source is taken in part.
 
-    Returns one row per input row: ``document`` (all input columns, so no name can clash), ``size``,
+    Returns one row per input row: ``document`` (a struct, so that no name can clash), ``size``,
     ``source_size``, ``target``, ``taken``, and ``copies``, which lists the ``words`` of each
-    repeat and the ``shard`` that holds its middle. Null is a source like any other. Texts without
-    words have size 0 and no copies. Repeated rows and null ids are documents like any other. The
-    result does not depend on partitioning, and no rows give no rows.
+    repeat and the ``shard`` that holds its middle. ``document`` has all input columns, or only
+    ``columns``. Leave the text out of those, and it is read once and never shuffled.
+
+    Null is a source like any other. Texts without words have size 0 and no copies, and a long text
+    may span many blocks. Repeated rows and null ids are documents like any other. The result does
+    not depend on partitioning, and no rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget_share) < 0 or min(max_repeats, n_shards) < 1:
         raise ValueError("A mix needs weights and a budget of 0 or more, a repeat and a shard")
+    if block_words < 1:
+        raise ValueError("block_words must be positive")
     ensure_checkpoint_dir(documents.sparkSession)
 
     # A source's line is summed in ranges of the draw, so that no task sees much of a large one.
     n_ranges = documents.count() // range_rows + 1
     drawn = documents.select(
-        F.struct("*").alias("document"),
+        F.struct(*(columns or ["*"])).alias("document"),
         F.col(id_col).alias("id"),
         # Unlike a bare null, a struct that holds null matches itself in a join.
         F.struct(F.col(source_col).alias("name")).alias("source"),
         F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
     ).withColumn("range", F.floor((F.col("draw") / 2.0**64 + 0.5) * n_ranges))
-    words_so_far = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
-    ranges = (
-        drawn.groupBy("source", "range")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("range_start", words_so_far - F.col("words"))
-        .checkpoint()
-    )
+    if columns and text_col not in columns:
+        drawn = drawn.checkpoint()
+    ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("words")).checkpoint()
 
     sizes = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = _source_targets(sizes, weights, budget_share, max_repeats).checkpoint()
-    total, least = targets.where(F.col("target") > 0).agg(F.sum("target"), F.min("target")).first()
-    block_words = max(1, min(max_block_words, int((least or 0) / MIN_BLOCKS_PER_SOURCE)))
-    quotas = apportion_blocks(targets, round((total or 0) / block_words), n_shards)
-    allotted = F.zeroifnull(F.array_max("quotas")) * block_words
-    selected = F.least(allotted, F.col("source_size") * max_repeats)
-    sources = targets.join(quotas, "source", "left").withColumn("selected", selected)
+    total = targets.agg(F.zeroifnull(F.sum("target"))).first()[0]
+    quotas = apportion_blocks(targets, round(total / block_words), n_shards)
+    blocks = F.zeroifnull(F.array_max("quotas"))
+    is_small = F.col("target") < MIN_BLOCKS_PER_SOURCE * block_words
+    allotted = F.when(is_small, F.round("target").cast("long")).otherwise(blocks * block_words)
+    sources = targets.join(quotas, "source", "left").withColumns(
+        {
+            "selected": F.least(allotted, F.col("source_size") * max_repeats),
+            "block_size": F.try_divide(allotted, blocks),
+        }
+    )
+    ranges = with_running_sum(ranges, "range_end", F.col("words"), ["range"], ["source"])
+    ranges = ranges.withColumn("range_start", F.col("range_end") - F.col("words"))
 
     in_line = (
         Window.partitionBy("source", "range")
@@ -167,7 +178,10 @@ def plan_mix(
         position = F.col("start") + repeat * F.col("source_size")
         words = F.least("size", F.col("selected") - position)
         middle = position + words / 2
-        shard = F.size(F.filter("quotas", lambda quota: quota * block_words <= middle))
+        passed = F.size(F.filter("quotas", lambda quota: quota * F.col("block_size") <= middle))
+        # The few words of a source that won no block may go anywhere.
+        anywhere = F.pmod("draw", F.lit(n_shards)).cast("int")
+        shard = F.when(F.col("block_size").isNull(), anywhere).otherwise(passed)
         return F.struct(words.alias("words"), shard.alias("shard"))
 
     possible = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy)
@@ -205,7 +219,8 @@ def mix_sources(
     With ``output_dir``, the mixed documents are stored there by shard.
     """
     documents = spark.read.parquet(f"{input_dir}/documents.parquet")
-    plan = plan_mix(documents, weights, budget_share=1.0, max_repeats=3)
+    columns = None if output_dir else ["doc_id"]
+    plan = plan_mix(documents, weights, budget_share=1.0, max_repeats=3, columns=columns)
     if output_dir:
         mixed = take_mix(plan)
         mixed.write.mode("overwrite").partitionBy("shard").parquet(f"{output_dir}/mixed_documents")

@@ -86,6 +86,18 @@ def test_mix_of_odd_rows_ignores_partitioning(spark, like_a_cluster):
     assert (copies[None], copies[702], copies[704], copies[705]) == (3, 0, 0, 9)
 
 
+def test_a_tiny_source_leaves_the_blocks_of_the_others_whole(spark):
+    rows = [(i, "word " * (900 + i), "ab"[i % 2]) for i in range(200)] + [(200, "x y", "tiny")]
+    documents = spark.createDataFrame(rows, SOURCED_SCHEMA)
+    plan = jobs.plan_mix(documents, (5, 2, 1), block_words=50, columns=["source"])
+    assert "text" not in plan.schema.simpleString()
+    totals = plan.groupBy("document.source").agg(F.sum("taken"), F.max("target")).collect()
+    found = {source: (taken, target) for source, taken, target in totals}
+    assert found.pop("tiny") == (6, 6)
+    assert all(taken % 50 == 0 and 0 < abs(taken - target) < 50 for taken, target in found.values())
+    assert {row.shard for row in jobs.take_mix(plan).collect()} == set(range(16))
+
+
 def test_named_weights_and_the_seed_choose_the_documents(spark):
     rows = [(i, "two words", "abc"[i % 3]) for i in range(300)]
     documents = spark.createDataFrame(rows, SOURCED_SCHEMA)
