@@ -7,9 +7,10 @@ personal, and the other identifiers beside a trusted pattern become known in tur
 """
 
 import hashlib
+import logging
 import re
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
+logger = logging.getLogger(__name__)
+
 # Group 1 is the seed. The alternative after it skips a run in which no match can begin, which
 # keeps the search linear on very long words and numbers.
 SEED_PATTERNS = {
@@ -33,12 +36,10 @@ CANDIDATE = re.compile(
     r"(?<![\w.@%+-])"
     r"(?:\+?\(?[0-9]+(?:[ ().-]{1,2}[0-9]+)+(?![\w@])|(?=[\w.%+-]*[0-9@])[\w.@%+-]+(?::+\w+)*)"
 )
-CANDIDATE_LENGTHS = range(6, 129)
 MAY_HOLD_IDENTIFIER = "[0-9@]"
 
 # A pattern is up to this many words, with SLOT before or after them in place of the identifier.
 PATTERN_WORDS = 3
-CONTEXT_CHARACTERS = 120
 SLOT = "_"
 SEPARATORS_TO_SPACES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
@@ -49,6 +50,8 @@ FILTER_CELLS = 2**20
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A discovered identifier is never as certain as a seed, which keeps the search from drifting.
 DISCOVERY_DISCOUNT = 0.9
+# Confidences only rise from round to round. Rounded to these digits, they soon stop.
+CONFIDENCE_DIGITS = 2
 MENTIONS_PER_BATCH = 100_000
 
 Span = tuple[str, int, int]
@@ -79,14 +82,14 @@ def seed_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span[1])
 
 
-def _candidates(text: str, seeds: list[Span]) -> Iterator[tuple[int, int]]:
+def _candidates(text: str, seeds: list[Span], min_length: int) -> Iterator[tuple[int, int]]:
     """The spans that look like identifiers and touch no seed."""
     covered = bytearray(len(text))
     for _, start, end in seeds:
         covered[start:end] = b"\1" * (end - start)
     for match in CANDIDATE.finditer(text):
         start, length = match.start(), len(match[0].rstrip(".%+-"))
-        if length in CANDIDATE_LENGTHS and not any(covered[start : start + length]):
+        if length >= min_length and not any(covered[start : start + length]):
             yield start, start + length
 
 
@@ -103,13 +106,28 @@ def _phrase_hashes(words: list[bytes]) -> list[np.ndarray]:
     return [hashes.view(np.int64) for hashes in runs]
 
 
+def _context(text: str, edge: int, direction: int) -> list[bytes]:
+    """The whole words that follow a place, or with ``direction`` -1 precede it, nearest first.
+
+    The stretch of text grows until it shows where they end, or holds a digit that ends the pattern.
+    """
+    reach = 64
+    while True:
+        stretch = text[edge : edge + reach] if direction > 0 else text[max(0, edge - reach) : edge]
+        words = _words(stretch)[::direction]
+        if len(words) > PATTERN_WORDS or len(stretch) < reach:
+            return words[:PATTERN_WORDS]
+        if re.search("[0-9]", stretch):
+            return words
+        reach *= 4
+
+
 def _patterns_around(text: str, start: int, end: int) -> Iterator[tuple[str, int]]:
     """The patterns that a span fills, each with the hash of its phrase.
 
     Words with digits may be personal themselves, so they form no pattern.
     """
-    before = _words(text[max(0, start - CONTEXT_CHARACTERS) : start])[-PATTERN_WORDS:]
-    after = _words(text[end : end + CONTEXT_CHARACTERS])[:PATTERN_WORDS]
+    before, after = _context(text, start, -1)[::-1], _context(text, end, 1)
     phrases = [(before[first:], f"{{}} {SLOT}") for first in range(len(before))]
     phrases += [(after[: last + 1], f"{SLOT} {{}}") for last in range(len(after))]
     for words, form in phrases:
@@ -118,23 +136,29 @@ def _patterns_around(text: str, start: int, end: int) -> Iterator[tuple[str, int
             yield form.format(phrase), _phrase_hashes(words)[len(words) - 1].item()
 
 
-def _mentions(documents: DataFrame, text_col: str) -> DataFrame:
-    """One row per pattern around each seed or candidate. Only seeds have a ``kind``."""
+def find_mentions(documents: DataFrame, text_col: str = "text", min_length: int = 6) -> DataFrame:
+    """Store a row for each pattern around each seed, or candidate of ``min_length`` or longer.
+
+    Only seeds have a ``kind``. The identifier is stored only as its hash, ``instance``. Pass the
+    result to the functions below, or each of them reads the texts to find it again.
+    """
     columns = {
         "text_key": "binary",
         "start": "int64",
         "end": "int64",
         "kind": "string",
-        "identifier": "string",
+        "instance": "int64",
         "pattern": "string",
         "phrase": "int64",
     }
 
     def mentions_in(text: str) -> Iterator[tuple]:
         key, seeds = hashlib.sha256(text.encode()).digest(), seed_spans(text)
-        for kind, start, end in seeds + [(None, *span) for span in _candidates(text, seeds)]:
+        candidates = [(None, *span) for span in _candidates(text, seeds, min_length)]
+        for kind, start, end in seeds + candidates:
+            instance = xxhash.xxh64_intdigest(text[start:end].encode()) - 2**63
             for pattern, phrase in _patterns_around(text, start, end):
-                yield key, start, end, kind, text[start:end], pattern, phrase
+                yield key, start, end, kind, instance, pattern, phrase
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text.as_py() for batch in batches for text in batch[0])
@@ -142,15 +166,18 @@ def _mentions(documents: DataFrame, text_col: str) -> DataFrame:
         while rows := list(islice(mentions, MENTIONS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
 
-    return (
+    mentions_dir = f"{new_work_dir(documents.sparkSession)}/mentions"
+    (
         documents.select(text_col)
         .where(F.col(text_col).rlike(MAY_HOLD_IDENTIFIER))
         .mapInArrow(
             find,
-            "text_key binary, start long, end long, kind string, identifier string,"
+            "text_key binary, start long, end long, kind string, instance long,"
             " pattern string, phrase long",
         )
+        .write.parquet(mentions_dir)
     )
+    return documents.sparkSession.read.parquet(mentions_dir)
 
 
 def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -160,7 +187,7 @@ def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("phrase").bitwiseAND(63))
     filled = phrases.groupBy(cell).agg(F.bit_or(bit)).toArrow()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(last_cell + 1, np.int64)
         cells[filled[0].to_numpy()] = filled[1].to_numpy()
         for batch in batches:
@@ -174,7 +201,7 @@ def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
     return (
         texts.where(F.lit(len(filled) > 0))
-        .mapInArrow(count, "phrase long, count long")
+        .mapInArrow(count_passing, "phrase long, count long")
         .groupBy("phrase")
         .agg(F.sum("count").alias("occurrences"))
     )
@@ -186,7 +213,8 @@ def learn_patterns(
     min_instances: int = 3,
     min_specificity: float = 0.25,
     min_confidence: float = 0.5,
-    max_rounds: int = 5,
+    max_rounds: int | None = None,
+    mentions: DataFrame | None = None,
 ) -> DataFrame:
     """Bootstrap the lexical patterns that announce personal data, from all documents.
 
@@ -198,14 +226,16 @@ def learn_patterns(
       out words like "the";
     - the mean confidence of its identifiers, 1 for a seed, is at least ``min_confidence``.
 
-    Returns ``pattern``, its commonest ``kind`` (ties to the last by name) and ``confidence``. Null
-    and empty texts add nothing. Identifiers are hashed before they are stored or shuffled.
+    Scoring is repeated until no confidence changes. A ``max_rounds`` that ends it sooner is logged
+    as a warning. Returns ``pattern``, its commonest ``kind`` (ties to the last by name) and
+    ``confidence``. Texts and identifiers of any length count, null and empty texts add nothing,
+    and an empty table has no patterns.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     graph = (
-        _mentions(documents, text_col)
-        .groupBy("pattern", "phrase", F.xxhash64("identifier").alias("instance"))
+        (mentions or find_mentions(documents, text_col))
+        .groupBy("pattern", "phrase", "instance")
         .agg(F.max("kind").alias("kind"), F.count("*").alias("mentions"))
         .checkpoint()
     )
@@ -230,8 +260,8 @@ def learn_patterns(
     )
     edges = edges.select("pattern", "instances", "instance")
 
-    evidence, n_trusted = seeds, 0
-    for number in range(max(1, max_rounds)):
+    evidence, progress = seeds, (0, None)
+    for number in count(1):
         known = evidence.groupBy("instance").agg(F.max("belief").alias("belief"))
         (
             edges.join(known, "instance")
@@ -240,16 +270,20 @@ def learn_patterns(
             .groupBy("pattern", "instances")
             .agg(
                 F.max_by("kind", F.struct(F.round("weight", 9), "kind")).alias("kind"),
-                F.round(F.sum("weight") / F.col("instances"), 9).alias("confidence"),
+                F.round(F.sum("weight") / F.col("instances"), 9).alias("mean"),
                 F.sum("known").alias("known"),
             )
-            .where((F.col("known") >= min_instances) & (F.col("confidence") >= min_confidence))
-            .select("pattern", "kind", "confidence")
+            .where((F.col("known") >= min_instances) & (F.col("mean") >= min_confidence))
+            .select("pattern", "kind", F.round("mean", CONFIDENCE_DIGITS).alias("confidence"))
             .write.parquet(f"{work_dir}/trusted_{number}")
         )
         trusted = spark.read.parquet(f"{work_dir}/trusted_{number}")
-        n_before, n_trusted = n_trusted, trusted.count()
-        if n_trusted == n_before:
+        total = F.sum(F.col("confidence").cast("decimal(10, 9)"))
+        earlier, progress = progress, tuple(trusted.agg(F.count("*"), total).first())
+        if progress == earlier:
+            break
+        if max_rounds is not None and number >= max_rounds:
+            logger.warning("Patterns may still change after round %d", number)
             break
         # An identifier is personal unless every trusted pattern beside it is wrong.
         confidence = DISCOVERY_DISCOUNT * (1 - F.product(1 - F.col("confidence")))
@@ -263,14 +297,13 @@ def learn_patterns(
     return trusted
 
 
-def _discoveries(documents: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
+def _discoveries(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
     """The spans ``discovered`` beside ``patterns``, by ``text_key``, the SHA-256 of their text."""
-    spark = documents.sparkSession
+    spark = mentions.sparkSession
     discoveries_dir = f"{new_work_dir(spark)}/discoveries"
     discovery = F.struct("start", "end", "kind", F.lit(True).alias("learned"))
     (
-        _mentions(documents, text_col)
-        .where(F.col("kind").isNull())
+        mentions.where(F.col("kind").isNull())
         .drop("kind")
         .join(patterns, "pattern")
         .groupBy("text_key", "start", "end")
@@ -282,12 +315,18 @@ def _discoveries(documents: DataFrame, patterns: DataFrame, text_col: str) -> Da
     return spark.read.parquet(discoveries_dir)
 
 
-def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+def find_spans(
+    documents: DataFrame,
+    patterns: DataFrame,
+    text_col: str = "text",
+    mentions: DataFrame | None = None,
+) -> DataFrame:
     """Add ``spans``: the seeds of each text, and the identifiers beside one of ``patterns``.
 
     A span has ``start`` and an exclusive ``end`` in code points, ``kind``, and ``learned``. Spans
     are ordered by start, then as in ``KINDS``; seeds of different kinds may overlap. Null and empty
-    texts have none. All rows stay, repeated or not, and a column named ``spans`` is replaced.
+    texts have none, and long ones are searched to their end. All rows stay, repeated or not, a
+    column named ``spans`` is replaced, and no rows give no rows.
     """
 
     @F.arrow_udf("array<struct<start: long, end: long, kind: string, learned: boolean>>")
@@ -297,7 +336,7 @@ def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text"
         rows = [[(start, end, kind, False) for kind, start, end in spans] for spans in found]
         return pa.array(rows, pa.list_(span))
 
-    discoveries = _discoveries(documents, patterns, text_col)
+    discoveries = _discoveries(mentions or find_mentions(documents, text_col), patterns)
     text = F.col(text_col)
     seeded = documents.drop("spans").select(
         F.struct("*").alias("row"),
@@ -310,7 +349,12 @@ def find_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text"
     return seeded.join(discoveries, "text_key", "left").select("row.*", spans.alias("spans"))
 
 
-def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+def redact(
+    documents: DataFrame,
+    patterns: DataFrame,
+    text_col: str = "text",
+    mentions: DataFrame | None = None,
+) -> DataFrame:
     """Replace each span of ``find_spans`` by its kind in brackets, such as ``[EMAIL]``.
 
     Overlapping spans share the placeholder of the first. Removing a span can lay bare a seed that
@@ -340,6 +384,7 @@ def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") ->
         strings = (text.as_py() or "" for text in texts)
         return pa.array(map(redact_text, strings, discovered.to_pylist()), pa.string())
 
+    discoveries = _discoveries(mentions or find_mentions(documents, text_col), patterns)
     text = F.col("row")[text_col]
     changed = changed_text(
         F.when(text.rlike(MAY_HOLD_IDENTIFIER), text), F.coalesce("discovered", F.array())
@@ -347,7 +392,7 @@ def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") ->
     return (
         documents.select(F.struct("*").alias("row"))
         .withColumn("text_key", F.unhex(F.sha2(text, 256)))
-        .join(_discoveries(documents, patterns, text_col), "text_key", "left")
+        .join(discoveries, "text_key", "left")
         .select(F.col("row").withField(text_col, F.coalesce(changed, text)).alias("row"))
         .select("row.*")
     )
@@ -362,10 +407,12 @@ def find_personal_data(
     ``output_dir``, the learned patterns and the redacted documents are stored there.
     """
     documents = spark.read.parquet(f"{input_dir}/documents.parquet")
-    patterns = learn_patterns(documents)
+    mentions = find_mentions(documents)
+    patterns = learn_patterns(documents, mentions=mentions)
     if output_dir:
         patterns.write.mode("overwrite").parquet(f"{output_dir}/personal_data_patterns")
-        redacted = redact(documents, patterns).withColumn("n_chars", F.length("text").cast("long"))
+        redacted = redact(documents, patterns, mentions=mentions)
+        redacted = redacted.withColumn("n_chars", F.length("text").cast("long"))
         redacted.write.mode("overwrite").parquet(f"{output_dir}/redacted_documents")
 
     seeds = F.filter("spans", lambda span: ~span["learned"])
@@ -374,7 +421,7 @@ def find_personal_data(
         F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
         for spans in (seeds, F.col("spans"))
     )
-    return find_spans(documents, patterns).select(
+    return find_spans(documents, patterns, mentions=mentions).select(
         "doc_id",
         *((n_seeds - F.size(F.array_remove(seeds.kind, k))).alias(f"n_{k}") for k in KINDS),
         F.sha2(seed_list, 256).alias("base_sha256"),

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from math import prod
 
 import pandas as pd
 import pytest
@@ -108,6 +109,48 @@ def test_seeds_and_discoveries_are_redacted_in_one_python_pass(corpus, like_a_cl
     ]
 
 
+def test_long_identifiers_beside_long_words_are_redacted(spark):
+    word, key = "contact" * 40, "k9" * 150
+    texts = [f"{word}{'-' * 200} user{i}@example.com" for i in range(5)] + [f"{word}: {key}"]
+    documents = spark.createDataFrame(enumerate(texts), TEXT_SCHEMA)
+    mentions = jobs.find_mentions(documents)
+    patterns = jobs.learn_patterns(documents, mentions=mentions)
+    assert [row.pattern for row in patterns.collect()] == [f"{word} _"]
+    redacted = jobs.redact(documents, patterns, mentions=mentions)
+    assert redacted.where("doc_id = 5").first().text == f"{word}: [EMAIL]"
+
+
+def plain_confidences(beside: dict[str, list[str]]) -> dict[str, float]:
+    """Score patterns and identifiers in turn until nothing changes. Addresses are the seeds."""
+    trusted, earlier = {}, None
+    while trusted != earlier:
+        earlier, belief = trusted, {}
+        for name in {name for names in beside.values() for name in names}:
+            doubts = [1 - earlier[word] for word in earlier if name in beside[word]]
+            belief[name] = 1 if "@" in name else 0.9 * (1 - prod(doubts))
+        means = {word: sum(map(belief.get, names)) / len(names) for word, names in beside.items()}
+        trusted = {word: round(mean, 2) for word, mean in means.items() if mean >= 0.5}
+    return trusted
+
+
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    names = [f"user{i}@example.com" for i in range(9)] + [f"code-{i:03}" for i in range(22)]
+    words = "alpha bravo charlie delta echo foxtrot golf".split()
+    beside = {word: names[3 * step : 3 * step + 13] for step, word in enumerate(words)}
+    texts = [f"{word} {name}" for word in words for name in beside[word]]
+    documents = spark.createDataFrame(enumerate(texts), TEXT_SCHEMA).coalesce(1)
+    patterns = jobs.learn_patterns(documents)
+    found = {row.pattern.removesuffix(" _"): row.confidence for row in patterns.collect()}
+    assert found.keys() == set(words) and found == pytest.approx(plain_confidences(beside))
+    assert jobs.redact(documents, patterns).collect()[-1].text == "golf [EMAIL]"
+
+
+def test_tied_kinds_go_to_the_last_by_name(spark):
+    texts = [f"see {seed}" for i in range(3) for seed in (f"a{i}@example.com", f"192.0.2.{i}")]
+    patterns = jobs.learn_patterns(spark.createDataFrame(enumerate(texts), TEXT_SCHEMA))
+    assert patterns.collect() == [("see _", "ip", 1.0)]
+
+
 def test_redaction_of_odd_texts(spark):
     filler = prose("east", 30_000, 0) + " " + "7" * 200_000 + " " + "x" * 200_000 + "@ "
     cases = {
