@@ -3,8 +3,8 @@
     spark-submit --py-files tallyvane.zip corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return the columns of the documents table and drop any others. Nulls, empty texts
-and repeated rows are treated as the operators describe, and no documents give no documents.
+All but the last return the columns of the documents table and drop any others. Every stage reads
+texts of any length to their end, and gives no documents for no documents.
 """
 
 import argparse
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyvane.llm.classifiers import fit_language_model, predict_languages
 from tallyvane.llm.near_duplicates import drop_similar_texts
 from tallyvane.llm.packing import pack_texts
-from tallyvane.llm.personal_data import learn_patterns, redact
+from tallyvane.llm.personal_data import find_mentions, learn_patterns, redact
 from tallyvane.llm.sampling import plan_mix, take_mix
 from tallyvane.sources.storage import finished_folders, new_work_dir
 
@@ -24,32 +24,52 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that no language of the corpus clearly claims."""
+    """Drop texts without a letter, and those that no language of the corpus clearly claims.
+
+    Null and empty texts go, and so does a text on which two languages tie. A null ``lang`` only
+    means that the row teaches nothing. Repeated rows share their fate.
+    """
     predicted = predict_languages(docs, fit_language_model(docs))
     return predicted.where(~F.col("rejected")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A null id ranks last, equal ids tie by the hash of their text, and of repeated rows one stays.
+    Null and empty texts are copies of each other.
+    """
     return drop_similar_texts(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every document stays, and clean ones are unchanged."""
-    redacted = redact(docs.withColumn("original", F.col("text")), learn_patterns(docs))
+    """Replace personal data by placeholders. Every document stays, and clean ones are unchanged.
+
+    That includes null and empty texts and repeated rows. Overlapping findings share a placeholder.
+    """
+    mentions = find_mentions(docs)
+    patterns = learn_patterns(docs, mentions=mentions)
+    redacted = redact(docs.withColumn("original", F.col("text")), patterns, mentions=mentions)
     changed = F.col("text") != F.col("original")
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 5, 2, 1 in turn. A document appears up to three times, under its own id."""
+    """Weigh the sources 5, 2, 1 in turn. A document appears up to three times, under its own id.
+
+    Texts without words, null and empty ones among them, are dropped. Null is a source of its own,
+    repeated rows are separate documents, and a tie for a block goes to the source that sorts first.
+    """
     plan = plan_mix(docs.select(*DOCUMENT_COLUMNS), (5, 2, 1), budget_share=1.0, max_repeats=3)
     return take_mix(plan).select(*DOCUMENT_COLUMNS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and place its pieces in sequences of 1,024 tokens."""
+    """Tokenize every row, repeats included, and place its pieces in sequences of 1,024 tokens.
+
+    A null or empty text is the end token alone, and pieces of equal length go in order of id.
+    """
     tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     pieces = pack_texts(docs, tokenizer_path, capacity=1_024, end_id=2)
     checksum = F.crc32("ids").alias("ids_crc32")
