@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyvane.sources.storage import ensure_checkpoint_dir
+
 INSTRUCTION_TEMPLATE = """
 {{- bos -}}
 {%- for message in messages -%}
@@ -275,15 +277,17 @@ def render_conversations(
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation in order.
 
-    Returns ``conv_id``, ``first_turn``, ``n_turns``, ``total_turns``, ``text`` and ``loss_spans``:
-    the [start, end) pairs, in code points, of what the template put under ``generation``. A
-    conversation whose turn numbers pass a multiple of ``turns_per_part`` comes as several rows,
-    which different tasks render. In order of ``first_turn``, their texts form the whole.
+    Returns ``conv_id``, ``first_turn``, ``n_turns``, ``total_turns``, ``text``, ``loss_spans`` (the
+    [start, end) pairs, in code points, of what the template put under ``generation``) and
+    ``is_whole``. A conversation whose turn numbers pass a multiple of ``turns_per_part`` comes as
+    several rows that are not whole, which different tasks render. In order of ``first_turn``,
+    their texts form the whole.
 
-    A null text or role is empty. Null turn numbers come last, ties are ordered by role and text,
-    and repeated rows are each rendered. Rows with a null id form one conversation. Other columns
-    are ignored, and no rows give no rows.
+    A null text or role is empty, and no text is cut however long. Null turn numbers come last,
+    ties are ordered by role and text, and repeated rows are each rendered. Rows with a null id
+    form one conversation. Other columns are ignored, and no rows give no rows.
     """
+    ensure_checkpoint_dir(turns.sparkSession)
     stretch = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     rows = turns.select(
         # Unlike a bare null, a struct that holds null matches itself in a join.
@@ -298,15 +302,9 @@ def render_conversations(
         rows.groupBy("part")
         .count()
         .withColumns({"before": turns_before, "total": F.sum("count").over(conversation)})
+        .checkpoint()
     )
     in_order = Window.partitionBy("part").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = (
-        rows.withColumn("place", F.row_number().over(in_order) - 1)
-        .join(parts, "part")
-        .withColumn("index", F.col("before") + F.col("place"))
-        .select("part.id", "index", "place", "total", "role", "text")
-        .sortWithinPartitions("id", "index")
-    )
 
     def render_part(rows: list[dict]) -> tuple:
         texts, loss_spans, length = [], [], 0
@@ -337,11 +335,24 @@ def render_conversations(
         if run:
             yield pa.RecordBatch.from_struct_array(pa.array([render_part(run)], part_type))
 
-    return numbered.mapInArrow(
-        render,
-        "conv_id long, first_turn long, n_turns long, total_turns long, text string,"
-        " loss_spans array<struct<start: long, end: long>>",
-    )
+    def render_parts(is_whole: bool) -> DataFrame:
+        fits = (F.col("count") == F.col("total")) & (F.col("total") <= turns_per_part)
+        return (
+            rows.join(parts.where(fits == is_whole), "part")
+            .withColumn("place", F.row_number().over(in_order) - 1)
+            .withColumn("index", F.col("before") + F.col("place"))
+            .select("part.id", "index", "place", "total", "role", "text")
+            .sortWithinPartitions("id", "index")
+            .mapInArrow(
+                render,
+                "conv_id long, first_turn long, n_turns long, total_turns long, text string,"
+                " loss_spans array<struct<start: long, end: long>>",
+            )
+            .withColumn("is_whole", F.lit(is_whole))
+        )
+
+    # Rendered apart, either kind can be filtered for without rendering the other.
+    return render_parts(True).unionByName(render_parts(False))
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
@@ -384,7 +395,7 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while rows := list(islice(audits, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
 
-    is_whole = F.col("n_turns") == F.col("total_turns")
+    is_whole = F.col("is_whole")
     gathered = formatted.where(~is_whole).repartition("conv_id")
     return (
         formatted.where(is_whole)

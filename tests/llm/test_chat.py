@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import hashlib
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -119,6 +120,19 @@ def test_job_audits_what_it_stored(spark, tmp_path):
     ]
 
 
+def test_an_audit_renders_every_turn_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(turn):
+        calls.add(1)
+        return TEMPLATE.turn(turn)
+
+    rows = [(conv_id, turn, "user", "hi") for conv_id in (1, 2) for turn in range(conv_id * 3)]
+    turns = spark.createDataFrame(rows, TURN_SCHEMA)
+    formatted = chat.render_conversations(turns, replace(TEMPLATE, turn=counting), 4)
+    assert len(chat.audit_conversations(formatted).collect()) == 2 and calls.value == len(rows)
+
+
 def test_no_turns_give_no_conversations(spark):
     formatted = chat.render_conversations(spark.createDataFrame([], TURN_SCHEMA), TEMPLATE)
     assert chat.audit_conversations(formatted).isEmpty()
