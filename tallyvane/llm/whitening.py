@@ -148,8 +148,8 @@ def identity_error(whitened: DataFrame, n_components: int) -> float:
     """Measure how far any entry of the covariance of ``whitened`` is from the identity's."""
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        rows = to_matrix(batch[0].drop_null()) if batch[0].null_count < len(batch) else []
-        with_ones = np.column_stack([np.ones(len(rows)), np.reshape(rows, (-1, n_components))])
+        rows = batch[0].flatten().to_numpy().reshape(-1, n_components)
+        with_ones = np.column_stack([np.ones(len(rows)), rows])
         return with_ones.T @ with_ones
 
     if n_components == 0:

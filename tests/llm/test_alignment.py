@@ -104,8 +104,10 @@ def test_job_equals_the_plain_version(spark, tmp_path, max_broadcast, monkeypatc
     found = jobs.align_tokenizers(spark, write_tables(tmp_path, documents=table)).collect()
     assert sorted(found) == sorted(plain_summary(documents))
 
-    nothing = write_tables(tmp_path, documents=table[:0])
-    assert jobs.align_tokenizers(spark, nothing).collect() == []
+    for rows in (slice(0), slice(len(supplied), len(supplied) + 2)):
+        without_tokens = write_tables(tmp_path, documents=table[rows])
+        found = jobs.align_tokenizers(spark, without_tokens).collect()
+        assert sorted(found) == plain_summary(documents[rows])
 
 
 @pytest.mark.parametrize("max_broadcast", [jobs.MAX_BROADCAST_LINKS, -1])

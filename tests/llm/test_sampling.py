@@ -155,6 +155,24 @@ def test_shuffle_is_exact_uniform_and_repeatable(spark, like_a_cluster):
     assert np.array_equal(shuffle(0), found) and not np.array_equal(shuffle(1), found)
 
 
+def test_whole_shuffles_have_the_law_of_a_plain_permutation(spark):
+    """Compare where rows go, and which end up side by side, with shuffles by NumPy."""
+    rows, random = spark.range(240, numPartitions=4), np.random.default_rng(0)
+
+    def statistics(order: np.ndarray) -> list[float]:
+        partitions, shards = order // 60, np.arange(240) // 80
+        crowding = np.bincount(partitions * 3 + shards, minlength=12).var()
+        return [crowding, (np.diff(partitions) == 0).mean(), (np.diff(order) > 0).mean()]
+
+    plain = np.array([statistics(random.permutation(240)) for _ in range(2_000)])
+    found = []
+    for seed in range(6):
+        shuffled = jobs.shuffle_into_shards(rows, 3, seed, segment_rows=16)
+        found.append(statistics(shuffled.toPandas().sort_values(["shard", "slot"]).id.to_numpy()))
+    standard_errors = plain.std(axis=0) / math.sqrt(len(found))
+    assert (np.abs(np.mean(found, axis=0) - plain.mean(axis=0)) < 3 * standard_errors).all()
+
+
 def test_manifest_describes_the_stored_shards(spark, tmp_path):
     texts = [None, "", "żółć", "same", "same", "long " * 200_000]
     rows = [(None if text == "same" else place, text, None) for place, text in enumerate(texts)]
