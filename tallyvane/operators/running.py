@@ -1,6 +1,6 @@
 """Running sums, and with them ranks and row numbers, over groups too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,16 @@ def with_running_sum(
 
     Rows that tie in ``order_by`` stay in one range and share a total, so aggregate them first.
     """
+    return with_running_sums(frame, {name: value}, order_by, partition_by)
+
+
+def with_running_sums(
+    frame: DataFrame,
+    values: Mapping[str, Column],
+    order_by: Sequence[Column | str],
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``with_running_sum``, but for several named values at the cost of one."""
     ensure_checkpoint_dir(frame.sparkSession)
     # Range bounds come from a sample. The checkpoint makes both readers see the same ranges.
     ranged = (
@@ -37,17 +47,19 @@ def with_running_sum(
         Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
     # Only one group can cross each boundary, so there are fewer offsets than ranges.
+    offset_names = {name: f"_offset_{name}" for name in values}
     offsets = (
         ranged.groupBy("_group", "_range")
-        .agg(F.sum(value).alias("_total"))
-        .select("_group", "_range", F.sum("_total").over(earlier_ranges).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
+        .agg(*[F.sum(value).alias(offset_names[name]) for name, value in values.items()])
+        .withColumns({name: F.sum(name).over(earlier_ranges) for name in offset_names.values()})
+        .dropna(how="all", subset=list(offset_names.values()))
     )
 
     within_range = Window.partitionBy("_group", "_range").orderBy(*order_by)
+    totals = [(F.col(name) + F.zeroifnull(offset_names[name])).alias(name) for name in values]
     return (
         ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
-        .withColumn(name, F.sum(value).over(within_range))
+        .withColumns({name: F.sum(value).over(within_range) for name, value in values.items()})
         .join(F.broadcast(offsets), ["_group", "_range"], "left")
-        .select(*frame.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
+        .select(*frame.columns, *totals)
     )
