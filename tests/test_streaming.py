@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyvane.operators.top_k import BroadcastCatalogue
 from tallyvane.plans import epidemic_sql, recommender_sql
+from tallyvane.sources import storage
 from tallyvane.streaming import epidemic, feed, feed_sql
 from tests.odd_tables import FEED_REQUESTS, at
 from tests.support import as_table, assert_matches_sql, write_tables
@@ -134,3 +135,30 @@ def test_late_like_reads_only_its_week(spark, tmp_path):
     with unreadable(later_weeks):
         rates = feed.stream_ab_hit_rate(spark, folder, str(tmp_path), incoming_dir)
     assert_matches_sql(rates, feed_sql.DAILY_HIT_RATES, folder)
+
+
+def test_the_batch_that_compacts_reworks_only_what_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "RUNS_PER_COMPACTION", 3)
+    days = [at(f"2021-11-{day:02} 10:00") for day in (1, 8, 15, 22)]
+    served = [(1, day, "test", 1, 7) for day in days]
+    cases = [(place, days[0], "North", 100.0, None, None, None, None) for place in "ABCD"]
+    doses = [(place, days[0], "7") for place in "ABCD"]
+    tables = {"served_posts": served, "case_reports": cases, "vaccination_reports": doses}
+    folder = write_tables(tmp_path / "in", feed_events=[], **tables)
+    (tmp_path / "incoming/feed_events.parquet").mkdir(parents=True)
+    for post, report in zip(served, doses):
+        incoming_dir = arrive(tmp_path, served_posts=[post], vaccination_reports=[report])
+
+    def recording(*arguments, **options):
+        rows = storage.read_upserted(*arguments, **options)
+        if "since" in options:
+            reworked.append(rows.count())
+        return rows
+
+    for module in (feed, epidemic):
+        monkeypatch.setattr(module, "read_upserted", recording)
+    for job in (feed.stream_ab_hit_rate, epidemic.stream_vaccination_coverage):
+        output_dir, reworked = tmp_path / job.__name__, []
+        result = job(spark, folder, str(output_dir), incoming_dir, files_per_batch=1)
+        assert_matches_sql(result, STREAMS[job][1], folder)
+        assert list(output_dir.glob("*/compacted/0-2")) and set(reworked) == {1}
