@@ -107,22 +107,36 @@ def _rules(tree: Split | float) -> Counter[Premise]:
     return rules
 
 
-def outcomes(conditions: Sequence[Condition]) -> Column:
-    """An array that starts with a constant true and then says which conditions hold.
-
-    A category is compared with the value as text, where missing is 'nan'. A threshold must be
-    strictly exceeded; a missing value gives null, which counts as false.
-    """
+def _holds(conditions: Sequence[Condition]) -> list[Column]:
     features = {feature: F.col(feature) for feature in {feature for feature, _ in conditions}}
     texts = {
         feature: F.coalesce(features[feature].cast("string"), F.lit("nan"))
         for feature in {feature for feature, value in conditions if isinstance(value, str)}
     }
-    results = [
+    return [
         texts[feature] == value if isinstance(value, str) else features[feature] > value
         for feature, value in conditions
     ]
-    return F.array(F.lit(True), *results)
+
+
+def outcomes(conditions: Sequence[Condition]) -> Column:
+    """An array that starts with a constant true and then says which conditions hold.
+
+    A category is compared with the value as text, where missing is 'nan'. A threshold must be
+    strictly exceeded; a missing value gives null, which counts as false.
+    """
+    return F.array(F.lit(True), *_holds(conditions))
+
+
+def symmetric_margin(trees: Sequence[SymmetricTree]) -> Column:
+    """The sum of symmetric trees of any depth for a row that has all their features, in the JVM."""
+
+    def value(tree: SymmetricTree) -> Column:
+        holds = enumerate(_holds(tree.conditions))
+        leaf = sum(F.when(outcome, 2**level).otherwise(0) for level, outcome in holds)
+        return F.lit(tree.leaves)[leaf]
+
+    return F.aggregate(F.array(*map(value, trees)), F.lit(0.0), lambda total, more: total + more)
 
 
 def _rule_sums(

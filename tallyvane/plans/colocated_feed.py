@@ -86,7 +86,8 @@ def publish_colocated_feed(
     """Store the feed and the profiles side by side, and read the labelled views back from there.
 
     Each view comes with its viewer's features, missing for an unknown user. Every run stores its
-    tables in a new version under ``colocated_feed`` and points the catalog's names at them.
+    tables in a new version under ``colocated_feed`` and points the catalog's names at them. The
+    four names move one by one, so repeat a stopped run before anyone reads them.
     """
     events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
