@@ -10,6 +10,7 @@ retiring old ones is left to the retention policy of the storage.
 import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -44,10 +45,36 @@ def new_work_dir(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tallyvane-{uuid.uuid4().hex}"
 
 
+class WorkTables:
+    """The tables that one run of an iterative job keeps in a work folder of its own.
+
+    Storing a step cuts its lineage, and unlike a checkpoint gives it a true size for the planning
+    of joins. Only the newest table of each name is kept, so disk does not grow with the steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.steps = spark, new_work_dir(spark), Counter()
+
+    def store(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write a table and read it back. The one that had its name must not be read again."""
+        step = self.steps[name]
+        frame.write.parquet(f"{self.folder}/{name}/{step}")
+        self.steps[name] += 1
+        if step:
+            file_system, superseded = _hadoop_path(self.spark, f"{self.folder}/{name}/{step - 1}")
+            file_system.delete(superseded, True)
+        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}/{step}")
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The JVM's file system for a path, and the path as that takes it."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), parsed
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """List the folders matching a glob that Spark finished writing, on any Hadoop file system."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    file_system = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, markers = _hadoop_path(spark, f"{pattern}/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return [status.getPath().getParent().toString() for status in found]
 

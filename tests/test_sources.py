@@ -71,6 +71,15 @@ def test_stray_quotes_and_several_files(spark, tmp_path):
         read()
 
 
+def test_work_tables_keep_only_the_newest_step_of_each_name(spark):
+    work = storage.WorkTables(spark)
+    other, rows = work.store(spark.range(1), "other"), spark.range(3)
+    for _ in range(3):
+        rows = work.store(rows.select((F.col("id") * 2).alias("id")), "rows")
+    assert sorted(row.id for row in rows.collect()) == [0, 8, 16] and other.count() == 1
+    assert len(storage.finished_folders(spark, f"{work.folder}/*/*")) == 2
+
+
 def test_upserted_table_reads_the_newest_finished_rows(spark, tmp_path):
     table_dir, schema = str(tmp_path), StructType.fromDDL("key string, value int")
 
