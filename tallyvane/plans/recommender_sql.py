@@ -480,6 +480,50 @@ FROM (SELECT view_id, ts, user_id, post_id, target, arm, {LEAF} AS leaf FROM vie
 GROUP BY view_id, ts, user_id, post_id, target
 """
 
+# A tree is c + c1 a + c2 b + c12 a b in its outcomes a and b. Either test comes first in half of
+# all orders, where the other still has the background's outcome, and second in the other half.
+FEATURE_CONTRIBUTIONS = f"""
+WITH views AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS view_id, hour(ts) AS hour, month(ts) AS month
+    FROM feed_events
+    LEFT JOIN user_profiles USING (user_id)
+    LEFT JOIN ({POST_FEATURES}) USING (post_id)
+    WHERE action = 'view'
+),
+outcomes AS MATERIALIZED (
+    SELECT view_id, tree_id, {TEST_HOLDS.format(1)} AS a, {TEST_HOLDS.format(2)} AS b
+    FROM views, ranker_trees
+),
+trees AS (
+    SELECT *, leaves[2] - leaves[1] AS c1, leaves[3] - leaves[1] AS c2,
+           leaves[4] - leaves[3] - leaves[2] + leaves[1] AS c12,
+           sum(leaves[1] + c1 * mean_a + c2 * mean_b + c12 * mean_ab) OVER (PARTITION BY arm)
+               AS base_score
+    FROM ranker_trees JOIN (
+        SELECT tree_id, avg(a) AS mean_a, avg(b) AS mean_b, avg(a * b) AS mean_ab
+        FROM outcomes
+        GROUP BY tree_id
+    ) USING (tree_id)
+),
+contributions AS (
+    SELECT arm, feature, any_value(base_score) AS base_score, sum(part) AS contribution
+    FROM (
+        SELECT view_id, arm, base_score, unnest([feature_1, feature_2]) AS feature,
+               unnest([
+                   c1 * (a - mean_a) + c12 * ((a * mean_b - mean_ab) + b * (a - mean_a)) / 2,
+                   c2 * (b - mean_b) + c12 * ((b * mean_a - mean_ab) + a * (b - mean_b)) / 2
+               ]) AS part
+        FROM outcomes JOIN trees USING (tree_id)
+    )
+    GROUP BY view_id, arm, feature
+)
+SELECT arm, feature, avg(abs(contribution)) AS importance, min(contribution) AS min_contribution,
+       max(contribution) AS max_contribution, any_value(base_score) AS base_score,
+       (row_number() OVER (PARTITION BY arm ORDER BY importance DESC, feature))::INT AS position
+FROM contributions
+GROUP BY arm, feature
+"""
+
 LABELLED_SCORES = f"""
 SELECT ts, user_id, post_id, target, if(ts < '2021-12-15', 'train', 'test') AS split,
        unnest(['control', 'test']) AS arm,
