@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 # The column that holds a record as it was, if it has too many or too few fields.
 BROKEN_RECORD = "_broken_record"
 
+# Up to this many byte ranges, of five numbers each, are broadcast to their lines.
+MAX_BROADCAST_RANGES = 2_000_000
+
 # The first line of a longer record: whole fields, and then a quoted one that is still open.
 OPENING_LINE = r'\A(?:(?:"(?:[^"]|"")*+"|[^",]*+),)*+"(?:[^"]|"")*+\z'
 
@@ -47,7 +50,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.text(path, lineSep="\n")
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("place"),
             "value",
@@ -87,6 +90,8 @@ def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
         )
         .checkpoint()
     )
+    if ranges.count() <= MAX_BROADCAST_RANGES:
+        ranges = F.broadcast(ranges)
     lines = lines.join(ranges, ["file", "start"]).withColumn(
         "odd_before", F.col("odd_before") + F.col("shift")
     )

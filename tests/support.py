@@ -2,6 +2,8 @@
 
 import math
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -76,6 +78,14 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
         assert is_close(got, wanted), f"{got} is not {wanted}"
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and return the plan that adaptive execution settled on."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     """ROC-AUC by counting, for every positive, the negatives below it and tied with it."""
     positives, negatives = scores[labels == 1], np.sort(scores[labels == 0])

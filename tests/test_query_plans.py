@@ -1,11 +1,7 @@
 """The properties of physical plans that the jobs rely on to scale."""
 
-from contextlib import redirect_stdout
-from io import StringIO
-
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
 
 from tallyvane.plans import (
     colocated_feed,
@@ -17,15 +13,7 @@ from tallyvane.plans import (
     training_data,
 )
 from tests.odd_tables import CASE_REPORTS, at
-from tests.support import TINY_DIR, as_table, write_tables
-
-
-def executed_plan(frame: DataFrame) -> str:
-    """Run a DataFrame and return the plan that adaptive execution settled on."""
-    frame.collect()
-    with redirect_stdout(StringIO()) as text:
-        frame.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+from tests.support import TINY_DIR, as_table, executed_plan, write_tables
 
 
 @pytest.fixture

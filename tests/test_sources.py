@@ -18,7 +18,7 @@ from tallyvane.plans import recommender_sql as sql
 from tallyvane.plans.tfidf import posts_with_tfidf
 from tallyvane.sources import database, quoted_text, storage
 from tests.odd_tables import POSTS
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, executed_plan, write_tables
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -37,7 +37,7 @@ def small_byte_ranges(spark):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_with_line_breaks_in_values_is_read_by_many_tasks(
-    spark, tmp_path, line_end, small_byte_ranges
+    spark, tmp_path, line_end, small_byte_ranges, like_a_cluster
 ):
     draw, awkward = random.Random(0), [*'\n\n"", \\é#', "\r\n", "text", '\n1,"a",b\n']
     values = [None, *("".join(draw.choices(awkward, k=draw.randrange(7))) for _ in range(200))]
@@ -51,7 +51,8 @@ def test_one_file_with_line_breaks_in_values_is_read_by_many_tasks(
     found = quoted_text.read_quoted_csv(spark, f"{tmp_path}/one.csv")
     assert found.columns == ["id", "a", "b", quoted_text.BROKEN_RECORD]
     assert Counter(map(tuple, found.collect())) == Counter((*row, None) for row in rows)
-    assert found.rdd.getNumPartitions() > 15
+    assert found.rdd.getNumPartitions() > (tmp_path / "one.csv").stat().st_size // 700 > 15
+    assert executed_plan(found).count("Exchange hash") == 1
 
 
 def test_stray_quotes_and_several_files(spark, tmp_path):
