@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.functions.matrices import to_matrix
-from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
+from tallyvane.llm.ragged import Ragged
+from tallyvane.sources.storage import WorkTables, ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
 
@@ -345,6 +345,11 @@ class MultiIndex:
     margin: float = 0.0
     recall: float | None = None
 
+    @property
+    def width(self) -> int:
+        """How many leading values place a vector. Leaving out the rest separates no neighbours."""
+        return self.pivots.shape[1]
+
     def detours(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each half, how much farther every code is from a vector than its nearest code."""
         halves = np.array_split(vectors, 2, axis=1)
@@ -380,7 +385,8 @@ class MultiIndex:
 
         visitors, cells = np.concatenate(visitors), np.concatenate(cells)
         offsets = np.append(0, np.bincount(visitors).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, cells[visitors.argsort(kind="stable")])
+        in_order = cells[visitors.argsort(kind="stable")].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, in_order)
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
@@ -424,10 +430,10 @@ def fit_multi_index(
 ) -> MultiIndex | None:
     """Fit codebooks on at most ``sample_rows`` vectors, then find the margin on all of them.
 
-    ``vectors`` holds ``node``, ``label`` and non-zero ``vector``s of one length. The margin must
-    reach ``target_recall`` twice: for the true neighbours of probe vectors, found by brute force
-    in the whole table, and for invented neighbours right at the threshold, which stand for links
-    too rare for the probes to meet. Returns ``None`` for an empty table.
+    ``vectors`` holds ``node``, ``label`` and a non-zero ``vector``. The margin must reach
+    ``target_recall`` twice: for the true neighbours of probe vectors, found by brute force in the
+    whole table, and for invented neighbours right at the threshold, which stand for links too rare
+    for the probes to meet. Returns ``None`` for an empty table.
     """
     total, largest = vectors.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if not total:
@@ -435,8 +441,10 @@ def fit_multi_index(
     scoped = vectors.select("node", F.xxhash64("label").alias("label"), "vector")
     draw = F.xxhash64(F.lit(seed), "label", "vector") / 2.0**64 + 0.5
     sample = scoped.where(draw <= sample_rows / total).orderBy(draw).limit(sample_rows).toArrow()
-    points = _unit_length(to_matrix(sample["vector"]))
+    sampled = Ragged.of(sample["vector"]).unit_length()
+    points = sampled.columns(0, sampled.usual_length())
     probes = points[:RECALL_PROBES]
+    whole_probes = Ragged.of(sample["vector"][:RECALL_PROBES]).unit_length()
     probe_nodes = sample["node"].to_numpy()[:RECALL_PROBES]
     probe_labels = sample["label"].to_numpy()[:RECALL_PROBES]
 
@@ -462,12 +470,12 @@ def fit_multi_index(
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(VECTORS_PER_STEP):
-                others = _unit_length(to_matrix(part["vector"]))
-                linked = probes @ others.T >= threshold
+                others = Ragged.of(part["vector"]).unit_length()
+                linked = whole_probes.products(others) >= threshold
                 linked &= probe_labels[:, None] == part["label"].to_numpy()
                 linked &= probe_nodes[:, None] != part["node"].to_numpy()
                 probe, other = np.nonzero(linked)
-                steps = steps_to_reach(others, probe, other)
+                steps = steps_to_reach(others.columns(0, index.width), probe, other)
                 yield pa.record_batch({"probe": probe, "steps": steps})
 
     measured = (
@@ -493,90 +501,162 @@ def fit_multi_index(
     return replace(index, margin=needed / MARGIN_STEPS, recall=recall)
 
 
-def link_vectors(
-    vectors: DataFrame, index: MultiIndex, threshold: float, tile_rows: int
-) -> DataFrame:
-    """Compare each vector with the residents of the cells it visits, and summarise the links.
-
-    Pairs are never written out. A row of the result either adds ``n_links`` to a ``node``, with
-    every partner counted ``copies`` times, or joins the node to a ``parent``, or does both.
+def locate_vectors(vectors: DataFrame, index: MultiIndex, threshold: float) -> DataFrame:
+    """Add the ``cells`` that each vector visits, its home first, and its ``clique``.
 
     Vectors within half the threshold's angle of one pivot are all linked, by the triangle
-    inequality, so such a clique is counted and not compared with itself. All other meetings are
-    cut into tiles of about ``tile_rows`` by ``tile_rows``, however full the cell is.
+    inequality. They form the clique with that pivot's number.
     """
     clique_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
-    @F.arrow_udf("cells array<long>, clique long")
+    @F.arrow_udf("cells array<int>, clique long")
     def locate(lists: pa.Array) -> pa.Array:
         places = []
         for start in range(0, len(lists), VECTORS_PER_STEP):
-            points = _unit_length(to_matrix(lists[start : start + VECTORS_PER_STEP]))
+            whole = Ragged.of(lists[start : start + VECTORS_PER_STEP]).unit_length()
+            points = whole.columns(0, index.width)
             inside = points @ index.pivots.T >= clique_cosine
             cliques = np.where(inside, np.arange(len(index.pivots)), NO_CLIQUE)
             fields = [index.visited_cells(points), cliques.max(axis=1, initial=NO_CLIQUE)]
             places.append(pa.StructArray.from_arrays(fields, ["cells", "clique"]))
         return pa.concat_arrays(places)
 
-    def verify(tile: pa.Table) -> pa.Table:
-        points, visiting = _unit_length(to_matrix(tile["vector"])), tile["visiting"].to_numpy()
-        visitors, residents = tile.filter(visiting), tile.filter(~visiting)
-        nodes = [side["node"].to_numpy() for side in (visitors, residents)]
-        linked = points[visiting] @ points[~visiting].T >= threshold
+    return vectors.withColumn("place", locate("vector")).select(*vectors.columns, "place.*")
+
+
+def _rows_by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = cells.argsort(kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:])))
+
+
+def verify_block(block: pa.Table, threshold: float) -> pa.Table:
+    """Compare, cell by cell, the rows whose ``visits`` name a cell with its ``resident`` rows."""
+    points = Ragged.of(block["vector"]).unit_length()
+    nodes, copies, cliques = (block[name].to_numpy() for name in ("node", "copies", "clique"))
+    cells, visits = Ragged.of(block["cells"]), Ragged.of(block["visits"])
+    homes, at_home = cells.values[cells.starts], np.flatnonzero(block["resident"].to_numpy())
+    visitors = _rows_by_cell(visits.rows(), visits.values)
+    every_visit = np.sort(cells.rows() * MAX_CODEBOOK_SIZE**2 + cells.values)
+
+    n_links, edges = np.zeros(len(block), np.int64), [_stars(nodes[:0], nodes[:0])]
+    for cell, residents in _rows_by_cell(at_home, homes[at_home]).items():
+        guests = visitors.get(cell, at_home[:0])
+        guest, host = np.nonzero(points.take(guests).products(points.take(residents)) >= threshold)
+        guest, host = guests[guest], residents[host]
 
         # Two vectors that visit each other meet twice. The visit of the smaller node counts.
-        homes, home = np.unique(pc.list_element(visitors["cells"], 0), return_inverse=True)
-        cells = pc.list_flatten(residents["cells"]).to_numpy()
-        resident = np.repeat(np.arange(len(residents)), pc.list_value_length(residents["cells"]))
-        returns = np.isin(cells, homes)
-        mutual = np.zeros((len(homes), len(residents)), bool)
-        mutual[np.searchsorted(homes, cells[returns]), resident[returns]] = True
-        linked &= ~mutual[home] | (nodes[0][:, None] < nodes[1])
-
-        n_links = np.append(
-            linked @ residents["copies"].to_numpy(), visitors["copies"].to_numpy() @ linked
-        )
-        counts = pa.table({"node": np.concatenate(nodes), "n_links": n_links}).filter(n_links > 0)
-        rows, columns = np.nonzero(linked)
-        edges = pa.table(_stars(nodes[0][rows], nodes[1][columns]))
-        return pa.concat_tables([counts, edges], promote_options="default")
-
-    # Meetings are arranged without the vectors, which are fetched only for the last shuffle.
-    located = (
-        vectors.withColumn("place", locate("vector"))
-        .select("node", "label", "copies", "place.*")
-        .checkpoint()
+        return_visit = host * MAX_CODEBOOK_SIZE**2 + homes[guest]
+        nearest = every_visit.take(every_visit.searchsorted(return_visit), mode="clip")
+        counts = (nearest != return_visit) | (nodes[guest] < nodes[host])
+        counts &= (cliques[guest] != cliques[host]) | (cliques[host] == NO_CLIQUE)
+        if counts.any():
+            guest, host = guest[counts], host[counts]
+            np.add.at(n_links, guest, copies[host])
+            np.add.at(n_links, host, copies[guest])
+            edges.append(_stars(nodes[guest], nodes[host]))
+
+    degrees = pa.table({"node": nodes, "n_links": n_links}).filter(n_links > 0)
+    return pa.concat_tables([degrees, pa.Table.from_batches(edges)], promote_options="default")
+
+
+def link_vectors(
+    located: DataFrame, index: MultiIndex, threshold: float, tile_rows: int, block_values: int
+) -> DataFrame:
+    """Compare each vector with the residents of the cells it visits, and summarise the links.
+
+    ``located`` is the stored result of ``locate_vectors``. Pairs are never written out. A row of
+    the result either adds ``n_links`` to a ``node``, with every partner counted ``copies`` times,
+    or joins the node to a ``parent``, or does both.
+
+    The cells that share a first code form a strip of the grid. A vector visits few strips, so a
+    task takes a whole strip, or a block of its cells with about ``block_values`` numbers, and gets
+    each vector once for all of them. A crowded cell is left out of its block and cut into tiles of
+    about ``tile_rows`` by ``tile_rows``. A clique is counted, and never tiled against itself.
+    """
+    work, block_rows = WorkTables(located.sparkSession), max(1, block_values // index.width)
+    home, cell, visitors = F.col("cells")[0], F.col("cell"), F.sum("visitors")
+
+    def strip_of(cell: Column) -> Column:
+        return F.floor(cell / len(index.codebooks[1]))
+
+    # The blocks and tiles are planned from the cells alone, so that only one shuffle has vectors.
+    parties = work.store(
+        located.withColumn("cell", F.explode("cells"))
+        .groupBy("label", "cell", "clique")
+        .agg(F.count("*").alias("visitors"), F.count_if(cell == home).alias("residents")),
+        "parties",
     )
-    at_home = located.withColumns({"cell": F.col("cells")[0], "visiting": F.lit(False)})
-    on_visit = located.withColumns({"cell": F.explode("cells"), "visiting": F.lit(True)})
-    entries = at_home.unionByName(on_visit)
-    party = ["label", "cell", "visiting", "clique"]
-    parties = entries.groupBy(*party).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    others = parties.toDF("label", "cell", "other_visiting", "other_clique", "other_tiles")
-    meetings = (
-        parties.join(others, ["label", "cell"])
-        .where(F.col("visiting") != F.col("other_visiting"))
-        .where((F.col("clique") != F.col("other_clique")) | (F.col("clique") == NO_CLIQUE))
-        .checkpoint()
+    is_crowded = (visitors / tile_rows * F.sum("residents") > tile_rows) | (visitors > block_rows)
+    loads = parties.groupBy("label", "cell").agg(
+        visitors.alias("visitors"), is_crowded.alias("is_crowded")
     )
-    own = F.array("clique", F.pmod(F.xxhash64("node"), F.col("tiles")))
-    other = F.array("other_clique", "other_tile")
-    tile = F.when(F.col("visiting"), F.concat(own, other)).otherwise(F.concat(other, own))
-    compared = (
-        entries.join(meetings, party)
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
-        .withColumn("tile", tile)
-        .select("label", "cell", "tile", "visiting", "node", "copies", "cells")
-        .join(vectors.select("node", "vector"), "node")
-        .groupBy("label", "cell", "tile")
-        .applyInArrow(verify, "node long, n_links long, parent long")
+    calm_visits = F.sum(F.when(F.col("is_crowded"), 0).otherwise(F.col("visitors")))
+    strips = work.store(
+        loads.groupBy("label", strip_of(cell).alias("strip")).agg(
+            F.greatest(F.ceil(calm_visits / block_rows), F.lit(1)).alias("blocks"),
+            F.collect_list(F.when(F.col("is_crowded"), cell)).alias("crowded"),
+        ),
+        "strips",
+    )
+
+    def block_of(cell: Column) -> Column:
+        return cell % F.col("blocks")
+
+    in_strip = F.filter("cells", lambda cell: strip_of(cell) == F.col("strip"))
+    in_block = F.filter("calm", lambda cell: block_of(cell) == F.col("block"))
+    carried = ["label", "node", "copies", "clique", "cells", "vector", "resident", "visits"]
+    entries = (
+        located.withColumn("strip", F.explode(F.array_distinct(F.transform("cells", strip_of))))
+        .join(strips, ["label", "strip"])
+        .withColumn("calm", F.array_except(in_strip, "crowded"))
+        .withColumn("block", F.explode(F.array_distinct(F.transform("calm", block_of))))
+        .withColumns({"visits": in_block, "resident": F.array_contains(in_block, home)})
+        .select(F.array("strip", "block").alias("part"), *carried)
+    )
+
+    crowded = strips.select("label", F.explode("crowded").alias("cell"))
+    crowded = parties.join(crowded, ["label", "cell"])
+    guests, hosts = (
+        crowded.where(F.col(side) > 0).select(
+            "label",
+            "cell",
+            F.col("clique").alias(f"{side}_clique"),
+            F.ceil(F.col(side) / tile_rows).alias(f"{side}_tiles"),
+        )
+        for side in ("visitors", "residents")
+    )
+    apart = F.col("visitors_clique") != F.col("residents_clique")
+    apart |= F.col("visitors_clique") == NO_CLIQUE
+    meetings = work.store(guests.join(hosts, ["label", "cell"]).where(apart), "meetings")
+    tile = ["cell", "visitors_clique", "visitors_tile", "residents_clique", "residents_tile"]
+    if not meetings.isEmpty():
+        for side, other, cells in (
+            ("visitors", "residents", F.col("cells")),
+            ("residents", "visitors", F.array(home)),
+        ):
+            tiles = {
+                f"{side}_tile": F.pmod(F.xxhash64("node"), F.col(f"{side}_tiles")),
+                f"{other}_tile": F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)),
+                "resident": F.lit(side == "residents"),
+                "visits": F.slice(F.array(cell), 1, int(side == "visitors")),
+            }
+            entries = entries.unionByName(
+                located.withColumns({"cell": F.explode(cells), f"{side}_clique": F.col("clique")})
+                .join(meetings, ["label", "cell", f"{side}_clique"])
+                .withColumns(tiles)
+                .select(F.array(*tile).alias("part"), *carried)
+            )
+    compared = entries.groupBy("label", "part").applyInArrow(
+        lambda block: verify_block(block, threshold), "node long, n_links long, parent long"
     )
 
     members = located.where(F.col("clique") != NO_CLIQUE)
-    cliques = (
-        members.groupBy("label", "clique")
-        .agg(F.sum("copies").alias("size"), F.min("node").alias("smallest"))
-        .checkpoint()
+    cliques = work.store(
+        members.groupBy("label", "clique").agg(
+            F.sum("copies").alias("size"), F.min("node").alias("smallest")
+        ),
+        "cliques",
     )
     counted = members.join(cliques, ["label", "clique"]).select(
         "node",
@@ -596,6 +676,7 @@ def group_similar_vectors(
     sample_rows: int = 32_768,
     cell_rows: int = 64,
     tile_rows: int = 1_024,
+    block_values: int = 2**22,
     seed: int = 0,
 ) -> DataFrame:
     """Group vectors of equal label whose cosine, in double precision, is at least ``threshold``.
@@ -607,9 +688,9 @@ def group_similar_vectors(
     Returns one row per input row: its id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id that links reach) and ``kept`` (its id is that one). A row
     links with nothing if its label is null, or its vector is null, empty, zero, or holds a null
-    or non-finite value. Short vectors are padded with zeros. Repeated rows link with each other.
-    A null id is linked like any other but names no group that has a real id. Other input columns
-    are ignored, and no rows give no rows.
+    or non-finite value. Short vectors count as padded with zeros, and a very long one costs only
+    its own size. Repeated rows link with each other. A null id is linked like any other but names
+    no group that has a real id. Other input columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold and target_recall must be above 0 and at most 1")
@@ -621,28 +702,29 @@ def group_similar_vectors(
     rows = vectors.select(
         F.col(id_col).alias("id"), label.alias("label"), F.when(usable, vector).alias("vector")
     )
-    distinct = (
+    folded = (
         rows.where(F.col("vector").isNotNull())
         .groupBy("label", "vector")
         .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()
     )
-    width = distinct.agg(F.max(F.size("vector"))).first()[0] or 0
-    zeros = F.array_repeat(F.lit(0).cast("float"), width - F.size("vector"))
-    padded = distinct.withColumn("vector", F.concat("vector", zeros))
+    work = WorkTables(vectors.sparkSession)
+    distinct = work.store(folded, "vectors")
 
-    index = fit_multi_index(padded, threshold, target_recall, sample_rows, cell_rows, seed)
+    index = fit_multi_index(distinct, threshold, target_recall, sample_rows, cell_rows, seed)
     if index is None:
         links = vectors.sparkSession.createDataFrame([], "node long, n_links long, parent long")
     else:
-        links = link_vectors(padded, index, threshold, tile_rows).checkpoint()
+        distinct = work.store(locate_vectors(distinct, index, threshold), "vectors")
+        links = link_vectors(distinct, index, threshold, tile_rows, block_values)
+        links = work.store(links, "links")
     edges = links.where(F.col("parent").isNotNull()).select("node", "parent")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     # Rows find their node again by 128 bits of hash, so that the vectors are not shuffled for it.
     key = F.struct(*[F.xxhash64(F.lit(salt), "label", "vector") for salt in (1, 2)]).alias("key")
     nodes = distinct.select("node", "first", "copies", key).join(degrees, "node", "left")
-    groups = with_component_first(nodes, edges)
+    linked = nodes.where(F.col("n_links").isNotNull() | (F.col("copies") > 1))
+    groups = with_component_first(work.store(linked, "linked"), edges)
 
     component_id = F.coalesce("component_first", "id")
     matched = rows.select("id", key).join(groups, "key", "left")

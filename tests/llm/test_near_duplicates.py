@@ -149,6 +149,34 @@ def test_vector_groups_against_brute_force(spark, like_a_cluster):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_blocks_and_tiles_never_change_the_links(spark, like_a_cluster):
+    """With whole strips, and with blocks so small that most cells are tiled."""
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(40, 8))
+    vectors = centres[random.integers(40, size=900)] + random.normal(size=(900, 8)) * 0.12
+    vectors[::3] = centres[0] + random.normal(size=(300, 8)) * 0.07
+    rows = [(place, vector, 0) for place, vector in enumerate(vectors.tolist())]
+    frame = spark.createDataFrame(rows + rows[:50], VECTOR_SCHEMA)
+
+    whole, cut = (
+        sorted(jobs.group_similar_vectors(frame, cell_rows=8, **sizes).collect())
+        for sizes in ({}, {"tile_rows": 40, "block_values": 8 * 50})
+    )
+    assert whole == cut and sum(row.n_links for row in whole) > 50_000
+
+
+def test_very_long_vectors_are_compared_whole_and_pad_no_other(spark):
+    """Padded to the longest, these rows would take 16 GB."""
+    random = np.random.default_rng(0)
+    short = [(10 + place, v, 0) for place, v in enumerate(random.normal(size=(5_000, 32)).tolist())]
+    head, tail = short[0][1], random.normal(size=400_000)
+    tails = [tail, tail * 1.001, -tail, tail * 1e-6]
+    long = [(place, head + values.tolist(), 0) for place, values in enumerate(tails)]
+    found = jobs.group_similar_vectors(spark.createDataFrame(long + short, VECTOR_SCHEMA))
+    linked = [(0, 1, 0, True), (1, 1, 0, False), (3, 1, 3, True), (10, 1, 3, False)]
+    assert sorted(found.where("n_links > 0").collect()) == linked
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [1.0, 2.0, 0.0], 0),
