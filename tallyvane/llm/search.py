@@ -10,11 +10,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyvane.llm.ragged import Ragged
 from tallyvane.sources.storage import ensure_checkpoint_dir
 
 # Partial sums cover the singular directions that hold this share of the squared length.
@@ -44,21 +45,14 @@ QUALIFY rank <= 5
 """
 
 
-def _stack(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists as the rows of a matrix of their own type, padded with zeros."""
-    values = pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(lists), width), values.dtype)
-    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = values
-    return matrix
-
-
-def _rotate(vectors: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rotate(vectors: Ragged, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the vectors' lengths, and rows whose inner products bound those of the vectors.
 
-    A row holds the coordinates in ``basis``, the length of what remains, and the slack.
+    A row holds the coordinates in ``basis``, the length of what remains, and the slack. Values
+    beyond the width of ``basis`` belong to what remains.
     """
-    vectors = vectors.astype(np.float64)
-    lengths, head = np.linalg.norm(vectors, axis=1), vectors @ basis.T
+    squares = np.bincount(vectors.rows(), vectors.values.astype(float) ** 2, len(vectors.lengths))
+    lengths, head = np.sqrt(squares), vectors.columns(0, basis.shape[1]) @ basis.T
     residual = np.sqrt(np.maximum(lengths**2 - (head**2).sum(axis=1), 0))
     return lengths, np.column_stack([head, residual, math.sqrt(SLACK) * lengths])
 
@@ -71,6 +65,18 @@ def _exact_scores(left: np.ndarray, right: np.ndarray, may_overflow: bool) -> np
     return np.einsum("ij,ij->i", left, right)
 
 
+def _score_pairs(left: Ragged, right: Ragged, may_overflow: bool) -> np.ndarray:
+    """Score each vector with its counterpart, over the positions that both of them have."""
+    shared = np.minimum(left.lengths, right.lengths)
+    scores = np.zeros(len(shared), right.values.dtype)
+    for width in np.unique(shared[shared > 0]).tolist():
+        pairs = np.flatnonzero(shared == width)
+        for step in np.array_split(pairs, len(pairs) * width // VALUES_PER_STEP + 1):
+            sides = (sliding_window_view(s.values, width)[s.starts[step]] for s in (left, right))
+            scores[step] = _exact_scores(*sides, may_overflow)
+    return scores
+
+
 def scan_by_length(
     queries: pa.Table, candidates: pa.Table, basis: np.ndarray, k: int
 ) -> tuple[pa.Table, np.ndarray]:
@@ -81,29 +87,25 @@ def scan_by_length(
     """
     candidates = candidates.sort_by([("length", "descending"), ("id", "ascending")])
     query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    asking = _stack(queries["vector"], basis.shape[1])
-    offered = _stack(candidates["vector"], basis.shape[1])
+    asking, offered = Ragged.of(queries["vector"]), Ragged.of(candidates["vector"])
     query_lengths, rotated_queries = _rotate(asking, basis)
     lengths, rotated = _rotate(offered, basis)
     floors = queries["floor"].to_numpy().copy()
-    rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, offered.dtype)
+    rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), offered.values[:0]
 
-    for start in range(0, len(offered), CANDIDATES_PER_STEP):
+    for start in range(0, len(candidates), CANDIDATES_PER_STEP):
         ceilings = query_lengths * lengths[start] * (1 + SLACK)
         active = np.flatnonzero(ceilings >= floors)
         if not len(active):
             break
         bounds = rotated_queries[active] @ rotated[start : start + CANDIDATES_PER_STEP].T
-        survivors = np.argwhere(bounds >= floors[active, None])
+        row, column = np.nonzero(bounds >= floors[active, None])
+        row, column = active[row], start + column
 
-        found = [(rows, ids, scores)]
-        n_steps = len(survivors) * basis.shape[1] // VALUES_PER_STEP + 1
-        for pairs in np.array_split(survivors, n_steps):
-            row, column = active[pairs[:, 0]], start + pairs[:, 1]
-            score = _exact_scores(asking[row], offered[column], ceilings.max() >= 2.0**63)
-            good = (score >= floors[row]) & (query_ids[row] != candidate_ids[column])
-            found.append((row[good], candidate_ids[column[good]], score[good]))
-        rows, ids, scores = map(np.concatenate, zip(*found))
+        score = _score_pairs(asking.take(row), offered.take(column), ceilings.max() >= 2.0**63)
+        good = (score >= floors[row]) & (query_ids[row] != candidate_ids[column])
+        found = row[good], candidate_ids[column[good]], score[good]
+        rows, ids, scores = map(np.concatenate, zip((rows, ids, scores), found))
 
         # The complement reverses the order of integers and, unlike negation, cannot overflow.
         order = np.lexsort((~ids, scores, ~rows))[::-1]
@@ -133,9 +135,10 @@ def top_inner_products(
 
     Ids are integers. A candidate with the query's own id is skipped, ties go to the smaller id,
     and a query with fewer than ``k`` candidates gets them all. Integer vectors are scored exactly
-    as longs, and others as doubles. Short vectors are padded with zeros. Rows with a null id, a
-    null vector or a null or non-finite value take no part. A repeated row counts each time, as a
-    query and as a candidate. Other columns are ignored, and an empty side gives no rows.
+    as longs, and others as doubles. Short vectors count as padded with zeros, and a very long one
+    costs only its own size. Rows with a null id, a null vector or a null or non-finite value take
+    no part. A repeated row counts each time, as a query and as a candidate. Other columns are
+    ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -154,8 +157,8 @@ def top_inner_products(
         ).where(F.col("id").isNotNull() & (F.col("length") < math.inf))
         for side in (queries, candidates)
     )
-    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_queries = queries.count()
+    n_candidates, mean_width = candidates.agg(F.count("*"), F.avg(F.size("vector"))).first()
     if not n_queries or not n_candidates:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score {number}")
 
@@ -174,7 +177,7 @@ def top_inner_products(
         .limit(lead_rows)
         .toArrow()
     )
-    lead_vectors = _stack(lead["vector"], max(1, width, query_width)).astype(np.float64)
+    lead_vectors = Ragged.of(lead["vector"]).columns(0, max(1, math.ceil(mean_width))).astype(float)
     _, singular_values, directions = np.linalg.svd(lead_vectors, full_matrices=False)
     energy = np.cumsum(singular_values**2)
     basis = directions[: np.searchsorted(energy, HEAD_ENERGY * energy[-1]) + 1]

@@ -63,6 +63,24 @@ def test_repeated_rows_count_each_time_and_huge_scores_saturate(spark):
     assert sorted(found) == sorted(answer * 2)
 
 
+def test_very_long_vectors_are_scored_whole_and_pad_no_other(spark):
+    """Padded to the longest, these rows would take 16 GB."""
+    random = np.random.default_rng(0)
+    vectors = random.integers(-9, 10, size=(5_000, 8)).tolist()
+    tail = random.integers(-1, 2, size=400_000)
+    for place, values in enumerate([tail, -tail, tail[:300_000]]):
+        vectors[place] += values.tolist()
+    frame = spark.createDataFrame(enumerate(vectors), "vec_id long, embedding array<long>")
+
+    expected = []
+    for query in range(4):
+        losses = (-sum(x * y for x, y in zip(vectors[query], other)) for other in vectors)
+        ranking = sorted((loss, other) for other, loss in enumerate(losses) if other != query)
+        expected += [(query, rank + 1, ranking[rank][1], -ranking[rank][0]) for rank in range(3)]
+    found = search.top_inner_products(frame.where(frame.vec_id < 4), frame, 3)
+    assert sorted(found.collect()) == expected
+
+
 def test_bounds_spare_most_exact_scores(monkeypatch):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(5_000, 16)) * np.geomspace(4, 0.1, 16)
