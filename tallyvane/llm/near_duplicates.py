@@ -29,6 +29,8 @@ NODE_PAIRS_PER_STEP = 16_384
 # Spark descends the trie this many bits at a time.
 TRIE_STRIDE = 4
 MAX_BROADCAST_NODES = 100_000
+# Each is one 64-bit number.
+MAX_BROADCAST_KEYS = 2_000_000
 
 VECTORS_PER_STEP = 1_024
 MAX_CODEBOOK_SIZE = 2_048
@@ -305,16 +307,33 @@ def drop_similar_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group of ``group_similar_texts``."""
+    """Keep exactly one row, with all its columns, of each group of ``group_similar_texts``.
+
+    Only a row that goes, or that shares its id and text with another, needs a decision. If there
+    are at most ``MAX_BROADCAST_KEYS`` such pairs of id and text, no other row is shuffled.
+    """
     groups = group_similar_texts(documents, shingle_words, max_distance, id_col, text_col)
-    kept = groups.where(F.col("kept")).select(F.struct(id_col, "text_hash").alias("key"))
     key = F.struct(F.col(id_col), F.xxhash64(text_col).alias("text_hash"))
-    return (
-        documents.select(key.alias("key"), F.struct("*").alias("row"))
-        .dropDuplicates(["key"])
-        .join(kept.distinct(), "key")
-        .select("row.*")
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    fates = groups.select(F.struct(id_col, "text_hash").alias("key"), "kept")
+
+    def decide(rows: DataFrame, fates: DataFrame) -> DataFrame:
+        kept = fates.where(F.col("kept")).select("key").distinct()
+        return rows.dropDuplicates(["key"]).join(kept, "key").select("row.*")
+
+    # Keys with the same hash are contested together, which costs a shuffle but changes no result.
+    contested = WorkTables(documents.sparkSession).store(
+        fates.groupBy(F.xxhash64("key").alias("key_hash"))
+        .agg(((F.count("*") > 1) | ~F.bool_and("kept")).alias("is_contested"))
+        .where(F.col("is_contested"))
+        .select("key_hash"),
+        "contested",
     )
+    if contested.count() > MAX_BROADCAST_KEYS:
+        return decide(rows, fates)
+    listed = F.broadcast(contested), F.xxhash64("key") == F.col("key_hash")
+    decided = decide(rows.join(*listed, "left_semi"), fates.join(*listed, "left_semi"))
+    return rows.join(*listed, "left_anti").select("row.*").union(decided)
 
 
 def simhash_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ def test_fingerprints_of_odd_texts():
         assert jobs.simhash(text.encode(), 3) % 2**64 == plain_simhash(text)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, jobs.MAX_BROADCAST_KEYS])
+def test_one_row_of_each_group_stays(spark, broadcast_keys, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_BROADCAST_KEYS", broadcast_keys)
     long_text, other = prose("north", 3_000, 1), prose("south", 50, 2)
     rows = [
         (5, long_text),
