@@ -17,12 +17,7 @@ from pyspark.sql.types import StructType
 from tallyvane.functions.columns import parse_count
 from tallyvane.plans.epidemic import EXACT_COUNT, REPORT_KEY, coverage_from_reports
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
-from tallyvane.sources.storage import (
-    commit_version,
-    ensure_checkpoint_dir,
-    finished_folders,
-    read_upserted,
-)
+from tallyvane.sources.storage import WorkTables, commit_version, finished_folders, read_upserted
 
 FILES_PER_BATCH = 1_000
 # Locations are hashed into one bucket per this many case reports.
@@ -95,7 +90,7 @@ def stream_vaccination_coverage(
     monthly_dir, table_dir = f"{output_dir}/monthly_doses", f"{output_dir}/running_coverage"
     cases = spark.read.parquet(f"{input_dir}/case_reports.parquet")
     check_inputs(case_reports=cases)
-    ensure_checkpoint_dir(spark)
+    work = WorkTables(spark)
     schema, monthly_schema = map(StructType.fromDDL, (COVERAGE_SCHEMA, MONTHLY_DOSES_SCHEMA))
     monthly_key, rolling = ["location", "month"], F.col("rolling_people_vaccinated")
 
@@ -128,11 +123,11 @@ def stream_vaccination_coverage(
 
     def update_locations(batch: DataFrame, batch_id: int) -> None:
         commit_version(batch, log_dir, [], batch_id, partition_by=list(layout))
-        touched = (
+        touched = work.store(
             read_upserted(spark, log_dir, [], batch.schema, since=batch_id)
             .groupBy("bucket", "location")
-            .agg(F.min("month").alias("changed_from"))
-            .checkpoint()
+            .agg(F.min("month").alias("changed_from")),
+            "touched",
         )
         starts = (
             touched.groupBy("bucket")
@@ -147,20 +142,20 @@ def stream_vaccination_coverage(
 
         log = read_upserted(spark, log_dir, [], batch.schema, where=in_reach)
         is_affected = F.col("month") >= F.col("changed_from")
-        # The checkpoints keep later steps from inheriting one partition per location.
+        # Storing them keeps later steps from inheriting one partition per location.
         affected_cases, affected_vaccinations = (
-            reports.join(touched, ["bucket", "location"]).where(is_affected).checkpoint()
-            for reports in (countries.where(in_reach), log)
+            work.store(reports.join(touched, ["bucket", "location"]).where(is_affected), name)
+            for name, reports in (("cases", countries.where(in_reach)), ("vaccinations", log))
         )
         monthly = read_upserted(
             spark, monthly_dir, monthly_key, monthly_schema, before=batch_id, where=in_buckets
         )
-        totals_before = (
+        totals_before = work.store(
             monthly.join(touched, "location")
             .where(~is_affected)
             .groupBy("location")
-            .agg(F.sum("doses").alias("carried"))
-            .checkpoint()
+            .agg(F.sum("doses").alias("carried")),
+            "totals_before",
         )
 
         total = F.coalesce(F.col("carried") + rolling, "carried", rolling).try_cast("long")

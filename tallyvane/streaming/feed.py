@@ -18,12 +18,7 @@ from tallyvane.functions.columns import DEFAULT_SALT, clock_hour
 from tallyvane.plans.experiments import match_responses
 from tallyvane.plans.serving import ExperimentRanker, Snapshot, serving_snapshot
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
-from tallyvane.sources.storage import (
-    commit_version,
-    ensure_checkpoint_dir,
-    new_work_dir,
-    read_upserted,
-)
+from tallyvane.sources.storage import WorkTables, commit_version, new_work_dir, read_upserted
 
 FILES_PER_BATCH = 1_000
 # Up to this many touched hours of users are broadcast, so that the log is not shuffled.
@@ -90,7 +85,7 @@ def stream_hourly_engagement(
     key, schema = ["hour_start", "topic"], StructType.fromDDL(ENGAGEMENT_SCHEMA)
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     check_inputs(posts=posts)
-    ensure_checkpoint_dir(spark)
+    work = WorkTables(spark)
     events = (
         spark.readStream.schema(SCHEMAS["feed_events"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -102,13 +97,13 @@ def stream_hourly_engagement(
     is_view, is_like = F.col("action") == "view", F.col("action") == "like"
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
-        new = (
+        new = work.store(
             batch.groupBy(hour_start.alias("hour_start"), "post_id")
             .agg(F.count_if(is_view).alias("views"), F.count_if(is_like).alias("likes"))
             .join(posts.select("post_id", "topic"), "post_id", "left")
             .groupBy(*key)
-            .agg(F.sum("views").alias("view_count"), F.sum("likes").alias("like_count"))
-            .checkpoint()
+            .agg(F.sum("views").alias("view_count"), F.sum("likes").alias("like_count")),
+            "new",
         )
         stored = read_upserted(spark, table_dir, key, schema, before=batch_id)
         changed = (
@@ -196,7 +191,7 @@ def stream_ab_hit_rate(
     """
     log_dir, table_dir = f"{output_dir}/served_and_liked", f"{output_dir}/daily_hit_rates"
     key, schema = ["day", "arm"], StructType.fromDDL(HIT_RATE_SCHEMA)
-    ensure_checkpoint_dir(spark)
+    work = WorkTables(spark)
     served = (
         spark.readStream.schema(SCHEMAS["served_posts"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -238,21 +233,21 @@ def stream_ab_hit_rate(
             F.struct(F.lit(True).alias("is_like"), hour),
             F.struct(F.lit(True).alias("is_like"), (hour + 1).alias("hour")),
         )
-        wanted = (
+        wanted = work.store(
             new.withColumn("hour", F.explode(F.sequence(hour - is_like.cast("int"), hour)))
             .select("user_id", F.inline(lookups))
-            .distinct()
-            .checkpoint()
+            .distinct(),
+            "wanted",
         )
         demand = dict(wanted.groupBy(F.floor(hour / HOURS_PER_WEEK)).count().collect())
         if sum(demand.values()) <= MAX_BROADCAST_HOURS:
             wanted = F.broadcast(wanted)
         in_wanted_weeks = F.col("week").isin(*demand)
-        earlier = (
-            read_upserted(spark, log_dir, [], batch.schema, before=batch_id, where=in_wanted_weeks)
-            .join(wanted, ["user_id", "is_like", "hour"], "left_semi")
-            .checkpoint()
+        log = read_upserted(
+            spark, log_dir, [], batch.schema, before=batch_id, where=in_wanted_weeks
         )
+        earlier = log.join(wanted, ["user_id", "is_like", "hour"], "left_semi")
+        earlier = work.store(earlier, "earlier")
 
         rates = (
             read_upserted(spark, table_dir, key, schema, before=batch_id)

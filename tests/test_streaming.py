@@ -162,3 +162,21 @@ def test_the_batch_that_compacts_reworks_only_what_it_touches(spark, tmp_path, m
         result = job(spark, folder, str(output_dir), incoming_dir, files_per_batch=1)
         assert_matches_sql(result, STREAMS[job][1], folder)
         assert list(output_dir.glob("*/compacted/0-2")) and set(reworked) == {1}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [feed.stream_hourly_engagement, feed.stream_ab_hit_rate, epidemic.stream_vaccination_coverage],
+)
+def test_a_stream_keeps_the_work_tables_of_one_batch_only(spark, job, odd_dir, tmp_path):
+    streamed_tables, _ = STREAMS[job]
+    for name in streamed_tables:
+        table = pq.read_table(f"{odd_dir}/{name}.parquet")
+        for half in range(2):
+            pq.write_to_dataset(table[half::2], tmp_path / f"{name}.parquet")
+
+    scratch = Path(storage.ensure_checkpoint_dir(spark))
+    before = {*scratch.glob("*"), *scratch.glob("*/rdd-*")}
+    job(spark, odd_dir, str(tmp_path / "out"), str(tmp_path), files_per_batch=1)
+    (work_dir,) = {*scratch.glob("*"), *scratch.glob("*/rdd-*")} - before
+    assert {step.name for step in work_dir.glob("*/*")} == {"1"}
