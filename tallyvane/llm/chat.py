@@ -25,9 +25,10 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyvane.operators.running import with_running_sum
 from tallyvane.sources.storage import ensure_checkpoint_dir
 
 INSTRUCTION_TEMPLATE = """
@@ -272,8 +273,27 @@ def compile_template(
     )
 
 
+def _place_crowded_turns(rows: DataFrame, order: Sequence[Column], run_rows: int) -> DataFrame:
+    """Number the rows of each ``part`` in ``place``, from 0, and deal them out in runs.
+
+    Equal rows are folded while they are ranked, and unfolded only in the task that gets their run.
+    """
+    folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    ranked = with_running_sum(folded, "stop", F.col("copies"), order, ["part"])
+    first, last, run = F.col("stop") - F.col("copies"), F.col("stop") - 1, F.col("run")
+    runs = F.sequence(F.floor(first / run_rows), F.floor(last / run_rows))
+    places = F.sequence(F.greatest(first, run * run_rows), F.least(last, (run + 1) * run_rows - 1))
+    # Folded rows look small, so Spark would merge the runs again if it chose the number of tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ranked.withColumn("run", F.explode(runs))
+        .repartition(tasks, "part", "run")
+        .select(*rows.columns, F.explode(places).alias("place"))
+    )
+
+
 def render_conversations(
-    turns: DataFrame, template: ChatTemplate, turns_per_part: int = 256
+    turns: DataFrame, template: ChatTemplate, turns_per_part: int = 256, parts_per_run: int = 16
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation in order.
 
@@ -281,7 +301,8 @@ def render_conversations(
     [start, end) pairs, in code points, of what the template put under ``generation``) and
     ``is_whole``. A conversation whose turn numbers pass a multiple of ``turns_per_part`` comes as
     several rows that are not whole, which different tasks render. In order of ``first_turn``,
-    their texts form the whole.
+    their texts form the whole. Where null or equal turn numbers crowd more rows between two such
+    multiples than ``parts_per_run`` parts hold, tasks share them in runs of that many parts.
 
     A null text or role is empty, and no text is cut however long. Null turn numbers come last,
     ties are ordered by role and text, and repeated rows are each rendered. Rows with a null id
@@ -304,7 +325,8 @@ def render_conversations(
         .withColumns({"before": turns_before, "total": F.sum("count").over(conversation)})
         .checkpoint()
     )
-    in_order = Window.partitionBy("part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+    in_order = Window.partitionBy("part").orderBy(*order)
 
     def render_part(rows: list[dict]) -> tuple:
         texts, loss_spans, length = [], [], 0
@@ -335,12 +357,9 @@ def render_conversations(
         if run:
             yield pa.RecordBatch.from_struct_array(pa.array([render_part(run)], part_type))
 
-    def render_parts(is_whole: bool) -> DataFrame:
-        fits = (F.col("count") == F.col("total")) & (F.col("total") <= turns_per_part)
+    def render_placed(placed: DataFrame, is_whole: bool) -> DataFrame:
         return (
-            rows.join(parts.where(fits == is_whole), "part")
-            .withColumn("place", F.row_number().over(in_order) - 1)
-            .withColumn("index", F.col("before") + F.col("place"))
+            placed.withColumn("index", F.col("before") + F.col("place"))
             .select("part.id", "index", "place", "total", "role", "text")
             .sortWithinPartitions("id", "index")
             .mapInArrow(
@@ -351,8 +370,20 @@ def render_conversations(
             .withColumn("is_whole", F.lit(is_whole))
         )
 
+    def place_turns(kind: Column) -> DataFrame:
+        chosen = rows.join(parts.where(kind), "part")
+        return chosen.withColumn("place", F.row_number().over(in_order) - 1)
+
+    run_rows = turns_per_part * parts_per_run
+    fits = (F.col("count") == F.col("total")) & (F.col("total") <= turns_per_part)
+    is_crowded = F.col("count") > run_rows
     # Rendered apart, either kind can be filtered for without rendering the other.
-    return render_parts(True).unionByName(render_parts(False))
+    whole = render_placed(place_turns(fits), True)
+    rendered = whole.unionByName(render_placed(place_turns(~fits & ~is_crowded), False))
+    if parts.where(is_crowded).isEmpty():
+        return rendered
+    crowded = _place_crowded_turns(rows.join(parts.where(is_crowded), "part"), order, run_rows)
+    return rendered.unionByName(render_placed(crowded, False))
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:

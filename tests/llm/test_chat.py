@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyvane.llm import chat
 from tests.llm.support import with_clashing_columns
@@ -109,6 +110,23 @@ def test_odd_and_long_conversations_read_back_exactly(spark, turns_per_part, lik
     assert {row.conv_id: row[1:5] for row in audit} == {i: digests(t) for i, t in expected.items()}
 
 
+@pytest.mark.parametrize("turn", [None, 7])
+def test_rows_that_share_a_turn_number_are_spread_over_tasks(spark, turn):
+    tied = [("user", "copy")] * 900 + [("assistant", f"reply {n:03}") for n in range(300)]
+    rows = [(1, turn, role, text) for role, text in tied] + [(1, 0, "system", "first")]
+    turns = with_clashing_columns(spark.createDataFrame([*rows, (2, 0, "user", "hi")], TURN_SCHEMA))
+    formatted = chat.render_conversations(turns, TEMPLATE, turns_per_part=8, parts_per_run=2)
+
+    per_task = formatted.groupBy(F.spark_partition_id()).agg(F.sum("n_turns")).collect()
+    assert max(n_turns for _, n_turns in per_task) < len(rows) / 3
+    in_one_task = chat.render_conversations(turns, TEMPLATE, 8, parts_per_run=len(rows))
+    assert sorted(formatted.collect()) == sorted(in_one_task.collect())
+    assert {row.conv_id: row[1:5] for row in chat.audit_conversations(formatted).collect()} == {
+        1: digests([("system", "first"), *sorted(tied)]),
+        2: digests([("user", "hi")]),
+    }
+
+
 def test_job_audits_what_it_stored(spark, tmp_path):
     turns = run_sql("SELECT * FROM conversations ORDER BY turn", TINY_DIR).to_pandas()
     audit = chat.format_conversations(spark, TINY_DIR, str(tmp_path)).collect()
