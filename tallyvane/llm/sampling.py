@@ -27,35 +27,39 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 def _source_targets(
     sizes: DataFrame, weights: Weights, budget_share: float, max_repeats: int
-) -> DataFrame:
+) -> tuple[DataFrame, float]:
     """Share the budget by weight, with no source above ``max_repeats`` times its size.
 
-    Take the sources in order of limit per weight. If those before one are at their limits, the
-    rest share what remains at one level per weight. That level rises while sources still overflow
-    and falls afterwards, so its maximum is where resharing the excess again and again would end.
-    The windows here span one row per source, however many documents there are.
+    The sources that are not full share what the full ones leave, at one level per weight. That
+    level rises until no more sources overflow. A pass brings the driver two whole-number sums per
+    distinct weight, however many sources there are. Returns the targets and their total.
     """
     name = F.col("source.name")
     if isinstance(weights, Mapping):
         listed = [F.when(name.eqNullSafe(key), float(value)) for key, value in weights.items()]
         weight = F.coalesce(*listed, F.lit(0.0))
     else:
-        place = F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1
-        weight = F.lit([float(value) for value in weights])[place % len(weights)]
+        sizes = with_running_sum(sizes, "place", F.lit(1), [name.asc_nulls_last()])
+        weight = F.lit([float(value) for value in weights])[(F.col("place") - 1) % len(weights)]
+    sources = sizes.select("source", "source_size", weight.alias("weight")).checkpoint()
 
+    level = 0.0
     limit = F.when(F.col("weight") > 0, F.col("source_size") * max_repeats).otherwise(0)
-    all_sources = Window.partitionBy()
-    tightest_first = Window.orderBy(F.try_divide(limit, "weight"), name)
-    before = tightest_first.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.col("budget") - F.zeroifnull(F.sum(limit).over(before))
-    weight_left = F.sum("weight").over(all_sources) - F.zeroifnull(F.sum("weight").over(before))
-    level = F.zeroifnull(F.max("level").over(all_sources))
-    return (
-        sizes.withColumn("weight", weight)
-        .withColumn("budget", F.sum("source_size").over(all_sources) * budget_share)
-        .withColumn("level", F.try_divide(words_left, weight_left))
-        .select("source", "source_size", F.least(limit, level * F.col("weight")).alias("target"))
-    )
+    while True:
+        allowed = level * F.col("weight")
+        groups = (
+            sources.groupBy((limit <= allowed).alias("is_full"), "weight")
+            .agg(F.count("*").alias("sources"), F.sum("source_size").alias("words"))
+            .collect()
+        )
+        budget = budget_share * sum(group.words for group in groups)
+        full_words = max_repeats * sum(g.words for g in groups if g.is_full and g.weight > 0)
+        weight_left = math.fsum(g.weight * g.sources for g in groups if not g.is_full)
+        if not weight_left or (budget - full_words) / weight_left <= level:
+            target = F.least(limit, allowed).alias("target")
+            total = budget if weight_left else full_words
+            return sources.select("source", "source_size", target), total
+        level = (budget - full_words) / weight_left
 
 
 def apportion_blocks(targets: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
@@ -68,28 +72,27 @@ def apportion_blocks(targets: DataFrame, n_blocks: int, n_shards: int) -> DataFr
 
     With m sources, the common divisor of the method lies within m / 2 of the number of blocks.
     All but about 2m quotients per shard are therefore sure to win or to lose, and are not listed.
+    The listed ones are ranked range by range, so no task sees all sources.
     """
-    all_sources = Window.partitionBy()
-    share = F.col("target") / F.sum("target").over(all_sources)
-    shards = F.col("shard") + 1
+    targets = targets.where(F.col("target") > 0)
+    n_sources, total = targets.agg(F.count("*"), F.sum("target")).first()
+    share, shards = F.col("target") / F.lit(total).cast("double"), F.col("shard") + 1
     filled = shards * (n_blocks // n_shards) + F.least(shards, F.lit(n_blocks % n_shards))
-    fewest = F.greatest(F.col("filled") - F.col("slack"), F.lit(0)) * F.col("share")
-    most = (F.col("filled") + F.col("slack")) * F.col("share")
-    in_shard = Window.partitionBy("shard")
-    quotient = F.col("target") / (2 * F.col("block") - 1)
-    place = F.row_number().over(in_shard.orderBy(quotient.desc(), "source"))
+    every_shard = F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1))
+    bounds = (
+        targets.withColumn("shard", F.explode(every_shard))
+        .withColumn("sure", F.floor(F.greatest(filled - n_sources / 2, F.lit(0)) * share))
+        .withColumn("most", F.floor((filled + n_sources / 2) * share) + 1)
+    )
+    contested = bounds.groupBy("shard").agg((filled - F.sum("sure")).alias("contested"))
+
+    blocks = bounds.withColumn("block", F.explode(F.sequence(F.col("sure") + 1, "most")))
+    best_first = [(F.col("target") / (2 * F.col("block") - 1)).desc(), "source"]
     return (
-        targets.where(F.col("target") > 0)
-        .withColumns({"share": share, "slack": F.count("*").over(all_sources) / 2})
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1))))
-        .repartition("shard")
-        .withColumn("filled", filled)
-        .withColumn("sure", F.floor(fewest))
-        .withColumn("contested", F.col("filled") - F.sum("sure").over(in_shard))
-        .withColumn("block", F.explode(F.sequence(F.col("sure") + 1, F.floor(most) + 1)))
-        .withColumn("won", place <= F.col("contested"))
+        with_running_sum(blocks, "place", F.lit(1), best_first, ["shard"])
+        .join(F.broadcast(contested), "shard")
         .groupBy("shard", "source")
-        .agg((F.max("sure") + F.count_if("won")).alias("quota"))
+        .agg((F.max("sure") + F.count_if(F.col("place") <= F.col("contested"))).alias("quota"))
         .groupBy("source")
         .agg(F.array_sort(F.collect_list("quota")).alias("quotas"))
     )
@@ -152,8 +155,7 @@ def plan_mix(
     ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("words")).checkpoint()
 
     sizes = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets = _source_targets(sizes, weights, budget_share, max_repeats).checkpoint()
-    total = targets.agg(F.zeroifnull(F.sum("target"))).first()[0]
+    targets, total = _source_targets(sizes, weights, budget_share, max_repeats)
     quotas = apportion_blocks(targets, round(total / block_words), n_shards)
     blocks = F.zeroifnull(F.array_max("quotas"))
     is_small = F.col("target") < MIN_BLOCKS_PER_SOURCE * block_words
@@ -258,21 +260,36 @@ def hypergeometric(good: Column, total: Column, draws: Column, key: Column) -> C
     return F.aggregate(F.sequence(lowest, highest), start, consider)["best"]["outcome"]
 
 
-def draw_communication_matrix(sizes: DataFrame, n_shards: int, seed: int) -> DataFrame:
+def draw_communication_matrix(
+    sizes: DataFrame, n_shards: int, seed: int, bundle_bits: int = 10
+) -> DataFrame:
     """For each ``partition`` of so many ``rows``, draw the ``counts`` it sends to the shards.
 
     The matrix has the law that a uniform shuffle into shards of equal size would give it. The
     partitions are halved again and again. At each split, one multivariate hypergeometric draw
     divides the places in every shard between the halves, so the draws run in parallel.
+
+    A row lists at most ``2 ** bundle_bits`` partitions. If there are several such bundles, their
+    own matrix is drawn first, as if each were one partition.
     """
     zero = F.lit(0).cast("long")
-    n_partitions, n_rows = sizes.agg(F.count("*"), F.zeroifnull(F.sum("rows"))).first()
-    shard_sizes = F.transform(
-        F.sequence(F.lit(0), F.lit(n_shards - 1)),
-        lambda shard: (shard < n_rows % n_shards).cast("long") + n_rows // n_shards,
-    )
+    totals = (F.zeroifnull(total) for total in (F.sum("rows"), F.max("partition")))
+    n_partitions, n_rows, last_partition = sizes.agg(F.count("*"), *totals).first()
+    n_bundles = (last_partition >> bundle_bits) + 1
     members = F.array_sort(F.collect_list(F.struct("partition", "rows")))
-    groups = sizes.agg(members.alias("members")).withColumn("counts", shard_sizes)
+    bundles = sizes.groupBy(F.shiftright("partition", bundle_bits).alias("bundle")).agg(
+        members.alias("members"), F.sum("rows").alias("rows")
+    )
+    if n_bundles > 1:
+        coarse = bundles.select(F.col("bundle").alias("partition"), "rows")
+        coarse = draw_communication_matrix(coarse, n_shards, seed, bundle_bits).checkpoint()
+        groups = bundles.join(coarse.withColumnRenamed("partition", "bundle"), "bundle")
+    else:
+        shard_sizes = F.transform(
+            F.sequence(F.lit(0), F.lit(n_shards - 1)),
+            lambda shard: (shard < n_rows % n_shards).cast("long") + n_rows // n_shards,
+        )
+        groups = bundles.withColumn("counts", shard_sizes)
 
     def draw_for_shard(state: Column, places: Column) -> Column:
         key = F.xxhash64("key", F.size(state["counts"]))
@@ -296,9 +313,9 @@ def draw_communication_matrix(sizes: DataFrame, n_shards: int, seed: int) -> Dat
         F.struct(F.slice("members", half + 1, half).alias("members"), remaining.alias("counts")),
     )
     cores = sizes.sparkSession.sparkContext.defaultParallelism
-    for level in range(max(n_partitions - 1, 0).bit_length()):
+    for level in range(min(max(n_partitions - 1, 0).bit_length(), bundle_bits)):
         if level % 4 == 3:
-            groups = groups.repartition(min(2**level, cores), "members")
+            groups = groups.repartition(min(n_bundles * 2**level, cores), "members")
         groups = (
             groups.withColumn("left", F.slice("members", 1, half))
             .withColumn("key", F.xxhash64(F.lit(seed), "members"))
@@ -361,11 +378,9 @@ def shuffle_into_shards(
         )
         .withColumn("segment", F.floor((F.col("draw") / 2.0**64 + 0.5) * n_segments))
     )
-    rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("segment"))
-    segments = (
-        routed.groupBy("shard", "segment")
-        .count()
-        .select("shard", "segment", (rows_so_far - F.col("count")).alias("first_slot"))
+    segments = routed.groupBy("shard", "segment").count()
+    segments = with_running_sum(segments, "stop", F.col("count"), ["segment"], ["shard"]).select(
+        "shard", "segment", (F.col("stop") - F.col("count")).alias("first_slot")
     )
     place = F.row_number().over(Window.partitionBy("shard", "segment").orderBy("draw")) - 1
     return (

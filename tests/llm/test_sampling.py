@@ -86,6 +86,30 @@ def test_mix_of_odd_rows_ignores_partitioning(spark, like_a_cluster):
     assert (copies[None], copies[702], copies[704], copies[705]) == (3, 0, 0, 9)
 
 
+def test_thousands_of_sources_meet_their_targets_and_quotas(spark, like_a_cluster):
+    sizes = {f"host-{n}": 1 + 40_000 // (n + 1) for n in range(2_000)}
+    rows = [(n, "word " * size, name) for n, (name, size) in enumerate(sizes.items())]
+    plan = jobs.plan_mix(spark.createDataFrame(rows, SOURCED_SCHEMA), (5, 2, 1), columns=["source"])
+    found = plan.select("document.source", "target", "taken").collect()
+    targets = reshared_targets(sizes)
+    assert {row.source: row.target for row in found} == pytest.approx(targets)
+    assert {row.source: row.taken for row in found} == pytest.approx(targets, abs=0.51)
+
+    quotients = [(-t / (2 * k + 1), name) for name, t in targets.items() for k in range(40)]
+    winners = [name for _, name in heapq.nsmallest(5_000, quotients)]
+    halves = Counter(winners[:2_500]), Counter(winners)
+    frame = spark.createDataFrame([(n, float(t)) for n, t in targets.items()], ["source", "target"])
+    quotas = dict(jobs.apportion_blocks(frame, 5_000, 2).collect())
+    assert quotas == {name: [half[name] for half in halves] for name in targets}
+
+
+def test_a_budget_beyond_all_repeats_fills_every_weighted_source(spark):
+    rows = [(n, "two words", "abc"[n % 3]) for n in range(30)]
+    plan = jobs.plan_mix(spark.createDataFrame(rows, SOURCED_SCHEMA), {"a": 0.7, "b": 0.1}, 50.0)
+    found = set(plan.select("document.source", "target", "taken").collect())
+    assert found == {("a", 60, 6), ("b", 60, 6), ("c", 0, 0)}
+
+
 def test_a_tiny_source_leaves_the_blocks_of_the_others_whole(spark):
     rows = [(i, "word " * (900 + i), "ab"[i % 2]) for i in range(200)] + [(200, "x y", "tiny")]
     documents = spark.createDataFrame(rows, SOURCED_SCHEMA)
@@ -129,10 +153,11 @@ def test_hypergeometric_draws_follow_their_law(spark):
     assert large.std() == pytest.approx(math.sqrt(10**4 * 3 / 16), rel=0.15)
 
 
-def test_matrix_has_exact_margins_and_the_spread_of_a_shuffle(spark):
+@pytest.mark.parametrize("bundle_bits", [10, 4])
+def test_matrix_has_exact_margins_and_the_spread_of_a_shuffle(spark, bundle_bits):
     sizes = [(3 * place, 9_000 if place == 0 else 100) for place in range(150)]
     frame = spark.createDataFrame(sizes, "partition long, rows long")
-    rows = sorted(jobs.draw_communication_matrix(frame, 7, seed=0).collect())
+    rows = sorted(jobs.draw_communication_matrix(frame, 7, 0, bundle_bits).collect())
     matrix = np.array([row.counts for row in rows])
     assert [(row.partition, sum(row.counts)) for row in rows] == sizes
     assert matrix.sum(axis=0).tolist() == [3_415] * 2 + [3_414] * 5
