@@ -1,18 +1,20 @@
 """Read CSV files whose values hold line breaks, with many tasks per file.
 
 Spark gives such a file to a single task, because a reader that starts in the middle cannot know
-whether it is inside quotes. But that depends only on the parity of the quotes before it. Here each
-byte range of a file counts its lines with an odd number of quotes, a prefix sum over the ranges
-tells every line whether it starts a record, and only the records that span lines are shuffled.
+whether it is inside quotes. But there are only two possibilities, so each byte range of a file is
+scanned under both, counting the lines that cross into or out of quotes. A prefix scan over the
+ranges then tells which one holds, and only the records that span lines are shuffled.
 """
 
 import csv
 import logging
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,84 +25,126 @@ logger = logging.getLogger(__name__)
 # The column that holds a record as it was, if it has too many or too few fields.
 BROKEN_RECORD = "_broken_record"
 
-# Up to this many byte ranges, of five numbers each, are broadcast to their lines.
+# Up to this many byte ranges, of six numbers each, are broadcast to their lines.
 MAX_BROADCAST_RANGES = 2_000_000
 
-# The first line of a longer record: whole fields, and then a quoted one that is still open.
-OPENING_LINE = r'\A(?:(?:"(?:[^"]|"")*+"|[^",]*+),)*+"(?:[^"]|"")*+\z'
+# A line that ends inside quotes: whole fields, and then a quoted one that is still open. A quote
+# opens a value only at the start of a field, so the one in 12" pipe is an ordinary character.
+OPEN_VALUE = r'"(?:[^"]++|"")*+'
+ENDS_INSIDE = rf'\A(?:(?:{OPEN_VALUE}"|(?!"))[^,]*+,)*+{OPEN_VALUE}\z'
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def count_crossings(opens: np.ndarray, stays: np.ndarray, inside: bool) -> np.ndarray:
+    """How often some lines have crossed into or out of quotes, before each and after the last.
+
+    A line ``opens`` if it ends inside quotes when begun outside, and ``stays`` if it does so when
+    begun inside. Where both agree the state is settled, and later lines only keep or flip it.
+    """
+    flips = np.append(0, (opens & ~stays).cumsum())
+    settled = np.maximum.accumulate(np.append(0, (opens == stays) * np.arange(1, len(opens) + 1)))
+    states = (np.append(inside, opens)[settled] + flips - flips[settled]) % 2
+    return np.append(0, (np.diff(states) != 0).cumsum())
+
+
+def _crosses(inside: Column) -> Column:
+    return F.when(inside, ~F.col("stays")).otherwise(F.col("opens"))
+
+
+def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
     """Store every line with its ``file``, the ``start`` of its byte range and its ``place`` there.
 
-    ``odd_before`` counts the task's earlier lines that are ``odd``. The checkpoint fixes the
-    ranges, which Spark would otherwise cut anew for each query by the cores that it has then.
+    ``before`` has the crossings of the range's earlier lines, had it begun outside or inside
+    quotes. The checkpoint fixes the ranges, which Spark would otherwise cut anew for each query by
+    the cores that it has then.
     """
 
-    @F.arrow_udf("long")
-    def count_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        total = 0
+    @F.arrow_udf("from_outside long, from_inside long")
+    def count_before(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        current, totals = None, [0, 0]
         for batch in batches:
-            odd = batch.to_numpy()
-            yield pa.array(total + odd.cumsum() - odd)
-            total += int(odd.sum())
+            files, starts, opens, stays = map(np.asarray, batch)
+            changes = np.flatnonzero((np.diff(files) != 0) | (np.diff(starts) != 0)) + 1
+            before = np.zeros((2, len(files)), np.int64)
+            for first, stop in pairwise([0, *changes, len(files)]):
+                if current != (files[first], starts[first]):
+                    current, totals = (files[first], starts[first]), [0, 0]
+                for began_inside, total in enumerate(totals):
+                    inside = (began_inside + total) % 2 == 1
+                    counts = total + count_crossings(opens[first:stop], stays[first:stop], inside)
+                    before[began_inside, first:stop], totals[began_inside] = counts[:-1], counts[-1]
+            yield pa.StructArray.from_arrays(list(before), ["from_outside", "from_inside"])
 
     ensure_checkpoint_dir(spark)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    line = F.col("value")
+    has_quote = line.contains('"')
     return (
         spark.read.text(path, lineSep="\n")
         .select(
             F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("place"),
-            "value",
-            (quotes % 2).cast("long").alias("odd"),
+            line,
+            (has_quote & line.rlike(ENDS_INSIDE)).alias("opens"),
+            (~has_quote | F.concat(F.lit('"'), line).rlike(ENDS_INSIDE)).alias("stays"),
         )
-        .withColumn("odd_before", count_before.asNondeterministic()("odd"))
+        .withColumn("before", count_before.asNondeterministic()("file", "start", "opens", "stays"))
         .checkpoint()
     )
 
 
-def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read comma-separated files with a header, in which quotes inside quoted values are doubled.
-
-    All columns are text. An empty field is null and a quoted one empty text. Records end with a
-    line feed, perhaps after a carriage return, and blank lines between them are skipped. A record
-    with the wrong number of fields is kept whole in the further column ``BROKEN_RECORD``.
+def _range_states(lines: DataFrame) -> DataFrame:
+    """Whether each byte range ``begins_inside`` quotes, and the file's crossings before it.
 
-    A stray quote in an unquoted value makes the parity meaningless. Such files are still read, but
-    by one task each. Files with different headers are an error.
+    Like a line, a whole range settles the state, keeps it or flips it.
     """
-    lines = _numbered_lines(spark, path)
-    earlier_ranges = Window.partitionBy("file").orderBy("start")
-    odd_through_here = F.sum("odd_lines").over(earlier_ranges)
-    ranges = (
+
+    def crossings(name: str, began_inside: int) -> Column:
+        inside = (F.col(f"before.{name}") + began_inside) % 2 == 1
+        return F.count_if(_crosses(inside)).alias(name)
+
+    counts = crossings("from_outside", 0), crossings("from_inside", 1)
+    in_file = Window.partitionBy("file")
+    earlier = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays = F.col("from_outside") % 2, 1 - F.col("from_inside") % 2
+    settled = F.last(F.when(opens == stays, opens + F.col("flips")), ignorenulls=True).over(earlier)
+    own = F.when(F.col("begins_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    return (
         lines.groupBy("file", "start")
-        .agg(
-            F.sum("odd").alias("odd_lines"),
-            F.min("odd_before").alias("odd_in_other_ranges"),
-            F.min("place").alias("first_place"),
-        )
+        .agg(*counts, F.min("place").alias("first"))
+        .withColumn("flips", F.count_if(opens > stays).over(earlier))
+        .withColumn("begins_inside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
         .select(
             "file",
             "start",
-            "first_place",
-            (odd_through_here - F.col("odd_lines") - F.col("odd_in_other_ranges")).alias("shift"),
-            (F.sum("odd_lines").over(Window.partitionBy("file")) % 2 == 1).alias("ends_open"),
+            "first",
+            "begins_inside",
+            F.zeroifnull(F.sum(own).over(earlier)).alias("shift"),
+            (F.sum(own).over(in_file) % 2 == 1).alias("ends_open"),
         )
-        .checkpoint()
     )
+
+
+def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read comma-separated files with a header, in which quotes inside quoted values are doubled.
+
+    All columns are text. An empty field is null and a quoted one empty text. Records end with a
+    line feed, perhaps after a carriage return, and blank lines between them are skipped. A record
+    with the wrong number of fields is kept whole in the further column ``BROKEN_RECORD``.
+
+    A quote within an unquoted value is an ordinary character. If a file ends inside quotes, Spark's
+    own reader takes over, with one task per file. Files with different headers are an error.
+    """
+    lines = _scanned_lines(spark, path)
+    ranges = _range_states(lines).checkpoint()
     if ranges.count() <= MAX_BROADCAST_RANGES:
         ranges = F.broadcast(ranges)
-    lines = lines.join(ranges, ["file", "start"]).withColumn(
-        "odd_before", F.col("odd_before") + F.col("shift")
-    )
-    is_odd, starts_record = F.col("odd") == 1, F.col("odd_before") % 2 == 0
-    is_header = (F.col("start") == 0) & (F.col("place") == F.col("first_place"))
-    is_stray = is_odd & (F.col("ends_open") | starts_record & ~F.col("value").rlike(OPENING_LINE))
+    before = F.col("before")
+    in_range = F.when(F.col("begins_inside"), before.from_inside).otherwise(before.from_outside)
+    lines = lines.join(ranges, ["file", "start"]).withColumn("crossings", F.col("shift") + in_range)
+    is_header = (F.col("start") == 0) & (F.col("place") == F.col("first"))
 
     header = F.when(is_header, F.rtrim("value", F.lit("\r")))
-    lowest, highest, has_stray = lines.agg(F.min(header), F.max(header), F.max(is_stray)).first()
+    lowest, highest, ends_open = lines.agg(F.min(header), F.max(header), F.max("ends_open")).first()
     if lowest != highest:
         raise ValueError(f"The files in {path} have different headers: {lowest!r}, {highest!r}")
     names = [*next(csv.reader([lowest or ""]), []), BROKEN_RECORD]
@@ -109,16 +153,16 @@ def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
     # Spark takes any text that equals nullValue for null, by default the empty one.
     options = {"escape": '"', "nullValue": uuid.uuid4().hex}
     options["columnNameOfCorruptRecord"] = fields[-1]
-    if has_stray:
-        logger.warning("%s has stray quotes, so each of its files is read by one task", path)
+    if ends_open:
+        logger.warning("%s ends inside quotes, so each of its files is read by one task", path)
         return spark.read.csv(path, schema, header=True, multiLine=True, **options).toDF(*names)
 
-    # The n-th record that spans lines runs from the file's odd line 2n to its odd line 2n + 1.
-    is_whole = starts_record & ~is_odd
+    # The n-th record that spans lines runs from the file's crossing 2n to its crossing 2n + 1.
+    is_whole = (F.col("crossings") % 2 == 0) & ~F.col("opens")
     in_order = F.sort_array(F.collect_list(F.struct("start", "place", "value")))["value"]
     joined = (
         lines.where(~is_whole)
-        .groupBy("file", F.shiftright("odd_before", 1))
+        .groupBy("file", F.shiftright("crossings", 1))
         .agg(F.array_join(in_order, "\n").alias("value"))
     )
     return (
