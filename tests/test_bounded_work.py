@@ -42,6 +42,11 @@ def test_boosting_does_not_join_on_an_examples_own_numbers(spark, monkeypatch):
     assert tree.conditions[0].value == pytest.approx(19.5 / 40)
 
 
+def test_control_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
+    scored = like_models.train_tfidf_like_model(spark, odd_dir, rounds=2).toPandas()
+    assert len(scored) and scored.like_probability.between(0, 1).all()
+
+
 def test_recent_trees_share_one_lookup(spark):
     passes = boosting.Passes(spark.range(0))
     for values in ([0, 1], [0, 10]):
