@@ -47,6 +47,11 @@ def test_control_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
     assert len(scored) and scored.like_probability.between(0, 1).all()
 
 
+def test_tuning_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
+    results = like_models.tune_boosting(spark, odd_dir, without_vector_fits, [(1, 1), (4, 1)], 2)
+    assert results.where("is_best").count() == 1
+
+
 def test_recent_trees_share_one_lookup(spark):
     passes = boosting.Passes(spark.range(0))
     for values in ([0, 1], [0, 10]):
