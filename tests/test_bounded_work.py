@@ -57,3 +57,8 @@ def test_recent_trees_share_one_lookup(spark):
     for values in ([0, 1], [0, 10]):
         passes.add_tree([boosting.Question(0, 0, np.ones(3, bool))], np.array(values))
     assert [table.tolist() for _, table in passes.recent] == [[0, 1, 10, 11]]
+
+
+def test_embedding_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
+    scored = like_models.train_embedding_like_model(spark, odd_dir, rounds=2).toPandas()
+    assert len(scored) and scored.like_probability.between(0, 1).all()
