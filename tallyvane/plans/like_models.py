@@ -754,7 +754,7 @@ def model_roundtrip(
 ) -> DataFrame:
     """Fit a model, save it under a version name, load it, and score the test period with both."""
     models_dir = f"{output_dir or new_work_dir(spark)}/models"
-    views = spread_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
+    views = labelled_views(spark.read.parquet(f"{input_dir}/feed_events.parquet"), cutoff)
     users = spark.read.parquet(f"{input_dir}/user_profiles.parquet")
     posts = spark.read.parquet(f"{input_dir}/posts.parquet")
     features = ["topic", *VIEWER_FEATURES]
@@ -763,9 +763,9 @@ def model_roundtrip(
     check_features(examples, features)
     is_train = F.col("split") == "train"
     inputs = ModelInputs.fit(views.where(is_train), users, posts, features)
-    assembled = inputs.assemble(examples.where(is_train)).select("target", "features").checkpoint()
     boosting = GBTClassifier(maxDepth=2, stepSize=1.0, maxIter=rounds, seed=CONTROL_SEED)
-    trees = boosting.fit(training_rows(assembled))
+    with boosting_on(views.where(is_train), users, posts, inputs, 2, CONTROL_SEED) as fit:
+        trees = fit(boosting)
     fitted = LikeModel(inputs, trees, Boosting(2, 1.0, rounds)._asdict())
 
     fitted.save(next_version(spark, f"{models_dir}/{version_name}", "manifest"))

@@ -62,3 +62,7 @@ def test_recent_trees_share_one_lookup(spark):
 def test_embedding_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
     scored = like_models.train_embedding_like_model(spark, odd_dir, rounds=2).toPandas()
     assert len(scored) and scored.like_probability.between(0, 1).all()
+
+
+def test_saved_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
+    assert like_models.model_roundtrip(spark, odd_dir, rounds=2).count() == 3
