@@ -30,6 +30,15 @@ def without_vector_fits(spark, odd_dir, monkeypatch):
     return posts
 
 
+@pytest.fixture
+def task_counts(monkeypatch):
+    """Allow one row a task, and record into how many tasks tables are dealt."""
+    counts, task_count = [], spread.task_count
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(spread, "task_count", lambda *a: counts.append(task_count(*a)) or counts[-1])
+    return counts
+
+
 def test_importance_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
     assert like_models.feature_importance(spark, odd_dir, without_vector_fits, rounds=2).count() == 29
 
@@ -66,3 +75,8 @@ def test_embedding_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
 
 def test_saved_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
     assert like_models.model_roundtrip(spark, odd_dir, rounds=2).count() == 3
+
+
+def test_baseline_tree_gets_tasks_by_rows(spark, odd_dir, without_vector_fits, task_counts):
+    scored = like_models.decision_tree_baseline(spark, odd_dir, without_vector_fits)
+    assert [scored.rdd.getNumPartitions()] == task_counts
