@@ -6,20 +6,21 @@ unknown users or posts stay, with missing features. Encodings are learned from t
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyvane.functions.columns import clock_hour, clock_microsecond
 from tallyvane.operators.running import with_running_sum
+from tallyvane.operators.spread import task_count
 from tallyvane.operators.trees import CATEGORY_FEATURES, PROFILE_FEATURES, VIEWER_FEATURES
 from tallyvane.plans.feed import TEST_PERIOD_START
 from tallyvane.plans.tfidf import TFIDF_STATISTICS, posts_with_tfidf
 from tallyvane.sources.schemas import check_inputs
-from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
+from tallyvane.sources.storage import WorkTables, ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # A row of the rates takes about this much in a join's hash table, besides its text.
 RATE_ROW_BYTES = 64
 
-# An hour of the feed with more events than this is cut into shorter periods.
+# A history, or an hour of it, with more events than this is cut into shorter periods.
 EVENTS_PER_PERIOD = 1_000_000
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -219,48 +220,19 @@ def with_periods(events: DataFrame) -> DataFrame:
     )
 
 
-def build_view_history_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish ``view_history_features``: each labelled view with the history before its moment.
+# The columns that the events of a history share, and the measures to take of it.
+History = tuple[list[str], Mapping[str, Column]]
 
-    The history counts the strictly earlier views and likes by the user, of the post, and by the
-    user within the post's topic, and has the time when the user last saw the post. Unknown posts
-    and posts without a topic share one topic. Nothing at or after a view's time affects its row.
 
-    One user or post may hold much of the feed, so no window spans a whole history. Each of the
-    periods of ``with_periods`` is summed on its own, and only their totals are carried forward.
-    """
-    table_dir = f"{output_dir or new_work_dir(spark)}/view_history_features"
-    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
-    posts = spark.read.parquet(f"{input_dir}/posts.parquet")
-    check_inputs(feed_events=events, posts=posts)
-    ensure_checkpoint_dir(spark)
+def _busy_histories(events: DataFrame, histories: Sequence[History]) -> DataFrame:
+    """The measures of each moment, without a window over any whole history.
 
-    is_view, is_like = F.col("action") == "view", F.col("action") == "like"
-    moments = (
-        events.where(is_view | is_like)
-        .groupBy(*ID_COLUMNS)
-        .agg(F.count_if(is_view).alias("views"), F.count_if(is_like).alias("likes"))
-        .join(posts.select("post_id", "topic"), "post_id", "left")
-        .withColumns(
-            {
-                # As the field of a struct, a null topic matches itself in the joins below.
-                "topic": F.struct("topic"),
-                "seen_ts": F.when(F.col("views") > 0, F.col("ts")),
-            }
-        )
-        .checkpoint()
-        .transform(with_periods)
-    )
-
-    views, likes = F.sum("views"), F.sum("likes")
-    histories = [
-        (["user_id"], {"user_views": views, "user_likes": likes}),
-        (["post_id"], {"post_views": views, "post_likes": likes}),
-        (["user_id", "topic"], {"topic_views": views, "topic_likes": likes}),
-        (["user_id", "post_id"], {"last_seen_ts": F.max("seen_ts")}),
-    ]
+    Each of the periods of ``with_periods`` is summed on its own, and only their totals are carried
+    forward.
+    """
+    totals = [F.sum("views").alias("views"), F.sum("likes").alias("likes")]
+    totals.append(F.max("seen_ts").alias("seen_ts"))
+    moments = with_periods(events.groupBy(*ID_COLUMNS, "topic").agg(*totals).checkpoint())
     features, names = moments, []
     for key, measures in histories:
         before = Window.unboundedPreceding, -1
@@ -269,20 +241,99 @@ def build_view_history_features(
         same_period = in_time.rangeBetween(*before)
         carried = (
             moments.groupBy(*key, "period")
-            .agg(views.alias("views"), likes.alias("likes"), F.max("seen_ts").alias("seen_ts"))
+            .agg(*totals)
             .select(*key, "period", *[m.over(earlier).alias(n) for n, m in measures.items()])
         )
-        totals = {
+        combined = {
             name: F.greatest(name, measure.over(same_period))
             if name == "last_seen_ts"
             else F.zeroifnull(name) + F.coalesce(measure.over(same_period), F.lit(0))
             for name, measure in measures.items()
         }
-        features = features.join(carried, [*key, "period"]).withColumns(totals)
-        names += totals
+        features = features.join(carried, [*key, "period"]).withColumns(combined)
+        names += combined
+    return features.select(*ID_COLUMNS, *names).checkpoint()
 
-    history = features.select(*ID_COLUMNS, *names).checkpoint()
-    table = labelled_views(events).join(history, ID_COLUMNS).select(*VIEW_COLUMNS, *names)
+
+def _with_histories(
+    events: DataFrame,
+    owner: str,
+    counts: DataFrame,
+    histories: Sequence[History],
+    prepare: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> DataFrame:
+    """Add to the prepared events the measures of histories that all lie within one ``owner``.
+
+    ``counts`` has each owner's number of events. One shuffle serves all histories of ordinary
+    owners. The few busy ones, at most one per ``EVENTS_PER_PERIOD`` events, are divided by time.
+    """
+    counts = WorkTables(events.sparkSession).store(counts, "counts")
+    n_events, most = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    busy = F.broadcast(counts.where(F.col("count") > EVENTS_PER_PERIOD))
+
+    ordinary = events.join(busy, owner, "left_anti").repartition(task_count(events, n_events), owner)
+    ordinary = prepare(ordinary).withColumn("microsecond", clock_microsecond("ts"))
+    for key, measures in histories:
+        in_time = Window.partitionBy(*key).orderBy("microsecond")
+        before = in_time.rangeBetween(Window.unboundedPreceding, -1)
+        ordinary = ordinary.withColumns(
+            {
+                name: measure.over(before)
+                if name == "last_seen_ts"
+                else F.coalesce(measure.over(before), F.lit(0))
+                for name, measure in measures.items()
+            }
+        )
+    ordinary = ordinary.drop("microsecond")
+    if most <= EVENTS_PER_PERIOD:
+        return ordinary
+    crowded = prepare(events.join(busy, owner, "left_semi"))
+    return ordinary.unionByName(crowded.join(_busy_histories(crowded, histories), ID_COLUMNS))
+
+
+def build_view_history_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish ``view_history_features``: each labelled view with the history before its moment.
+
+    The history counts the strictly earlier views and likes by the user, of the post, and by the
+    user within the post's topic, and has the time when the user last saw the post. Unknown posts
+    and posts without a topic share one topic. Nothing at or after a view's time affects its row.
+
+    The feed is shuffled once by post and once by user. One user or post may hold much of it, so no
+    window spans the whole history of a busy one.
+    """
+    table_dir = f"{output_dir or new_work_dir(spark)}/view_history_features"
+    events = spark.read.parquet(f"{input_dir}/feed_events.parquet")
+    posts = spark.read.parquet(f"{input_dir}/posts.parquet")
+    check_inputs(feed_events=events, posts=posts)
+    ensure_checkpoint_dir(spark)
+
+    is_view, is_like = F.col("action") == "view", F.col("action") == "like"
+    events = events.where(is_view | is_like).select(*VIEW_COLUMNS, is_view.alias("is_view"))
+
+    def with_counts(rows: DataFrame) -> DataFrame:
+        seen = F.col("is_view")
+        counts = {"views": seen.cast("int"), "likes": (~seen).cast("int")}
+        return rows.withColumns(counts | {"seen_ts": F.when(seen, F.col("ts"))})
+
+    def with_topic(rows: DataFrame) -> DataFrame:
+        # As the field of a struct, a null topic matches itself in joins.
+        rows = rows.join(posts.select("post_id", "topic"), "post_id", "left")
+        return with_counts(rows.withColumn("topic", F.struct("topic")))
+
+    views, likes = F.sum("views"), F.sum("likes")
+    of_user = (["user_id"], {"user_views": views, "user_likes": likes})
+    of_post = (["post_id"], {"post_views": views, "post_likes": likes})
+    of_topic = (["user_id", "topic"], {"topic_views": views, "topic_likes": likes})
+    of_pair = (["user_id", "post_id"], {"last_seen_ts": F.max("seen_ts")})
+    by_post, by_user = (events.groupBy(owner).count() for owner in ("post_id", "user_id"))
+    rows = _with_histories(events, "post_id", by_post, [of_post], with_topic)
+    rows = rows.drop("views", "likes", "seen_ts")
+    rows = _with_histories(rows, "user_id", by_user, [of_user, of_topic, of_pair], with_counts)
+
+    names = [name for _, measures in (of_user, of_post, of_topic, of_pair) for name in measures]
+    table = rows.where(F.col("is_view") & F.col("target").isin(0, 1)).select(*VIEW_COLUMNS, *names)
     table.write.mode("overwrite").parquet(table_dir)
     return spark.read.parquet(table_dir)
 

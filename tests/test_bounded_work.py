@@ -80,3 +80,15 @@ def test_saved_model_is_fitted_on_bins(spark, odd_dir, without_vector_fits):
 def test_baseline_tree_gets_tasks_by_rows(spark, odd_dir, without_vector_fits, task_counts):
     scored = like_models.decision_tree_baseline(spark, odd_dir, without_vector_fits)
     assert [scored.rdd.getNumPartitions()] == task_counts
+
+
+def test_histories_take_one_shuffle_by_post_and_one_by_user(spark, odd_dir, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(executed_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    training_data.build_view_history_features(spark, odd_dir)
+    assert plans[-1].count("Window [") == 4 and plans[-1].count("Exchange hash") == 2
