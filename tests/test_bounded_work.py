@@ -92,3 +92,13 @@ def test_histories_take_one_shuffle_by_post_and_one_by_user(spark, odd_dir, monk
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     training_data.build_view_history_features(spark, odd_dir)
     assert plans[-1].count("Window [") == 4 and plans[-1].count("Exchange hash") == 2
+
+
+def test_statistics_of_all_features_share_one_sort(spark):
+    rows = spark.createDataFrame(
+        [("f0000001", "x", None, 1, 0), ("f0000000", "x", None, 2, 2), ("00000000", "y", None, 1, 0)],
+        "draw string, a string, b string, views long, positives long",
+    )
+    encoded = target_statistics.with_ordered_statistics(rows, ["a", "b"])
+    assert executed_plan(encoded).count("Window [") == 1
+    assert [row[3:] for row in sorted(encoded.collect())] == [(0.5, 0.5), (0.5, 0.25), (2.5 / 3, 0.625)]
