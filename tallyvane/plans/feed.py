@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyvane.operators.spread import count_copies
 from tallyvane.sources.schemas import SCHEMAS, check_inputs
 from tallyvane.sources.storage import ensure_checkpoint_dir, new_work_dir
 
@@ -95,8 +96,8 @@ def validate_feed_events(
         .otherwise("ok")
     )
     distinct_events = (
-        events.groupBy(*EVENT_COLUMNS)
-        .agg((F.count("*") - 1).alias("repeats"))
+        count_copies(events.select(*EVENT_COLUMNS), events.count())
+        .withColumn("repeats", F.col("count") - 1)
         .join(users.select("user_id", F.lit(True).alias("user_known")), "user_id", "left")
         .join(posts.select("post_id", F.lit(True).alias("post_known")), "post_id", "left")
         .select(*EVENT_COLUMNS, status.alias("status"), "repeats")

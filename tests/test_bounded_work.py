@@ -102,3 +102,8 @@ def test_statistics_of_all_features_share_one_sort(spark):
     encoded = target_statistics.with_ordered_statistics(rows, ["a", "b"])
     assert executed_plan(encoded).count("Window [") == 1
     assert [row[3:] for row in sorted(encoded.collect())] == [(0.5, 0.5), (0.5, 0.25), (2.5 / 3, 0.625)]
+
+
+def test_validation_gets_tasks_by_rows(spark, odd_dir, task_counts):
+    assert_matches_sql(feed.validate_feed_events(spark, odd_dir), sql.DAILY_EVENT_STATUSES, odd_dir)
+    assert task_counts
