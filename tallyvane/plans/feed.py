@@ -186,13 +186,17 @@ def user_interaction_features(
     check_inputs(feed_events=events, user_profiles=users, posts=posts)
     is_view, is_like = F.col("action") == "view", F.col("action") == "like"
 
+    viewed = (
+        count_copies(events.where(is_view).select("user_id", "post_id"), events.count())
+        .groupBy("user_id")
+        .agg(F.count("post_id").alias("viewed_posts"))
+    )
     activity = (
         events.where(is_view | is_like)
         .groupBy("user_id")
         .agg(
             F.count_if(is_view).alias("view_count"),
             F.count_if(is_like).alias("like_count"),
-            F.count_distinct(F.when(is_view, F.col("post_id"))).alias("viewed_posts"),
             F.count_distinct(F.to_date("ts")).alias("active_days"),
             F.try_divide(F.count_if(is_like), F.count_if(is_view)).alias("like_rate"),
             F.max("ts").alias("last_ts"),
@@ -208,11 +212,14 @@ def user_interaction_features(
         .groupBy("user_id")
         .agg(F.min_by("topic", F.struct(-F.col("count"), "topic")).alias("favourite_topic"))
     )
+    counts = ["view_count", "like_count", "viewed_posts", "active_days"]
     features = (
         users.select("user_id")
         .join(activity, "user_id", "left")
+        .join(viewed, "user_id", "left")
         .join(favourites, "user_id", "left")
-        .fillna(0, ["view_count", "like_count", "viewed_posts", "active_days"])
+        .select("user_id", *counts, "like_rate", "last_ts", "favourite_topic")
+        .fillna(0, counts)
     )
     features.write.mode("overwrite").parquet(table_dir)
     return spark.read.parquet(table_dir)

@@ -107,3 +107,9 @@ def test_statistics_of_all_features_share_one_sort(spark):
 def test_validation_gets_tasks_by_rows(spark, odd_dir, task_counts):
     assert_matches_sql(feed.validate_feed_events(spark, odd_dir), sql.DAILY_EVENT_STATUSES, odd_dir)
     assert task_counts
+
+
+def test_user_summaries_get_tasks_by_rows(spark, odd_dir, task_counts):
+    features = feed.user_interaction_features(spark, odd_dir)
+    assert_matches_sql(features, sql.USER_INTERACTION_FEATURES, odd_dir)
+    assert task_counts
