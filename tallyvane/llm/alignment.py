@@ -15,6 +15,7 @@ import os
 import re
 import string
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -48,6 +49,8 @@ WORDS_PER_CALL = 512
 # B puts a space before any text, so a word that has none of its own is tokenized after this one.
 LEADING_WORD = " a"
 TOKENS_PER_STEP = 2**18
+# A task holds several copies of a batch, in the JVM and in Python. Spark's default is 64 MB.
+BATCH_BYTES = 4 * 2**20
 
 # A link is packed into one number, with this many bits for each id.
 ID_BITS = 21
@@ -385,6 +388,21 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the actions inside send Python batches of about ``BATCH_BYTES``."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def align_tokenizers(
     spark: SparkSession,
     input_dir: str,
@@ -397,6 +415,7 @@ def align_tokenizers(
     A document's ``n_best`` over its ``n_links`` says how well a fixed map from A to B tokens fits
     it, and ``groups_sha256`` lets a reader verify the stored groups. The tokenizers default to
     ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder named by ``TOKENIZER_DIR``.
+    The result is stored too, as ``document_summaries``, so that every pass runs in small batches.
     """
     output_dir = output_dir or new_work_dir(spark)
     byte_level_path = byte_level_path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
@@ -411,23 +430,27 @@ def align_tokenizers(
         "parquet.compression.codec.zstd.level": 1,
         "parquet.block.size": 4 * 2**20,
     }
-    aligned.write.mode("overwrite").options(**layout).parquet(f"{output_dir}/token_groups")
-    aligned = spark.read.parquet(f"{output_dir}/token_groups")
-    count_links(aligned).write.mode("overwrite").parquet(f"{output_dir}/link_counts")
+    with _small_batches(spark):
+        aligned.write.mode("overwrite").options(**layout).parquet(f"{output_dir}/token_groups")
+        aligned = spark.read.parquet(f"{output_dir}/token_groups")
+        count_links(aligned).write.mode("overwrite").parquet(f"{output_dir}/link_counts")
 
     @F.arrow_udf("string")
     def digest(*columns: pa.Array) -> pa.Array:
         steps = (groups.digests() for groups in Groups.in_steps(*columns))
         return pa.array(chain.from_iterable(steps), pa.string())
 
-    return score_links(aligned, spark.read.parquet(f"{output_dir}/link_counts")).select(
-        "doc_id",
-        *[
-            (F.octet_length(column) / NUMBER.itemsize).cast("long").alias(name)
-            for column, name in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_sizes", "n_groups"))
-        ],
-        "n_links",
-        "n_best",
-        "count_sum",
-        digest(*GROUP_COLUMNS).alias("groups_sha256"),
-    )
+    with _small_batches(spark):
+        summaries = score_links(aligned, spark.read.parquet(f"{output_dir}/link_counts")).select(
+            "doc_id",
+            *[
+                (F.octet_length(column) / NUMBER.itemsize).cast("long").alias(name)
+                for column, name in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_sizes", "n_groups"))
+            ],
+            "n_links",
+            "n_best",
+            "count_sum",
+            digest(*GROUP_COLUMNS).alias("groups_sha256"),
+        )
+        summaries.write.mode("overwrite").parquet(f"{output_dir}/document_summaries")
+    return spark.read.parquet(f"{output_dir}/document_summaries")

@@ -132,3 +132,18 @@ def test_a_tokenizer_that_is_not_byte_level_is_refused(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     with pytest.raises(ValueError, match="byte-level"):
         jobs.align_tokens(frame, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", B_PATH)
+
+
+def test_every_pass_gets_small_batches_and_the_setting_is_restored(spark, tmp_path, monkeypatch):
+    name, limits, score_links = "spark.sql.execution.arrow.maxBytesPerBatch", [], jobs.score_links
+    before = spark.conf.get(name)
+
+    def recording(*tables):
+        limits.append(spark.conf.get(name))
+        return score_links(*tables)
+
+    monkeypatch.setattr(jobs, "score_links", recording)
+    documents = pa.table({"doc_id": [1], "text": ["one two"]})
+    summaries = jobs.align_tokenizers(spark, write_tables(tmp_path, documents=documents))
+    assert limits == [str(jobs.BATCH_BYTES)] and spark.conf.get(name) == before
+    assert all("document_summaries" in file for file in summaries.inputFiles())
