@@ -3,8 +3,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from tallyvane.operators import deep_tree
 from tallyvane.operators.deep_tree import fit_deep_tree, predict_with_deep_tree
 from tallyvane.plans import like_models
+from tallyvane.sources.storage import WorkTables
 from tests.support import TINY_DIR, roc_auc
 
 EXAMPLE_SCHEMA = "vector array<double>, label int"
@@ -66,6 +68,18 @@ def test_tree_grows_past_depth_30(spark):
     assert all(row.rate == row.label for row in scored)
 
 
+def test_rows_are_rewritten_per_level_only_if_the_top_is_too_large_to_broadcast(spark, monkeypatch):
+    examples = spark.createDataFrame([([float(x)], x % 2) for x in range(8)], EXAMPLE_SCHEMA)
+    tree = fit_deep_tree(examples, "vector", "label", task_vectors=6)
+    names, store = [], WorkTables.store
+    monkeypatch.setattr(WorkTables, "store", lambda *args: names.append(args[2]) or store(*args))
+    for rewrites in (0, 2):
+        scored = predict_with_deep_tree(examples, tree, "vector", "rate").collect()
+        assert len(scored) == 8 and all(row.rate == row.label for row in scored)
+        assert names.count("reached") == rewrites
+        monkeypatch.setattr(deep_tree, "MAX_BROADCAST_NODES", 0)
+
+
 def test_an_empty_tree_predicts_null(spark):
     examples = spark.createDataFrame([([1.0], 1)], EXAMPLE_SCHEMA)
     tree = fit_deep_tree(examples.limit(0), "vector", "label")
