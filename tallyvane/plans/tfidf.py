@@ -5,14 +5,16 @@ two or more letters, numbers or underscores that are not stop words. The matrix
 per post and term, so no step needs the vocabulary in one place and no term is ever dropped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.operators.running import with_running_sum
+from tallyvane.operators.spread import task_count
 from tallyvane.operators.vectors import sparse_principal_components, text_cluster_features
 from tallyvane.plans.feed import TEST_PERIOD_START
 from tallyvane.sources.schemas import check_inputs
 from tallyvane.sources.storage import (
+    WorkTables,
     commit_version,
     ensure_checkpoint_dir,
     latest_version,
@@ -34,6 +36,8 @@ CLUSTERING_RUNS = 2
 WORD_VECTOR_WIDTH = 64
 # A term keeps this much of its own vector in each step, so that one without neighbours has one too.
 OWN_WEIGHT = 0.01
+# The vectors of at most this many terms, the commonest, are broadcast (64 MB).
+MAX_BROADCAST_TERMS = 2**17
 
 
 # From texts to weights
@@ -281,6 +285,29 @@ def merge_new_post_features(
     return read_upserted(spark, table_dir, ["post_id"], schema)
 
 
+def sum_term_vectors(uses: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
+    """Per ``key``, the ``sums`` of ``weight`` times the ``used`` term's vector, and its ``rows``.
+
+    A join by term scatters a key's rows over all tasks, and each task then ships a vector of partial
+    sums for it. But most uses are of the commonest terms. Their vectors are broadcast and added up
+    where the key's rows lie together, and only the uses of rarer terms are shuffled.
+    """
+    least_count = 0
+    if vectors.count() > MAX_BROADCAST_TERMS:
+        counts = vectors.select("term_count").orderBy(F.desc("term_count"))
+        least_count = counts.limit(MAX_BROADCAST_TERMS + 1).agg(F.min("term_count")).first()[0] + 1
+    common, rare = (
+        vectors.where(side).select(F.col("term").alias("used"), "vector")
+        for side in (F.col("term_count") >= least_count, F.col("term_count") < least_count)
+    )
+    joined = uses.join(F.broadcast(common), "used")
+    if least_count:
+        others = uses.join(F.broadcast(common.select("used")), "used", "left_anti")
+        joined = joined.unionByName(others.join(rare, "used"))
+    sums = [F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(WORD_VECTOR_WIDTH)]
+    return joined.groupBy(key).agg(F.array(*sums).alias("sums"), F.count("*").alias("rows"))
+
+
 def train_word_vectors(
     spark: SparkSession,
     input_dir: str,
@@ -303,8 +330,8 @@ def train_word_vectors(
     lemmas = spark.read.parquet(f"{input_dir}/word_lemmas.parquet")
     stop_words = spark.read.parquet(f"{input_dir}/stop_words.parquet")
     check_inputs(posts=posts, word_lemmas=lemmas, stop_words=stop_words)
-    work_dir = new_work_dir(spark)
-    version_dir = next_version(spark, f"{output_dir or work_dir}/word_vectors", "post_vectors")
+    work = WorkTables(spark)
+    version_dir = next_version(spark, f"{output_dir or work.folder}/word_vectors", "post_vectors")
 
     parts = F.posexplode(F.regexp_extract_all("word", F.lit(TERM), 0)).alias("part", "term")
     in_order = F.sort_array(F.collect_list(F.struct("position", "part", "term")))["term"]
@@ -314,61 +341,67 @@ def train_word_vectors(
         .join(stop_words, F.col("term") == F.col("word"), "left_anti")
         .groupBy("post_id")
         .agg(in_order.alias("terms"))
-        .checkpoint()
     )
+    texts = work.store(texts, "texts")
+    n_terms = texts.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
     windows = F.transform(
         "terms",
         lambda term, i: F.struct(term.alias("term"), F.slice("terms", i + 2, window).alias("next")),
     )
-    both_ways = F.array(
-        F.struct("term", "neighbour"),
-        F.struct(F.col("neighbour").alias("term"), F.col("term").alias("neighbour")),
-    )
+    # A pair is counted in one order only, and in tasks small enough to hold their pairs in memory.
+    ends = "term", "neighbour"
     pairs = (
-        texts.select(F.inline(windows))
+        texts.repartition(task_count(texts, n_terms), "post_id")
+        .select(F.inline(windows))
         .select("term", F.explode("next").alias("neighbour"))
-        .select(F.inline(both_ways))
-        .groupBy("term", "neighbour")
+        .select(F.least(*ends).alias("term"), F.greatest(*ends).alias("neighbour"))
+        .groupBy(*ends)
         .agg(F.count("*").alias("together"))
-        .checkpoint()
     )
+    pairs = work.store(pairs, "pairs")
 
-    axes = range(WORD_VECTOR_WIDTH)
-    random_start = F.transform(F.lit(list(axes)), lambda axis: F.xxhash64("term", axis) / 2.0**63)
-    (
-        texts.select(F.explode("terms").alias("term"), F.lit(1).alias("term_count"))
-        .unionByName(pairs.drop("neighbour"), allowMissingColumns=True)
+    occurrences = texts.select("post_id", F.explode("terms").alias("term"))
+    met = pairs.select(F.explode(F.array(*ends)).alias("term"), "together")
+    terms = (
+        occurrences.select("term", F.lit(1).alias("term_count"))
+        .unionByName(met, allowMissingColumns=True)
         .groupBy("term")
         .agg(F.sum("term_count").alias("term_count"), F.sum("together").alias("meetings"))
-        .withColumn("vector", random_start)
-        .write.parquet(f"{work_dir}/start")
     )
-    vectors = spark.read.parquet(f"{work_dir}/start")
-    all_meetings = vectors.agg(F.sum("meetings")).first()[0] or 1
-    meetings = vectors.select("term", "meetings")
-    expected = F.col("meetings") / all_meetings * F.col("neighbour_meetings")
-    strength = F.col("together") * F.log(F.col("together") / expected)
-    to_itself = vectors.select("term", F.col("term").alias("neighbour"), F.lit(OWN_WEIGHT))
+    terms = work.store(terms, "terms")
+    all_meetings = terms.agg(F.sum("meetings")).first()[0] or 1
+    meetings = terms.select("term", "meetings")
+
+    def link(term: str, neighbour: str) -> Column:
+        together = F.col("together") * F.when(F.col(term) == F.col(neighbour), 2).otherwise(1)
+        expected = F.col(f"{term}_meetings") / all_meetings * F.col(f"{neighbour}_meetings")
+        weight = (together * F.log(together / expected)).alias("weight")
+        return F.struct(F.col(term).alias("term"), F.col(neighbour).alias("used"), weight)
+
+    # A term beside itself has one link, for which each meeting counts from both ends.
+    both_ways = F.array(link(*ends), F.when(F.col("term") != F.col("neighbour"), link(*ends[::-1])))
     links = (
-        pairs.join(meetings, "term")
+        pairs.join(meetings.toDF("term", "term_meetings"), "term")
         .join(meetings.toDF("neighbour", "neighbour_meetings"), "neighbour")
-        .select("term", "neighbour", strength.alias("weight"))
+        .select(F.inline(both_ways))
         .where(F.col("weight") > 0)
-        .union(to_itself)
-        .checkpoint()
+        .union(terms.select("term", F.col("term").alias("used"), F.lit(OWN_WEIGHT)))
     )
+    # With a term's links side by side, every step ships one sum per term and not one per task.
+    links = links.repartition(task_count(links, pairs.count()), "term").sortWithinPartitions("term")
+    links = work.store(links, "links")
 
-    weighted_sums = F.array(*[F.sum(F.col("weight") * F.col("vector")[axis]) for axis in axes])
+    axes = F.lit(list(range(WORD_VECTOR_WIDTH)))
+    random_start = F.transform(axes, lambda axis: F.xxhash64("term", axis) / 2.0**63)
+    vectors = work.store(terms.withColumn("vector", random_start), "start")
     length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, value: total + value * value))
     divided = F.transform("sums", lambda value: value / F.col("divisor")).alias("vector")
     for step in range(1, steps + 1):
-        step_dir = f"{version_dir}/term_vectors" if step == steps else f"{work_dir}/step_{step}"
+        step_dir = f"{version_dir}/term_vectors" if step == steps else f"{work.folder}/step_{step}"
         (
-            links.join(vectors.select(F.col("term").alias("neighbour"), "vector"), "neighbour")
-            .groupBy("term")
-            .agg(weighted_sums.alias("sums"))
+            sum_term_vectors(links, "term", vectors)
             .withColumn("divisor", length)
-            .join(vectors.select("term", "term_count"), "term")
+            .join(terms.select("term", "term_count"), "term")
             .select("term", "term_count", divided)
             .write.mode("overwrite")
             .parquet(step_dir)
@@ -376,11 +409,10 @@ def train_word_vectors(
         vectors = spark.read.parquet(step_dir)
 
     zeros = F.array_repeat(F.lit(0.0), WORD_VECTOR_WIDTH)
+    uses = occurrences.select("post_id", F.col("term").alias("used"), F.lit(1).alias("weight"))
     (
-        texts.select("post_id", F.explode("terms").alias("term"), F.lit(1).alias("weight"))
-        .join(vectors.select("term", "vector"), "term")
-        .groupBy("post_id")
-        .agg(weighted_sums.alias("sums"), F.count("*").alias("divisor"))
+        sum_term_vectors(uses, "post_id", vectors)
+        .withColumnRenamed("rows", "divisor")
         .select("post_id", F.col("divisor").alias("term_count"), divided)
         .join(posts.select("post_id"), "post_id", "right")
         .fillna({"term_count": 0})
