@@ -35,6 +35,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 from tallyvane.functions.columns import DEFAULT_SALT, experiment_arm
 from tallyvane.operators.deep_tree import fit_deep_tree, predict_with_deep_tree
 from tallyvane.operators.gradient_trees import MAX_DEPTH, BinnedExamples, VectorPart
+from tallyvane.operators.network import NetworkInputs, fit_network, score_with_network
 from tallyvane.operators.spread import in_bounded_tasks
 from tallyvane.operators.trees import (
     CATEGORY_FEATURES,
@@ -81,6 +82,9 @@ TUNING_ROUNDS = 30
 # No real input is negative, so one split sets the missing values apart.
 MISSING_NUMBER = -1.0
 
+# MLlib fits a network on cached vectors of about 700 bytes a view, so on no more views than this.
+MAX_VECTOR_VIEWS = 1_000_000
+
 
 # The model
 
@@ -360,6 +364,38 @@ def train_embedding_like_model(
     return scored
 
 
+def network_by_post(
+    pipeline: Pipeline,
+    views: DataFrame,
+    users: DataFrame,
+    posts: DataFrame,
+    values: Mapping[str, Column],
+    inputs: ModelInputs,
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit a network on the training views and score all views, with each post encoded only once.
+
+    ``values`` are the numbers to take from a post's row, which is all null for an unknown post.
+    """
+    work, slots = WorkTables(views.sparkSession), inputs.slots()
+
+    def encoded(rows: DataFrame, key: list[str], features: Sequence[str]) -> tuple[DataFrame, dict]:
+        names = {i: f"slot_{i}" for i, (name, _) in enumerate(slots) if name in features}
+        columns = [slots[i][1].cast("double").alias(name) for i, name in names.items()]
+        return work.store(inputs.encoder.transform(rows).select(*key, *columns), key[0]), names
+
+    seen = views.select("post_id").distinct().join(posts, "post_id", "left").withColumns(values)
+    viewers = views.select("user_id").distinct().join(users, "user_id", "left")
+    check_features(views.join(viewers, "user_id").join(seen, "post_id"), inputs.features)
+    seen, shared = encoded(seen, ["post_id"], ["topic", *values])
+    viewers, personal = encoded(viewers, ["user_id"], PROFILE_FEATURES)
+    times, timed = encoded(views.select(*TIME_FEATURES).distinct(), TIME_FEATURES, TIME_FEATURES)
+
+    examples = views.join(viewers, "user_id").join(F.broadcast(times), TIME_FEATURES)
+    parts = NetworkInputs(personal | timed, "post_id", seen, shared)
+    network = fit_network(pipeline, examples.where(F.col("split") == "train"), parts, "target")
+    return network, score_with_network(network, examples, parts, "like_probability")
+
+
 def train_neural_like_model(
     spark: SparkSession,
     input_dir: str,
@@ -391,24 +427,30 @@ def train_neural_like_model(
     width = posts.agg(F.max(F.size("embedding"))).first()[0] or 0
     values = {f"emb_{i}": F.coalesce(F.get("embedding", i), F.lit(0.0)) for i in range(width)}
 
-    views = spread_views(events, cutoff)
-    examples = views.join(users, "user_id", "left").join(posts, "post_id", "left")
+    views = labelled_views(events, cutoff)
     is_train, features = F.col("split") == "train", ["topic", *values, *VIEWER_FEATURES]
     inputs = ModelInputs.fit(views.where(is_train), users, posts, features)
-    assembled = (
-        inputs.assemble(examples.withColumns(values))
-        .select(*VIEW_COLUMNS, "split", "features")
-        .checkpoint()
-    )
     layers = [len(inputs.slots()), *hidden_layers, 2]
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
     perceptron = MultilayerPerceptronClassifier(
         featuresCol="scaled", layers=layers, maxIter=iterations, seed=0
     )
-    network = Pipeline(stages=[scaler, perceptron]).fit(training_rows(assembled.where(is_train)))
+    pipeline = Pipeline(stages=[scaler, perceptron])
+    if views.count() > MAX_VECTOR_VIEWS and not views.where(is_train).isEmpty():
+        network, scored = network_by_post(pipeline, views, users, posts, values, inputs)
+    else:
+        views = spread_views(events, cutoff)
+        examples = views.join(users, "user_id", "left").join(posts, "post_id", "left")
+        assembled = (
+            inputs.assemble(examples.withColumns(values))
+            .select(*VIEW_COLUMNS, "split", "features")
+            .checkpoint()
+        )
+        network = pipeline.fit(training_rows(assembled.where(is_train)))
+        probability = vector_to_array("probability")[1]
+        scored = network.transform(assembled).withColumn("like_probability", probability)
 
-    probability = vector_to_array("probability")[1].alias("like_probability")
-    scored = network.transform(assembled).select(*VIEW_COLUMNS, "split", probability)
+    scored = scored.select(*VIEW_COLUMNS, "split", "like_probability")
     scored.write.mode("overwrite").parquet(f"{version_dir}/scored_views")
     scored = spark.read.parquet(f"{version_dir}/scored_views")
     exact_roc_auc(scored, ["split"]).write.mode("overwrite").json(f"{version_dir}/metrics")
