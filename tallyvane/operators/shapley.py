@@ -7,13 +7,17 @@ background, and a row's contributions are one table lookup per tree and tested f
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
 
 from tallyvane.operators.trees import SymmetricTree
 
+# The leaves of several trees are packed into one number below this, so one lookup serves them all.
+MAX_TABLE_SIZE = 2**8
+
 
 def contributions_by_leaf(tree: SymmetricTree, shares: np.ndarray) -> dict[str, np.ndarray]:
     """For each feature that a tree tests, its Shapley value for a row in each leaf.
@@ -43,6 +47,21 @@ def contributions_by_leaf(tree: SymmetricTree, shares: np.ndarray) -> dict[str,
     return contributions
 
 
+def merged_tables(tables: Mapping[int, np.ndarray]) -> list[tuple[list[tuple], np.ndarray]]:
+    """Merge tables by leaf, of numbered trees, into tables over the leaves of several at once.
+
+    Each comes with its trees, and the factor by which a tree's leaf counts in the place to look up.
+    """
+    merged = []
+    for tree, table in tables.items():
+        if merged and len(merged[-1][1]) * len(table) <= MAX_TABLE_SIZE:
+            trees, earlier = merged.pop()
+            merged.append(([*trees, (tree, len(earlier))], np.add.outer(table, earlier).ravel()))
+        else:
+            merged.append(([(tree, 1)], table))
+    return merged
+
+
 class Explainer:
     """Splits the scores of one model into its ``base_score`` and a contribution per feature."""
 
@@ -55,11 +74,17 @@ class Explainer:
 
     def explain(self, leaves: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """From each tree's leaf for each row, the rows' scores and each feature's contributions."""
-        scores = np.zeros(leaves.shape[1])
-        contributions = {feature: np.zeros_like(scores) for feature in self.features}
-        for leaf, values, table in zip(leaves, self.values, self.tables):
-            leaf = leaf.astype(np.intp)
-            scores += values.take(leaf)
+        sums = np.zeros((len(self.lookups), leaves.shape[1]))
+        for total, lookups in zip(sums, self.lookups):
+            for trees, table in lookups:
+                total += table.take(sum(leaves[tree] * np.uint16(factor) for tree, factor in trees))
+        return sums[0], list(sums[1:])
+
+    @cached_property
+    def lookups(self) -> list[list[tuple]]:
+        """The ``merged_tables`` of the score, and then those of each feature."""
+        by_feature = {feature: {} for feature in self.features}
+        for tree, table in enumerate(self.tables):
             for feature, by_leaf in table.items():
-                contributions[feature] += by_leaf.take(leaf)
-        return scores, list(contributions.values())
+                by_feature[feature][tree] = by_leaf
+        return list(map(merged_tables, [dict(enumerate(self.values)), *by_feature.values()]))
