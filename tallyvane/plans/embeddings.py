@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.functions.matrices import to_lists, to_matrix
+from tallyvane.operators.lookups import broadcast_if_small
 from tallyvane.operators.vectors import (
     principal_components,
     text_cluster_features,
@@ -76,7 +77,7 @@ def token_sequences(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         posts.select("post_id", "text")
         .repartition("post_id")
         .select("post_id", F.posexplode(sequence).alias("position", "token"))
-        .join(vocabulary.select("token", "token_id"), "token", "left")
+        .join(broadcast_if_small(vocabulary.select("token", "token_id")), "token", "left")
         .fillna({"token_id": unknown_id})
         .groupBy("post_id")
         .agg(ids_in_order.alias("token_ids"))
