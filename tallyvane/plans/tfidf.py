@@ -8,6 +8,7 @@ per post and term, so no step needs the vocabulary in one place and no term is e
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvane.operators.lookups import broadcast_if_small
 from tallyvane.operators.running import with_running_sum
 from tallyvane.operators.spread import task_count
 from tallyvane.operators.vectors import sparse_principal_components, text_cluster_features
@@ -99,7 +100,7 @@ def weigh_terms(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     squares = F.aggregate("entries.raw", F.lit(0.0), lambda total, raw: total + raw * raw)
     lengths = F.array_repeat(F.sqrt(squares), F.size("entries"))
     return (
-        counts.join(vocabulary.select("term", "idf"), "term", "left")
+        counts.join(broadcast_if_small(vocabulary.select("term", "idf")), "term", "left")
         .groupBy("post_id")
         .agg(
             F.sort_array(F.collect_list(F.when(is_known, entry))).alias("entries"),
